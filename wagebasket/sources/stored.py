@@ -1,0 +1,198 @@
+"""Stored results that can be changed safely while they are read, and again after a stop.
+
+Spark's overwrite mode empties a folder before it writes, so a stop in between loses the table.
+Here every change is an ordinary Spark write to a new folder. Only once that has finished is a
+small file added that lists the folders which now make up the table::
+
+    prices/_published/00000002-load-march.json
+    prices/version=00000001-5d0c41e7/year_id=2021/part-....parquet
+    prices/version=00000002-9b7f02aa/year_id=2022/part-....parquet
+
+Nothing is overwritten or deleted. A table takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Collection
+from typing import ClassVar
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wagebasket.functions.text import quoted
+from wagebasket.sources.files import Folder
+
+_PUBLISHED = "_published"
+
+
+class StoredTable:
+    """A Parquet table, optionally divided by a year column.
+
+    A change may carry the name of its ``load``; a load that the table already holds is skipped.
+    With a declared ``schema`` rows are cast to it, and the table reads as empty before its first
+    change.
+    """
+
+    file_format: ClassVar[str] = "parquet"
+    write_options: ClassVar[dict[str, object]] = {}
+    read_options: ClassVar[dict[str, object]] = {}
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, year: str | None = None
+    ) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._schema = StructType.fromDDL(schema) if schema else None
+        self._year = year
+
+    def read(self) -> DataFrame:
+        """The current rows. Later changes to the table do not affect the returned frame."""
+        record = self._record()
+        if record:
+            return self._scan(record["folders"], StructType.fromJson(record["schema"]))
+        if self._schema is None:
+            raise FileNotFoundError(f"No table has been stored in {self._folder.path}")
+        return self._scan([], self._schema)
+
+    def read_years(self, years: Collection[int]) -> DataFrame:
+        """The current rows of some years, without opening the files of the others."""
+        return self.read().where(F.col(self._year).isin(*years))
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that one load wrote."""
+        record = self._record(load)
+        return self._scan(record["added"], StructType.fromJson(record["schema"]))
+
+    def years_of_load(self, load: str) -> list[int]:
+        """The years that one load replaced."""
+        return self._record(load)["years"]
+
+    def holds(self, load: str | None) -> bool:
+        """Whether a load of this name has been applied."""
+        return load is not None and bool(self._record_names(load))
+
+    def replace(self, rows: DataFrame, load: str | None = None) -> StoredTable:
+        """Make ``rows`` the whole table."""
+        return self._publish(rows, load, keeps=lambda folder: False)
+
+    def append(self, rows: DataFrame, load: str) -> StoredTable:
+        """Add ``rows``, leaving all existing files as they are."""
+        return self._publish(rows, load, keeps=lambda folder: True)
+
+    def replace_years(
+        self, rows: DataFrame, years: Collection[int], load: str | None = None
+    ) -> StoredTable:
+        """Swap the given years for ``rows``; a year that ``rows`` lacks becomes empty."""
+        endings = tuple(f"/{self._year}={year}" for year in years)
+        if not all(f"/{self._year}=" in folder for folder in self._current_folders()):
+            raise ValueError(f"The table in {self._folder.path} is not divided by {self._year}")
+        return self._publish(rows, load, lambda folder: not folder.endswith(endings), years)
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: str
+    ) -> StoredTable:
+        """Store ``combine(stored, changes)``, rewriting only the years that ``changes`` holds.
+
+        In a divided table, every change must have a year.
+        """
+        if self.holds(load):
+            return self
+        if self._year is None:
+            return self.replace(combine(self.read(), changes), load)
+        changes.persist()
+        try:
+            years = [year for (year,) in changes.select(self._year).distinct().collect()]
+            return self.replace_years(combine(self.read_years(years), changes), years, load)
+        finally:
+            changes.unpersist()
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows, for use by other tools."""
+        return [f"{self._folder.path}/{folder}" for folder in self._current_folders()]
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced or unfinished changes, which can go once no job is running."""
+        used = {folder.partition("/")[0] for folder in self._current_folders()}
+        versions = (name for name in self._folder.names() if name.startswith("version="))
+        return [f"{self._folder.path}/{name}" for name in versions if name not in used]
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        load: str | None,
+        keeps: Callable[[str], bool],
+        years: Collection[int] = (),
+    ) -> StoredTable:
+        if self.holds(load):
+            return self
+        rows = rows.to(self._schema) if self._schema else rows
+        number = f"{len(self._record_names()) + 1:08d}"
+        added = self._write(rows, f"version={number}-{uuid.uuid4().hex[:8]}")
+        record = {
+            "schema": rows.schema.jsonValue(),
+            "folders": [*filter(keeps, self._current_folders()), *added],
+            "added": added,
+            "years": sorted(years),
+        }
+        self._folder.create(_PUBLISHED)
+        self._folder.write_text(f"{_PUBLISHED}/{number}-{_file_name(load)}", json.dumps(record))
+        return self
+
+    def _write(self, rows: DataFrame, version: str) -> list[str]:
+        divisions = [self._year] if self._year else []
+        # Rebalancing gathers a small year in one file and splits a large one over many tasks.
+        arranged = rows.hint("rebalance", *divisions) if divisions else rows
+        writer = arranged.write.format(self.file_format).options(**self.write_options)
+        writer.partitionBy(divisions).save(f"{self._folder.path}/{version}")
+        if divisions:
+            return [f"{version}/{name}" for name in self._folder.names(version)]
+        return [version]
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self._spark.read.format(self.file_format).schema(schema)
+        if not folders:
+            return reader.load([]).limit(0)
+        paths = [f"{self._folder.path}/{folder}" for folder in folders]
+        rows = reader.load(paths, basePath=self._folder.path, **self.read_options)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _record_names(self, load: str | None = None) -> list[str]:
+        names = self._folder.names(_PUBLISHED)
+        if load is None:
+            return names
+        return [name for name in names if name.partition("-")[2] == _file_name(load)]
+
+    def _record(self, load: str | None = None) -> dict:
+        names = self._record_names(load)
+        return json.loads(self._folder.read_text(f"{_PUBLISHED}/{names[-1]}")) if names else {}
+
+    def _current_folders(self) -> list[str]:
+        return self._record().get("folders", [])
+
+
+class CsvExport(StoredTable):
+    """A result for spreadsheets: UTF-8, comma-separated, with a header line in every file.
+
+    Text keeps its outer spaces, commas, quotes and line breaks. Null is an empty field, and the
+    empty text is a pair of quotes.
+    """
+
+    file_format = "csv"
+    write_options = {
+        "header": True,
+        "encoding": "UTF-8",
+        "escape": '"',
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+    # Spark reads a pair of quotes as null unless something else is named as the null text.
+    read_options = {**write_options, "multiLine": True, "nullValue": "￿"}
+
+
+def _file_name(load: str | None) -> str:
+    return "unnamed.json" if load is None else f"load-{quote(load, safe='')}.json"
