@@ -61,13 +61,15 @@ def ratio_side(current: str, previous: str, bound: float = 1) -> Column:
     return F.expr(f"sign(({current}) - {bound}BD * ({previous})) * nullif(sign({previous}), 0)")
 
 
-def mean_ratio(current: str, previous: str, counted: Column) -> Column:
-    """Aggregate: the unweighted mean of the counted rows' ratios, as an index with one place.
+def mean_ratio(current: str, previous: str, counted: Column | None = None) -> Column:
+    """Aggregate: the unweighted mean of the ratios, or the ``counted`` ones, as a one-place index.
 
     The ratios are added as decimals, so the order of the rows cannot change the sum. The last two
     digits of the mean are dropped first, which lets endless fractions such as 4/3 and 5/3 add up
     to an exact half.
     """
-    ratio = F.when(counted, F.expr(f"CAST(try_divide({current}, {previous}) AS DECIMAL(38, 18))"))
+    ratio = F.expr(f"CAST(try_divide({current}, {previous}) AS DECIMAL(38, 18))")
+    if counted is not None:
+        ratio = F.when(counted, ratio)
     mean = F.round(F.try_divide(F.sum(ratio), F.count(ratio)), 16)
     return (F.round(mean, 3) * 100).cast("decimal(24, 1)")

@@ -51,3 +51,23 @@ def prefix_label(column: str, prefixes: Mapping[str, str], loose: bool = False)
     return F.coalesce(
         *(F.when(starts_with(column, [prefix], loose), label) for label, prefix in prefixes.items())
     )
+
+
+def spelling(column: str) -> Column:
+    """A folded name, with one space in place of each stretch of spaces and punctuation."""
+    return F.trim(F.regexp_replace(fold(column), r"[^\p{L}\p{N}]+", " "))
+
+
+def typo_keys(column: str) -> Column:
+    """Hashes of a text and of each text that lacks one of its characters.
+
+    Two texts share a key if one has a character added, dropped, replaced or moved. Digits are
+    never left out, because another number means another product.
+    """
+    text = quoted(column)
+    shortened = f"concat(left({text}, i - 1), substr({text}, i + 1))"
+    keeps_all = f"i = 0 OR contains('0123456789', substr({text}, i, 1))"
+    return F.expr(
+        f"array_distinct(transform(sequence(0, length({text})),"
+        f" i -> md5(if({keeps_all}, {text}, {shortened}))))"
+    )

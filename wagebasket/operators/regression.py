@@ -96,8 +96,9 @@ def leave_one_out(df: DataFrame, y: str, x: str, keys: Sequence[str], period: st
         "1": series.rowsBetween(Window.unboundedPreceding, -1),
         "2": series.rowsBetween(1, Window.unboundedFollowing),
     }
+    point = f"double({y}), double({x})"
     moments = {
-        f"_{moment}{side}": F.nvl(F.expr(f"regr_{moment}({y}, {x})").over(frame), F.lit(0))
+        f"_{moment}{side}": F.nvl(F.expr(f"regr_{moment}({point})").over(frame), F.lit(0))
         for side, frame in frames.items()
         for moment in ("count", "avgx", "avgy", "sxx", "sxy")
     }

@@ -30,6 +30,12 @@ def earlier(value: str, keys: Sequence[str], period: str, offset: int = 1) -> Co
     return F.first(value).over(series.rangeBetween(-offset, -offset))
 
 
+def later(value: str, keys: Sequence[str], period: str) -> Column:
+    """A series' value exactly one period later; null if it has no row then."""
+    series = along(keys, period)
+    return F.when(F.lead(period).over(series) - 1 == F.col(period), F.lead(value).over(series))
+
+
 def prior_period(
     df: DataFrame, keys: Sequence[str], period: str, values: Sequence[str]
 ) -> DataFrame:

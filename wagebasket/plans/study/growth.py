@@ -21,14 +21,14 @@ from wagebasket.settings import GAP_THRESHOLD, GDP_LAGS, HOME_PREFIX
 from wagebasket.sources import Sources
 
 
-def wage_growth_index(panel: DataFrame) -> DataFrame:
-    """The yearly wage index over rising industries and over all, with the number of series."""
-    return _index_in_both_modes(wage_pairs(panel), "avg_wages", "y_y_wages_pct")
+def wage_growth_index(panel: DataFrame, modes: Sequence[bool] = (True, False)) -> DataFrame:
+    """The yearly wage index and its number of industries, for each mode of ``rising_only``."""
+    return _index_by_mode(wage_pairs(panel), "avg_wages", "y_y_wages_pct", modes)
 
 
-def price_growth_index(panel: DataFrame) -> DataFrame:
-    """The yearly price index over rising foods and over all, with the number of series."""
-    return _index_in_both_modes(price_pairs(panel), "avg_price", "y_y_price_pct")
+def price_growth_index(panel: DataFrame, modes: Sequence[bool] = (True, False)) -> DataFrame:
+    """The yearly price index and its number of foods, for each mode of ``rising_only``."""
+    return _index_by_mode(price_pairs(panel), "avg_price", "y_y_price_pct", modes)
 
 
 def yearly_indexes(panel: DataFrame, rising_only: bool = True) -> DataFrame:
@@ -117,19 +117,19 @@ def _index(value: str, rising_only: bool) -> Column:
     return mean_ratio(value, f"py_{value}", _counted(value, rising_only))
 
 
-def _index_in_both_modes(pairs: DataFrame, value: str, name: str) -> DataFrame:
-    modes = [
+def _index_by_mode(pairs: DataFrame, value: str, name: str, modes: Sequence[bool]) -> DataFrame:
+    indexes = [
         F.struct(
             F.lit(rising_only).alias("rising_only"),
             F.count_if(_counted(value, rising_only)).alias("n_series"),
             _index(value, rising_only).alias(name),
         )
-        for rising_only in (True, False)
+        for rising_only in modes
     ]
     return (
         pairs.groupBy("year_id")
-        .agg(F.array(*modes).alias("modes"))
-        .selectExpr("year_id", "inline(modes)")
+        .agg(F.array(*indexes).alias("indexes"))
+        .selectExpr("year_id", "inline(indexes)")
         .where("n_series > 0")
         .select("rising_only", "year_id", "n_series", name)
     )

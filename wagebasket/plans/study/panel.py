@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import pooled_totals
 from wagebasket.operators.joins import in_common_years
-from wagebasket.operators.rows import null_pad, union_distinct
+from wagebasket.operators.rows import filter_not_null, null_pad, union_distinct
 from wagebasket.operators.series import prior_period
 from wagebasket.settings import ANALYSED_BASIS, WAGE_VALUE_TYPE
 from wagebasket.sources import Sources
@@ -28,6 +28,9 @@ PANEL_COLUMNS = {
     "avg_wages": "decimal(18,0)",
 }
 
+# Holds for a category whose pack has a unit and a finite, positive quantity.
+HAS_PACK = "price_unit IS NOT NULL AND price_value > 0 AND price_value < double('Infinity')"
+
 
 def dated_prices(prices: DataFrame) -> DataFrame:
     """Price observations with their calendar year as ``year_id``."""
@@ -44,6 +47,11 @@ def is_figure(value_type: int = WAGE_VALUE_TYPE, basis: int = ANALYSED_BASIS) ->
     return F.expr(f"value_type_code = {value_type:d} AND calculation_code = {basis:d}")
 
 
+def reported_wages(payroll: DataFrame) -> DataFrame:
+    """The analysed wage figures that have both a year and a value."""
+    return filter_not_null(dated_payroll(payroll).where(is_figure()), "year_id", "value")
+
+
 def food_names(categories: DataFrame) -> DataFrame:
     """The ``food_category`` of each ``category_code``."""
     return categories.selectExpr("code AS category_code", "name AS food_category")
@@ -136,6 +144,18 @@ def read_means(sources: Sources) -> DataFrame:
     )
 
 
+def positive_prices(panel: DataFrame) -> DataFrame:
+    """The annual prices of named foods that are above zero, as ratios and logarithms need."""
+    rows = panel.where("food_category IS NOT NULL AND avg_price > 0")
+    return rows.select("food_category", "year_id", "avg_price")
+
+
+def positive_wages(panel: DataFrame) -> DataFrame:
+    """The annual wages of named industries that are above zero."""
+    rows = panel.where("industry IS NOT NULL AND avg_wages > 0")
+    return rows.select("industry", "year_id", "avg_wages")
+
+
 def price_pairs(panel: DataFrame) -> DataFrame:
     """Each food's ``avg_price`` beside ``py_avg_price``, that of exactly one year earlier."""
     prices = panel.select("food_category", "year_id", "avg_price")

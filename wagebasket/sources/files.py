@@ -38,6 +38,10 @@ class Folder:
         self._files.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    def draft_name(self, subfolder: str = ".") -> str:
+        """An unused hidden name, for something that is moved into place once it is complete."""
+        return f"{subfolder}/.draft-{uuid.uuid4().hex}"
+
     def move(self, source: str, target: str) -> None:
         """Rename an entry."""
         if not self._files.rename(self._at(source), self._at(target)):
@@ -50,7 +54,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new small file, which appears whole or not at all."""
-        draft = f".draft-{uuid.uuid4().hex}"
+        draft = self.draft_name()
         with closing(self._files.create(self._at(draft))) as stream:
             stream.write(text.encode())
         self.move(draft, name)

@@ -97,12 +97,10 @@ class StoredTable:
     ) -> StoredTable:
         """Store ``combine(stored, changes)``, rewriting only the years that ``changes`` holds.
 
-        In a divided table, every change must have a year.
+        The table must be divided by year, and every change must have one.
         """
         if self.holds(load):
             return self
-        if self._year is None:
-            return self.replace(combine(self.read(), changes), load)
         changes.persist()
         try:
             years = [year for (year,) in changes.select(self._year).distinct().collect()]
@@ -191,7 +189,7 @@ class CsvExport(StoredTable):
         "ignoreTrailingWhiteSpace": False,
     }
     # Spark reads a pair of quotes as null unless something else is named as the null text.
-    read_options = {**write_options, "multiLine": True, "nullValue": "￿"}
+    read_options = {**write_options, "multiLine": True, "nullValue": "\uffff"}
 
 
 def _file_name(load: str | None) -> str:
