@@ -1,0 +1,45 @@
+"""Filling a streaming result from the history that the source tables already hold."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+
+from wagebasket.session import run_together
+from wagebasket.sources.files import Folder
+from wagebasket.streaming.live import LiveResult
+
+
+def backfill(result: LiveResult, delivery: Column) -> DataFrame:
+    """Stream the source tables into ``result`` as numbered deliveries, and return its rows.
+
+    Every row is handed over unchanged, in the delivery with the number that ``delivery`` gives
+    it. The query is stopped and resumed between deliveries, as a nightly schedule would do.
+    Afterwards it can go on following ``result.inbox``.
+
+    The history is set aside once per warehouse. A second call only finishes what a stop left.
+    """
+    spark, home = result.sources.spark, Folder(result.sources.spark, result.folder)
+    resuming = bool(home.names("inbox"))
+    run_together(spark, *(partial(_set_aside, result, home, t, delivery) for t in result.feeds))
+    if resuming:
+        result.catch_up()
+
+    waiting = {table: home.names(f"backlog/{table}") for table in result.feeds}
+    for name in sorted(set().union(*waiting.values()), key=lambda name: int(name.split("=")[1])):
+        for table in result.feeds:
+            if name in waiting[table]:
+                home.move(f"backlog/{table}/{name}", f"inbox/{table}/{name}")
+        result.catch_up()
+    return result.read()
+
+
+def _set_aside(result: LiveResult, home: Folder, table: str, delivery: Column) -> None:
+    """Split a table into deliveries in one pass; they appear in the backlog all at once."""
+    if table not in home.names("backlog"):
+        draft = home.draft_name("backlog")
+        rows = result.sources.read(table).withColumn("delivery", delivery)
+        rows.write.partitionBy("delivery").parquet(f"{home.path}/{draft}")
+        home.move(draft, f"backlog/{table}")
+    home.create(f"inbox/{table}")
