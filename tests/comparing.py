@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from decimal import Decimal
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from wagebasket.crosscheck import sql_for
@@ -56,6 +57,12 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def frame_of(name: str, data_dir: str) -> pd.DataFrame:
+    """What the SQL statement of this name gives, as the input of a brute-force calculation."""
+    columns, rows = run_sql(sql_for(name), data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """A result has the columns and rows that the SQL statement of this name gives."""
     columns, expected = run_sql(sql_for(name), data_dir)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from wagebasket.operators.joins import attach
 from wagebasket.operators.rows import filter_not_null
@@ -22,7 +23,7 @@ def linear_fit(df: DataFrame, y: str, x: str, by: Sequence[str] = ()) -> DataFra
     null; otherwise a constant ``y`` gives slope 0 and ``r2`` 1. Constancy is told by the least
     and greatest value, because merged variances of equal values need not be exactly zero.
     """
-    points = filter_not_null(df, y, x).selectExpr(*by, f"double({y}) AS _y", f"double({x}) AS _x")
+    points = filter_not_null(df, y, x).selectExpr("*", f"double({y}) AS _y", f"double({x}) AS _x")
     moments = _aggregate(
         points,
         by,
@@ -31,7 +32,7 @@ def linear_fit(df: DataFrame, y: str, x: str, by: Sequence[str] = ()) -> DataFra
         "avg(_y) AS mean_y",
         "if(min(_x) < max(_x), var_pop(_x), NULL) AS xx",
         "if(min(_y) < max(_y), var_pop(_y), 0) AS yy",
-        "if(min(_y) < max(_y), covar_pop(_x, _y), 0) AS xy",
+        f"if(min(_y) < max(_y), {_covariance(df, y, x)}, 0) AS xy",
     )
     return moments.withColumn("slope", F.try_divide("xy", "xx")).selectExpr(
         *by,
@@ -118,5 +119,17 @@ def leave_one_out(df: DataFrame, y: str, x: str, keys: Sequence[str], period: st
     )
 
 
+def _covariance(df: DataFrame, y: str, x: str) -> str:
+    """Large terms of a covariance can cancel, so it is taken exactly where the types leave room."""
+    kinds = [df.schema[column].dataType for column in (y, x)]
+    digits = [10 if kind == IntegerType() else getattr(kind, "precision", 38) for kind in kinds]
+    if sum(digits) > 28 or sum(getattr(kind, "scale", 0) for kind in kinds) > 6:
+        return "covar_pop(_x, _y)"
+    together = f"try_multiply(count(*), try_sum(1BD * {x} * {y}))"
+    apart = f"try_multiply(sum(1BD * {x}), sum(1BD * {y}))"
+    exact = f"try_divide(double(try_subtract({together}, {apart})), pow(count(*), 2))"
+    return f"coalesce({exact}, covar_pop(_x, _y))"
+
+
 def _aggregate(df: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
     return df.groupBy(*by).agg(*map(F.expr, aggregates))

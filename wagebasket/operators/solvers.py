@@ -96,7 +96,19 @@ def trend_and_season(
     is a yearly and a half-yearly wave whose strengths are broken lines with a knot every
     ``season_years``. Penalties keep the trend nearly straight and the season small and steady
     where few months speak for more. Months further than ``noise`` from the fit lose weight.
+
+    A pause of more than ``season_years`` starts a new fit, so a stray date far from the others
+    neither sways them nor adds centuries of knots.
     """
+    pauses = np.flatnonzero(np.diff(months) > 12 * season_years) + 1
+    stretches = zip(np.split(months, pauses), np.split(values, pauses))
+    trends, seasons = zip(*(_fit_stretch(*stretch, season_years, noise) for stretch in stretches))
+    return np.concatenate(trends), np.concatenate(seasons)
+
+
+def _fit_stretch(
+    months: np.ndarray, values: np.ndarray, season_years: int, noise: float
+) -> tuple[np.ndarray, np.ndarray]:
     trend_basis = _broken_line_basis(months / 12)
     drift_basis = _broken_line_basis(months / (12 * season_years))
     angles = np.outer(months % 12, [1, 2]) * np.pi / 6
