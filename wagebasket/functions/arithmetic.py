@@ -58,18 +58,47 @@ def safe_ratio(dividend: str, divisor: str) -> Column:
 
 def ratio_side(current: str, previous: str, bound: float = 1) -> Column:
     """-1, 0 or 1 as ``current / previous`` is below, at or above ``bound``, without dividing."""
-    return F.expr(f"sign(({current}) - {bound}BD * ({previous})) * nullif(sign({previous}), 0)")
+    top, bottom = f"({current})", f"({previous})"
+    hurdle = bottom if bound == 1 else f"{bound}BD * {bottom}"
+    return F.expr(
+        f"(int({top} > {hurdle}) - int({top} < {hurdle}))"
+        f" * CASE WHEN {bottom} > 0 THEN 1 WHEN {bottom} < 0 THEN -1 END"
+    )
 
 
-def mean_ratio(current: str, previous: str, counted: Column | None = None) -> Column:
-    """Aggregate: the unweighted mean of the ratios, or the ``counted`` ones, as a one-place index.
+def mean_ratio(current: str, previous: str, rising_only: bool = False) -> Column:
+    """Aggregate: the unweighted mean of the ratios, or of those above 1, as a one-place index.
 
     The ratios are added as decimals, so the order of the rows cannot change the sum. The last two
     digits of the mean are dropped first, which lets endless fractions such as 4/3 and 5/3 add up
     to an exact half.
     """
-    ratio = F.expr(f"CAST(try_divide({current}, {previous}) AS DECIMAL(38, 18))")
-    if counted is not None:
-        ratio = F.when(counted, ratio)
-    mean = F.round(F.try_divide(F.sum(ratio), F.count(ratio)), 16)
+    counted = _is_counted(current, previous, rising_only)
+    total = F.sum(F.when(counted, _long_ratio(current, previous)))
+    mean = F.round(F.try_divide(total, F.count_if(counted)), 16)
     return (F.round(mean, 3) * 100).cast("decimal(24, 1)")
+
+
+def count_ratios(current: str, previous: str, rising_only: bool = False) -> Column:
+    """Aggregate: the number of ratios behind ``mean_ratio``."""
+    return F.count_if(_is_counted(current, previous, rising_only))
+
+
+def _is_counted(current: str, previous: str, rising_only: bool) -> Column:
+    side = ratio_side(current, previous)
+    return side > 0 if rising_only else side.isNotNull()
+
+
+def _long_ratio(current: str, previous: str) -> Column:
+    """A ratio to 18 places; for ordinary amounts by long division, nine digits at a time."""
+    top, bottom = (f"try_cast(({amount}) * 100BD AS BIGINT)" for amount in (current, previous))
+    shift = f"{10**9}L"
+    ordinary = f"abs({top}) div 9 < abs({bottom}) AND abs({bottom}) < {shift}"
+    digits = (
+        f"{top} * {shift} div {bottom} * {shift}"
+        f" + {top} * {shift} % {bottom} * {shift} div {bottom}"
+    )
+    return F.expr(
+        f"if({ordinary}, CAST({digits} AS DECIMAL(19, 0)) * 1E-18BD,"
+        f" CAST(try_divide({current}, {previous}) AS DECIMAL(38, 18)))"
+    )

@@ -30,7 +30,7 @@ def running_total(
     df: DataFrame, by: Sequence[str], order: Order, weight: str, largest_group: int | None = None
 ) -> DataFrame:
     """Add ``running_total``, the weight up to and including each row, and ``group_total``."""
-    if _fits_one_task(largest_group):
+    if fits_one_task(largest_group):
         return _with_totals(df, Window.partitionBy(*by).orderBy(*order), weight)
 
     rows = _slice(df, by, order)
@@ -62,7 +62,7 @@ def with_previous(
     largest_group: int | None = None,
 ) -> DataFrame:
     """Add the value of the row before in each group; null for a group's first row."""
-    if _fits_one_task(largest_group):
+    if fits_one_task(largest_group):
         return df.withColumn(name, F.lag(value).over(Window.partitionBy(*by).orderBy(*order)))
 
     rows = _slice(df, by, order)
@@ -77,7 +77,8 @@ def with_previous(
     return joined.select(*df.columns, F.expr("if(_opens, _carried, _before)").alias(name))
 
 
-def _fits_one_task(largest_group: int | None) -> bool:
+def fits_one_task(largest_group: int | None) -> bool:
+    """Whether groups with this bound on their rows are safe in a plain window."""
     return largest_group is not None and largest_group <= MAX_WINDOW_ROWS
 
 

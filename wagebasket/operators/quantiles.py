@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagebasket.operators.ordered import running_total
+from wagebasket.operators.joins import attach
+from wagebasket.operators.ordered import fits_one_task, running_total
 
 
 def distinct_bound(df: DataFrame, value: str) -> int:
@@ -34,18 +35,38 @@ def exact_percentiles(
     the rows of ``counts`` per key, as in ``running_total``.
     """
     placed = running_total(counts, keys, [value], "copies", largest_group)
-    first_position = "100 * (running_total - copies)"
-    neighbours, results = [], []
+    ends = (end.alias(name) for name, end in _neighbours(value, percents).items())
+    groups = placed.groupBy(*keys).agg(F.expr("max(group_total) AS group_total"), *ends)
+    return groups.selectExpr(*keys, "group_total AS n_values", *_interpolated(percents))
+
+
+def with_percentiles(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    largest_group: int | None = None,
+) -> DataFrame:
+    """Put its key's ``exact_percentiles`` beside each row of ``counts``."""
+    if not fits_one_task(largest_group):
+        return attach(counts, exact_percentiles(counts, keys, value, percents), keys)
+    group = Window.partitionBy(*keys)
+    ends = {name: end.over(group) for name, end in _neighbours(value, percents).items()}
+    placed = running_total(counts, keys, [value], "copies", largest_group).withColumns(ends)
+    return placed.selectExpr(*counts.columns, "group_total AS n_values", *_interpolated(percents))
+
+
+def _neighbours(value: str, percents: Mapping[str, int]) -> dict[str, Column]:
+    """Aggregates for the values on either side of each percentile's position."""
+    first_position, ends = "100 * (running_total - copies)", {}
+    for name, percent in percents.items():
+        wanted = f"{percent:d} * (group_total - 1)"
+        ends[f"_low_{name}"] = f"{first_position} <= {wanted}"
+        ends[f"_high_{name}"] = f"{first_position} < {wanted} + 100"
+    return {name: F.expr(f"max(if({reached}, {value}, NULL))") for name, reached in ends.items()}
+
+
+def _interpolated(percents: Mapping[str, int]) -> Iterator[str]:
     for name, percent in percents.items():
-        wanted = f"{percent} * (group_total - 1)"
-        neighbours += [
-            f"max(if({first_position} <= {wanted}, {value}, NULL)) AS _low_{name}",
-            f"max(if({first_position} < {wanted} + 100, {value}, NULL)) AS _high_{name}",
-        ]
-        share = f"tinyint({percent} * (n_values - 1) % 100) * 0.01"
-        results.append(f"_low_{name} + {share} * (_high_{name} - _low_{name}) AS {name}")
-    return (
-        placed.groupBy(*keys)
-        .agg(F.expr("sum(copies) AS n_values"), *map(F.expr, neighbours))
-        .selectExpr(*keys, "n_values", *results)
-    )
+        share = f"tinyint({percent:d} * (group_total - 1) % 100) * 0.01"
+        yield f"_low_{name} + {share} * (_high_{name} - _low_{name}) AS {name}"

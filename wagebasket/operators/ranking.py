@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.operators.joins import attach
 from wagebasket.operators.ordered import Order, running_total
-from wagebasket.operators.rows import filter_not_null, stack
+from wagebasket.operators.rows import filter_not_null, stack, with_sort_key
 
 
 def extreme_rows(
@@ -44,8 +44,8 @@ def count_above(
     counted = (
         filter_not_null(population, value).groupBy(*by, value).agg(F.expr("count(*) AS _weight"))
     )
-    merged = stack(probes.withColumn("_weight", F.lit(0)), counted)
-    order = [F.desc(value), "_weight", probe_key]
+    merged = with_sort_key(stack(probes.withColumn("_weight", F.lit(0)), counted), value)
+    order = [F.desc("_key"), F.desc(value), "_weight", probe_key]
     return (
         running_total(merged, by, order, "_weight")
         .where("_weight = 0")

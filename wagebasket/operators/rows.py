@@ -1,4 +1,4 @@
-"""Filtering, padding and stacking of rows."""
+"""Filtering, padding, stacking and sorting of rows."""
 
 from __future__ import annotations
 
@@ -60,3 +60,16 @@ def stack_labelled(frames: Mapping[object, DataFrame], label: str) -> DataFrame:
 def union_distinct(*frames: DataFrame) -> DataFrame:
     """``stack``, with identical rows kept once."""
     return stack(*frames).distinct()
+
+
+def with_sort_key(df: DataFrame, amount: str) -> DataFrame:
+    """Add ``_key``, the amount as a double, to go before the amount itself in an ordering.
+
+    Spark sorts on an eight-byte prefix, which for a wide decimal holds only its leading zeros.
+    """
+    return df.selectExpr("*", f"double({amount}) AS _key")
+
+
+def lowest_first(df: DataFrame, amount: str, *ties: str) -> DataFrame:
+    """Rows in ascending order of an amount, nulls first, with ties settled by further columns."""
+    return with_sort_key(df, amount).orderBy("_key", amount, *ties).drop("_key")

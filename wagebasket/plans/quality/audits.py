@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.operators.quantiles import distinct_bound, exact_percentiles, value_counts
+from wagebasket.operators.joins import broadcast_if_small
+from wagebasket.operators.quantiles import distinct_bound, value_counts, with_percentiles
 from wagebasket.operators.rows import filter_not_null, stack_labelled
 from wagebasket.operators.sampling import stratified_sample
 from wagebasket.plans.study.panel import dated_prices
 from wagebasket.settings import DEFAULT_SEED
+from wagebasket.sources import materialize
 
 CODE_YEAR = ["category_code", "year_id"]
 
@@ -39,41 +41,46 @@ def pooled_names(
     return stack_labelled({"food": foods, "industry": branches}, "kind")
 
 
-def price_outliers(prices: DataFrame, deviations: int = 6, min_observations: int = 8) -> DataFrame:
+def price_outliers(prices: DataFrame, deviations: float = 6, min_observations: int = 8) -> DataFrame:
     """Observations more than so many median deviations from their code's median in that year.
 
     A small group, or one in which most prices are the same, flags nothing. Both medians are
     exact, and are taken over counted values, so a dominant code costs little more than any other.
     """
     observations = filter_not_null(_observations(prices), "value")
-    counts = value_counts(observations, CODE_YEAR, "value")
+    counts = value_counts(observations.distinct(), CODE_YEAR, "value")
     bound = distinct_bound(prices, "value")
 
-    medians = exact_percentiles(counts, CODE_YEAR, "value", {"median_price": 50}, bound)
-    medians = medians.where(F.col("n_values") >= min_observations).drop("n_values")
-    distances = counts.join(medians, CODE_YEAR).selectExpr(
-        "*", "abs(value - median_price) AS distance"
+    # In half cents every distance is a whole number, which sorts much faster than a wide decimal.
+    distances = (
+        with_percentiles(counts, CODE_YEAR, "value", {"median_price": 50}, bound)
+        .where(F.col("n_values") >= min_observations)
+        .selectExpr(*counts.columns, "bigint(200 * median_price) AS middle")
+        .selectExpr("*", "abs(bigint(200 * value) - middle) AS distance")
     )
-    spreads = exact_percentiles(
-        distances, [*CODE_YEAR, "median_price"], "distance", {"median_deviation": 50}, bound
-    ).where("median_deviation > 0")
-    far_values = counts.join(spreads, CODE_YEAR).where(
-        F.expr("abs(value - median_price)") > F.col("median_deviation") * deviations
-    )
-    return observations.join(far_values, [*CODE_YEAR, "value"]).select(
-        "price_id", *CODE_YEAR, "value", "median_price", "median_deviation"
+    far_values = (
+        with_percentiles(distances, CODE_YEAR, "distance", {"spread": 50}, bound)
+        .where(f"distance > {deviations}BD * nullif(spread, 0)")
+        .selectExpr(
+            *CODE_YEAR,
+            "value",
+            "0.005 * middle AS median_price",
+            "0.005 * spread AS median_deviation",
+        )
     )
+    flagged = observations.join(broadcast_if_small(materialize(far_values)), [*CODE_YEAR, "value"])
+    return flagged.select("price_id", *far_values.columns).distinct()
 
 
 def price_audit_sample(prices: DataFrame, size: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """``size`` observations of each food code and year, drawn at random but repeatably."""
-    sample = stratified_sample(_observations(prices), CODE_YEAR, "price_id", size, seed)
+    sample = stratified_sample(_observations(prices).distinct(), CODE_YEAR, "price_id", size, seed)
     return sample.select("price_id", *CODE_YEAR, "value", "stratum_size")
 
 
 def _observations(prices: DataFrame) -> DataFrame:
     placed = filter_not_null(dated_prices(prices), "category_code", "date_from", "year_id")
-    return placed.select("price_id", *CODE_YEAR, "value").distinct()
+    return placed.select("price_id", *CODE_YEAR, "value")
 
 
 def _pooled(lookup: DataFrame, facts: DataFrame, code: str, pack: Sequence[str]) -> DataFrame:

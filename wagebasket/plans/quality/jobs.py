@@ -62,7 +62,7 @@ def pooled_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def price_outliers(spark: SparkSession, data_dir: str, *, deviations: int = 6) -> DataFrame:
+def price_outliers(spark: SparkSession, data_dir: str, *, deviations: float = 6) -> DataFrame:
     """Single observations far from the usual price of their food code and year."""
     return audits.price_outliers(Sources(spark, data_dir).prices, deviations)
 

@@ -12,9 +12,9 @@ FIT_KEYS = ("country", "response", "lag_years")
 
 def responses(points: DataFrame) -> DataFrame:
     """Each point twice: with the ``growth_pct`` of wages, and with that of prices."""
-    both = "stack(2, 'wages', wages_growth_pct, 'prices', price_growth_pct)"
-    return points.selectExpr("*", f"{both} AS (response, growth_pct)").select(
-        *FIT_KEYS, "year_id", "gdp_growth_pct", "growth_pct"
+    both = "stack(2, 'wages', double(wages_growth_pct), 'prices', double(price_growth_pct))"
+    return points.selectExpr("*", f"{both} AS (response, growth_pct)").selectExpr(
+        *FIT_KEYS, "year_id", "double(gdp_growth_pct) AS gdp_growth_pct", "growth_pct"
     )
 
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.functions.arithmetic import mean_ratio, ratio_side
+from wagebasket.functions.arithmetic import count_ratios, mean_ratio
 from wagebasket.operators.joins import join_lagged
 from wagebasket.operators.rows import filter_not_null
 from wagebasket.plans.study.gdp import gdp_growth
@@ -37,8 +37,8 @@ def yearly_indexes(panel: DataFrame, rising_only: bool = True) -> DataFrame:
         series_pairs(panel)
         .groupBy("year_id")
         .agg(
-            _index("avg_wages", rising_only).alias("y_y_wages_pct"),
-            _index("avg_price", rising_only).alias("y_y_price_pct"),
+            mean_ratio("avg_wages", "py_avg_wages", rising_only).alias("y_y_wages_pct"),
+            mean_ratio("avg_price", "py_avg_price", rising_only).alias("y_y_price_pct"),
         )
     )
     return filter_not_null(indexes, "y_y_wages_pct", "y_y_price_pct")
@@ -108,21 +108,12 @@ def growth_vs_gdp(
     return growth_table(growth_points(panel, gdp, prefix, [lag], rising_only), lag)
 
 
-def _counted(value: str, rising_only: bool) -> Column:
-    side = ratio_side(value, f"py_{value}")
-    return side > 0 if rising_only else side.isNotNull()
-
-
-def _index(value: str, rising_only: bool) -> Column:
-    return mean_ratio(value, f"py_{value}", _counted(value, rising_only))
-
-
 def _index_by_mode(pairs: DataFrame, value: str, name: str, modes: Sequence[bool]) -> DataFrame:
     indexes = [
         F.struct(
             F.lit(rising_only).alias("rising_only"),
-            F.count_if(_counted(value, rising_only)).alias("n_series"),
-            _index(value, rising_only).alias(name),
+            count_ratios(value, f"py_{value}", rising_only).alias("n_series"),
+            mean_ratio(value, f"py_{value}", rising_only).alias(name),
         )
         for rising_only in modes
     ]

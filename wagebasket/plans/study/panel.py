@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import pooled_totals
 from wagebasket.operators.joins import in_common_years
-from wagebasket.operators.rows import filter_not_null, null_pad, union_distinct
+from wagebasket.operators.rows import filter_not_null, stack
 from wagebasket.operators.series import prior_period
 from wagebasket.settings import ANALYSED_BASIS, WAGE_VALUE_TYPE
 from wagebasket.sources import Sources
@@ -72,34 +72,10 @@ def named_industries(industries: DataFrame) -> DataFrame:
     return industry_names(industries).where("industry IS NOT NULL")
 
 
-def price_rows(totals: DataFrame, categories: DataFrame) -> DataFrame:
-    """Turn pooled totals per food and year into means, each with the pack of its lowest code.
-
-    Looking the pack up afterwards keeps text out of the aggregation buffers, where it would make
-    Spark sort instead of hash.
-    """
-    packs = categories.selectExpr(
-        "code AS lowest_code", "price_value AS price_volume", "price_unit"
-    )
-    means = totals.withColumn("avg_price", rounded_mean(2)).join(packs, "lowest_code")
-    return means.select("food_category", "price_volume", "price_unit", "avg_price", "year_id")
-
-
-def wage_rows(totals: DataFrame) -> DataFrame:
-    """Turn pooled totals per industry and year into means."""
-    return totals.select("year_id", "industry", rounded_mean(0).alias("avg_wages"))
-
-
-def price_totals(prices: DataFrame, categories: DataFrame, payroll: DataFrame) -> DataFrame:
-    """Pooled totals per food and comparable year."""
-    names = food_names(categories)
-    totals = pooled_totals(dated_prices(prices), names, "category_code", ["year_id"])
-    return in_common_years(totals, dated_payroll(payroll))
-
-
 def annual_prices(prices: DataFrame, categories: DataFrame, payroll: DataFrame) -> DataFrame:
     """The mean price of each food in each comparable year, to two places, with its pack."""
-    return price_rows(price_totals(prices, categories, payroll), categories)
+    means = _price_means(prices, categories, payroll).join(_packs(categories), "lowest_code")
+    return means.select("food_category", "price_volume", "price_unit", "avg_price", "year_id")
 
 
 def annual_wages(
@@ -111,19 +87,95 @@ def annual_wages(
 ) -> DataFrame:
     """The mean wage of each industry in each comparable year, to whole units."""
     figures = dated_payroll(payroll).where(is_figure(value_type, basis))
-    totals = pooled_totals(figures, industry_names(industries), "industry_branch_code", ["year_id"])
-    return wage_rows(in_common_years(totals, dated_prices(prices)))
+    pooled = pooled_totals(figures, industry_names(industries), "industry_branch_code", ["year_id"])
+    comparable = in_common_years(pooled, dated_prices(prices))
+    return comparable.select("year_id", "industry", rounded_mean(0).alias("avg_wages"))
+
+
+def _price_means(prices: DataFrame, categories: DataFrame, payroll: DataFrame) -> DataFrame:
+    names = food_names(categories)
+    pooled = pooled_totals(dated_prices(prices), names, "category_code", ["year_id"])
+    return in_common_years(pooled, dated_payroll(payroll)).withColumn("avg_price", rounded_mean(2))
+
+
+def _packs(categories: DataFrame) -> DataFrame:
+    """A mean gets the pack of the lowest code behind it.
+
+    Looking the pack up afterwards keeps text out of the aggregation buffers, where it would make
+    Spark sort instead of hash.
+    """
+    return categories.selectExpr("code AS lowest_code", "price_value AS price_volume", "price_unit")
+
+
+def build_panel(
+    prices: DataFrame, categories: DataFrame, payroll: DataFrame, industries: DataFrame
+) -> DataFrame:
+    """``annual_prices`` and ``annual_wages`` stacked, each null in the other's columns.
+
+    Each source is first reduced to totals per code and year, so no raw row is shuffled or joined.
+    """
+    prices, payroll = dated_prices(prices), dated_payroll(payroll)
+    food_totals = prices.groupBy(F.expr("category_code AS code"), "year_id").agg(
+        F.expr("sum(value) AS price_total"), F.expr("count(value) AS n_prices")
+    )
+    wage_totals = (
+        payroll.where(is_figure())
+        .groupBy(F.expr("industry_branch_code AS code"), "year_id")
+        .agg(F.expr("sum(value) AS wage_total"), F.expr("count(value) AS n_wages"))
+    )
+    per_code = stack(
+        food_totals.join(categories, "code").withColumnRenamed("code", "lowest_code"),
+        wage_totals.join(industries, "code"),
+    )
+    comparable = in_common_years(in_common_years(pool_by_name(per_code), prices), payroll)
+    return panel_rows(comparable, categories)
+
+
+def pool_by_name(totals: DataFrame, *others: Column) -> DataFrame:
+    """Add up price and wage totals side by side per ``name`` and year.
+
+    A count stays null where the name has no row of that kind.
+    """
+    sums = ("price_total", "n_prices", "wage_total", "n_wages")
+    return totals.groupBy("name", "year_id").agg(
+        *(F.expr(f"sum({column}) AS {column}") for column in sums),
+        F.expr("min(lowest_code) AS lowest_code"),
+        *others,
+    )
 
 
-def build_panel(prices: DataFrame, wages: DataFrame) -> DataFrame:
-    """Stack annual prices and wages. A row is null in the columns of the other kind."""
-    return union_distinct(null_pad(prices, PANEL_COLUMNS), null_pad(wages, PANEL_COLUMNS))
+def panel_rows(pooled: DataFrame, categories: DataFrame) -> DataFrame:
+    """Turn the totals of ``pool_by_name`` into price rows and wage rows, no two of them alike.
+
+    The only rows that could be alike are a price row and a wage row with nothing but their year.
+    Both stem from the same totals, so one is left out here and the panel needs no ``distinct``.
+    """
+    means = pooled.withColumns(
+        {
+            "avg_price": rounded_mean(2, "price_total", "n_prices"),
+            "avg_wages": rounded_mean(0, "wage_total", "n_wages"),
+            # Industries need no pack. Any code will do that does not send them all to one task.
+            "lowest_code": F.expr("coalesce(lowest_code, xxhash64(name))"),
+        }
+    ).join(_packs(categories), "lowest_code", "left")
+    blank = " AND ".join(
+        f"{column} IS NULL"
+        for column in ("name", "price_volume", "price_unit", "avg_price", "avg_wages")
+    )
+    both_kinds = f"""
+        stack(2,
+              n_prices IS NOT NULL,
+              name, price_volume, price_unit, avg_price, year_id, NULL, NULL,
+              n_wages IS NOT NULL AND NOT (n_prices IS NOT NULL AND {blank}),
+              NULL, NULL, NULL, NULL, year_id, name, avg_wages)
+        AS (present, {", ".join(PANEL_COLUMNS)})"""
+    return means.selectExpr(both_kinds).where("present").drop("present")
 
 
 def read_annual_prices(sources: Sources) -> DataFrame:
     """``annual_prices`` of a folder of sources, without the packs, which few analyses need."""
-    totals = price_totals(sources.prices, sources.categories, sources.payroll)
-    return totals.select("food_category", "year_id", rounded_mean(2).alias("avg_price"))
+    means = _price_means(sources.prices, sources.categories, sources.payroll)
+    return means.select("food_category", "year_id", "avg_price")
 
 
 def read_annual_wages(sources: Sources) -> DataFrame:
@@ -133,15 +185,12 @@ def read_annual_wages(sources: Sources) -> DataFrame:
 
 def read_panel(sources: Sources) -> DataFrame:
     """The panel of a folder of sources, not stored."""
-    prices = annual_prices(sources.prices, sources.categories, sources.payroll)
-    return build_panel(prices, read_annual_wages(sources))
+    return build_panel(sources.prices, sources.categories, sources.payroll, sources.industries)
 
 
 def read_means(sources: Sources) -> DataFrame:
     """A cheaper stand-in for the panel where only the means of named series matter."""
-    return read_annual_prices(sources).unionByName(
-        read_annual_wages(sources), allowMissingColumns=True
-    )
+    return stack(read_annual_prices(sources), read_annual_wages(sources))
 
 
 def positive_prices(panel: DataFrame) -> DataFrame:

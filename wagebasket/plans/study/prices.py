@@ -9,7 +9,7 @@ from wagebasket.functions.arithmetic import percent_change, percent_index, round
 from wagebasket.operators.aggregates import totals
 from wagebasket.operators.joins import join_endpoints
 from wagebasket.operators.ranking import extreme_rows
-from wagebasket.operators.rows import stack_labelled
+from wagebasket.operators.rows import lowest_first, stack_labelled
 from wagebasket.operators.series import boundary_periods
 from wagebasket.plans.study.panel import price_pairs
 
@@ -28,7 +28,7 @@ def price_indexes(panel: DataFrame) -> DataFrame:
 
 def price_changes(panel: DataFrame) -> DataFrame:
     """By single year: ``price_indexes``, where 100 means no change."""
-    return price_indexes(panel).orderBy("y_y_koef_pct", "food_category", "year_id")
+    return lowest_first(price_indexes(panel), "y_y_koef_pct", "food_category", "year_id")
 
 
 def mean_price_change(panel: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def mean_price_change(panel: DataFrame) -> DataFrame:
 
     The indexes are rounded to whole percent before they are averaged, and so is their mean.
     """
-    return mean_indexes(panel).orderBy("avg_y_y_pct", "food_category")
+    return lowest_first(mean_indexes(panel), "avg_y_y_pct", "food_category")
 
 
 def cumulative_price_change(panel: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def cumulative_price_change(panel: DataFrame) -> DataFrame:
 
     The first and last year are those of the whole panel; a food missing in either has no row.
     """
-    return total_changes(panel).orderBy("total_pct_change", "food_category")
+    return lowest_first(total_changes(panel), "total_pct_change", "food_category")
 
 
 def slowest_rising_food(panel: DataFrame) -> DataFrame:

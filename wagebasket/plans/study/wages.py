@@ -12,7 +12,7 @@ from wagebasket.functions.text import prefix_label
 from wagebasket.functions.trends import TrendLabels, classify_trend
 from wagebasket.operators.aggregates import mean_of_means
 from wagebasket.operators.joins import join_yearly
-from wagebasket.operators.rows import filter_prefix
+from wagebasket.operators.rows import filter_prefix, lowest_first
 from wagebasket.operators.series import boundary_periods
 from wagebasket.plans.study.panel import wage_pairs
 from wagebasket.settings import STAPLES, WAGE_TREND_LABELS
@@ -32,7 +32,7 @@ def wage_trends(panel: DataFrame, labels: TrendLabels = WAGE_TREND_LABELS) -> Da
         rounded_quotient("avg_wages", "py_avg_wages", 3).alias("y_y_koef"),
         classify_trend("avg_wages", "py_avg_wages", labels).alias("wage_trend"),
     )
-    return trends.orderBy("y_y_koef", "industry", "year_id")
+    return lowest_first(trends, "y_y_koef", "industry", "year_id")
 
 
 def wage_falls(panel: DataFrame) -> DataFrame:

@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.operators.aggregates import merge_totals, totals
+from wagebasket.operators.aggregates import totals
 from wagebasket.operators.joins import is_calendar_year, join_yearly
 from wagebasket.operators.rows import stack, stack_labelled
 from wagebasket.plans.study import panel
 from wagebasket.sources import Warehouse
 
 _TOTALS_SCHEMA = (
-    "kind string, counted boolean, name string, total decimal(38,2), n_values bigint,"
-    " lowest_code bigint, year_id int"
+    "name string, year_id int, price_total decimal(38,2), n_prices bigint, lowest_code bigint,"
+    " wage_total decimal(38,2), n_wages bigint, in_prices boolean, in_payroll boolean"
 )
 _PANEL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in panel.PANEL_COLUMNS.items())
 
@@ -54,7 +54,7 @@ class IncrementalPanel:
         self._names = stack(
             categories.selectExpr("'food' AS kind", "string(code) AS code", "name"),
             industries.selectExpr("'industry' AS kind", "code", "name"),
-        ).selectExpr("*", "true AS counted")
+        ).selectExpr("*", "kind AS listed_as")
 
     def apply(self, rows: DataFrame, load: str) -> None:
         """Take in a load of ``stack_feeds`` rows, or finish it if a stop left it half done."""
@@ -68,28 +68,26 @@ class IncrementalPanel:
 
     def _per_code(self, rows: DataFrame) -> DataFrame:
         per_code = totals(rows, ["kind", "code", "year_id"])
+        # Rows of unlisted codes add no totals, only the fact that their source has the year.
         return per_code.join(self._names, ["kind", "code"], "left").selectExpr(
-            "kind",
-            "counted IS NOT NULL AS counted",
             "name",
-            "total",
-            "n_values",
-            "if(kind = 'food', bigint(code), NULL) AS lowest_code",
             "year_id",
+            "if(listed_as = 'food', total, NULL) AS price_total",
+            "if(listed_as = 'food', n_values, NULL) AS n_prices",
+            "if(listed_as = 'food', bigint(code), NULL) AS lowest_code",
+            "if(listed_as = 'industry', total, NULL) AS wage_total",
+            "if(listed_as = 'industry', n_values, NULL) AS n_wages",
+            "kind = 'food' AS in_prices",
+            "kind = 'industry' AS in_payroll",
         )
 
     def _panel_rows(self, stored: DataFrame) -> DataFrame:
         covered = stored.groupBy("year_id").agg(
-            F.expr("any(kind = 'food') AND any(kind = 'industry') AS is_common")
-        )
-        usable = join_yearly(stored.where("counted"), covered.where("is_common"))
-        foods = usable.where("kind = 'food'").withColumnRenamed("name", "food_category")
-        branches = usable.where("kind = 'industry'").withColumnRenamed("name", "industry")
-        return panel.build_panel(
-            panel.price_rows(foods, self._categories), panel.wage_rows(branches)
+            F.expr("any(in_prices) AND any(in_payroll) AS is_common")
         )
+        return panel.panel_rows(join_yearly(stored, covered.where("is_common")), self._categories)
 
 
 def _add_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
-    lowest = F.expr("min(lowest_code) AS lowest_code")
-    return merge_totals(stack(stored, added), ["kind", "counted", "name", "year_id"], lowest)
+    coverage = (F.expr(f"any({flag}) AS {flag}") for flag in ("in_prices", "in_payroll"))
+    return panel.pool_by_name(stack(stored, added), *coverage)

@@ -18,6 +18,9 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Keep one sketch per year and region in memory instead of sorting the raw rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The jobs share most of their stages; let them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wagebasket.sources import Sources, Warehouse
+from wagebasket.sources import Sources, StoredTable, Warehouse
 from wagebasket.sources.schemas import schema_of
 
 
@@ -58,7 +58,7 @@ class LiveResult(ABC):
         return (
             self.stream(*feeds)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._take_in)
+            .foreachBatch(lambda batch, number: self._take_in(batch, f"batch-{number}"))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -68,15 +68,21 @@ class LiveResult(ABC):
         """Take in everything that has arrived, then stop."""
         self.start(inbox).awaitTermination()
 
-    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        if self.output_mode == "append":
-            self.apply(batch, f"batch-{batch_id}")
-            return
-        # Spark saves a batch's state as the batch is read, so read all of it exactly once, even
-        # if the table holds it already.
-        batch.persist()
-        try:
+    def _take_in(self, batch: DataFrame, load: str) -> None:
+        self.apply(batch, load)
+
+
+class LiveAggregate(LiveResult):
+    """A live result whose sums Spark keeps as streaming state, and which has a single ``table``."""
+
+    table: StoredTable
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _take_in(self, batch: DataFrame, load: str) -> None:
+        if self.table.holds(load):
+            # Spark saves a batch's state as the batch is read, so even a repeat must be read.
             batch.write.format("noop").mode("append").save()
-            self.apply(batch, f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
+        else:
+            self.apply(batch, load)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from wagebasket.functions.arithmetic import rounded_mean, rounded_quotient
 from wagebasket.functions.text import prefix_label
 from wagebasket.operators.joins import join_lookup
-from wagebasket.operators.rows import filter_not_null, filter_prefix, stack
+from wagebasket.operators.rows import filter_not_null, filter_prefix, stack, stack_labelled
 from wagebasket.plans.study.panel import dated_prices, named_industries, reported_wages
 from wagebasket.plans.upkeep.refresh import IncrementalPanel, stack_feeds
 from wagebasket.settings import STAPLES
 from wagebasket.sources import Sources, Warehouse
-from wagebasket.streaming.live import LiveResult
+from wagebasket.streaming.live import LiveAggregate, LiveResult
 
 
 class LivePanel(LiveResult):
@@ -36,7 +36,7 @@ class LivePanel(LiveResult):
         return self.panel.read()
 
 
-class LiveWageDeclines(LiveResult):
+class LiveWageDeclines(LiveAggregate):
     """The industries and years whose wage, as reported so far, is below the year before's.
 
     Each figure enters the state of its own year and, as the earlier wage, that of the next. So a
@@ -74,17 +74,18 @@ class LiveWageDeclines(LiveResult):
 
     def apply(self, batch: DataFrame, load: str) -> None:
         def update(listed: DataFrame, changed: DataFrame) -> DataFrame:
-            unchanged = listed.join(changed, ["industry", "year_id"], "left_anti")
-            return stack(unchanged, changed.where("py_avg_wages > 0 AND avg_wages < py_avg_wages"))
-
-        ratio = rounded_quotient("avg_wages", "py_avg_wages", 3)
-        self.table.merge(batch.withColumn("y_y_koef", ratio), update, load)
+            both = stack_labelled({False: listed.drop("y_y_koef"), True: changed}, "is_new")
+            latest = both.groupBy("industry", "year_id").agg(
+                F.expr("max_by(avg_wages, is_new) AS avg_wages"),
+                F.expr("max_by(py_avg_wages, is_new) AS py_avg_wages"),
+            )
+            falls = latest.where("py_avg_wages > 0 AND avg_wages < py_avg_wages")
+            return falls.withColumn("y_y_koef", rounded_quotient("avg_wages", "py_avg_wages", 3))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+        self.table.merge(batch, update, load)
 
 
-class LivePurchasingPower(LiveResult):
+class LivePurchasingPower(LiveAggregate):
     """Packs of each staple that the mean wage buys, per quarter.
 
     Both feeds flow into one aggregation, so no stream is joined to another and the state is one
@@ -130,6 +131,3 @@ class LivePurchasingPower(LiveResult):
         units = rounded_quotient("avg_wages", "avg_price", 2)
         quarters = filter_not_null(batch, "avg_price", "avg_wages")
         self.table.replace(quarters.withColumn("units_per_avg_wage", units), load)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
