@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows, frame_of, rows_of, run_sql
+from wagebasket.operators import skew
 from wagebasket.operators.sampling import bootstrap_yearly_means
 from wagebasket.operators.sketches import approx_distinct_cube
 from wagebasket.plans.models.jobs import price_index_bootstrap
@@ -88,6 +89,14 @@ def test_audit_sample_depends_on_the_seed_alone(spark, awkward_dir):
     assert set(rows_of(audits.price_audit_sample(prices, seed=2))) != sample
 
 
+@pytest.mark.parametrize("listable_keys", [0, 10])
+def test_heavy_codes_get_the_same_sample(spark, awkward_dir, monkeypatch, listable_keys):
+    expected = price_audit_sample(spark, awkward_dir).collect()
+    monkeypatch.setattr(skew, "MAX_GATHERED_ROWS", 100)
+    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", listable_keys)
+    assert_same_rows(price_audit_sample(spark, awkward_dir).collect(), expected)
+
+
 def assert_close_to_the_plain_bootstrap(values: np.ndarray, low: float, high: float) -> None:
     means = np.random.default_rng(7).choice(values, (20_000, len(values))).mean(axis=1)
     limits = np.quantile(means, [0.015, 0.1, 0.9, 0.985])

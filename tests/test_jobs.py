@@ -9,14 +9,30 @@ import pytest
 from tests.comparing import assert_matches_sql
 from wagebasket.catalog import JOB_PACKAGES, all_jobs
 from wagebasket.crosscheck import has_sql
+from wagebasket.operators import joins, skew
 
+JOBS_WITH_TWO_ROUTES = (
+    "excluded_observations",
+    "median_annual_prices",
+    "price_outliers",
+    "price_revisions_merge",
+    "series_gdp_sensitivity",
+    "stream_price_jumps",
+    "stream_purchasing_power",
+    "stream_revised_prices",
+    "stream_wage_declines",
+)
 
-def check_jobs(subtests, package: str, check) -> None:
+
+def jobs_of(package: str) -> list[str]:
+    return [name for name, job in all_jobs().items() if job.__module__ == f"{package}.jobs"]
+
+
+def check_jobs(subtests, names, check) -> None:
     """Small jobs mostly wait for planning, so several run at once."""
-    jobs = {name: job for name, job in all_jobs().items() if job.__module__ == f"{package}.jobs"}
-    assert jobs
+    assert names
     with ThreadPoolExecutor(4) as pool:
-        running = {name: pool.submit(check, name, job) for name, job in jobs.items()}
+        running = {name: pool.submit(check, name, all_jobs()[name]) for name in names}
     for name, outcome in running.items():
         with subtests.test(name):
             outcome.result()
@@ -28,7 +44,7 @@ def test_results_match_their_sql(spark, subtests, data_dir, package):
         if has_sql(name):
             assert_matches_sql(job(spark, data_dir), name, data_dir)
 
-    check_jobs(subtests, package, check)
+    check_jobs(subtests, jobs_of(package), check)
 
 
 @pytest.mark.parametrize("package", JOB_PACKAGES)
@@ -40,7 +56,18 @@ def test_empty_sources_give_empty_results_or_zero_counts(spark, subtests, empty_
         else:
             assert result.collect() == []
 
-    check_jobs(subtests, package, check)
+    check_jobs(subtests, jobs_of(package), check)
+
+
+def test_the_routes_for_heavy_keys_and_large_lookups_give_the_same_results(
+    spark, subtests, awkward_dir, monkeypatch
+):
+    def check(name, job):
+        assert_matches_sql(job(spark, awkward_dir), name, awkward_dir)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_GATHERED_ROWS", 100)
+    check_jobs(subtests, JOBS_WITH_TWO_ROUTES, check)
 
 
 def test_every_job_says_what_it_does():

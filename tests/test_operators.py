@@ -30,7 +30,7 @@ patchy_panels = st.dictionaries(
     st.none() | st.integers(-5, 5),
     min_size=12,
 )
-in_one_window_and_in_slices = pytest.mark.parametrize("largest_group", [1000, None])
+in_one_window_and_in_slices = pytest.mark.parametrize("gathered", [True, False])
 
 
 @pytest.fixture(scope="module")
@@ -84,18 +84,18 @@ def test_a_single_period_is_both_boundaries_but_comes_once(spark):
 
 
 @in_one_window_and_in_slices
-def test_running_total(lopsided, lopsided_frame, largest_group):
+def test_running_total(lopsided, lopsided_frame, gathered):
     expected = [
         (g, p, v, sum(w for q, w in group if q <= p), sum(w for _, w in group))
         for g, p, v in lopsided
         for group in [members(lopsided, g)]
     ]
-    result = ordered.running_total(lopsided_frame, ["g"], ["position"], "v", largest_group)
+    result = ordered.running_total(lopsided_frame, ["g"], ["position"], "v", gathered)
     assert_same_rows(result.collect(), expected)
 
 
 @in_one_window_and_in_slices
-def test_with_previous_passes_on_nulls_too(spark, lopsided, largest_group):
+def test_with_previous_passes_on_nulls_too(spark, lopsided, gathered):
     table = [(g, p, v if v % 2 else None) for g, p, v in lopsided]
     expected = [
         (g, p, v, before)
@@ -103,7 +103,7 @@ def test_with_previous_passes_on_nulls_too(spark, lopsided, largest_group):
         for (_, before), (p, v) in itertools.pairwise([(None, None), *members(table, g)])
     ]
     frame = spark.createDataFrame(table, "g string, position int, v int")
-    result = ordered.with_previous(frame, ["g"], ["position"], "v", "before", largest_group)
+    result = ordered.with_previous(frame, ["g"], ["position"], "v", "before", gathered)
     assert_same_rows(result.collect(), expected)
 
 
@@ -126,7 +126,7 @@ def test_count_above_leaves_out_ties(lopsided, lopsided_frame):
 
 
 @in_one_window_and_in_slices
-def test_percentiles_interpolate_like_numpy(lopsided, lopsided_frame, largest_group):
+def test_percentiles_interpolate_like_numpy(lopsided, lopsided_frame, gathered):
     percents = {"low": 0, "odd": 37, "median": 50, "high": 100}
     expected = [
         (g, len(values), *np.percentile(values, list(percents.values())).tolist())
@@ -134,7 +134,7 @@ def test_percentiles_interpolate_like_numpy(lopsided, lopsided_frame, largest_gr
         for values in [[v for _, v in members(lopsided, g)]]
     ]
     counts = quantiles.value_counts(lopsided_frame, ["g"], "v")
-    result = quantiles.exact_percentiles(counts, ["g"], "v", percents, largest_group)
+    result = quantiles.exact_percentiles(counts, ["g"], "v", percents, gathered)
     assert_same_rows(result.collect(), expected)
 
 

@@ -11,7 +11,6 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.stopping import stopped_after
 from tests.tables import category, industry, price, revision, wage, write_rows
-from wagebasket.operators import joins, ordered
 from wagebasket.streaming import jobs
 from wagebasket.streaming.monitors import LiveLatePrices, LivePriceJumps
 from wagebasket.streaming.prices import LiveRevisedPrices, LiveRollingPrices
@@ -130,12 +129,3 @@ def test_a_stopped_backfill_resumes_in_order(spark, awkward_dir, warehouse):
     for _ in range(2):
         alerts = jobs.stream_price_jumps(spark, awkward_dir, warehouse=warehouse.path)
         assert_matches_sql(alerts, "stream_price_jumps", awkward_dir)
-
-
-@pytest.mark.parametrize(
-    "job", [jobs.stream_price_jumps, jobs.stream_purchasing_power, jobs.stream_revised_prices]
-)
-def test_the_routes_for_large_data_give_the_same_results(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 0)
-    assert_matches_sql(job(spark, awkward_dir), job.__name__, awkward_dir)

@@ -3,12 +3,10 @@
 A Spark window sorts each group in one task. These operators cut the sorted rows into slices of
 about equal size, run the window in each slice, and carry one summary row per slice across the
 cuts. The slices are written to shared storage first, because the cuts come from a sample and
-must be the same for everything that reads them.
+must be the same for everything that reads them. Rows that tie in ``order`` stay in one slice, so
+``order`` should tell nearly all rows apart.
 
-A caller that knows an upper bound on the rows in a group passes it as ``largest_group``. Up to
-``MAX_WINDOW_ROWS``, a plain window gives the same result for less work.
-
-Rows that tie in ``order`` stay in one slice, so ``order`` should tell nearly all rows apart.
+Groups that ``by_weight`` has found to be small are ``gathered``, and get a plain window instead.
 """
 
 from __future__ import annotations
@@ -19,29 +17,27 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wagebasket.operators.joins import attach
+from wagebasket.operators.series import gathered_window
 from wagebasket.sources.scratch import materialize
 
-MAX_WINDOW_ROWS = 1_000_000
-
 Order = Sequence[str | Column]
 
 
 def running_total(
-    df: DataFrame, by: Sequence[str], order: Order, weight: str, largest_group: int | None = None
+    df: DataFrame, by: Sequence[str], order: Order, weight: str, gathered: bool = False
 ) -> DataFrame:
     """Add ``running_total``, the weight up to and including each row, and ``group_total``."""
-    if fits_one_task(largest_group):
-        return _with_totals(df, Window.partitionBy(*by).orderBy(*order), weight)
+    if gathered:
+        return _with_totals(df, gathered_window(by).orderBy(*order), weight)
 
     rows = _slice(df, by, order)
-    slices = rows.groupBy("_slice", *by).agg(F.sum(weight).alias("_weight"))
-    carried = _with_totals(slices, Window.partitionBy(*by).orderBy("_slice"), "_weight").selectExpr(
-        "_slice", *by, "running_total - _weight AS _carried", "group_total"
+    slices = rows.groupBy(*by, "_slice").agg(F.sum(weight).alias("_weight"))
+    carried = _with_totals(slices, _across_slices(by), "_weight").selectExpr(
+        *by, "_slice", "running_total - _weight AS _carried", "group_total"
     )
-    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
-    local = rows.withColumn("running_total", F.sum(weight).over(_so_far(in_slice)))
+    local = rows.withColumn("running_total", F.sum(weight).over(_so_far(_in_slice(by, order))))
     return (
-        attach(local, carried, ["_slice", *by])
+        attach(local, carried, [*by, "_slice"])
         .withColumn("running_total", F.expr("running_total + _carried"))
         .drop("_slice", "_carried")
     )
@@ -59,35 +55,36 @@ def with_previous(
     order: Sequence[str],
     value: str,
     name: str,
-    largest_group: int | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Add the value of the row before in each group; null for a group's first row."""
-    if fits_one_task(largest_group):
-        return df.withColumn(name, F.lag(value).over(Window.partitionBy(*by).orderBy(*order)))
+    if gathered:
+        return df.withColumn(name, F.lag(value).over(gathered_window(by).orderBy(*order)))
 
-    rows = _slice(df, by, order)
-    slices = rows.groupBy("_slice", *by).agg(F.max_by(value, F.struct(*order)).alias("_last"))
-    across = Window.partitionBy(*by).orderBy("_slice")
-    carried = slices.select("_slice", *by, F.lag("_last").over(across).alias("_carried"))
-    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
+    rows, in_slice = _slice(df, by, order), _in_slice(by, order)
+    slices = rows.groupBy(*by, "_slice").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    carried = slices.select(*by, "_slice", F.lag("_last").over(_across_slices(by)).alias("_carried"))
     local = rows.withColumns(
         {"_before": F.lag(value).over(in_slice), "_opens": F.row_number().over(in_slice) == 1}
     )
-    joined = attach(local, carried.where("_carried IS NOT NULL"), ["_slice", *by])
+    joined = attach(local, carried.where("_carried IS NOT NULL"), [*by, "_slice"])
     return joined.select(*df.columns, F.expr("if(_opens, _carried, _before)").alias(name))
 
 
-def fits_one_task(largest_group: int | None) -> bool:
-    """Whether groups with this bound on their rows are safe in a plain window."""
-    return largest_group is not None and largest_group <= MAX_WINDOW_ROWS
-
-
 def _slice(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return materialize(
         df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
     )
 
 
+def _in_slice(by: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*by, "_slice").orderBy(*order)
+
+
+def _across_slices(by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy("_slice")
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

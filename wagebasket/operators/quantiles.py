@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.operators.joins import attach
-from wagebasket.operators.ordered import fits_one_task, running_total
+from wagebasket.operators.ordered import running_total
+from wagebasket.operators.series import gathered_window
+from wagebasket.sources.scratch import materialize
 
 
-def distinct_bound(df: DataFrame, value: str) -> int:
-    """A generous bound on the different values in a column, and so in any group of its rows."""
-    return 2 * df.agg(F.approx_count_distinct(value)).first()[0]
-
+def value_counts(
+    df: DataFrame, keys: Sequence[str], value: str, gathered: bool = False
+) -> DataFrame:
+    """Each key's values with their number of ``copies``.
 
-def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each key's different values, with the number of ``copies`` of each."""
+    Counting shrinks a large group to its different values. A small, ``gathered`` one would barely
+    shrink, so its rows simply count once each.
+    """
+    if gathered:
+        return df.selectExpr(*keys, value, "1L AS copies")
     return df.groupBy(*keys, value).agg(F.expr("count(*) AS copies"))
 
 
@@ -26,15 +31,14 @@ def exact_percentiles(
     keys: Sequence[str],
     value: str,
     percents: Mapping[str, int],
-    largest_group: int | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Per key, ``n_values`` and the named percentiles of non-null ``value_counts``.
 
     With the values at positions 0 to n - 1, percentile p lies at p / 100 * (n - 1), on the line
-    between its neighbours. Decimal values give exact decimal results. ``largest_group`` bounds
-    the rows of ``counts`` per key, as in ``running_total``.
+    between its neighbours. Decimal values give exact decimal results.
     """
-    placed = running_total(counts, keys, [value], "copies", largest_group)
+    placed = running_total(counts, keys, [value], "copies", gathered)
     ends = (end.alias(name) for name, end in _neighbours(value, percents).items())
     groups = placed.groupBy(*keys).agg(F.expr("max(group_total) AS group_total"), *ends)
     return groups.selectExpr(*keys, "group_total AS n_values", *_interpolated(percents))
@@ -45,14 +49,15 @@ def with_percentiles(
     keys: Sequence[str],
     value: str,
     percents: Mapping[str, int],
-    largest_group: int | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Put its key's ``exact_percentiles`` beside each row of ``counts``."""
-    if not fits_one_task(largest_group):
-        return attach(counts, exact_percentiles(counts, keys, value, percents), keys)
-    group = Window.partitionBy(*keys)
+    if not gathered:
+        stored = materialize(counts)
+        return attach(stored, exact_percentiles(stored, keys, value, percents), keys)
+    group = gathered_window(keys)
     ends = {name: end.over(group) for name, end in _neighbours(value, percents).items()}
-    placed = running_total(counts, keys, [value], "copies", largest_group).withColumns(ends)
+    placed = running_total(counts, keys, [value], "copies", gathered).withColumns(ends)
     return placed.selectExpr(*counts.columns, "group_total AS n_values", *_interpolated(percents))
 
 

@@ -8,8 +8,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.operators.joins import join_yearly
+from wagebasket.operators.joins import attach, join_yearly
 from wagebasket.operators.ranking import top_rows
+from wagebasket.operators.series import gathered_window
+from wagebasket.operators.skew import by_weight
 from wagebasket.operators.solvers import resampled_sums
 
 SHARD_ROWS = 20_000
@@ -20,12 +22,24 @@ def stratified_sample(
 ) -> DataFrame:
     """``size`` rows of each stratum, or all of a smaller one, with the ``stratum_size``.
 
-    The rows with the lowest seeded hashes of their ids are drawn, so all are equally likely.
-    Strata must not be null.
+    Rows with the same id are copies and count once. Those with the lowest seeded hashes of their
+    ids are drawn, so all are equally likely.
     """
-    drawn = top_rows(df, strata, [F.xxhash64(F.lit(seed), row_id), row_id], size).drop("place")
-    sizes = df.groupBy(*strata).agg(F.expr("count(*) AS stratum_size"))
-    return drawn.join(sizes, list(strata))
+
+    def draw(rows: DataFrame, gathered: bool) -> DataFrame:
+        lots, order = rows.withColumn("_lot", F.xxhash64(F.lit(seed), row_id)), ["_lot", row_id]
+        if not gathered:
+            sizes = lots.distinct().groupBy(*strata).agg(F.expr("count(*) AS stratum_size"))
+            return attach(top_rows(lots.distinct(), strata, order, size), sizes, strata)
+        stratum = gathered_window(strata)
+        in_order = stratum.orderBy(*order)
+        placed = lots.withColumns(
+            {"place": F.dense_rank().over(in_order), "_before": F.lag(row_id).over(in_order)}
+        ).withColumn("stratum_size", F.max("place").over(stratum).cast("long"))
+        drawn = placed.where(f"place <= {size:d} AND _before IS DISTINCT FROM {row_id}")
+        return drawn.drop("_before")
+
+    return by_weight(df, strata, draw).select(*df.columns, "stratum_size")
 
 
 def bootstrap_yearly_means(

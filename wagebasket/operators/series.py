@@ -21,6 +21,15 @@ def along(keys: Sequence[str], period: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(period)
 
 
+def gathered_window(keys: Sequence[str]) -> WindowSpec:
+    """The window of one group, for rows that are already partitioned by ``keys``.
+
+    Spark sorts on an eight-byte prefix of the first column before it compares whole rows. Names
+    often begin alike, so a hash of the keys goes first.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def earlier(value: str, keys: Sequence[str], period: str, offset: int = 1) -> Column:
     """A series' value exactly ``offset`` periods earlier; null if it has no row then."""
     series = along(keys, period)
@@ -44,9 +53,9 @@ def prior_period(
     A first period, a period after a gap and a null key give no row. This is what joining the
     table to itself would give, from one scan and one shuffle.
     """
-    series = along(keys, period)
+    series = gathered_window(keys).orderBy(period)
     lagged = {f"py_{column}": F.lag(column).over(series) for column in (period, *values)}
-    paired = filter_not_null(df, *keys, period).withColumns(lagged)
+    paired = filter_not_null(df, *keys, period).repartition(*keys).withColumns(lagged)
     return paired.where(f"py_{period} + 1 = {period}").drop(f"py_{period}")
 
 

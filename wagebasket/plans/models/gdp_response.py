@@ -15,6 +15,7 @@ from wagebasket.operators.smoothing import smooth_trend
 from wagebasket.plans.study.fits import FIT_KEYS, gdp_fits, responses
 from wagebasket.plans.study.gdp import gdp_levels
 from wagebasket.plans.study.growth import growth_points
+from wagebasket.sources import materialize
 
 
 def fits_of_all_countries(
@@ -25,7 +26,7 @@ def fits_of_all_countries(
     ``r2`` is compared at six places; ties go to the shorter lag, then by country.
     """
     fits = gdp_fits(growth_points(panel, gdp, prefix="", lags=lags))
-    usable = fits.where(f"n >= {min_years:d} AND slope IS NOT NULL")
+    usable = materialize(fits.where(f"n >= {min_years:d} AND slope IS NOT NULL"))
     best_first = [F.round("r2", 6).desc(), "lag_years", "country"]
     return number_rows(usable, ["response"], best_first, "fit_rank")
 

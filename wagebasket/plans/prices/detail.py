@@ -13,9 +13,10 @@ from wagebasket.functions.arithmetic import percent_index
 from wagebasket.functions.trends import classify_trend
 from wagebasket.operators.aggregates import period_mean
 from wagebasket.operators.joins import join_lookup
-from wagebasket.operators.quantiles import distinct_bound, exact_percentiles, value_counts
+from wagebasket.operators.quantiles import exact_percentiles, value_counts
 from wagebasket.operators.rows import filter_not_null
-from wagebasket.operators.series import earlier, prior_period
+from wagebasket.operators.series import prior_period
+from wagebasket.operators.skew import by_weight
 from wagebasket.plans.study.panel import dated_prices, named_foods
 
 QUARTILES = {"p25": 25, "median_price": 50, "p75": 75}
@@ -45,30 +46,36 @@ def monthly_inflation(prices: DataFrame, categories: DataFrame) -> DataFrame:
 
     A null ``region_code`` stands for the whole country, which pools all observations.
     """
+    # The whole country is the empty area, and each region is its code behind a marker.
     in_each_area = named_observations(prices.where("value > 0"), categories).selectExpr(
         "food_category",
-        "explode(if(region_code IS NULL, array(NULL), array(NULL, region_code))) AS area",
+        "stack(2, '', concat('/', region_code)) AS area",
         "year_id",
         "month(date_from) AS month_of_year",
         "double(value) AS value",
     )
     # Each month of the year is a yearly series of its own.
     series = ["food_category", "area", "month_of_year"]
-    monthly = in_each_area.groupBy(*series, "year_id").agg(F.expr("ln(avg(value)) AS level"))
-    changes = monthly.select(
-        F.expr("area AS region_code"),
-        F.expr("make_date(year_id, month_of_year, 1) AS month_start"),
-        (F.col("level") - earlier("level", series, "year_id")).alias("change"),
-    )
+    monthly = in_each_area.groupBy(*series, "year_id").agg(F.expr("avg(value) AS price"))
     return (
-        filter_not_null(changes, "change")
-        .groupBy("region_code", "month_start")
-        .agg(F.expr("count(*) AS n_foods"), F.expr("100 * exp(avg(change)) AS y_y_price_pct"))
+        prior_period(monthly, series, "year_id", ["price"])
+        .groupBy("area", "year_id", "month_of_year")
+        .agg(F.expr("count(*) AS n_foods"), F.expr("avg(ln(price / py_price)) AS change"))
+        .selectExpr(
+            "if(area = '', NULL, substr(area, 2)) AS region_code",
+            "make_date(year_id, month_of_year, 1) AS month_start",
+            "n_foods",
+            "100 * exp(change) AS y_y_price_pct",
+        )
     )
 
 
 def annual_quartiles(prices: DataFrame, categories: DataFrame) -> DataFrame:
     """The exact median and quartiles of each food's prices in each year."""
     keys = ["food_category", "year_id"]
-    counts = value_counts(named_observations(prices, categories), keys, "value")
-    return exact_percentiles(counts, keys, "value", QUARTILES, distinct_bound(prices, "value"))
+
+    def quartiles(rows: DataFrame, gathered: bool) -> DataFrame:
+        counts = value_counts(rows, keys, "value", gathered)
+        return exact_percentiles(counts, keys, "value", QUARTILES, gathered)
+
+    return by_weight(named_observations(prices, categories).select(*keys, "value"), keys, quartiles)

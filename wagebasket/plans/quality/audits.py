@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.operators.joins import broadcast_if_small
-from wagebasket.operators.quantiles import distinct_bound, value_counts, with_percentiles
+from wagebasket.operators.quantiles import value_counts, with_percentiles
 from wagebasket.operators.rows import filter_not_null, stack_labelled
 from wagebasket.operators.sampling import stratified_sample
+from wagebasket.operators.skew import by_weight
 from wagebasket.plans.study.panel import dated_prices
 from wagebasket.settings import DEFAULT_SEED
 from wagebasket.sources import materialize
@@ -44,37 +45,43 @@ def pooled_names(
 def price_outliers(prices: DataFrame, deviations: float = 6, min_observations: int = 8) -> DataFrame:
     """Observations more than so many median deviations from their code's median in that year.
 
-    A small group, or one in which most prices are the same, flags nothing. Both medians are
-    exact, and are taken over counted values, so a dominant code costs little more than any other.
+    Both medians are exact. A small group, or one in which most prices are the same, flags nothing.
     """
-    observations = filter_not_null(_observations(prices), "value")
-    counts = value_counts(observations.distinct(), CODE_YEAR, "value")
-    bound = distinct_bound(prices, "value")
-
-    # In half cents every distance is a whole number, which sorts much faster than a wide decimal.
-    distances = (
-        with_percentiles(counts, CODE_YEAR, "value", {"median_price": 50}, bound)
-        .where(F.col("n_values") >= min_observations)
-        .selectExpr(*counts.columns, "bigint(200 * median_price) AS middle")
-        .selectExpr("*", "abs(bigint(200 * value) - middle) AS distance")
-    )
-    far_values = (
-        with_percentiles(distances, CODE_YEAR, "distance", {"spread": 50}, bound)
-        .where(f"distance > {deviations}BD * nullif(spread, 0)")
-        .selectExpr(
-            *CODE_YEAR,
-            "value",
-            "0.005 * middle AS median_price",
-            "0.005 * spread AS median_deviation",
+
+    def far_out(counts: DataFrame, gathered: bool) -> DataFrame:
+        # In half cents every distance is a whole number, which sorts faster than a wide decimal.
+        distances = (
+            with_percentiles(counts, CODE_YEAR, "half_cents", {"middle": 50}, gathered)
+            .where(F.col("n_values") >= min_observations)
+            .selectExpr(*counts.columns, "bigint(middle) AS middle")
+            .selectExpr("*", "abs(half_cents - middle) AS distance")
         )
+        spreads = with_percentiles(distances, CODE_YEAR, "distance", {"spread": 50}, gathered)
+        return spreads.where(f"distance > {deviations}BD * nullif(spread, 0)")
+
+    def flag(rows: DataFrame, gathered: bool) -> DataFrame:
+        once = rows.distinct()
+        if gathered:
+            return far_out(once.selectExpr("*", "1L AS copies"), gathered)
+        far_values = far_out(value_counts(once, CODE_YEAR, "half_cents"), gathered)
+        lookup = broadcast_if_small(materialize(far_values))
+        return rows.join(lookup, [*CODE_YEAR, "half_cents"]).distinct()
+
+    observations = filter_not_null(_observations(prices), "value").selectExpr(
+        "price_id", *CODE_YEAR, "bigint(200 * value) AS half_cents"
+    )
+    return by_weight(observations, CODE_YEAR, flag).selectExpr(
+        "price_id",
+        *CODE_YEAR,
+        "CAST(0.005 * half_cents AS DECIMAL(18, 2)) AS value",
+        "0.005 * middle AS median_price",
+        "0.005 * spread AS median_deviation",
     )
-    flagged = observations.join(broadcast_if_small(materialize(far_values)), [*CODE_YEAR, "value"])
-    return flagged.select("price_id", *far_values.columns).distinct()
 
 
 def price_audit_sample(prices: DataFrame, size: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """``size`` observations of each food code and year, drawn at random but repeatably."""
-    sample = stratified_sample(_observations(prices).distinct(), CODE_YEAR, "price_id", size, seed)
+    sample = stratified_sample(_observations(prices), CODE_YEAR, "price_id", size, seed)
     return sample.select("price_id", *CODE_YEAR, "value", "stratum_size")
 
 

@@ -14,7 +14,7 @@ from wagebasket.operators.aggregates import totals
 from wagebasket.operators.joins import is_calendar_year, join_yearly
 from wagebasket.operators.rows import stack, stack_labelled
 from wagebasket.plans.study import panel
-from wagebasket.sources import Warehouse
+from wagebasket.sources import Warehouse, years_in
 
 _TOTALS_SCHEMA = (
     "name string, year_id int, price_total decimal(38,2), n_prices bigint, lowest_code bigint,"
@@ -58,8 +58,9 @@ class IncrementalPanel:
 
     def apply(self, rows: DataFrame, load: str) -> None:
         """Take in a load of ``stack_feeds`` rows, or finish it if a stop left it half done."""
-        self.totals.merge(self._per_code(rows), _add_totals, load)
-        years = self.totals.years_of_load(load)
+        years = years_in(rows)
+        merged = _add_totals(self.totals.read_years(years), self._per_code(rows))
+        self.totals.replace_years(merged, years, load)
         self.table.replace_years(self._panel_rows(self.totals.read_years(years)), years, load)
 
     def read(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading the source tables, and storing and exporting results."""
 
 from wagebasket.sources.scratch import materialize, scratch_folder
-from wagebasket.sources.stored import CsvExport, StoredTable
+from wagebasket.sources.stored import CsvExport, StoredTable, years_in
 from wagebasket.sources.tables import SchemaError, Sources, create_view
 from wagebasket.sources.warehouse import Warehouse
 
@@ -14,4 +14,5 @@ __all__ = [
     "create_view",
     "materialize",
     "scratch_folder",
+    "years_in",
 ]

@@ -29,6 +29,11 @@ from wagebasket.sources.files import Folder
 _PUBLISHED = "_published"
 
 
+def years_in(rows: DataFrame, year: str = "year_id") -> list[int]:
+    """The years that a load touches, and that a table divided by year has to rewrite."""
+    return [found for (found,) in rows.selectExpr(year).distinct().collect() if found is not None]
+
+
 class StoredTable:
     """A Parquet table, optionally divided by a year column.
 
@@ -67,10 +72,6 @@ class StoredTable:
         record = self._record(load)
         return self._scan(record["added"], StructType.fromJson(record["schema"]))
 
-    def years_of_load(self, load: str) -> list[int]:
-        """The years that one load replaced."""
-        return self._record(load)["years"]
-
     def holds(self, load: str | None) -> bool:
         """Whether a load of this name has been applied."""
         return load is not None and bool(self._record_names(load))
@@ -90,23 +91,7 @@ class StoredTable:
         endings = tuple(f"/{self._year}={year}" for year in years)
         if not all(f"/{self._year}=" in folder for folder in self._current_folders()):
             raise ValueError(f"The table in {self._folder.path} is not divided by {self._year}")
-        return self._publish(rows, load, lambda folder: not folder.endswith(endings), years)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: str
-    ) -> StoredTable:
-        """Store ``combine(stored, changes)``, rewriting only the years that ``changes`` holds.
-
-        The table must be divided by year, and every change must have one.
-        """
-        if self.holds(load):
-            return self
-        changes.persist()
-        try:
-            years = [year for (year,) in changes.select(self._year).distinct().collect()]
-            return self.replace_years(combine(self.read_years(years), changes), years, load)
-        finally:
-            changes.unpersist()
+        return self._publish(rows, load, keeps=lambda folder: not folder.endswith(endings))
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for use by other tools."""
@@ -119,11 +104,7 @@ class StoredTable:
         return [f"{self._folder.path}/{name}" for name in versions if name not in used]
 
     def _publish(
-        self,
-        rows: DataFrame,
-        load: str | None,
-        keeps: Callable[[str], bool],
-        years: Collection[int] = (),
+        self, rows: DataFrame, load: str | None, keeps: Callable[[str], bool]
     ) -> StoredTable:
         if self.holds(load):
             return self
@@ -134,7 +115,6 @@ class StoredTable:
             "schema": rows.schema.jsonValue(),
             "folders": [*filter(keeps, self._current_folders()), *added],
             "added": added,
-            "years": sorted(years),
         }
         self._folder.create(_PUBLISHED)
         self._folder.write_text(f"{_PUBLISHED}/{number}-{_file_name(load)}", json.dumps(record))

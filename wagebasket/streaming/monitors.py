@@ -10,6 +10,7 @@ from wagebasket.functions.dates import week_start
 from wagebasket.operators.aggregates import one_row_per_key
 from wagebasket.operators.ordered import with_previous
 from wagebasket.operators.rows import filter_not_null, stack
+from wagebasket.operators.skew import by_weight
 from wagebasket.sources import Sources, Warehouse
 from wagebasket.streaming.deliveries import FirstDeliveries
 from wagebasket.streaming.live import LiveResult
@@ -21,6 +22,12 @@ _SERIES = ["category_code", "region_code"]
 _ARRIVAL = ["received_at", "price_id"]
 
 
+def _with_previous_price(prices: DataFrame, gathered: bool) -> DataFrame:
+    """A copy follows its original and so shows no jump; only a heavy key needs them removed."""
+    rows = prices if gathered else prices.distinct()
+    return with_previous(rows, _SERIES, _ARRIVAL, "value", "prev_value", gathered)
+
+
 class LivePriceJumps(LiveResult):
     """An alert for each price that differs sharply from the last of its food code and region.
 
@@ -53,14 +60,7 @@ class LivePriceJumps(LiveResult):
         last = self.last.read()
         (reached,) = last.selectExpr("string(max(received_at))").first()
         arrived = batch.where(f"received_at > TIMESTAMP_NTZ '{reached}'") if reached else batch
-        compared = with_previous(
-            stack(last, arrived.distinct()),
-            _SERIES,
-            _ARRIVAL,
-            "value",
-            "prev_value",
-            largest_group=arrived.count() + 1,
-        )
+        compared = by_weight(stack(last, arrived), _SERIES, _with_previous_price)
         alerts = compared.where(f"100 * abs(value - prev_value) > {self.percent}BD * prev_value")
         change = percent_change("value", "prev_value", 2)
         # The alerts go first: they need the last prices as they were before this batch.

@@ -12,21 +12,24 @@ from wagebasket.operators.aggregates import merge_totals, totals
 from wagebasket.operators.rows import filter_not_null, stack
 from wagebasket.plans.study.panel import named_foods
 from wagebasket.plans.upkeep import revisions
-from wagebasket.sources import Sources, StoredTable, Warehouse
+from wagebasket.sources import Sources, Warehouse, years_in
 from wagebasket.streaming.deliveries import FirstDeliveries
 from wagebasket.streaming.live import LiveResult
 
 _MEAN_COLUMNS = "year_id int, n_values bigint, avg_price decimal(18,2), total decimal(38,2)"
 
 
-def _add_to_means(table: StoredTable, added: DataFrame, keys: Sequence[str], load: str) -> None:
-    """Add totals to a table of means. A mean that is left without any value is removed."""
+def _updated_means(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add totals to stored means. A mean that is left without any value is removed."""
+    merged = merge_totals(stack(stored, added), keys)
+    return merged.where("n_values > 0").withColumn("avg_price", rounded_mean(2))
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        merged = merge_totals(stack(stored.drop("avg_price"), changes), keys)
-        return merged.where("n_values > 0").withColumn("avg_price", rounded_mean(2))
 
-    table.merge(added, combine, load)
+def _in_each_period(quarters: DataFrame) -> DataFrame:
+    """Each row once for each of the four twelve-month periods that its quarter lies in."""
+    return quarters.selectExpr("*", "explode(array(0, -3, -6, -9)) AS months").selectExpr(
+        "*", "add_months(quarter_start, months) AS period_start", "year(period_start) AS year_id"
+    )
 
 
 class LiveRollingPrices(LiveResult):
@@ -55,19 +58,13 @@ class LiveRollingPrices(LiveResult):
         )
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        quarters = totals(self.seen.admit(batch, load), ["category_code", "quarter_start"])
-        periods = (
-            quarters.join(named_foods(self.sources.categories), "category_code")
-            .selectExpr("*", "explode(array(0, -3, -6, -9)) AS months")
-            .selectExpr(
-                "food_category",
-                "add_months(quarter_start, months) AS period_start",
-                "year(period_start) AS year_id",
-                "total",
-                "n_values",
-            )
-        )
-        _add_to_means(self.table, periods, ["food_category", "period_start", "year_id"], load)
+        fresh = self.seen.admit(batch, load)
+        years = years_in(_in_each_period(fresh.select("quarter_start").distinct()))
+        quarters = totals(fresh, ["category_code", "quarter_start"])
+        added = _in_each_period(quarters.join(named_foods(self.sources.categories), "category_code"))
+        keys = ["food_category", "period_start", "year_id"]
+        means = _updated_means(self.table.read_years(years), added, keys)
+        self.table.replace_years(means, years, load)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -116,7 +113,9 @@ class LiveRevisedPrices(LiveResult):
         known = stack(originals, self.changes.read().drop("replaces"))
         self.changes.append(revisions.effective_changes(known, batch), load)
         shifts = revisions.total_shifts(self.changes.read_load(load), self.sources.categories)
-        _add_to_means(self.table, shifts, revisions.FOOD_YEAR, load)
+        years = years_in(shifts)
+        means = _updated_means(self.table.read_years(years), shifts, revisions.FOOD_YEAR)
+        self.table.replace_years(means, years, load)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("total")

@@ -12,7 +12,7 @@ from wagebasket.operators.rows import filter_not_null, filter_prefix, stack, sta
 from wagebasket.plans.study.panel import dated_prices, named_industries, reported_wages
 from wagebasket.plans.upkeep.refresh import IncrementalPanel, stack_feeds
 from wagebasket.settings import STAPLES
-from wagebasket.sources import Sources, Warehouse
+from wagebasket.sources import Sources, Warehouse, years_in
 from wagebasket.streaming.live import LiveAggregate, LiveResult
 
 
@@ -73,16 +73,27 @@ class LiveWageDeclines(LiveAggregate):
         )
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        def update(listed: DataFrame, changed: DataFrame) -> DataFrame:
-            both = stack_labelled({False: listed.drop("y_y_koef"), True: changed}, "is_new")
-            latest = both.groupBy("industry", "year_id").agg(
-                F.expr("max_by(avg_wages, is_new) AS avg_wages"),
-                F.expr("max_by(py_avg_wages, is_new) AS py_avg_wages"),
-            )
-            falls = latest.where("py_avg_wages > 0 AND avg_wages < py_avg_wages")
-            return falls.withColumn("y_y_koef", rounded_quotient("avg_wages", "py_avg_wages", 3))
-
-        self.table.merge(batch, update, load)
+        # The batch is read twice, and reading it from its source would update the state twice.
+        changed = batch.persist()
+        try:
+            years = years_in(changed)
+            self.table.replace_years(_declines(self.table.read_years(years), changed), years, load)
+        finally:
+            changed.unpersist()
+
+
+def _declines(listed: DataFrame, changed: DataFrame) -> DataFrame:
+    """The falls that remain when changed comparisons take the place of listed ones."""
+    latest = (
+        stack_labelled({False: listed, True: changed}, "is_new")
+        .groupBy("industry", "year_id")
+        .agg(
+            F.expr("max_by(avg_wages, is_new) AS avg_wages"),
+            F.expr("max_by(py_avg_wages, is_new) AS py_avg_wages"),
+        )
+    )
+    falls = latest.where("py_avg_wages > 0 AND avg_wages < py_avg_wages")
+    return falls.withColumn("y_y_koef", rounded_quotient("avg_wages", "py_avg_wages", 3))
 
 
 class LivePurchasingPower(LiveAggregate):
