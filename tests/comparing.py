@@ -31,14 +31,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
     inexact = {i for row in actual + expected for i, v in enumerate(row) if isinstance(v, float)}
 
     def exact_columns_first(row: tuple) -> list:
-        order = sorted(range(len(row)), key=inexact.__contains__)
-        return [(0,) if row[i] is None else (1,) if row[i] != row[i] else (2, row[i]) for i in order]
+        values = (row[i] for i in sorted(range(len(row)), key=inexact.__contains__))
+        return [(0,) if v is None else (1,) if pd.isna(v) else (2, v) for v in values]
 
     actual.sort(key=exact_columns_first)
     expected.sort(key=exact_columns_first)
     for got, wanted in zip(actual, expected):
-        same = len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
-        assert same, f"{got} != {wanted}"
+        pairs = zip(got, wanted, strict=True)
+        assert all(_close(*pair, tolerance) for pair in pairs), f"{got} != {wanted}"
 
 
 def _close(got, wanted, tolerance: float) -> bool:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.tables import economy, price, write_rows
 from wagebasket.cli import main
 
@@ -32,6 +32,15 @@ def test_wrong_options_are_explained(setting, message):
         main(["run", "price_audit_sample", "--data", "unused", "--set", setting])
 
 
+def test_sql_answers_from_the_stored_tables(spark, awkward_dir, tmp_path):
+    warehouse, output = ["--warehouse", str(tmp_path / "warehouse")], str(tmp_path / "out")
+    for build in ("primary_table_build", "secondary_table_build"):
+        main(["run", build, "--data", awkward_dir, *warehouse])
+    main(["sql", "SELECT * FROM growth_vs_lagged_gdp", *warehouse, "--output", output])
+    assert_matches_sql(spark.read.parquet(output), "growth_vs_lagged_gdp", awkward_dir)
+    assert all(str(tmp_path) in file for file in spark.table("growth_vs_lagged_gdp").inputFiles())
+
+
 def test_follow_stores_a_result_that_folders_can_find(spark, sources_of, tmp_path, capsys):
     write_rows(tmp_path / "inbox" / "prices" / "1.parquet", "prices", [price(1, 2020, 1)])
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]

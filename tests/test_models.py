@@ -186,7 +186,7 @@ def same_year_auc(cases: pd.DataFrame, score: pd.Series) -> float:
 
 def test_classifier_ranks_and_calibrates_on_held_out_years(spark, sample_dir):
     pairs = frame_of("wage_trends", sample_dir).query("avg_wages > 0 and py_avg_wages > 0")
-    pairs = pairs.assign(ratio=pairs.avg_wages / pairs.py_avg_wages)[["industry", "year_id", "ratio"]]
+    pairs = pairs.eval("ratio = avg_wages / py_avg_wages")[["industry", "year_id", "ratio"]]
     before = pairs.assign(year_id=pairs.year_id + 1).rename(columns={"ratio": "last_ratio"})
     cases = pairs.merge(before).eval("fell = ratio < 1")
     trains = cases.year_id <= cases.year_id.max() - 3
@@ -237,13 +237,15 @@ def true_season(year: int, month: int) -> float:
 
 @pytest.fixture
 def seasonal_months(sources_of):
-    """2010 is priced only in summer, one price is ten times too high, and one date is a stand-in."""
+    """2010 is priced only in summer, one price is tenfold, and one date is a placeholder."""
     months = [(y, m) for y in range(2000, 2020) for m in range(1, 13) if y != 2010 or 6 <= m <= 7]
     typo = {(2005, 3): 10}
     prices = [
-        price(1, date(*at, 9), true_trend(*at) * true_season(*at) * typo.get(at, 1)) for at in months
+        price(1, date(*at, 9), true_trend(*at) * true_season(*at) * typo.get(at, 1))
+        for at in months
     ]
-    prices += [price(1, "2099-12-31", 120), price(1, 2003, -1), price(1, None, 5), price(2, 2003, 7)]
+    prices += [price(1, "2099-12-31", 120), price(1, 2003, -1), price(1, None, 5)]
+    prices += [price(2, 2003, 7)]
     sources = sources_of(prices=prices, categories=[category(1, "Leek"), category(2, "Quince")])
     return seasonal.adjust_months(sources.prices, sources.categories)
 

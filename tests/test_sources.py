@@ -10,10 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from wagebasket.plans.quality.validation import validate_sources
-from wagebasket.sources import SchemaError, materialize
+from wagebasket.plans.study.jobs import growth_vs_gdp
+from wagebasket.sources import SchemaError, Sources, materialize
 from wagebasket.sources.files import Folder
+from wagebasket.sources.schemas import STUDY_COLUMNS
 from wagebasket.sources.scratch import shared_folder
 
 SCHEMA = "year_id int, v int"
@@ -35,6 +37,14 @@ def test_missing_and_mistyped_columns_are_named_together(sources_of):
     )
 
 
+def test_sources_can_be_views_in_a_catalog(spark, awkward_dir):
+    for table in STUDY_COLUMNS:
+        rows = Sources(spark, awkward_dir).read(table).select(*STUDY_COLUMNS[table])
+        rows.createOrReplaceGlobalTempView(table)
+    Sources(spark, "catalog:global_temp").check(STUDY_COLUMNS)
+    assert_matches_sql(growth_vs_gdp(spark, "catalog:global_temp"), "growth_vs_gdp", awkward_dir)
+
+
 def test_a_table_reads_as_empty_only_with_a_declared_schema(warehouse):
     assert warehouse.table("declared", SCHEMA).read().collect() == []
     with pytest.raises(FileNotFoundError):

@@ -103,7 +103,8 @@ def test_older_revisions_neither_overwrite_nor_revive(deliver, stop):
     means = deliver(LiveRevisedPrices, price_revisions=[moved])
     assert_same_rows(means.collect(), [("Salt", 2019, 1, 7.0), ("Mléko", 2020, 1, 20.0)])
 
-    deliver(LiveRevisedPrices, stop, price_revisions=[moved, revision(6, 2, "delete", "2021-05-01")])
+    deleted = revision(6, 2, "delete", "2021-05-01")
+    deliver(LiveRevisedPrices, stop, price_revisions=[moved, deleted])
     stale = [revision(7 + n, n, "upsert", "2021-04-01", 1, 2020, 99) for n in (1, 2)]
     assert rows_of(deliver(LiveRevisedPrices, price_revisions=stale)) == [("Salt", 2019, 1, 7)]
 

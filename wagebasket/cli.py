@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, follow the feeds, or find a table's files."""
+"""The command line: run a job, query the stored tables, or follow the feeds."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from wagebasket.catalog import Job, all_jobs
+from wagebasket.plans.study.workflow import create_stored_views
 from wagebasket.session import build_session
 from wagebasket.sources import CsvExport, Sources, Warehouse
 from wagebasket.streaming.jobs import LIVE_RESULTS
@@ -28,16 +31,21 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("--data", required=True, help="folder of the source tables")
+    run.add_argument("--data", required=True, help="source folder, or catalog:<database>")
     run.add_argument("--warehouse", help="folder in which to keep the job's stored tables")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
-    run.add_argument("--output", help="new folder for the result; without it, rows are printed")
-    run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    _add_output_arguments(run)
     run.set_defaults(command=_run_job)
 
+    sql = commands.add_parser("sql", help="query the study's stored tables and their analyses")
+    sql.add_argument("query", help="such as 'SELECT * FROM wage_trends WHERE year_id = 2020'")
+    sql.add_argument("--warehouse", required=True)
+    _add_output_arguments(sql)
+    sql.set_defaults(command=_run_sql)
+
     follow = commands.add_parser("follow", help="keep a live result current as files arrive")
     follow.add_argument("result", choices=LIVE_RESULTS)
-    follow.add_argument("--data", required=True, help="folder of the source tables")
+    follow.add_argument("--data", required=True, help="source folder, or catalog:<database>")
     follow.add_argument("--warehouse", required=True)
     follow.add_argument("--inbox", help="folder with a subfolder of Parquet files per feed")
     follow.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
@@ -51,6 +59,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_output_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="new folder for all rows; without it, some are printed")
+    command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+
+
 def _options_of(job: Job) -> dict[str, object]:
     parameters = inspect.signature(job).parameters.values()
     return {p.name: p.default for p in parameters if p.kind is p.KEYWORD_ONLY}
@@ -83,7 +96,16 @@ def _list_jobs(arguments: argparse.Namespace) -> None:
 def _run_job(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     options = _chosen_options(job, arguments)
-    result = job(build_session(), arguments.data, **options)
+    _hand_over(job(build_session(), arguments.data, **options), arguments)
+
+
+def _run_sql(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    create_stored_views(Warehouse(spark, arguments.warehouse))
+    _hand_over(spark.sql(arguments.query), arguments)
+
+
+def _hand_over(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output is None:
         result.show(truncate=60)
     elif arguments.format == "csv":

@@ -74,7 +74,8 @@ def mean_ratio(current: str, previous: str, rising_only: bool = False) -> Column
     to an exact half.
     """
     counted = _is_counted(current, previous, rising_only)
-    total = F.sum(F.when(counted, _long_ratio(current, previous)))
+    ratio = F.expr(f"CAST(try_divide({current}, {previous}) AS DECIMAL(38, 18))")
+    total = F.sum(F.when(counted, ratio))
     mean = F.round(F.try_divide(total, F.count_if(counted)), 16)
     return (F.round(mean, 3) * 100).cast("decimal(24, 1)")
 
@@ -87,18 +88,3 @@ def count_ratios(current: str, previous: str, rising_only: bool = False) -> Colu
 def _is_counted(current: str, previous: str, rising_only: bool) -> Column:
     side = ratio_side(current, previous)
     return side > 0 if rising_only else side.isNotNull()
-
-
-def _long_ratio(current: str, previous: str) -> Column:
-    """A ratio to 18 places; for ordinary amounts by long division, nine digits at a time."""
-    top, bottom = (f"try_cast(({amount}) * 100BD AS BIGINT)" for amount in (current, previous))
-    shift = f"{10**9}L"
-    ordinary = f"abs({top}) div 9 < abs({bottom}) AND abs({bottom}) < {shift}"
-    digits = (
-        f"{top} * {shift} div {bottom} * {shift}"
-        f" + {top} * {shift} % {bottom} * {shift} div {bottom}"
-    )
-    return F.expr(
-        f"if({ordinary}, CAST({digits} AS DECIMAL(19, 0)) * 1E-18BD,"
-        f" CAST(try_divide({current}, {previous}) AS DECIMAL(38, 18)))"
-    )

@@ -63,7 +63,7 @@ def with_previous(
 
     rows, in_slice = _slice(df, by, order), _in_slice(by, order)
     slices = rows.groupBy(*by, "_slice").agg(F.max_by(value, F.struct(*order)).alias("_last"))
-    carried = slices.select(*by, "_slice", F.lag("_last").over(_across_slices(by)).alias("_carried"))
+    carried = slices.withColumn("_carried", F.lag("_last").over(_across_slices(by))).drop("_last")
     local = rows.withColumns(
         {"_before": F.lag(value).over(in_slice), "_opens": F.row_number().over(in_slice) == 1}
     )

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.functions.arithmetic import safe_ratio
 from wagebasket.operators.clustering import k_means
 from wagebasket.operators.fixed_effects import year_effects
-from wagebasket.operators.joins import calendar_years, join_yearly
+from wagebasket.operators.joins import attach, calendar_years, join_yearly
 from wagebasket.operators.sampling import bootstrap_yearly_means
-from wagebasket.operators.series import along, earlier, histories, later
+from wagebasket.operators.series import earlier, histories, later, period_bounds
 from wagebasket.plans.study.panel import positive_prices, price_pairs
 from wagebasket.settings import DEFAULT_SEED
 from wagebasket.sources import materialize
@@ -85,25 +85,24 @@ def forecast(prices: DataFrame, backtest_years: int = 5, spike: float = 0.15) ->
     if it has strayed from that by more than ``spike``. Both the mean change and the share are
     learned afresh for each target year, from earlier years only.
     """
-    origins = _with_pull(materialize(_changes_around(positive_prices(prices))), spike)
-    evidence = origins.groupBy("year_id").agg(
-        F.expr("count(next_change) AS n_changes"),
-        F.expr("sum(next_change) AS changes"),
-        F.expr("sum(pull * next_excess) AS followed"),
-        F.expr("sum(if(next_change IS NULL, 0, pull * pull)) AS pulled"),
-    )
-    # These windows see one row per year.
-    years = along([], "year_id")
-    before = years.rowsBetween(Window.unboundedPreceding, -1)
-    whole = years.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = evidence.select(
-        "year_id",
-        F.max("year_id").over(whole).alias("latest"),
-        *(F.sum(name).over(before).cast("double").alias(name) for name in evidence.columns[1:]),
+    changes = materialize(_changes_around(positive_prices(prices)))
+    origins = _with_pull(changes, spike)
+    sums = {
+        "n_changes": "count(next_change)",
+        "changes": "sum(next_change)",
+        "followed": "sum(pull * next_excess)",
+        "pulled": "sum(if(next_change IS NULL, 0, pull * pull))",
+    }
+    evidence = origins.groupBy("year_id").agg(*(F.expr(f"{s} AS {n}") for n, s in sums.items()))
+    so_far = (
+        attach(evidence, period_bounds(changes, "year_id"), [])
+        .selectExpr("*", f"explode(sequence(last - {backtest_years:d}, last)) AS origin")
+        .groupBy("origin")
+        .agg(*(F.expr(f"double(sum({n}) FILTER (WHERE year_id < origin)) AS {n}") for n in sums))
     )
     # The added 1 holds the share near zero until several spikes have been seen.
-    models = so_far.where(f"year_id >= latest - {backtest_years:d}").selectExpr(
-        "year_id",
+    models = so_far.selectExpr(
+        "origin AS year_id",
         "nvl(try_divide(changes, n_changes), 0) AS drift",
         "least(1, greatest(0, nvl(followed / (pulled + 1), 0))) AS share",
     )

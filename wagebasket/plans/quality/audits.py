@@ -42,7 +42,9 @@ def pooled_names(
     return stack_labelled({"food": foods, "industry": branches}, "kind")
 
 
-def price_outliers(prices: DataFrame, deviations: float = 6, min_observations: int = 8) -> DataFrame:
+def price_outliers(
+    prices: DataFrame, deviations: float = 6, min_observations: int = 8
+) -> DataFrame:
     """Observations more than so many median deviations from their code's median in that year.
 
     Both medians are exact. A small group, or one in which most prices are the same, flags nothing.

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagebasket.operators.joins import attach
 from wagebasket.operators.rows import filter_not_null, stack, stack_labelled
-from wagebasket.operators.series import find_gaps
+from wagebasket.operators.series import find_gaps, period_bounds
 from wagebasket.operators.sketches import approx_distinct_cube
 from wagebasket.plans.study.gdp import gdp_levels
 from wagebasket.plans.study.panel import dated_payroll, dated_prices, is_figure
@@ -20,17 +21,18 @@ def common_years(prices: DataFrame, payroll: DataFrame) -> DataFrame:
             "year_id", F.expr("false AS is_price"), is_figure().alias("is_wage")
         ),
     )
-    yearly = rows.groupBy("year_id").agg(
-        F.expr("count_if(is_price) AS price_rows"),
-        F.expr("count_if(NOT is_price) AS payroll_rows"),
-        F.expr("count_if(is_wage) AS wage_rows"),
-    )
-    # The window sees one row per year.
-    first, last = (f"{end}(if(is_common, year_id, NULL)) OVER ()" for end in ("min", "max"))
-    return (
-        filter_not_null(yearly, "year_id")
+    counted = filter_not_null(rows, "year_id").groupBy(*rows.columns).agg(F.expr("count(*) AS n"))
+    yearly = (
+        counted.groupBy("year_id")
+        .agg(
+            F.expr("sum(if(is_price, n, 0)) AS price_rows"),
+            F.expr("sum(if(is_price, 0, n)) AS payroll_rows"),
+            F.expr("sum(if(is_wage, n, 0)) AS wage_rows"),
+        )
         .selectExpr("*", "price_rows > 0 AND payroll_rows > 0 AS is_common")
-        .selectExpr("*", f"is_common AND year_id IN ({first}, {last}) AS is_boundary")
+    )
+    return attach(yearly, period_bounds(yearly.where("is_common"), "year_id"), []).selectExpr(
+        *yearly.columns, "is_common AND year_id IN (first, last) AS is_boundary"
     )
 
 

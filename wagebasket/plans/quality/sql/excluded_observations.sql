@@ -4,7 +4,8 @@ SELECT source_table, row_id, year_id,
             WHEN value IS NULL THEN 'null_value' END AS reason
 FROM (
     SELECT 'prices' AS source_table, price_id AS row_id, year(date_from)::INT AS year_id, value,
-           category_code IS NULL AS no_code, category_code IN (SELECT code FROM categories) AS listed,
+           category_code IS NULL AS no_code,
+           category_code IN (SELECT code FROM categories) AS listed,
            year(date_from) IN (SELECT payroll_year FROM payroll) AS common
     FROM prices
     UNION ALL

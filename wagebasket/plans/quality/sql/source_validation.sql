@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT 'prices' AS source_table, category_code IS NULL AS null_key,
-           category_code IN (SELECT code FROM categories) AS listed, date_from IS NULL AS null_period,
-           value AS amount, row_number() OVER (PARTITION BY prices) AS copy
+           category_code IN (SELECT code FROM categories) AS listed,
+           date_from IS NULL AS null_period, value AS amount,
+           row_number() OVER (PARTITION BY prices) AS copy
     FROM prices
     UNION ALL
     SELECT 'payroll', industry_branch_code IS NULL,

@@ -1,6 +1,7 @@
 -- uses: fit_points
 SELECT *, row_number() OVER (
-    PARTITION BY country ORDER BY round(r2, 9) DESC NULLS LAST, lag_years, response)::INT AS fit_rank
+    PARTITION BY country ORDER BY round(r2, 9) DESC NULLS LAST, lag_years, response)::INT
+    AS fit_rank
 FROM (
     SELECT country, response, lag_years, count(*) AS n,
            if(min(x) < max(x), regr_slope(y, x), NULL) AS slope,

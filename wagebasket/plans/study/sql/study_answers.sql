@@ -1,4 +1,5 @@
--- uses: declining_industries, purchasing_power, cumulative_price_change, price_wage_gap, compare_fits
+-- uses: declining_industries, purchasing_power, cumulative_price_change
+-- uses: price_wage_gap, compare_fits
 SELECT 1 AS question, 'declining industries' AS subject, NULL::INT AS year_id,
        count(*)::DOUBLE AS figure
 FROM declining_industries

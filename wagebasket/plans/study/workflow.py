@@ -63,6 +63,20 @@ def store_both(sources: Sources, warehouse: Warehouse) -> list[DataFrame]:
     )
 
 
+def create_stored_views(warehouse: Warehouse, prefix: str = HOME_PREFIX) -> None:
+    """Offer the stored tables and the nine analyses to SQL, without touching any source.
+
+    The tables are ``primary_table`` and ``secondary_table``; an analysis has the name of its job.
+    """
+    panel, gdp = (warehouse.table(name).read() for name in ("primary", "secondary"))
+    create_view(panel, "primary_table")
+    create_view(gdp, "secondary_table")
+    for name, analysis in PANEL_ANALYSES.items():
+        create_view(analysis(panel), name)
+    for lag, name in GROWTH_TABLES.items():
+        create_view(growth.growth_vs_gdp(panel, gdp, prefix, lag), name)
+
+
 def export_growth(points: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Export both growth tables as CSV, and return the ``growth_points`` read back from them."""
 

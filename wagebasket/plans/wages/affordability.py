@@ -18,7 +18,7 @@ from wagebasket.operators.aggregates import mean_of_means, totals
 from wagebasket.operators.joins import join_yearly
 from wagebasket.operators.ranking import count_above
 from wagebasket.operators.rows import filter_not_null, filter_prefix
-from wagebasket.operators.series import along, number_runs
+from wagebasket.operators.series import histories
 from wagebasket.plans.study import growth
 from wagebasket.plans.study.panel import HAS_PACK, dated_prices, positive_wages, wage_pairs
 from wagebasket.plans.study.prices import price_indexes
@@ -51,15 +51,19 @@ def chained_indexes(panel: DataFrame) -> DataFrame:
     linked = growth.yearly_indexes(panel, rising_only=False).where(
         "y_y_wages_pct > 0 AND y_y_price_pct > 0"
     )
-    # These windows see one row per year.
-    chain = along(["run"], "year_id")
-    levels = number_runs(linked, [], "year_id").select(
+    years = histories(linked, [], "year_id", ["y_y_wages_pct", "y_y_price_pct"])
+    unbroken = "(other, i) -> i <= position AND now.year_id - other.year_id = position - i"
+    chains = years.selectExpr("*", "posexplode(history) AS (position, now)").selectExpr(
+        "now.year_id", f"filter(history, {unbroken}) AS chain"
+    )
+    multiplied = "100D, (level, pct) -> level * pct / 100"
+    return chains.selectExpr(
         "year_id",
-        (F.min("year_id").over(chain) - 1).alias("base_year"),
-        (F.product(F.expr("y_y_wages_pct / 100D")).over(chain) * 100).alias("wage_level"),
-        (F.product(F.expr("y_y_price_pct / 100D")).over(chain) * 100).alias("price_level"),
+        "year_id - size(chain) AS base_year",
+        f"aggregate(chain.y_y_wages_pct, {multiplied}) AS wage_level",
+        f"aggregate(chain.y_y_price_pct, {multiplied}) AS price_level",
+        "100 * try_divide(wage_level, price_level) AS real_wage_level",
     )
-    return levels.selectExpr("*", "100 * try_divide(wage_level, price_level) AS real_wage_level")
 
 
 def industry_purchasing_power(

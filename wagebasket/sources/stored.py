@@ -131,9 +131,10 @@ class StoredTable:
         return [version]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        reader = self._spark.read.format(self.file_format).schema(schema)
         if not folders:
-            return reader.load([]).limit(0)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self._spark.range(0).select(*nulls).limit(0)
+        reader = self._spark.read.format(self.file_format).schema(schema)
         paths = [f"{self._folder.path}/{folder}" for folder in folders]
         rows = reader.load(paths, basePath=self._folder.path, **self.read_options)
         return rows.selectExpr(*map(quoted, schema.names))

@@ -6,7 +6,7 @@ import threading
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from wagebasket.sources.schemas import SOURCE_COLUMNS, schema_of
 
@@ -19,34 +19,39 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Sources:
-    """A folder with a Parquet file or folder named ``<table>.parquet`` for each source table."""
+    """Where the source tables are.
+
+    ``data_dir`` is a folder with a Parquet file or folder named ``<table>.parquet`` for each, or
+    ``catalog:<database>`` for tables or views of those names in one of Spark's catalogs.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def read(self, table: str) -> DataFrame:
-        """A table with its declared schema, so that no footers are read to find one."""
-        return self.spark.read.schema(schema_of(table)).parquet(self._path(table))
+        """A source table. Parquet gets the declared schema, so that no footer is read for one."""
+        return self._open(table, self.spark.read.schema(schema_of(table)))
 
     def check(self, needed: Mapping[str, Iterable[str]]) -> None:
         """Raise one ``SchemaError`` that names every needed column that is missing or mistyped.
 
-        Without this check a missing column would silently read as nulls.
+        Without this check a column missing from Parquet files would silently read as nulls.
         """
         problems = []
         for table, columns in needed.items():
-            stored = self.spark.read.parquet(self._path(table))
-            found = {name.lower(): kind for name, kind in stored.dtypes}
+            found = {name.lower(): kind for name, kind in self._open(table, self.spark.read).dtypes}
             for column in columns:
-                expected = SOURCE_COLUMNS[table][column]
-                if found.get(column) != expected:
-                    actual = found.get(column, "missing")
+                expected, actual = SOURCE_COLUMNS[table][column], found.get(column, "missing")
+                if actual != expected:
                     problems.append(f"{table}.{column} should be {expected} but is {actual}")
         if problems:
             raise SchemaError(f"Unusable sources in {self.data_dir}: " + "; ".join(problems))
 
-    def _path(self, table: str) -> str:
-        return f"{self.data_dir}/{table}.parquet"
+    def _open(self, table: str, reader: DataFrameReader) -> DataFrame:
+        scheme, _, database = str(self.data_dir).partition(":")
+        if scheme == "catalog":
+            return self.spark.table(f"{database}.{table}")
+        return reader.parquet(f"{self.data_dir}/{table}.parquet")
 
     @property
     def prices(self) -> DataFrame:

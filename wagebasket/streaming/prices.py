@@ -61,9 +61,9 @@ class LiveRollingPrices(LiveResult):
         fresh = self.seen.admit(batch, load)
         years = years_in(_in_each_period(fresh.select("quarter_start").distinct()))
         quarters = totals(fresh, ["category_code", "quarter_start"])
-        added = _in_each_period(quarters.join(named_foods(self.sources.categories), "category_code"))
+        named = quarters.join(named_foods(self.sources.categories), "category_code")
         keys = ["food_category", "period_start", "year_id"]
-        means = _updated_means(self.table.read_years(years), added, keys)
+        means = _updated_means(self.table.read_years(years), _in_each_period(named), keys)
         self.table.replace_years(means, years, load)
 
     def read(self) -> DataFrame:
