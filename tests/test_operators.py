@@ -22,6 +22,7 @@ from wagebasket.operators import (
     regression,
     rows,
     series,
+    skew,
 )
 from wagebasket.operators.chains import chain_roots
 
@@ -152,17 +153,40 @@ def test_top_rows(lopsided_frame):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("heavy_from", [20, 1000])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(
-    spark, lopsided_frame, monkeypatch, how
+    spark, lopsided_frame, monkeypatch, how, heavy_from
 ):
     lookup = spark.createDataFrame([("hot", "x" * 2000), ("unused", "y")], "g string, name string")
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(skew, "MAX_GATHERED_ROWS", heavy_from)
     assert not joins.fits_broadcast(lookup)
     assert joins.fits_broadcast(lookup.select("g"))
     salted = joins.join_lookup(lopsided_frame, lookup, "g", how)
     assert_same_rows(salted.collect(), lopsided_frame.join(lookup, "g", how).collect())
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 1000])
+def test_restricting_by_bitmap_is_exact_however_full_it_gets(
+    spark, lopsided, lopsided_frame, monkeypatch, bitmap_words
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BITMAP_WORDS", bitmap_words)
+    wanted = spark.range(-20, 200).selectExpr("nullif(id div 4 * 7, 0) AS position")
+    expected = [row for row in lopsided if row[1] in range(7, 350, 7)]
+    assert_same_rows(joins.restrict_to(lopsided_frame, wanted, "position").collect(), expected)
+
+
+@pytest.mark.parametrize(("listable", "heavy"), [(1, {"hot"}), (9, {"hot", "warm", None})])
+def test_each_row_takes_exactly_one_route(lopsided, lopsided_frame, monkeypatch, listable, heavy):
+    monkeypatch.setattr(skew, "MAX_GATHERED_ROWS", 20)
+    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", listable)
+    routed = skew.by_weight(
+        lopsided_frame, ["g"], lambda df, gathered: df.withColumn("gathered", F.lit(gathered))
+    )
+    assert_same_rows(routed.collect(), [(*row, row[0] not in heavy) for row in lopsided])
+
+
 def test_one_row_per_key_takes_a_whole_row_whatever_the_order(spark):
     table = [("a", 2, "x"), ("a", 1, "z"), ("a", 1, "y"), (None, None, "w")]
     for arranged in (table, table[::-1]):

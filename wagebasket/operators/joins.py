@@ -1,4 +1,4 @@
-"""Joins. Every broadcast is behind a measured size or the bounds of the calendar."""
+"""Joins. Every broadcast is behind a measured size, a fixed size or the calendar's bounds."""
 
 from __future__ import annotations
 
@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.functions.text import quoted
+from wagebasket.operators import skew
+from wagebasket.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
-SALTS = 32
+BITMAP_WORDS = 1 << 21
+STREAM_SALTS = 32
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
@@ -34,20 +37,55 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner", reused: bool = False
+) -> DataFrame:
     """Join a table or stream in which one key may dominate to a lookup, ``inner`` or ``left``.
 
-    A small lookup is broadcast. A large one is repeated once per salt, which spreads every key
-    over that many tasks; in a batch job, adaptive execution splits those further.
+    A small lookup is broadcast, and a large one joined with salt. If the result is ``reused``,
+    the salted join is written down so that its shuffle happens once.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is inner or left, not {how}")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)
+    joined = _salted_join(facts, lookup, on, how)
+    return materialize(joined) if reused else joined
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, on: str, how: str) -> DataFrame:
+    """Spread each heavy key over enough tasks. A stream cannot be counted, so all its keys are."""
+    heavy = None if facts.isStreaming else skew.heavy_keys(facts, on)
+
+    def with_salts(df: DataFrame) -> DataFrame:
+        if heavy is None:
+            return df.withColumn("_salts", F.lit(STREAM_SALTS if facts.isStreaming else 1))
+        marked = df.join(heavy, F.col(on).eqNullSafe(F.col("_heavy")), "left")
+        salts = F.expr(f"nvl(ceil(_rows / {skew.MAX_GATHERED_ROWS}), 1)")
+        return marked.withColumn("_salts", salts).drop(*heavy.columns)
+
     # Unlike a random number or a row hash, this salt is the same on a retry and parts copies.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
+    salted = with_salts(facts).withColumn("_salt", F.expr("spark_partition_id() % _salts"))
+    repeated = with_salts(lookup).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return salted.join(repeated, [on, "_salt"], how).drop("_salt", "_salts")
+
+
+def restrict_to(df: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The rows of a very large table whose ``on`` occurs in ``wanted``.
+
+    If the wanted values are too many to broadcast, a bitmap of their hashes is broadcast instead.
+    It has a fixed size, and keeps most unwanted rows out of the shuffle for the exact join.
+    """
+    values = wanted.select(on)
+    if fits_broadcast(values):
+        return df.join(F.broadcast(values), on, "left_semi")
+    word = F.expr(f"pmod(shiftright(xxhash64({on}), 6), {BITMAP_WORDS}) AS _word")
+    bit = f"shiftleft(1L, int(xxhash64({on}) & 63))"
+    alike = values.to(df.select(on).schema)
+    bitmap = alike.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    likely = df.select("*", word).join(F.broadcast(bitmap), "_word").where(f"_bits & {bit} != 0")
+    # A semi join would be pushed below the bitmap, and shuffle the whole table after all.
+    return likely.join(values.distinct(), on).select(*df.columns)
 
 
 def attach(df: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -16,25 +16,31 @@ MAX_GATHERED_ROWS = 1_000_000
 MAX_HEAVY_KEYS = 100_000
 
 
+def heavy_keys(df: DataFrame, key: str) -> DataFrame | None:
+    """Each ``_heavy`` key with its ``_rows``, ready to broadcast; None if no key is heavy.
+
+    A key is heavy if it has over ``MAX_GATHERED_ROWS`` rows and is among the ``MAX_HEAVY_KEYS``
+    largest. That bounds the list, and leaves any other key a tiny share of the rows at most.
+    """
+    sizes = df.groupBy(F.col(key).alias("_heavy")).agg(F.expr("count(*) AS _rows"))
+    large = sizes.where(F.col("_rows") > MAX_GATHERED_ROWS)
+    listed = large.orderBy(F.desc("_rows")).limit(MAX_HEAVY_KEYS).toArrow()
+    return F.broadcast(df.sparkSession.createDataFrame(listed)) if len(listed) else None
+
+
 def by_weight(
     df: DataFrame, groups: Sequence[str], analysis: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:
     """Run an ``analysis`` that treats each of the ``groups`` on its own, over all rows.
 
-    A key, the first of the group columns, is heavy if it has over ``MAX_GATHERED_ROWS`` rows. The
-    analysis gets the other keys' rows with ``True``: they are gathered by group, so its grouping
-    and windows need no further shuffle. It gets the heavy keys' rows with ``False``, and must then
-    cope with groups of any size. If too many keys are heavy to list, all rows go that way.
+    The first of the group columns is the key. The analysis gets the ordinary keys' rows with
+    ``True``: they are gathered by group, so its grouping and windows need no further shuffle. It
+    gets the heavy keys' rows with ``False``, and must then cope with groups of any size.
+    ``df`` is read up to three times.
     """
-    key = groups[0]
-    sizes = df.groupBy(F.col(key).alias("_heavy")).count()
-    listed = sizes.where(F.col("count") > MAX_GATHERED_ROWS).limit(MAX_HEAVY_KEYS + 1).toArrow()
-    if len(listed) == 0:
+    heavy = heavy_keys(df, groups[0])
+    if heavy is None:
         return analysis(df.repartition(*groups), True)
-    if len(listed) > MAX_HEAVY_KEYS:
-        return analysis(df, False)
-
-    heavy = F.broadcast(df.sparkSession.createDataFrame(listed))
-    is_heavy = F.col(key).eqNullSafe(F.col("_heavy"))
+    is_heavy = F.col(groups[0]).eqNullSafe(F.col("_heavy"))
     ordinary = analysis(df.join(heavy, is_heavy, "left_anti").repartition(*groups), True)
     return ordinary.unionByName(analysis(df.join(heavy, is_heavy, "left_semi"), False))

@@ -22,10 +22,10 @@ from wagebasket.plans.study.panel import dated_prices, named_foods
 QUARTILES = {"p25": 25, "median_price": 50, "p75": 75}
 
 
-def named_observations(prices: DataFrame, categories: DataFrame) -> DataFrame:
+def named_observations(prices: DataFrame, categories: DataFrame, reused: bool = False) -> DataFrame:
     """The observations that have a date, a value and a named food."""
     usable = filter_not_null(dated_prices(prices), "category_code", "date_from", "value")
-    return join_lookup(usable, named_foods(categories), "category_code")
+    return join_lookup(usable, named_foods(categories), "category_code", reused=reused)
 
 
 def regional_changes(prices: DataFrame, categories: DataFrame) -> DataFrame:
@@ -78,4 +78,6 @@ def annual_quartiles(prices: DataFrame, categories: DataFrame) -> DataFrame:
         counts = value_counts(rows, keys, "value", gathered)
         return exact_percentiles(counts, keys, "value", QUARTILES, gathered)
 
-    return by_weight(named_observations(prices, categories).select(*keys, "value"), keys, quartiles)
+    needed = prices.select("category_code", "date_from", "value")
+    observations = named_observations(needed, categories, reused=True)
+    return by_weight(observations.select(*keys, "value"), keys, quartiles)

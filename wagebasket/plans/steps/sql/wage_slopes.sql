@@ -1,5 +1,9 @@
--- uses: annual_wages
-SELECT industry, count(*) AS n, if(n > 1, regr_slope(avg_wages, year_id), NULL) AS slope,
-       if(n > 1, regr_intercept(avg_wages, year_id), NULL) AS intercept,
-       if(n > 1, regr_r2(avg_wages, year_id), NULL) AS r2
-FROM annual_wages WHERE avg_wages IS NOT NULL GROUP BY industry
+-- uses: wage_units
+-- The moments are whole numbers: n times the centred sums.
+SELECT industry, n, xy / nullif(xx, 0) AS slope, mean_y - slope * mean_x AS intercept,
+       CASE WHEN xx > 0 THEN if(yy > 0, slope * xy / yy, 1) END AS r2
+FROM (SELECT industry, count(*) AS n, avg(x) AS mean_x, avg(y) AS mean_y,
+             n * sum(x * x) - sum(x) * sum(x) AS xx, n * sum(y * y) - sum(y) * sum(y) AS yy,
+             n * sum(x * y) - sum(x) * sum(y) AS xy
+      FROM (SELECT industry, year_id AS x, wage AS y FROM wage_units WHERE wage IS NOT NULL)
+      GROUP BY industry)

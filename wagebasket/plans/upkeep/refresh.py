@@ -24,18 +24,17 @@ _PANEL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in panel.PANEL_COLUMNS
 
 
 def stack_feeds(prices: DataFrame, payroll: DataFrame) -> DataFrame:
-    """Both sources, as tables or streams, in one shape: ``kind``, ``code``, year and value.
+    """Both sources, as tables or streams, in one shape: ``is_price``, a code, year and value.
 
     Payroll rows that are not analysed wages lose their code but stay, as they too show that their
     year is covered.
     """
-    wage_code = F.when(panel.is_figure(), F.col("industry_branch_code"))
+    wage_code = F.when(panel.is_figure(), F.col("industry_branch_code")).alias("wage_code")
     feeds = {
-        "food": panel.dated_prices(prices).withColumn("code", F.expr("string(category_code)")),
-        "industry": panel.dated_payroll(payroll).withColumn("code", wage_code),
+        True: panel.dated_prices(prices).select("category_code", "year_id", "value"),
+        False: panel.dated_payroll(payroll).select(wage_code, "year_id", "value"),
     }
-    narrow = {kind: rows.select("code", "year_id", "value") for kind, rows in feeds.items()}
-    return stack_labelled(narrow, "kind").where(is_calendar_year())
+    return stack_labelled(feeds, "is_price").where(is_calendar_year())
 
 
 class IncrementalPanel:
@@ -52,9 +51,9 @@ class IncrementalPanel:
         self.totals = warehouse.table(f"{name}_totals", _TOTALS_SCHEMA, year="year_id")
         self._categories = categories
         self._names = stack(
-            categories.selectExpr("'food' AS kind", "string(code) AS code", "name"),
-            industries.selectExpr("'industry' AS kind", "code", "name"),
-        ).selectExpr("*", "kind AS listed_as")
+            categories.selectExpr("true AS is_price", "string(code) AS code", "name"),
+            industries.selectExpr("false AS is_price", "code", "name"),
+        ).selectExpr("*", "is_price AS is_food")
 
     def apply(self, rows: DataFrame, load: str) -> None:
         """Take in a load of ``stack_feeds`` rows, or finish it if a stop left it half done."""
@@ -68,18 +67,20 @@ class IncrementalPanel:
         return self.table.read()
 
     def _per_code(self, rows: DataFrame) -> DataFrame:
-        per_code = totals(rows, ["kind", "code", "year_id"])
+        per_code = totals(rows, ["is_price", "category_code", "wage_code", "year_id"]).selectExpr(
+            "*", "coalesce(string(category_code), wage_code) AS code"
+        )
         # Rows of unlisted codes add no totals, only the fact that their source has the year.
-        return per_code.join(self._names, ["kind", "code"], "left").selectExpr(
+        return per_code.join(self._names, ["is_price", "code"], "left").selectExpr(
             "name",
             "year_id",
-            "if(listed_as = 'food', total, NULL) AS price_total",
-            "if(listed_as = 'food', n_values, NULL) AS n_prices",
-            "if(listed_as = 'food', bigint(code), NULL) AS lowest_code",
-            "if(listed_as = 'industry', total, NULL) AS wage_total",
-            "if(listed_as = 'industry', n_values, NULL) AS n_wages",
-            "kind = 'food' AS in_prices",
-            "kind = 'industry' AS in_payroll",
+            "if(is_food, total, NULL) AS price_total",
+            "if(is_food, n_values, NULL) AS n_prices",
+            "if(is_food, category_code, NULL) AS lowest_code",
+            "if(NOT is_food, total, NULL) AS wage_total",
+            "if(NOT is_food, n_values, NULL) AS n_wages",
+            "is_price AS in_prices",
+            "NOT is_price AS in_payroll",
         )
 
     def _panel_rows(self, stored: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import merge_totals, one_row_per_key, pooled_totals
-from wagebasket.operators.joins import broadcast_if_small
+from wagebasket.operators.joins import broadcast_if_small, restrict_to
 from wagebasket.operators.rows import filter_not_null, stack, stack_labelled
 from wagebasket.plans.study.panel import dated_prices, named_foods
 from wagebasket.session import run_together
@@ -72,8 +72,7 @@ def merge_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def effective_changes(known: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming versions that beat all ``known`` ones, each with the one it ``replaces``."""
-    ids = broadcast_if_small(incoming.select("price_id").distinct())
-    current = latest_versions(known.join(ids, "price_id", "left_semi"))
+    current = latest_versions(restrict_to(known, incoming, "price_id"))
     is_newer = """
         replaces.revision_id IS NULL OR revised_at > replaces.revised_at
         OR (revised_at = replaces.revised_at AND revision_id > replaces.revision_id)"""
