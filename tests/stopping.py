@@ -16,6 +16,9 @@ def stopped_after(changes: int):
     write_text, published = Folder.write_text, []
 
     def publish_or_stop(folder, name, text):
+        if not name.startswith("_published/"):
+            write_text(folder, name, text)
+            return
         if len(published) < changes:
             write_text(folder, name, text)
             published.append(name)

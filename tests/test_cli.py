@@ -42,7 +42,7 @@ def test_sql_answers_from_the_stored_tables(spark, awkward_dir, tmp_path):
 
 
 def test_follow_stores_a_result_that_folders_can_find(spark, sources_of, tmp_path, capsys):
-    write_rows(tmp_path / "inbox" / "prices" / "1.parquet", "prices", [price(1, 2020, 1)])
+    write_rows(tmp_path / "inbox" / "prices.parquet" / "1.parquet", "prices", [price(1, 2020, 1)])
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
     inputs = ["--data", sources_of().data_dir, "--inbox", str(tmp_path / "inbox")]
     main(["follow", "live_late_prices", *inputs, *warehouse])

@@ -11,10 +11,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.stopping import stopped_after
 from wagebasket.plans.quality.validation import validate_sources
 from wagebasket.plans.study.jobs import growth_vs_gdp
-from wagebasket.sources import SchemaError, Sources, materialize
-from wagebasket.sources.files import Folder
+from wagebasket.sources import SchemaError, Sources, StoredTable, materialize
 from wagebasket.sources.schemas import STUDY_COLUMNS
 from wagebasket.sources.scratch import shared_folder
 
@@ -67,17 +67,35 @@ def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
     assert not table.holds("second")
 
 
-def test_a_stop_before_publishing_is_made_good_by_a_retry(spark, warehouse, monkeypatch):
-    def stop(*arguments):
-        raise InterruptedError
-
+def test_a_load_stopped_before_publishing_can_be_retried_after_others(spark, warehouse):
     table = warehouse.table("t", SCHEMA).append(frame(spark, (2000, 1)), "first")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "move", stop)
-        table.append(frame(spark, (2001, 2)), "second")
+    with stopped_after(0):
+        table.append(frame(spark, (2001, 2)), "stopped")
     assert rows_of(table.read()) == [(2000, 1)]
-    table.append(frame(spark, (2001, 2)), "second")
-    assert_same_rows(table.read().collect(), [(2000, 1), (2001, 2)])
+    table.append(frame(spark, (2002, 3)), "other")
+    assert not table.holds("stopped")
+    table.append(frame(spark, (2001, 2)), "stopped")
+    assert_same_rows(rows_of(table.read(), "v"), [(1,), (2,), (3,)])
+
+
+def test_the_latest_of_many_changes_is_found(spark, warehouse):
+    table = warehouse.table("t").replace(spark.range(0), "named")
+    for size in range(1, 10):
+        assert table.replace(spark.range(0, size, numPartitions=1)).read().count() == size
+    assert table.last_load() == "named"
+
+
+def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, warehouse, monkeypatch):
+    slow, write = warehouse.table("t", SCHEMA), StoredTable._write
+
+    def overtaken(rows, version):
+        warehouse.table("t", SCHEMA).append(frame(spark, (2000, 1)), "fast")
+        return write(slow, rows, version)
+
+    monkeypatch.setattr(slow, "_write", overtaken)
+    with pytest.raises(OSError):
+        slow.append(frame(spark, (2000, 2)), "slow")
+    assert rows_of(slow.read()) == [(2000, 1)] and not slow.holds("slow")
 
 
 def test_a_load_counts_once_whatever_its_name(spark, warehouse):

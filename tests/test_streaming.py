@@ -10,7 +10,8 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.stopping import stopped_after
-from tests.tables import category, industry, price, revision, wage, write_rows
+from tests.tables import awkward_tables, category, industry, price, revision, wage, write_rows
+from wagebasket.sources import Sources
 from wagebasket.streaming import jobs
 from wagebasket.streaming.monitors import LiveLatePrices, LivePriceJumps
 from wagebasket.streaming.prices import LiveRevisedPrices, LiveRollingPrices
@@ -20,7 +21,7 @@ between_or_after_two_tables = pytest.mark.parametrize("stop", [1, 2])
 
 
 @pytest.fixture
-def deliver(sources_of, warehouse):
+def deliver(sources_of, warehouse, tmp_path):
     """Drops rows into a result's inbox, lets it catch up, and returns what it has stored."""
     sources = sources_of(
         categories=[category(1, "Mléko"), category(2, "Salt")],
@@ -29,14 +30,14 @@ def deliver(sources_of, warehouse):
     )
 
     def deliver(kind, stop=None, **feeds):
-        result = kind(sources, warehouse)
+        result, inbox = kind(sources, warehouse), str(tmp_path / "inbox")
         for table in kind.feeds:
-            file = f"{result.inbox}/{table}/{uuid.uuid4().hex}.parquet"
+            file = f"{inbox}/{table}.parquet/{uuid.uuid4().hex}.parquet"
             write_rows(file, table, feeds.get(table, []))
         if stop is not None:
             with stopped_after(stop):
-                kind(sources, warehouse).catch_up()
-        result.catch_up()
+                kind(sources, warehouse).catch_up(inbox)
+        result.catch_up(inbox)
         return result.read()
 
     return deliver
@@ -111,19 +112,49 @@ def test_older_revisions_neither_overwrite_nor_revive(deliver, stop):
 
 def test_a_running_query_takes_in_files_of_any_age(sources_of, warehouse, tmp_path):
     result, inbox = LiveLatePrices(sources_of(), warehouse), tmp_path / "inbox"
-    write_rows(inbox / "prices" / "new.parquet", "prices", [price(1, 2020, 1)])
+    write_rows(inbox / "prices.parquet" / "new.parquet", "prices", [price(1, 2020, 1)])
     query = result.start(str(inbox), every="100 milliseconds")
     try:
         query.processAllAvailable()
         write_rows(tmp_path / "old.parquet", "prices", [price(1, 2020, 1)])
         os.utime(tmp_path / "old.parquet", (1e9, 1e9))
-        Path(tmp_path / "old.parquet").rename(inbox / "prices" / "old.parquet")
+        Path(tmp_path / "old.parquet").rename(inbox / "prices.parquet" / "old.parquet")
         query.processAllAvailable()
     finally:
         query.stop()
     assert rows_of(result.read(), "n_observations") == [(2,)]
 
 
+@pytest.fixture
+def folders_dir(tmp_path):
+    """The awkward tables as folders of files that are in no order and part the copies."""
+    for table, rows in awkward_tables().items():
+        for part in range(3):
+            write_rows(tmp_path / f"data/{table}.parquet/{part}.parquet", table, rows[part::3])
+    return str(tmp_path / "data")
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.stream_primary_table, jobs.stream_rolling_prices, jobs.stream_wage_declines]
+)
+def test_folders_are_streamed_where_they_lie(spark, folders_dir, awkward_dir, warehouse, job):
+    assert_matches_sql(job(spark, folders_dir, warehouse=warehouse.path), job.__name__, awkward_dir)
+    (home,) = Path(warehouse.path, "streams").iterdir()
+    assert (home / "checkpoint/commits/2").exists() and not (home / "inbox").exists()
+
+
+def test_a_second_run_takes_in_new_files_but_no_other_folder(spark, folders_dir, warehouse):
+    def observations() -> int:
+        weeks = jobs.stream_late_prices(spark, folders_dir, warehouse=warehouse.path)
+        return sum(week.n_observations for week in weeks.collect())
+
+    before = observations()
+    write_rows(f"{folders_dir}/prices.parquet/new.parquet", "prices", [price(1, 2020, 1)])
+    assert observations() == before + 1
+    with pytest.raises(ValueError, match="cannot change"):
+        LiveLatePrices(Sources(spark, folders_dir), warehouse).catch_up("/elsewhere")
+
+
 def test_a_stopped_backfill_resumes_in_order(spark, awkward_dir, warehouse):
     with stopped_after(3):
         jobs.stream_price_jumps(spark, awkward_dir, warehouse=warehouse.path)

@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("result", choices=LIVE_RESULTS)
     follow.add_argument("--data", required=True, help="source folder, or catalog:<database>")
     follow.add_argument("--warehouse", required=True)
-    follow.add_argument("--inbox", help="folder with a subfolder of Parquet files per feed")
+    follow.add_argument("--inbox", help="where the feeds arrive, if not in the source folder")
     follow.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
     follow.set_defaults(command=_follow)
 

@@ -27,17 +27,3 @@ def load_number(arrival: str, cuts: Sequence[str]) -> Column:
     """0 for a row that arrived before the first cut, 1 for one before the second, and so on."""
     passed = [(F.col(arrival) >= F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in cuts]
     return sum(passed, F.lit(0))
-
-
-def load_conditions(arrival: str, cuts: Sequence[str]) -> dict[str, Column]:
-    """A name and a filter for each of the loads of ``load_number``; Parquet can skip by them."""
-    edges = [None, *sorted(cuts), None]
-    conditions = {}
-    for start, end in zip(edges, edges[1:]):
-        condition = F.lit(True)
-        if start:
-            condition &= F.col(arrival) >= F.lit(start).cast("timestamp_ntz")
-        if end:
-            condition &= F.col(arrival) < F.lit(end).cast("timestamp_ntz")
-        conditions[f"{start or 'start'} to {end or 'end'}"] = condition
-    return conditions

@@ -1,7 +1,7 @@
 """Upkeep jobs, each from a folder of source tables to the rows of a maintained table.
 
-Jobs with ``cuts`` take the sources in as several loads, cut at these arrival times. A load is
-known by its span of time, so a warehouse that already holds one skips it.
+Jobs with ``cuts`` take in what has arrived since their last run in the same warehouse, as separate
+loads on either side of these arrival times.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.catalog import job
-from wagebasket.functions.dates import load_conditions
 from wagebasket.plans.upkeep import revisions
+from wagebasket.plans.upkeep.loads import pending_loads
 from wagebasket.plans.upkeep.price_store import PriceStore
 from wagebasket.plans.upkeep.refresh import IncrementalPanel, stack_feeds
 from wagebasket.settings import LOAD_CUTS
@@ -27,12 +27,11 @@ def price_store_by_year(
     warehouse: str | None = None,
     cuts: Sequence[str] = LOAD_CUTS[-1:],
 ) -> DataFrame:
-    """Store raw prices by year, load by load, and show what the last load added to each year."""
+    """Store raw prices by year, load by load, and count those from the last cut onwards."""
     prices, store = Sources(spark, data_dir).prices, PriceStore(Warehouse(spark, warehouse))
-    loads = load_conditions("received_at", cuts)
-    for load, arrived in loads.items():
+    for load, arrived in pending_loads([prices], cuts, store.table.last_load()).items():
         store.take_in(prices.where(arrived), load)
-    return store.summary(list(loads)[-1])
+    return store.summary(added_from=max(cuts, default=None))
 
 
 @job
@@ -46,9 +45,9 @@ def panel_incremental_refresh(
     """Bring the stored primary table up to date load by load, never rereading earlier rows."""
     sources = Sources(spark, data_dir)
     panel = IncrementalPanel(Warehouse(spark, warehouse), sources.categories, sources.industries)
-    for load, arrived in load_conditions("received_at", cuts).items():
-        prices, payroll = sources.prices.where(arrived), sources.payroll.where(arrived)
-        panel.apply(stack_feeds(prices, payroll), load)
+    prices, payroll = sources.prices, sources.payroll
+    for load, arrived in pending_loads([prices, payroll], cuts, panel.totals.last_load()).items():
+        panel.apply(stack_feeds(prices.where(arrived), payroll.where(arrived)), load)
     return panel.read()
 
 

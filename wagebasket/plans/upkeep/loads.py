@@ -1,0 +1,39 @@
+"""Cutting the rows that a table has not seen yet into loads, by their time of arrival."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+
+from wagebasket.operators.rows import stack
+
+_UNTIL = " until "
+
+
+def pending_loads(
+    feeds: Sequence[DataFrame], cuts: Sequence[str], last_load: str | None
+) -> dict[str, str]:
+    """The name and the filter of each load from ``last_load`` up to the newest row, in order.
+
+    A load is named after its span of ``received_at``, so the last name says where to go on, and
+    rows must not turn up later with a time that a load has covered. ``last_load`` itself comes
+    first, in case a stop left it half done. New rows are parted at any ``cuts`` among them.
+    """
+    edges = [datetime.min]
+    if last_load:
+        edges = [datetime.fromisoformat(edge) for edge in last_load.split(_UNTIL)]
+    arrivals = stack(*(feed.select("received_at") for feed in feeds))
+    (newest,) = arrivals.selectExpr("max(received_at)").first()
+    if newest:
+        end = newest + timedelta(microseconds=1)
+        wanted = {end, *map(datetime.fromisoformat, cuts)}
+        edges += sorted(edge for edge in wanted if edges[-1] < edge <= end)
+    return {
+        f"{start}{_UNTIL}{end}": (
+            f"received_at >= TIMESTAMP_NTZ '{start}' AND received_at < TIMESTAMP_NTZ '{end}'"
+        )
+        for start, end in pairwise(edges)
+    }

@@ -16,12 +16,12 @@ class PriceStore:
     """All price rows, repeats included, in a folder per year and one for undated rows."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        schema = f"{schema_of('prices')}, load string, year_id int"
+        schema = f"{schema_of('prices')}, year_id int"
         self.table = warehouse.table("prices_by_year", schema, year="year_id")
 
     def take_in(self, prices: DataFrame, load: str) -> None:
         """Add a load, once. Only the years that it touches get new files."""
-        self.table.append(dated_prices(prices).withColumn("load", F.lit(load)), load)
+        self.table.append(dated_prices(prices), load)
 
     def compact(self, years: Collection[int]) -> None:
         """Rewrite these years, and only these, to gather the small files of many late loads."""
@@ -31,14 +31,15 @@ class PriceStore:
         """One year's rows, or the undated ones, without opening any other files."""
         return self.table.read().where(F.col("year_id").eqNullSafe(year))
 
-    def summary(self, load: str) -> DataFrame:
-        """Per stored year: its rows, the sum of their values, and the rows that ``load`` added."""
+    def summary(self, added_from: str | None) -> DataFrame:
+        """Per stored year: its rows, the sum of their values, and those received from a time."""
+        is_added = F.col("received_at") >= F.lit(added_from).cast("timestamp_ntz")
         return (
             self.table.read()
             .groupBy("year_id")
             .agg(
                 F.expr("count(*) AS n_rows"),
                 F.expr("sum(value) AS value_sum"),
-                F.count_if(F.col("load") == load).alias("added_rows"),
+                F.count_if(is_added).alias("added_rows"),
             )
         )

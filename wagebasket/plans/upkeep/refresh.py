@@ -57,6 +57,8 @@ class IncrementalPanel:
 
     def apply(self, rows: DataFrame, load: str) -> None:
         """Take in a load of ``stack_feeds`` rows, or finish it if a stop left it half done."""
+        if self.table.holds(load):
+            return
         years = years_in(rows)
         merged = _add_totals(self.totals.read_years(years), self._per_code(rows))
         self.totals.replace_years(merged, years, load)

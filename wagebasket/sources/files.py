@@ -19,12 +19,19 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._at(name))
+
+    def has_folder(self, name: str) -> bool:
+        """Whether there is a subfolder of this name."""
+        return self.has(name) and self._files.getFileStatus(self._at(name)).isDirectory()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries that Spark would not skip as hidden; none if there is no folder."""
-        folder = self._at(subfolder)
-        if not self._files.exists(folder):
+        if not self.has(subfolder):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(folder))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def create(self, subfolder: str = "") -> None:
@@ -38,13 +45,14 @@ class Folder:
         self._files.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
-    def draft_name(self, subfolder: str = ".") -> str:
+    def draft_name(self) -> str:
         """An unused hidden name, for something that is moved into place once it is complete."""
-        return f"{subfolder}/.draft-{uuid.uuid4().hex}"
+        return f".draft-{uuid.uuid4().hex}"
 
     def move(self, source: str, target: str) -> None:
-        """Rename an entry."""
-        if not self._files.rename(self._at(source), self._at(target)):
+        """Rename an entry, never replacing another."""
+        self._files.mkdirs(self._at(target).getParent())
+        if self.has(target) or not self._files.rename(self._at(source), self._at(target)):
             raise OSError(f"Could not move {source} to {target} in {self.path}")
 
     def read_text(self, name: str) -> str:

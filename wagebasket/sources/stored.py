@@ -2,17 +2,18 @@
 
 Spark's overwrite mode empties a folder before it writes, so a stop in between loses the table.
 Here every change is an ordinary Spark write to a new folder. Only once that has finished is a
-small file added that lists the folders which now make up the table::
+numbered record added that lists the folders which now make up the table::
 
-    prices/_published/00000002-load-march.json
-    prices/version=00000001-5d0c41e7/year_id=2021/part-....parquet
-    prices/version=00000002-9b7f02aa/year_id=2022/part-....parquet
+    prices/_published/00000002.json
+    prices/table_version=00000001-5d0c41e7/year_id=2021/part-....parquet
+    prices/table_version=00000002-9b7f02aa/year_id=2022/part-....parquet
 
 Nothing is overwritten or deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import bisect
 import json
 import uuid
 from collections.abc import Callable, Collection
@@ -26,8 +27,6 @@ from pyspark.sql.types import StructType
 from wagebasket.functions.text import quoted
 from wagebasket.sources.files import Folder
 
-_PUBLISHED = "_published"
-
 
 def years_in(rows: DataFrame, year: str = "year_id") -> list[int]:
     """The years that a load touches, and that a table divided by year has to rewrite."""
@@ -56,7 +55,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not affect the returned frame."""
-        record = self._record()
+        record = self._record(self._version())
         if record:
             return self._scan(record["folders"], StructType.fromJson(record["schema"]))
         if self._schema is None:
@@ -69,12 +68,16 @@ class StoredTable:
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load wrote."""
-        record = self._record(load)
+        record = self._record_of(load)
         return self._scan(record["added"], StructType.fromJson(record["schema"]))
 
     def holds(self, load: str | None) -> bool:
         """Whether a load of this name has been applied."""
-        return load is not None and bool(self._record_names(load))
+        return load is not None and bool(self._record_of(load))
+
+    def last_load(self) -> str | None:
+        """The name of the load that was applied most recently."""
+        return self._record(self._version()).get("last_load")
 
     def replace(self, rows: DataFrame, load: str | None = None) -> StoredTable:
         """Make ``rows`` the whole table."""
@@ -100,7 +103,7 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished changes, which can go once no job is running."""
         used = {folder.partition("/")[0] for folder in self._current_folders()}
-        versions = (name for name in self._folder.names() if name.startswith("version="))
+        versions = (name for name in self._folder.names() if name.startswith("table_version="))
         return [f"{self._folder.path}/{name}" for name in versions if name not in used]
 
     def _publish(
@@ -109,15 +112,18 @@ class StoredTable:
         if self.holds(load):
             return self
         rows = rows.to(self._schema) if self._schema else rows
-        number = f"{len(self._record_names()) + 1:08d}"
-        added = self._write(rows, f"version={number}-{uuid.uuid4().hex[:8]}")
+        number = self._version() + 1
+        before = self._record(number - 1)
+        added = self._write(rows, f"table_version={number:08d}-{uuid.uuid4().hex[:8]}")
         record = {
+            "last_load": before.get("last_load") if load is None else load,
             "schema": rows.schema.jsonValue(),
-            "folders": [*filter(keeps, self._current_folders()), *added],
+            "folders": [*filter(keeps, before.get("folders", [])), *added],
             "added": added,
         }
-        self._folder.create(_PUBLISHED)
-        self._folder.write_text(f"{_PUBLISHED}/{number}-{_file_name(load)}", json.dumps(record))
+        if load is not None and not self._folder.has(f"{_attempts_of(load)}/{number}"):
+            self._folder.write_text(f"{_attempts_of(load)}/{number}", "")
+        self._folder.write_text(_record_name(number), json.dumps(record))
         return self
 
     def _write(self, rows: DataFrame, version: str) -> list[str]:
@@ -139,18 +145,29 @@ class StoredTable:
         rows = reader.load(paths, basePath=self._folder.path, **self.read_options)
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def _record_names(self, load: str | None = None) -> list[str]:
-        names = self._folder.names(_PUBLISHED)
-        if load is None:
-            return names
-        return [name for name in names if name.partition("-")[2] == _file_name(load)]
+    def _version(self) -> int:
+        """The number of the latest record, found without listing what may be very many."""
+
+        def is_unused(number: int) -> bool:
+            return not self._folder.has(_record_name(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect.bisect(range(beyond), False, lo=beyond // 2 + 1, key=is_unused) - 1
 
-    def _record(self, load: str | None = None) -> dict:
-        names = self._record_names(load)
-        return json.loads(self._folder.read_text(f"{_PUBLISHED}/{names[-1]}")) if names else {}
+    def _record(self, number: int) -> dict:
+        name = _record_name(number)
+        return json.loads(self._folder.read_text(name)) if self._folder.has(name) else {}
+
+    def _record_of(self, load: str) -> dict:
+        """A load notes the number that it is about to take; the record says whether it got it."""
+        attempts = sorted(map(int, self._folder.names(_attempts_of(load))))
+        records = map(self._record, attempts)
+        return next((record for record in records if record.get("last_load") == load), {})
 
     def _current_folders(self) -> list[str]:
-        return self._record().get("folders", [])
+        return self._record(self._version()).get("folders", [])
 
 
 class CsvExport(StoredTable):
@@ -173,5 +190,9 @@ class CsvExport(StoredTable):
     read_options = {**write_options, "multiLine": True, "nullValue": "\uffff"}
 
 
-def _file_name(load: str | None) -> str:
-    return "unnamed.json" if load is None else f"load-{quote(load, safe='')}.json"
+def _record_name(number: int) -> str:
+    return f"_published/{number:08d}.json"
+
+
+def _attempts_of(load: str) -> str:
+    return f"_loads/load-{quote(load, safe='')}"

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from wagebasket.sources.files import Folder
 from wagebasket.sources.schemas import SOURCE_COLUMNS, schema_of
 
 _VIEW_LOCK = threading.Lock()
@@ -47,10 +48,19 @@ class Sources:
         if problems:
             raise SchemaError(f"Unusable sources in {self.data_dir}: " + "; ".join(problems))
 
+    def is_folder(self, table: str) -> bool:
+        """Whether a table is a folder of files, which a stream can follow."""
+        if self._database():
+            return False
+        return Folder(self.spark, self.data_dir).has_folder(f"{table}.parquet")
+
+    def _database(self) -> str | None:
+        scheme, _, name = str(self.data_dir).partition(":")
+        return name if scheme == "catalog" else None
+
     def _open(self, table: str, reader: DataFrameReader) -> DataFrame:
-        scheme, _, database = str(self.data_dir).partition(":")
-        if scheme == "catalog":
-            return self.spark.table(f"{database}.{table}")
+        if self._database():
+            return self.spark.table(f"{self._database()}.{table}")
         return reader.parquet(f"{self.data_dir}/{table}.parquet")
 
     @property

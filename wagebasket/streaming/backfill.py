@@ -7,39 +7,51 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 
 from wagebasket.session import run_together
-from wagebasket.sources.files import Folder
 from wagebasket.streaming.live import LiveResult
 
 
-def backfill(result: LiveResult, delivery: Column) -> DataFrame:
-    """Stream the source tables into ``result`` as numbered deliveries, and return its rows.
+def backfill(result: LiveResult, delivery: Column, batches: int = 3) -> DataFrame:
+    """Stream the source tables into ``result``, and return its rows.
+
+    Tables that are folders are streamed where they lie, in about so many ``batches``, and a second
+    call takes in the files added since. A single file cannot be streamed in parts, and the files
+    of a folder need not be in order of arrival; in those cases ``replay`` takes over.
+    """
+    if result.needs_arrival_order or not all(map(result.sources.is_folder, result.feeds)):
+        replay(result, delivery)
+    else:
+        result.catch_up(result.sources.data_dir, batches)
+    return result.read()
 
-    Every row is handed over unchanged, in the delivery with the number that ``delivery`` gives
-    it. The query is stopped and resumed between deliveries, as a nightly schedule would do.
-    Afterwards it can go on following ``result.inbox``.
 
-    The history is set aside once per warehouse. A second call only finishes what a stop left.
+def replay(result: LiveResult, delivery: Column) -> None:
+    """Hand the source rows, unchanged, to an inbox of the result's own, delivery by delivery.
+
+    ``delivery`` numbers the delivery of each row. The query is stopped and resumed between them,
+    as a nightly schedule would do. The rows are set aside once per warehouse, so a second call
+    only finishes what a stop left undone.
     """
-    spark, home = result.sources.spark, Folder(result.sources.spark, result.folder)
-    resuming = bool(home.names("inbox"))
-    run_together(spark, *(partial(_set_aside, result, home, t, delivery) for t in result.feeds))
+    home, inbox = result.home, f"{result.home.path}/inbox"
+    resuming = home.has("inbox")
+    splits = (partial(_set_aside, result, delivery, table) for table in result.feeds)
+    run_together(result.sources.spark, result.prepare, *splits)
     if resuming:
-        result.catch_up()
+        result.catch_up(inbox)
 
     waiting = {table: home.names(f"backlog/{table}") for table in result.feeds}
     for name in sorted(set().union(*waiting.values()), key=lambda name: int(name.split("=")[1])):
         for table in result.feeds:
             if name in waiting[table]:
-                home.move(f"backlog/{table}/{name}", f"inbox/{table}/{name}")
-        result.catch_up()
-    return result.read()
+                home.move(f"backlog/{table}/{name}", f"inbox/{table}.parquet/{name}")
+        result.catch_up(inbox)
 
 
-def _set_aside(result: LiveResult, home: Folder, table: str, delivery: Column) -> None:
+def _set_aside(result: LiveResult, delivery: Column, table: str) -> None:
     """Split a table into deliveries in one pass; they appear in the backlog all at once."""
-    if table not in home.names("backlog"):
-        draft = home.draft_name("backlog")
+    home = result.home
+    if not home.has(f"backlog/{table}"):
+        draft = home.draft_name()
         rows = result.sources.read(table).withColumn("delivery", delivery)
         rows.write.partitionBy("delivery").parquet(f"{home.path}/{draft}")
         home.move(draft, f"backlog/{table}")
-    home.create(f"inbox/{table}")
+    home.create(f"inbox/{table}.parquet")

@@ -90,5 +90,4 @@ def stream_revised_prices(
 ) -> DataFrame:
     """Keep annual mean prices right while corrections stream in, in no particular order."""
     result = LiveRevisedPrices(Sources(spark, data_dir), Warehouse(spark, warehouse))
-    result.load_originals()
     return backfill(result, F.pmod(F.xxhash64("revision_id"), F.lit(deliveries)))

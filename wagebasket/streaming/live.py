@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -9,14 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wagebasket.sources import Sources, StoredTable, Warehouse
+from wagebasket.sources.files import Folder
 from wagebasket.sources.schemas import schema_of
 
 
-def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in ``<inbox>/<table>`` or its subfolders, as a stream."""
+def read_feed(spark: SparkSession, inbox: str, table: str, batches: int = 1) -> DataFrame:
+    """The files in the folder ``<inbox>/<table>.parquet`` and all that join them, as a stream.
+
+    Those that are there already come in about so many ``batches``.
+    """
+    path, schema = f"{inbox}/{table}.parquet", schema_of(table)
     # By default Spark would pass over a file dated more than a week before the newest one.
     options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema_of(table)).options(**options).parquet(f"{inbox}/{table}")
+    if batches > 1:
+        present = spark.read.schema(schema).options(**options).parquet(path).inputFiles()
+        options["maxFilesPerTrigger"] = str(max(1, math.ceil(len(present) / batches)))
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 class LiveResult(ABC):
@@ -30,11 +39,14 @@ class LiveResult(ABC):
     name: ClassVar[str]
     feeds: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
+    needs_arrival_order: ClassVar[bool] = False
 
     def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
         self.sources = sources
-        self.folder = f"{warehouse.path}/streams/{self.name}"
-        self.inbox = f"{self.folder}/inbox"
+        self.home = Folder(sources.spark, f"{warehouse.path}/streams/{self.name}")
+
+    def prepare(self) -> None:
+        """Store whatever the result starts from. Most start from nothing."""
 
     @abstractmethod
     def stream(self, *feeds: DataFrame) -> DataFrame:
@@ -48,25 +60,38 @@ class LiveResult(ABC):
     def read(self) -> DataFrame:
         """The stored result."""
 
-    def start(self, inbox: str | None = None, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str | None = None, every: str | None = None, batches: int = 1
+    ) -> StreamingQuery:
         """Follow the feeds at an interval such as ``"5 minutes"``, or until no file is waiting.
 
-        ``inbox`` replaces the result's own, and must be the same on every start.
+        The feeds are the folders of the source tables, unless the first start names an ``inbox``.
         """
-        feeds = (read_feed(self.sources.spark, inbox or self.inbox, table) for table in self.feeds)
+        inbox = self._settle_inbox(inbox)
+        self.prepare()
+        feeds = (read_feed(self.sources.spark, inbox, table, batches) for table in self.feeds)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream(*feeds)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, number: self._take_in(batch, f"batch-{number}"))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.home.path}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, inbox: str | None = None) -> None:
+    def catch_up(self, inbox: str | None = None, batches: int = 1) -> None:
         """Take in everything that has arrived, then stop."""
-        self.start(inbox).awaitTermination()
+        self.start(inbox, batches=batches).awaitTermination()
+
+    def _settle_inbox(self, asked: str | None) -> str:
+        """Spark knows files by their paths, so the same rows in a new place would count again."""
+        if not self.home.has("inbox.txt"):
+            self.home.write_text("inbox.txt", str(asked or self.sources.data_dir))
+        settled = self.home.read_text("inbox.txt")
+        if asked is not None and str(asked).rstrip("/") != settled.rstrip("/"):
+            raise ValueError(f"{self.name} follows {settled} and cannot change to {asked}")
+        return settled
 
     def _take_in(self, batch: DataFrame, load: str) -> None:
         self.apply(batch, load)

@@ -40,6 +40,7 @@ class LivePriceJumps(LiveResult):
 
     name = "live_price_jumps"
     feeds = ("prices",)
+    needs_arrival_order = True
 
     def __init__(
         self, sources: Sources, warehouse: Warehouse, percent: float = JUMP_PERCENT

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import merge_totals, totals
@@ -95,16 +94,12 @@ class LiveRevisedPrices(LiveResult):
         schema = f"food_category string, {_MEAN_COLUMNS}"
         self.table = warehouse.table(self.name, schema, year="year_id")
 
-    def load_originals(self) -> None:
+    def prepare(self) -> None:
         """Store the uncorrected means, unless that has been done."""
         if not self.table.holds("originals"):
             originals = revisions.original_totals(self.sources.prices, self.sources.categories)
             self.table.replace(originals.withColumn("avg_price", rounded_mean(2)), "originals")
 
-    def start(self, inbox: str | None = None, every: str | None = None) -> StreamingQuery:
-        self.load_originals()
-        return super().start(inbox, every)
-
     def stream(self, price_revisions: DataFrame) -> DataFrame:
         return revisions.revised_versions(price_revisions)
 
