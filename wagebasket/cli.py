@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame
 from wagebasket.catalog import Job, all_jobs
 from wagebasket.plans.study.workflow import create_stored_views
 from wagebasket.session import build_session
-from wagebasket.sources import CsvExport, Sources, Warehouse
+from wagebasket.sources import CsvExport, SchemaError, Sources, Warehouse
 from wagebasket.streaming.jobs import LIVE_RESULTS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (SchemaError, FileNotFoundError) as error:
+        raise SystemExit(str(error)) from None
 
 
 def _parser() -> argparse.ArgumentParser:

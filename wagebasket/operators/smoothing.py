@@ -40,23 +40,17 @@ def smooth_trend(
 
 
 def seasonal_split(
-    df: DataFrame,
-    keys: Sequence[str],
-    month: str,
-    value: str,
-    season_years: int = 6,
-    noise: float = 0.1,
+    df: DataFrame, keys: Sequence[str], month: str, value: str, season_years: int = 6
 ) -> DataFrame:
     """Add the additive ``trend`` and ``season`` of each monthly series, which may have gaps.
 
-    ``month`` is a running number that is a multiple of 12 in January, and ``value`` a double. The
-    season can change its shape over about ``season_years``. Values that stray from the fit by
-    more than ``noise`` count less.
+    ``month`` is a running number that is a multiple of 12 in January, and ``value`` a logarithm.
+    The season can change its shape over about ``season_years``.
     """
 
     @F.pandas_udf("trend array<double>, season array<double>")
     def split(months: pd.Series, values: pd.Series) -> pd.DataFrame:
-        parts = [trend_and_season(m, v, season_years, noise) for m, v in zip(months, values)]
+        parts = [trend_and_season(m, v, season_years) for m, v in zip(months, values)]
         return pd.DataFrame(parts, columns=["trend", "season"])
 
     series = _whole_rows(df, keys, month)

@@ -16,6 +16,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DRAWS_PER_BLOCK = 1 << 17
 _MAX_NEWTON_STEPS = 500
 
+# What a seasonal fit expects of logged values before it has seen any: how much their yearly growth
+# changes in a year, how large the season is, and how much it changes from one knot to the next.
+_TREND_BEND = 0.1
+_SEASON_SIZE = 0.03
+_SEASON_DRIFT = 0.01
+_LEAST_NOISE = 0.01
+_SEASON_PASSES = 5
+_WAVES_PER_YEAR = (1, 2)
+
 
 def resampled_sums(values: np.ndarray, resamples: int, seed: int) -> np.ndarray:
     """The sum of each of so many draws of ``len(values)`` values with replacement."""
@@ -88,45 +97,48 @@ def robust_lines(xs: list[np.ndarray], ys: list[np.ndarray], scale: float) -> np
 
 
 def trend_and_season(
-    months: np.ndarray, values: np.ndarray, season_years: int, noise: float
+    months: np.ndarray, values: np.ndarray, season_years: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Split a monthly series, however patchy, by penalised regression.
+    """Split a monthly series of logarithms, however patchy, by penalised regression.
 
     The trend is a broken line with a knot every January, so it cannot mimic a season. The season
     is a yearly and a half-yearly wave whose strengths are broken lines with a knot every
     ``season_years``. Penalties keep the trend nearly straight and the season small and steady
-    where few months speak for more. Months further than ``noise`` from the fit lose weight.
+    where the months are too few or too noisy to speak for more. Stray months lose weight.
 
     A pause of more than ``season_years`` starts a new fit, so a stray date far from the others
     neither sways them nor adds centuries of knots.
     """
     pauses = np.flatnonzero(np.diff(months) > 12 * season_years) + 1
     stretches = zip(np.split(months, pauses), np.split(values, pauses))
-    trends, seasons = zip(*(_fit_stretch(*stretch, season_years, noise) for stretch in stretches))
+    trends, seasons = zip(*(_fit_stretch(*stretch, season_years) for stretch in stretches))
     return np.concatenate(trends), np.concatenate(seasons)
 
 
 def _fit_stretch(
-    months: np.ndarray, values: np.ndarray, season_years: int, noise: float
+    months: np.ndarray, values: np.ndarray, season_years: int
 ) -> tuple[np.ndarray, np.ndarray]:
     trend_basis = _broken_line_basis(months / 12)
     drift_basis = _broken_line_basis(months / (12 * season_years))
-    angles = np.outer(months % 12, [1, 2]) * np.pi / 6
+    angles = np.outer(months % 12, _WAVES_PER_YEAR) * np.pi / 6
     waves = np.hstack([np.sin(angles), np.cos(angles)])
     season_basis = (waves[:, :, None] * drift_basis[:, None, :]).reshape(len(months), -1)
     basis = np.hstack([trend_basis, season_basis])
 
     knots, drift_knots = trend_basis.shape[1], drift_basis.shape[1]
     penalty = np.zeros((basis.shape[1],) * 2)
-    penalty[:knots, :knots] = 0.5 * roughness(knots, 2) + 0.001 * roughness(knots, 1)
-    steady = roughness(drift_knots, 1) + 0.5 * np.eye(drift_knots)
-    penalty[knots:, knots:] = np.kron(np.eye(waves.shape[1]), steady)
+    penalty[:knots, :knots] = roughness(knots, 2) / _TREND_BEND**2 + roughness(knots, 1)
+    small = np.eye(drift_knots) / (drift_knots * _SEASON_SIZE**2)
+    steady = roughness(drift_knots, 1) / _SEASON_DRIFT**2
+    penalty[knots:, knots:] = np.kron(np.diag(np.tile(_WAVES_PER_YEAR, 2) ** 2), small + steady)
 
-    weights = np.ones(len(months))
-    for _ in range(5):
+    weights, noise = np.ones(len(months)), _TREND_BEND
+    for _ in range(_SEASON_PASSES):
         weighted = basis.T * weights
-        effects = np.linalg.solve(weighted @ basis + penalty, weighted @ values)
-        weights = 1 / (1 + ((values - basis @ effects) / noise) ** 2)
+        effects = np.linalg.solve(weighted @ basis + noise**2 * penalty, weighted @ values)
+        misses = np.abs(values - basis @ effects)
+        noise = max(np.sort(misses)[3 * len(misses) // 4], _LEAST_NOISE)
+        weights = 1 / (1 + (misses / (3 * noise)) ** 2)
     return trend_basis @ effects[:knots], season_basis @ effects[knots:]
 
 

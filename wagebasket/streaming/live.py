@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wagebasket.sources import Sources, StoredTable, Warehouse
+from wagebasket.sources import Sources, Warehouse
 from wagebasket.sources.files import Folder
 from wagebasket.sources.schemas import schema_of
 
@@ -74,7 +74,7 @@ class LiveResult(ABC):
         return (
             self.stream(*feeds)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self._take_in(batch, f"batch-{number}"))
+            .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
             .option("checkpointLocation", f"{self.home.path}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -92,22 +92,3 @@ class LiveResult(ABC):
         if asked is not None and str(asked).rstrip("/") != settled.rstrip("/"):
             raise ValueError(f"{self.name} follows {settled} and cannot change to {asked}")
         return settled
-
-    def _take_in(self, batch: DataFrame, load: str) -> None:
-        self.apply(batch, load)
-
-
-class LiveAggregate(LiveResult):
-    """A live result whose sums Spark keeps as streaming state, and which has a single ``table``."""
-
-    table: StoredTable
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _take_in(self, batch: DataFrame, load: str) -> None:
-        if self.table.holds(load):
-            # Spark saves a batch's state as the batch is read, so even a repeat must be read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.apply(batch, load)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from wagebasket.plans.study.panel import dated_prices, named_industries, reporte
 from wagebasket.plans.upkeep.refresh import IncrementalPanel, stack_feeds
 from wagebasket.settings import STAPLES
 from wagebasket.sources import Sources, Warehouse, years_in
-from wagebasket.streaming.live import LiveAggregate, LiveResult
+from wagebasket.streaming.live import LiveResult
+
+_QUARTER_TOTALS = ("price_total", "n_prices", "wage_total", "n_wages")
 
 
 class LivePanel(LiveResult):
@@ -36,7 +40,7 @@ class LivePanel(LiveResult):
         return self.panel.read()
 
 
-class LiveWageDeclines(LiveAggregate):
+class LiveWageDeclines(LiveResult):
     """The industries and years whose wage, as reported so far, is below the year before's.
 
     Each figure enters the state of its own year and, as the earlier wage, that of the next. So a
@@ -73,7 +77,7 @@ class LiveWageDeclines(LiveAggregate):
         )
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        # The batch is read twice, and reading it from its source would update the state twice.
+        # Reading the batch is what saves its state. That must happen once, also on a repeat.
         changed = batch.persist()
         try:
             years = years_in(changed)
@@ -81,6 +85,9 @@ class LiveWageDeclines(LiveAggregate):
         finally:
             changed.unpersist()
 
+    def read(self) -> DataFrame:
+        return self.table.read()
+
 
 def _declines(listed: DataFrame, changed: DataFrame) -> DataFrame:
     """The falls that remain when changed comparisons take the place of listed ones."""
@@ -96,49 +103,61 @@ def _declines(listed: DataFrame, changed: DataFrame) -> DataFrame:
     return falls.withColumn("y_y_koef", rounded_quotient("avg_wages", "py_avg_wages", 3))
 
 
-class LivePurchasingPower(LiveAggregate):
+class LivePurchasingPower(LiveResult):
     """Packs of each staple that the mean wage buys, per quarter.
 
-    Both feeds flow into one aggregation, so no stream is joined to another and the state is one
-    row per staple and quarter.
+    Both feeds add to the same stored row of a staple and quarter, so no stream is joined to
+    another. A quarter shows once it has both a price and a wage.
     """
 
     name = "live_purchasing_power"
     feeds = ("prices", "payroll")
-    output_mode = "complete"
 
-    def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
+    def __init__(
+        self, sources: Sources, warehouse: Warehouse, staples: Mapping[str, str] = STAPLES
+    ) -> None:
         super().__init__(sources, warehouse)
+        self.staples = staples
         schema = (
             "staple string, year_id int, quarter_id int, avg_price decimal(18,2),"
-            " avg_wages decimal(18,0), units_per_avg_wage decimal(22,2)"
+            " avg_wages decimal(18,0), units_per_avg_wage decimal(22,2),"
+            " price_total decimal(38,2), n_prices bigint, wage_total decimal(38,2), n_wages bigint"
         )
         self.table = warehouse.table(self.name, schema)
 
     def stream(self, prices: DataFrame, payroll: DataFrame) -> DataFrame:
-        staples = filter_prefix(self.sources.categories, "name", STAPLES.values()).select(
-            F.expr("code AS category_code"), prefix_label("name", STAPLES).alias("staple")
-        )
-        observed = dated_prices(prices).where("value > 0 AND date_from IS NOT NULL")
-        staple_prices = join_lookup(observed, staples, "category_code").selectExpr(
-            "staple", "year_id", "quarter(date_from) AS quarter_id", "value AS price"
-        )
-        wages = (
-            reported_wages(payroll)
-            .where("value > 0 AND payroll_quarter >= 1 AND payroll_quarter <= 4")
-            .selectExpr("year_id", "payroll_quarter AS quarter_id", "value AS wage")
-            .withColumn("staple", F.explode(F.lit(list(STAPLES))))
-        )
-        return (
-            stack(staple_prices, wages)
+        feeds = {
+            False: dated_prices(prices).selectExpr(
+                "category_code", "year_id", "quarter(date_from) AS quarter_id", "value"
+            ),
+            True: reported_wages(payroll).selectExpr(
+                "year_id", "payroll_quarter AS quarter_id", "value"
+            ),
+        }
+        return stack_labelled(feeds, "is_wage").where("value > 0 AND quarter_id IN (1, 2, 3, 4)")
+
+    def apply(self, batch: DataFrame, load: str) -> None:
+        quarters = (
+            stack(self.table.read(), self._added_totals(batch))
             .groupBy("staple", "year_id", "quarter_id")
-            .agg(
-                rounded_mean(2, "sum(price)", "count(price)").alias("avg_price"),
-                rounded_mean(0, "sum(wage)", "count(wage)").alias("avg_wages"),
-            )
+            .agg(*(F.expr(f"sum({column}) AS {column}") for column in _QUARTER_TOTALS))
+            .withColumn("avg_price", rounded_mean(2, "price_total", "n_prices"))
+            .withColumn("avg_wages", rounded_mean(0, "wage_total", "n_wages"))
+            .withColumn("units_per_avg_wage", rounded_quotient("avg_wages", "avg_price", 2))
         )
+        self.table.replace(quarters, load)
 
-    def apply(self, batch: DataFrame, load: str) -> None:
-        units = rounded_quotient("avg_wages", "avg_price", 2)
-        quarters = filter_not_null(batch, "avg_price", "avg_wages")
-        self.table.replace(quarters.withColumn("units_per_avg_wage", units), load)
+    def read(self) -> DataFrame:
+        return filter_not_null(self.table.read(), "avg_price", "avg_wages").drop(*_QUARTER_TOTALS)
+
+    def _added_totals(self, batch: DataFrame) -> DataFrame:
+        """A price adds to the totals of its own staple, and a wage to those of every staple."""
+        codes = filter_prefix(self.sources.categories, "name", self.staples.values()).select(
+            F.expr("code AS category_code"), prefix_label("name", self.staples).alias("staple")
+        )
+        prices = join_lookup(batch.where("NOT is_wage"), codes, "category_code")
+        wages = batch.where("is_wage").withColumn("staple", F.explode(F.lit(list(self.staples))))
+        return stack(
+            prices.selectExpr("*", "value AS price_total", "1L AS n_prices"),
+            wages.selectExpr("*", "value AS wage_total", "1L AS n_wages"),
+        )
