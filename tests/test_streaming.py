@@ -143,6 +143,16 @@ def test_folders_are_streamed_where_they_lie(spark, folders_dir, awkward_dir, wa
     assert (home / "checkpoint/commits/2").exists() and not (home / "inbox").exists()
 
 
+def test_a_feed_divided_into_folders_keeps_the_dividing_column(sources_of, warehouse, tmp_path):
+    sources = sources_of(
+        industries=[industry("A", "Mill")], payroll=[wage("A", 2020, 100), wage("A", 2021, 90)]
+    )
+    sources.payroll.write.partitionBy("payroll_year").parquet(f"{tmp_path}/inbox/payroll.parquet")
+    result = LiveWageDeclines(sources, warehouse)
+    result.catch_up(f"{tmp_path}/inbox")
+    assert rows_of(result.read()) == [("Mill", 2021, 90, 100, 0.9)]
+
+
 def test_a_second_run_takes_in_new_files_but_no_other_folder(spark, folders_dir, warehouse):
     def observations() -> int:
         weeks = jobs.stream_late_prices(spark, folders_dir, warehouse=warehouse.path)

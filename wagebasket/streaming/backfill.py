@@ -31,7 +31,7 @@ def replay(result: LiveResult, delivery: Column) -> None:
     as a nightly schedule would do. The rows are set aside once per warehouse, so a second call
     only finishes what a stop left undone.
     """
-    home, inbox = result.home, f"{result.home.path}/inbox"
+    home, inbox = result.home, result.own_inbox
     resuming = home.has("inbox")
     splits = (partial(_set_aside, result, delivery, table) for table in result.feeds)
     run_together(result.sources.spark, result.prepare, *splits)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wagebasket.catalog import job
 from wagebasket.functions.dates import load_number
@@ -86,8 +85,8 @@ def stream_late_prices(
 
 @job
 def stream_revised_prices(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, deliveries: int = 3
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Keep annual mean prices right while corrections stream in, in no particular order."""
+    """Keep annual mean prices right while corrections stream in, whatever their order."""
     result = LiveRevisedPrices(Sources(spark, data_dir), Warehouse(spark, warehouse))
-    return backfill(result, F.pmod(F.xxhash64("revision_id"), F.lit(deliveries)))
+    return backfill(result, load_number("revised_at", LOAD_CUTS))

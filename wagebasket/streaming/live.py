@@ -6,7 +6,7 @@ import math
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wagebasket.sources import Sources, Warehouse
@@ -14,20 +14,6 @@ from wagebasket.sources.files import Folder
 from wagebasket.sources.schemas import schema_of
 
 
-def read_feed(spark: SparkSession, inbox: str, table: str, batches: int = 1) -> DataFrame:
-    """The files in the folder ``<inbox>/<table>.parquet`` and all that join them, as a stream.
-
-    Those that are there already come in about so many ``batches``.
-    """
-    path, schema = f"{inbox}/{table}.parquet", schema_of(table)
-    # By default Spark would pass over a file dated more than a week before the newest one.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-    if batches > 1:
-        present = spark.read.schema(schema).options(**options).parquet(path).inputFiles()
-        options["maxFilesPerTrigger"] = str(max(1, math.ceil(len(present) / batches)))
-    return spark.readStream.schema(schema).options(**options).parquet(path)
-
-
 class LiveResult(ABC):
     """A stored result that a streaming query keeps current.
 
@@ -44,6 +30,7 @@ class LiveResult(ABC):
     def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
         self.sources = sources
         self.home = Folder(sources.spark, f"{warehouse.path}/streams/{self.name}")
+        self.own_inbox = f"{self.home.path}/inbox"
 
     def prepare(self) -> None:
         """Store whatever the result starts from. Most start from nothing."""
@@ -65,11 +52,12 @@ class LiveResult(ABC):
     ) -> StreamingQuery:
         """Follow the feeds at an interval such as ``"5 minutes"``, or until no file is waiting.
 
-        The feeds are the folders of the source tables, unless the first start names an ``inbox``.
+        The feeds are the folders of the source tables, unless the first start names an ``inbox``
+        of the same layout. The files that are there already come in about so many ``batches``.
         """
         inbox = self._settle_inbox(inbox)
         self.prepare()
-        feeds = (read_feed(self.sources.spark, inbox, table, batches) for table in self.feeds)
+        feeds = (self._read_feed(inbox, table, batches) for table in self.feeds)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream(*feeds)
@@ -84,6 +72,19 @@ class LiveResult(ABC):
         """Take in everything that has arrived, then stop."""
         self.start(inbox, batches=batches).awaitTermination()
 
+    def _read_feed(self, inbox: str, table: str, batches: int) -> DataFrame:
+        spark, path, schema = self.sources.spark, f"{inbox}/{table}.parquet", schema_of(table)
+        options = {
+            # By default Spark would pass over a file dated more than a week before the newest.
+            "maxFileAge": "36500d",
+            # Subfolders of the own inbox are deliveries. Anywhere else they hold a column's value.
+            "recursiveFileLookup": inbox == self.own_inbox,
+        }
+        if batches > 1:
+            present = spark.read.schema(schema).options(**options).parquet(path).inputFiles()
+            options["maxFilesPerTrigger"] = max(1, math.ceil(len(present) / batches))
+        return spark.readStream.schema(schema).options(**options).parquet(path)
+
     def _settle_inbox(self, asked: str | None) -> str:
         """Spark knows files by their paths, so the same rows in a new place would count again."""
         if not self.home.has("inbox.txt"):
