@@ -16,6 +16,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Hundreds of tiny queries finish before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result which depends on the time zone shows up.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,8 +13,15 @@ from wagebasket.catalog import JOB_PACKAGES, all_jobs
 from wagebasket.crosscheck import has_sql
 from wagebasket.operators import joins, skew
 
-JOBS_WITH_TWO_ROUTES = (
+JOB_PAGE = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = {
+    name: columns.split(", ")
+    for name, columns in re.findall(r"^\| `(\w+)` \|.*\| (.*) \|$", JOB_PAGE, re.MULTILINE)
+}
+SLICED_OR_SALTED_JOBS = (
+    "compare_fits_all_countries",
     "excluded_observations",
+    "foods_outpacing_industry",
     "median_annual_prices",
     "price_outliers",
     "price_revisions_merge",
@@ -21,6 +30,7 @@ JOBS_WITH_TWO_ROUTES = (
     "stream_purchasing_power",
     "stream_revised_prices",
     "stream_wage_declines",
+    "wage_rank_changes",
 )
 
 
@@ -48,9 +58,10 @@ def test_results_match_their_sql(spark, subtests, data_dir, package):
 
 
 @pytest.mark.parametrize("package", JOB_PACKAGES)
-def test_empty_sources_give_empty_results_or_zero_counts(spark, subtests, empty_dir, package):
+def test_empty_sources_give_the_documented_columns(spark, subtests, empty_dir, package):
     def check(name, job):
         result = job(spark, empty_dir)
+        assert result.columns == DOCUMENTED_COLUMNS[name]
         if has_sql(name):
             assert_matches_sql(result, name, empty_dir)
         else:
@@ -63,11 +74,14 @@ def test_the_routes_for_heavy_keys_and_large_lookups_give_the_same_results(
     spark, subtests, awkward_dir, monkeypatch
 ):
     def check(name, job):
-        assert_matches_sql(job(spark, awkward_dir), name, awkward_dir)
+        assert_matches_sql(job(session, awkward_dir), name, awkward_dir)
 
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "MAX_GATHERED_ROWS", 100)
-    check_jobs(subtests, JOBS_WITH_TWO_ROUTES, check)
+    check_jobs(subtests, SLICED_OR_SALTED_JOBS, check)
 
 
 def test_every_job_says_what_it_does():

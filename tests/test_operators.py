@@ -34,6 +34,14 @@ patchy_panels = st.dictionaries(
 in_one_window_and_in_slices = pytest.mark.parametrize("gathered", [True, False])
 
 
+@pytest.fixture(scope="module", autouse=True)
+def several_slices(spark):
+    """Keep Spark from merging the partitions of these tiny tables into one slice."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="module")
 def lopsided():
     """Rows of group, position and value, with most of them in one group."""
@@ -84,6 +92,11 @@ def test_a_single_period_is_both_boundaries_but_comes_once(spark):
     assert_same_rows(series.boundary_periods(frame, "t").collect(), [(3, "x"), (3, "y")])
 
 
+def test_the_dominant_group_is_cut_into_several_slices(lopsided_frame):
+    sliced = ordered._slice(lopsided_frame, ["g"], ["position"])
+    assert sliced.where("g = 'hot'").select("_slice").distinct().count() >= 5
+
+
 @in_one_window_and_in_slices
 def test_running_total(lopsided, lopsided_frame, gathered):
     expected = [
@@ -114,6 +127,11 @@ def test_rows_are_numbered_across_slices(lopsided, lopsided_frame):
     assert_same_rows(result.collect(), expected)
 
 
+def test_a_whole_table_is_numbered_as_one_group(lopsided, lopsided_frame):
+    result = ordered.number_rows(lopsided_frame, [], ["position"], "n")
+    assert_same_rows(result.collect(), [(g, p, v, p + 1) for g, p, v in lopsided])
+
+
 def test_count_above_leaves_out_ties(lopsided, lopsided_frame):
     population = [(g, v) for g, _, v in lopsided if g != "warm"]
     expected = [

@@ -16,12 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wagebasket.operators.joins import attach
 from wagebasket.operators.series import gathered_window
 from wagebasket.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 
+# The part of a group that lies in one slice. The group's keys are wrapped in a struct, which makes
+# null keys equal in a plain join, so that the join can reuse the window's shuffle.
+_PART = ["_slice", "_group"]
+
 
 def running_total(
     df: DataFrame, by: Sequence[str], order: Order, weight: str, gathered: bool = False
@@ -31,15 +34,15 @@ def running_total(
         return _with_totals(df, gathered_window(by).orderBy(*order), weight)
 
     rows = _slice(df, by, order)
-    slices = rows.groupBy(*by, "_slice").agg(F.sum(weight).alias("_weight"))
-    carried = _with_totals(slices, _across_slices(by), "_weight").selectExpr(
-        *by, "_slice", "running_total - _weight AS _carried", "group_total"
+    slices = rows.groupBy(*_PART).agg(F.sum(weight).alias("_weight"))
+    carried = _with_totals(slices, _across_slices(), "_weight").selectExpr(
+        *_PART, "running_total - _weight AS _carried", "group_total"
     )
-    local = rows.withColumn("running_total", F.sum(weight).over(_so_far(_in_slice(by, order))))
+    local = rows.withColumn("running_total", F.sum(weight).over(_so_far(_in_slice(order))))
     return (
-        attach(local, carried, [*by, "_slice"])
+        local.join(carried, _PART)
         .withColumn("running_total", F.expr("running_total + _carried"))
-        .drop("_slice", "_carried")
+        .drop(*_PART, "_carried")
     )
 
 
@@ -61,28 +64,27 @@ def with_previous(
     if gathered:
         return df.withColumn(name, F.lag(value).over(gathered_window(by).orderBy(*order)))
 
-    rows, in_slice = _slice(df, by, order), _in_slice(by, order)
-    slices = rows.groupBy(*by, "_slice").agg(F.max_by(value, F.struct(*order)).alias("_last"))
-    carried = slices.withColumn("_carried", F.lag("_last").over(_across_slices(by))).drop("_last")
+    rows, in_slice = _slice(df, by, order), _in_slice(order)
+    slices = rows.groupBy(*_PART).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    carried = slices.withColumn("_carried", F.lag("_last").over(_across_slices())).drop("_last")
     local = rows.withColumns(
         {"_before": F.lag(value).over(in_slice), "_opens": F.row_number().over(in_slice) == 1}
     )
-    joined = attach(local, carried.where("_carried IS NOT NULL"), [*by, "_slice"])
+    joined = local.join(carried.where("_carried IS NOT NULL"), _PART, "left")
     return joined.select(*df.columns, F.expr("if(_opens, _carried, _before)").alias(name))
 
 
 def _slice(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    return materialize(
-        df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    return materialize(sliced).withColumn("_group", F.struct(*by))
 
 
-def _in_slice(by: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(*by, "_slice").orderBy(*order)
+def _in_slice(order: Order) -> WindowSpec:
+    return Window.partitionBy(*_PART).orderBy(*order)
 
 
-def _across_slices(by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy("_slice")
+def _across_slices() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_slice")
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

@@ -19,7 +19,9 @@ def build_gdp(economies: DataFrame) -> DataFrame:
 
 def country_gdp(gdp: DataFrame, prefix: str = HOME_PREFIX) -> DataFrame:
     """The figures of the countries whose name begins with ``prefix``, ordered by country."""
-    return filter_prefix(gdp, "country", [prefix]).orderBy("country", "year")
+    # The last sort key lets even a mass of identical rows be divided among tasks.
+    order = ["country", "year", F.spark_partition_id()]
+    return filter_prefix(gdp, "country", [prefix]).orderBy(*order)
 
 
 def continent_gdp(gdp: DataFrame, countries: DataFrame, continent: str) -> DataFrame:

@@ -83,10 +83,10 @@ def growth_points(
 
 
 def read_growth_points(
-    sources: Sources, prefix: str = HOME_PREFIX, lags: Sequence[int] = GDP_LAGS
+    sources: Sources, prefix: str = HOME_PREFIX, rising_only: bool = True
 ) -> DataFrame:
     """``growth_points`` of a folder of sources."""
-    return growth_points(read_means(sources), sources.economies, prefix, lags)
+    return growth_points(read_means(sources), sources.economies, prefix, rising_only=rising_only)
 
 
 def growth_table(points: DataFrame, lag: int) -> DataFrame:

@@ -165,27 +165,43 @@ def price_wage_gap(
 
 @job
 def gap_exceeds(
-    spark: SparkSession, data_dir: str, *, threshold: float = GAP_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = GAP_THRESHOLD,
+    rising_only: bool = True,
 ) -> DataFrame:
     """Flag the years in which food prices outgrew wages by more than the threshold."""
-    gaps = growth.yearly_gaps(panel.read_means(Sources(spark, data_dir)))
+    gaps = growth.yearly_gaps(panel.read_means(Sources(spark, data_dir)), rising_only)
     return growth.gap_exceeds(gaps, threshold)
 
 
 @job
 def growth_vs_gdp(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, prefix: str = HOME_PREFIX
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    prefix: str = HOME_PREFIX,
+    rising_only: bool = True,
 ) -> DataFrame:
     """The growth of wages, food prices and GDP in the same year."""
-    return growth.growth_vs_gdp(*_stored_tables(spark, data_dir, warehouse), prefix)
+    tables = _stored_tables(spark, data_dir, warehouse)
+    return growth.growth_vs_gdp(*tables, prefix, lag=0, rising_only=rising_only)
 
 
 @job
 def growth_vs_lagged_gdp(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, prefix: str = HOME_PREFIX
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    prefix: str = HOME_PREFIX,
+    rising_only: bool = True,
 ) -> DataFrame:
     """The growth of wages and food prices beside the GDP growth of the year before."""
-    return growth.growth_vs_gdp(*_stored_tables(spark, data_dir, warehouse), prefix, lag=1)
+    tables = _stored_tables(spark, data_dir, warehouse)
+    return growth.growth_vs_gdp(*tables, prefix, lag=1, rising_only=rising_only)
 
 
 @job
@@ -198,9 +214,12 @@ def growth_export_csv(
 
 
 @job
-def compare_fits(spark: SparkSession, data_dir: str, *, prefix: str = HOME_PREFIX) -> DataFrame:
+def compare_fits(
+    spark: SparkSession, data_dir: str, *, prefix: str = HOME_PREFIX, rising_only: bool = True
+) -> DataFrame:
     """Regress wage and price growth on this and last year's GDP growth, and rank the fits."""
-    return fits.compare_fits(growth.read_growth_points(Sources(spark, data_dir), prefix))
+    points = growth.read_growth_points(Sources(spark, data_dir), prefix, rising_only)
+    return fits.compare_fits(points)
 
 
 @job

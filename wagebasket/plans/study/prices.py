@@ -54,14 +54,8 @@ def slowest_rising_food(panel: DataFrame) -> DataFrame:
         "mean_yearly": mean_indexes(panel).withColumnRenamed("avg_y_y_pct", "figure"),
         "cumulative": total_changes(panel).withColumnRenamed("total_pct_change", "figure"),
     }
-    figures = stack_labelled(
-        {
-            name: rows.withColumn("figure", F.expr("CAST(figure AS DECIMAL(30, 2))"))
-            for name, rows in readings.items()
-        },
-        "measure",
-    ).select("measure", "food_category", "year_id", "figure")
-    return extreme_rows(figures, "figure", by=["measure"])
+    lowest = {measure: extreme_rows(rows, "figure") for measure, rows in readings.items()}
+    return stack_labelled(lowest, "measure").select("measure", "food_category", "year_id", "figure")
 
 
 def mean_indexes(panel: DataFrame) -> DataFrame:
