@@ -165,6 +165,25 @@ def test_a_second_run_takes_in_new_files_but_no_other_folder(spark, folders_dir,
         LiveLatePrices(Sources(spark, folders_dir), warehouse).catch_up("/elsewhere")
 
 
+def test_a_result_without_its_checkpoint_refuses_to_start(sources_of, warehouse):
+    sources = sources_of()
+    result = LiveLatePrices(sources, warehouse)
+    result.home.write_text("inbox.txt", sources.data_dir)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        result.catch_up()
+
+
+def test_deleting_a_price_that_came_after_the_start_takes_nothing_out(sources_of, warehouse):
+    first, later = price(1, 2020, 10), price(1, 2020, 30, received="2022-01-01")
+    deletion = revision(1, later["price_id"], "delete", "2022-02-01")
+    salt = [category(1, "Salt")]
+    LiveRevisedPrices(sources_of(categories=salt, prices=[first]), warehouse).prepare()
+    grown = sources_of(categories=salt, prices=[first, later], price_revisions=[deletion])
+    result = LiveRevisedPrices(grown, warehouse)
+    result.catch_up()
+    assert rows_of(result.read()) == [("Salt", 2020, 1, 10)]
+
+
 def test_a_stopped_backfill_resumes_in_order(spark, awkward_dir, warehouse):
     with stopped_after(3):
         jobs.stream_price_jumps(spark, awkward_dir, warehouse=warehouse.path)

@@ -15,6 +15,7 @@ from wagebasket.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 BITMAP_WORDS = 1 << 21
+MAX_SALTS = 100_000
 STREAM_SALTS = 32
 
 _ROW_OVERHEAD_BYTES = 32
@@ -61,7 +62,8 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: str, how: str) -> Data
         if heavy is None:
             return df.withColumn("_salts", F.lit(STREAM_SALTS if facts.isStreaming else 1))
         marked = df.join(heavy, F.col(on).eqNullSafe(F.col("_heavy")), "left")
-        salts = F.expr(f"nvl(ceil(_rows / {skew.MAX_GATHERED_ROWS}), 1)")
+        # Several salts may land in one task, so each takes an eighth of what a task could.
+        salts = F.expr(f"least(nvl(ceil(8 * _rows / {skew.MAX_GATHERED_ROWS}), 1), {MAX_SALTS})")
         return marked.withColumn("_salts", salts).drop(*heavy.columns)
 
     # Unlike a random number or a row hash, this salt is the same on a retry and parts copies.

@@ -11,7 +11,7 @@ from wagebasket.operators.fixed_effects import year_effects
 from wagebasket.operators.joins import attach, calendar_years, join_yearly
 from wagebasket.operators.sampling import bootstrap_yearly_means
 from wagebasket.operators.series import earlier, histories, later, period_bounds
-from wagebasket.plans.study.panel import positive_prices, price_pairs
+from wagebasket.plans.study.pairs import positive_prices, price_pairs
 from wagebasket.settings import DEFAULT_SEED
 from wagebasket.sources import materialize
 

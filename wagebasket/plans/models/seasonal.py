@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wagebasket.functions.dates import month_number, month_start
 from wagebasket.operators.aggregates import mean_of_means
 from wagebasket.operators.smoothing import seasonal_split
-from wagebasket.plans.prices.detail import named_observations
+from wagebasket.plans.study.observations import named_observations
 
 
 def adjust_months(prices: DataFrame, categories: DataFrame, season_years: int = 6) -> DataFrame:

@@ -14,7 +14,7 @@ from wagebasket.operators.rows import filter_not_null
 from wagebasket.operators.series import prior_period
 from wagebasket.operators.smoothing import robust_fit
 from wagebasket.plans.study.gdp import gdp_growth
-from wagebasket.plans.study.panel import positive_wages, series_pairs, wage_pairs
+from wagebasket.plans.study.pairs import positive_wages, series_pairs, wage_pairs
 from wagebasket.settings import GDP_LAGS, HOME_PREFIX
 
 # A residual sum of squares below this is a perfect fit, for which no F statistic exists.

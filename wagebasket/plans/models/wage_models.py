@@ -12,7 +12,7 @@ from wagebasket.operators.regression import plane_fit
 from wagebasket.operators.rows import filter_not_null
 from wagebasket.operators.series import along, earlier
 from wagebasket.plans.study.gdp import gdp_growth
-from wagebasket.plans.study.panel import positive_wages, wage_pairs
+from wagebasket.plans.study.pairs import positive_wages, wage_pairs
 from wagebasket.settings import HOME_PREFIX
 from wagebasket.sources import materialize
 

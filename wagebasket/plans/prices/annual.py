@@ -9,7 +9,7 @@ from wagebasket.functions.arithmetic import safe_ratio
 from wagebasket.operators.ranking import top_rows
 from wagebasket.operators.rows import filter_not_null
 from wagebasket.operators.series import fill_gaps
-from wagebasket.plans.study.panel import positive_prices
+from wagebasket.plans.study.pairs import positive_prices
 from wagebasket.plans.study.prices import price_indexes
 
 

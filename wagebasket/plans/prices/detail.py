@@ -12,22 +12,15 @@ from pyspark.sql import functions as F
 from wagebasket.functions.arithmetic import percent_index
 from wagebasket.functions.trends import classify_trend
 from wagebasket.operators.aggregates import period_mean
-from wagebasket.operators.joins import join_lookup
 from wagebasket.operators.quantiles import exact_percentiles, value_counts
 from wagebasket.operators.rows import filter_not_null
 from wagebasket.operators.series import prior_period
 from wagebasket.operators.skew import by_weight
-from wagebasket.plans.study.panel import dated_prices, named_foods
+from wagebasket.plans.study.observations import named_observations
 
 QUARTILES = {"p25": 25, "median_price": 50, "p75": 75}
 
 
-def named_observations(prices: DataFrame, categories: DataFrame, reused: bool = False) -> DataFrame:
-    """The observations that have a date, a value and a named food."""
-    usable = filter_not_null(dated_prices(prices), "category_code", "date_from", "value")
-    return join_lookup(usable, named_foods(categories), "category_code", reused=reused)
-
-
 def regional_changes(prices: DataFrame, categories: DataFrame) -> DataFrame:
     """Each food's mean price in each region against the year before."""
     series = ["food_category", "region_code"]

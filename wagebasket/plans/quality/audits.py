@@ -12,7 +12,7 @@ from wagebasket.operators.quantiles import value_counts, with_percentiles
 from wagebasket.operators.rows import filter_not_null, stack_labelled
 from wagebasket.operators.sampling import stratified_sample
 from wagebasket.operators.skew import by_weight
-from wagebasket.plans.study.panel import dated_prices
+from wagebasket.plans.study.observations import dated_prices
 from wagebasket.settings import DEFAULT_SEED
 from wagebasket.sources import materialize
 

@@ -10,7 +10,7 @@ from wagebasket.operators.rows import filter_not_null, stack, stack_labelled
 from wagebasket.operators.series import find_gaps, period_bounds
 from wagebasket.operators.sketches import approx_distinct_cube
 from wagebasket.plans.study.gdp import gdp_levels
-from wagebasket.plans.study.panel import dated_payroll, dated_prices, is_figure
+from wagebasket.plans.study.observations import dated_payroll, dated_prices, is_figure
 
 
 def common_years(prices: DataFrame, payroll: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wagebasket.operators.joins import calendar_years, join_lookup, join_yearly
 from wagebasket.operators.rows import filter_not_null, stack_labelled
-from wagebasket.plans.study.panel import dated_payroll, dated_prices, is_figure
+from wagebasket.plans.study.observations import dated_payroll, dated_prices, is_figure
 from wagebasket.session import run_together
 from wagebasket.sources import Sources, Warehouse, materialize
 

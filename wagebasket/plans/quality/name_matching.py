@@ -20,7 +20,7 @@ from wagebasket.functions.text import spelling, typo_keys
 from wagebasket.operators.aggregates import one_row_per_key, totals
 from wagebasket.operators.chains import chain_roots
 from wagebasket.operators.rows import filter_not_null
-from wagebasket.plans.study.panel import HAS_PACK, dated_prices
+from wagebasket.plans.study.observations import HAS_PACK, dated_prices
 from wagebasket.sources import materialize
 
 MAX_PAUSE_DAYS = 730

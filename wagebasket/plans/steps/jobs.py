@@ -11,6 +11,8 @@ from wagebasket.functions.text import starts_with
 from wagebasket.functions.trends import classify_trend
 from wagebasket.operators import aggregates, joins, ranking, regression, rows, series
 from wagebasket.plans.study import gdp, growth, panel, prices, wages, workflow
+from wagebasket.plans.study.observations import dated_payroll, dated_prices, food_names
+from wagebasket.plans.study.pairs import price_pairs, wage_pairs
 from wagebasket.settings import ANALYSED_BASIS, HOME_PREFIX, STAPLES, WAGE_VALUE_TYPE
 from wagebasket.sources import Sources, Warehouse
 
@@ -91,14 +93,14 @@ def complete_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def price_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year that each price row is counted in."""
-    dated = panel.dated_prices(Sources(spark, data_dir).prices)
+    dated = dated_prices(Sources(spark, data_dir).prices)
     return dated.select("price_id", "date_from", "year_id")
 
 
 @job
 def priced_code_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each food code and year that has a price row."""
-    dated = panel.dated_prices(Sources(spark, data_dir).prices)
+    dated = dated_prices(Sources(spark, data_dir).prices)
     return dated.select("category_code", "year_id").distinct()
 
 
@@ -106,7 +108,7 @@ def priced_code_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def prices_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price rows of listed codes, with the names of their foods."""
     sources = Sources(spark, data_dir)
-    named = joins.join_lookup(sources.prices, panel.food_names(sources.categories), "category_code")
+    named = joins.join_lookup(sources.prices, food_names(sources.categories), "category_code")
     return named.select("price_id", "food_category", "date_from", "value")
 
 
@@ -114,14 +116,14 @@ def prices_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparable_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payroll rows of the years that have prices too."""
     sources = Sources(spark, data_dir)
-    payroll, dated = panel.dated_payroll(sources.payroll), panel.dated_prices(sources.prices)
+    payroll, dated = dated_payroll(sources.payroll), dated_prices(sources.prices)
     return joins.in_common_years(payroll, dated).select("payroll_id", "year_id", "value")
 
 
 @job
 def code_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual mean price of each code, before codes that share a name are pooled."""
-    dated = panel.dated_prices(Sources(spark, data_dir).prices)
+    dated = dated_prices(Sources(spark, data_dir).prices)
     return aggregates.period_mean(dated, ["category_code"], "year_id", "value", 2, "avg_price")
 
 
@@ -249,7 +251,7 @@ def gdp_per_head(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def consecutive_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each annual price beside that of exactly one year earlier."""
-    return panel.price_pairs(panel.read_annual_prices(Sources(spark, data_dir)))
+    return price_pairs(panel.read_annual_prices(Sources(spark, data_dir)))
 
 
 @job
@@ -257,13 +259,13 @@ def price_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each food's price fell, stood still or grew, where both years have one."""
     annual = rows.filter_not_null(panel.read_annual_prices(Sources(spark, data_dir)), "avg_price")
     trend = classify_trend("avg_price", "py_avg_price").alias("price_trend")
-    return panel.price_pairs(annual).select("food_category", "year_id", trend)
+    return price_pairs(annual).select("food_category", "year_id", trend)
 
 
 @job
 def rounded_price_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each yearly price ratio at every precision, which shows where rounding moves a result."""
-    pairs = panel.price_pairs(panel.read_annual_prices(Sources(spark, data_dir)))
+    pairs = price_pairs(panel.read_annual_prices(Sources(spark, data_dir)))
     ratios = (
         arithmetic.rounded_quotient("avg_price", "py_avg_price", places).alias(f"places_{places}")
         for places in range(5)
@@ -274,7 +276,7 @@ def rounded_price_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def wage_rises(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years in which an industry's wage rose: all that the study's wage index rests on."""
-    pairs = panel.wage_pairs(panel.read_annual_wages(Sources(spark, data_dir)))
+    pairs = wage_pairs(panel.read_annual_wages(Sources(spark, data_dir)))
     return rows.filter_ratio(pairs, "avg_wages", "py_avg_wages")
 
 

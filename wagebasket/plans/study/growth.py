@@ -16,7 +16,8 @@ from wagebasket.functions.arithmetic import count_ratios, mean_ratio
 from wagebasket.operators.joins import join_lagged
 from wagebasket.operators.rows import filter_not_null
 from wagebasket.plans.study.gdp import gdp_growth
-from wagebasket.plans.study.panel import price_pairs, read_means, series_pairs, wage_pairs
+from wagebasket.plans.study.pairs import price_pairs, series_pairs, wage_pairs
+from wagebasket.plans.study.panel import read_means
 from wagebasket.settings import GAP_THRESHOLD, GDP_LAGS, HOME_PREFIX
 from wagebasket.sources import Sources
 

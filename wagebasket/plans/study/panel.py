@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import pooled_totals
 from wagebasket.operators.joins import in_common_years
-from wagebasket.operators.rows import filter_not_null, stack
-from wagebasket.operators.series import prior_period
+from wagebasket.operators.rows import stack
+from wagebasket.plans.study.observations import (
+    dated_payroll,
+    dated_prices,
+    food_names,
+    industry_names,
+    is_figure,
+)
 from wagebasket.settings import ANALYSED_BASIS, WAGE_VALUE_TYPE
 from wagebasket.sources import Sources
 
@@ -28,49 +34,6 @@ PANEL_COLUMNS = {
     "avg_wages": "decimal(18,0)",
 }
 
-# Holds for a category whose pack has a unit and a finite, positive quantity.
-HAS_PACK = "price_unit IS NOT NULL AND price_value > 0 AND price_value < double('Infinity')"
-
-
-def dated_prices(prices: DataFrame) -> DataFrame:
-    """Price observations with their calendar year as ``year_id``."""
-    return prices.selectExpr("*", "year(date_from) AS year_id")
-
-
-def dated_payroll(payroll: DataFrame) -> DataFrame:
-    """Payroll figures with their year as ``year_id``."""
-    return payroll.selectExpr("*", "payroll_year AS year_id")
-
-
-def is_figure(value_type: int = WAGE_VALUE_TYPE, basis: int = ANALYSED_BASIS) -> Column:
-    """Whether a payroll row holds this kind of figure; by default, a wage that is analysed."""
-    return F.expr(f"value_type_code = {value_type:d} AND calculation_code = {basis:d}")
-
-
-def reported_wages(payroll: DataFrame) -> DataFrame:
-    """The analysed wage figures that have both a year and a value."""
-    return filter_not_null(dated_payroll(payroll).where(is_figure()), "year_id", "value")
-
-
-def food_names(categories: DataFrame) -> DataFrame:
-    """The ``food_category`` of each ``category_code``."""
-    return categories.selectExpr("code AS category_code", "name AS food_category")
-
-
-def industry_names(industries: DataFrame) -> DataFrame:
-    """The ``industry`` of each ``industry_branch_code``."""
-    return industries.selectExpr("code AS industry_branch_code", "name AS industry")
-
-
-def named_foods(categories: DataFrame) -> DataFrame:
-    """``food_names`` without the codes that have no name."""
-    return food_names(categories).where("food_category IS NOT NULL")
-
-
-def named_industries(industries: DataFrame) -> DataFrame:
-    """``industry_names`` without the codes that have no name."""
-    return industry_names(industries).where("industry IS NOT NULL")
-
 
 def annual_prices(prices: DataFrame, categories: DataFrame, payroll: DataFrame) -> DataFrame:
     """The mean price of each food in each comparable year, to two places, with its pack."""
@@ -191,44 +154,3 @@ def read_panel(sources: Sources) -> DataFrame:
 def read_means(sources: Sources) -> DataFrame:
     """A cheaper stand-in for the panel where only the means of named series matter."""
     return stack(read_annual_prices(sources), read_annual_wages(sources))
-
-
-def positive_prices(panel: DataFrame) -> DataFrame:
-    """The annual prices of named foods that are above zero, as ratios and logarithms need."""
-    rows = panel.where("food_category IS NOT NULL AND avg_price > 0")
-    return rows.select("food_category", "year_id", "avg_price")
-
-
-def positive_wages(panel: DataFrame) -> DataFrame:
-    """The annual wages of named industries that are above zero."""
-    rows = panel.where("industry IS NOT NULL AND avg_wages > 0")
-    return rows.select("industry", "year_id", "avg_wages")
-
-
-def price_pairs(panel: DataFrame) -> DataFrame:
-    """Each food's ``avg_price`` beside ``py_avg_price``, that of exactly one year earlier."""
-    prices = panel.select("food_category", "year_id", "avg_price")
-    return prior_period(prices, ["food_category"], "year_id", ["avg_price"])
-
-
-def wage_pairs(panel: DataFrame) -> DataFrame:
-    """Each industry's ``avg_wages`` beside ``py_avg_wages``, that of exactly one year earlier."""
-    wages = panel.select("industry", "year_id", "avg_wages")
-    return prior_period(wages, ["industry"], "year_id", ["avg_wages"])
-
-
-def named_series(panel: DataFrame) -> DataFrame:
-    """The panel's named rows, keyed by ``kind`` (food or industry) and ``name``."""
-    return panel.selectExpr(
-        "if(industry IS NULL, 'food', 'industry') AS kind",
-        "coalesce(food_category, industry) AS name",
-        "year_id",
-        "avg_price",
-        "avg_wages",
-    ).where("name IS NOT NULL")
-
-
-def series_pairs(panel: DataFrame) -> DataFrame:
-    """Price pairs and wage pairs together, from one pass over the panel."""
-    values = ["avg_price", "avg_wages"]
-    return prior_period(named_series(panel), ["kind", "name"], "year_id", values)

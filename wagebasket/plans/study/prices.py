@@ -11,7 +11,7 @@ from wagebasket.operators.joins import join_endpoints
 from wagebasket.operators.ranking import extreme_rows
 from wagebasket.operators.rows import lowest_first, stack_labelled
 from wagebasket.operators.series import boundary_periods
-from wagebasket.plans.study.panel import price_pairs
+from wagebasket.plans.study.pairs import price_pairs
 
 
 def price_indexes(panel: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from wagebasket.operators.aggregates import mean_of_means
 from wagebasket.operators.joins import join_yearly
 from wagebasket.operators.rows import filter_prefix, lowest_first
 from wagebasket.operators.series import boundary_periods
-from wagebasket.plans.study.panel import wage_pairs
+from wagebasket.plans.study.pairs import wage_pairs
 from wagebasket.settings import STAPLES, WAGE_TREND_LABELS
 
 

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.plans.study.panel import dated_prices
+from wagebasket.plans.study.observations import dated_prices
 from wagebasket.sources import Warehouse
 from wagebasket.sources.schemas import schema_of
 

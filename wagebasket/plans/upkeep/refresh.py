@@ -14,6 +14,7 @@ from wagebasket.operators.aggregates import totals
 from wagebasket.operators.joins import is_calendar_year, join_yearly
 from wagebasket.operators.rows import stack, stack_labelled
 from wagebasket.plans.study import panel
+from wagebasket.plans.study.observations import dated_payroll, dated_prices, is_figure
 from wagebasket.sources import Warehouse, years_in
 
 _TOTALS_SCHEMA = (
@@ -29,10 +30,10 @@ def stack_feeds(prices: DataFrame, payroll: DataFrame) -> DataFrame:
     Payroll rows that are not analysed wages lose their code but stay, as they too show that their
     year is covered.
     """
-    wage_code = F.when(panel.is_figure(), F.col("industry_branch_code")).alias("wage_code")
+    wage_code = F.when(is_figure(), F.col("industry_branch_code")).alias("wage_code")
     feeds = {
-        True: panel.dated_prices(prices).select("category_code", "year_id", "value"),
-        False: panel.dated_payroll(payroll).select(wage_code, "year_id", "value"),
+        True: dated_prices(prices).select("category_code", "year_id", "value"),
+        False: dated_payroll(payroll).select(wage_code, "year_id", "value"),
     }
     return stack_labelled(feeds, "is_price").where(is_calendar_year())
 
@@ -72,7 +73,7 @@ class IncrementalPanel:
         per_code = totals(rows, ["is_price", "category_code", "wage_code", "year_id"]).selectExpr(
             "*", "coalesce(string(category_code), wage_code) AS code"
         )
-        # Rows of unlisted codes add no totals, only the fact that their source has the year.
+        # For an unlisted code is_food is null: it adds no totals, but its source has the year.
         return per_code.join(self._names, ["is_price", "code"], "left").selectExpr(
             "name",
             "year_id",

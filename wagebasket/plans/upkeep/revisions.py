@@ -15,7 +15,7 @@ from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import merge_totals, one_row_per_key, pooled_totals
 from wagebasket.operators.joins import broadcast_if_small, restrict_to
 from wagebasket.operators.rows import filter_not_null, stack, stack_labelled
-from wagebasket.plans.study.panel import dated_prices, named_foods
+from wagebasket.plans.study.observations import dated_prices, named_foods
 from wagebasket.session import run_together
 from wagebasket.sources import Warehouse
 from wagebasket.sources.schemas import schema_of

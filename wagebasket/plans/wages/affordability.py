@@ -20,7 +20,8 @@ from wagebasket.operators.ranking import count_above
 from wagebasket.operators.rows import filter_not_null, filter_prefix
 from wagebasket.operators.series import histories
 from wagebasket.plans.study import growth
-from wagebasket.plans.study.panel import HAS_PACK, dated_prices, positive_wages, wage_pairs
+from wagebasket.plans.study.observations import HAS_PACK, dated_prices
+from wagebasket.plans.study.pairs import positive_wages, wage_pairs
 from wagebasket.plans.study.prices import price_indexes
 from wagebasket.settings import GAP_THRESHOLD, STAPLES
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.functions.arithmetic import percent_change
 from wagebasket.operators.series import histories, number_runs
-from wagebasket.plans.study.panel import positive_wages, wage_pairs
+from wagebasket.plans.study.pairs import positive_wages, wage_pairs
 from wagebasket.plans.study.wages import wage_falls
 
 

@@ -10,7 +10,13 @@ from wagebasket.operators.aggregates import pooled_totals
 from wagebasket.operators.ranking import count_above
 from wagebasket.operators.rows import filter_not_null
 from wagebasket.operators.series import along, earlier
-from wagebasket.plans.study import panel
+from wagebasket.plans.study.observations import (
+    dated_payroll,
+    is_figure,
+    named_industries,
+    reported_wages,
+)
+from wagebasket.plans.study.pairs import positive_wages
 from wagebasket.settings import HEADCOUNT_VALUE_TYPE
 
 INDUSTRY_YEAR = ["industry", "year_id"]
@@ -19,7 +25,7 @@ WAGE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def quarterly_growth(payroll: DataFrame, industries: DataFrame) -> DataFrame:
     """Each industry's quarterly wage over that of the quarter and of the year before."""
-    figures = panel.reported_wages(payroll).selectExpr("*", "payroll_quarter AS quarter_id")
+    figures = reported_wages(payroll).selectExpr("*", "payroll_quarter AS quarter_id")
     quarters = _industry_totals(
         figures.where("quarter_id >= 1 AND quarter_id <= 4"), industries, "year_id", "quarter_id"
     ).withColumns({"avg_wages": rounded_mean(0), "period": F.expr("4L * year_id + quarter_id")})
@@ -43,7 +49,7 @@ def vintages(payroll: DataFrame, industries: DataFrame) -> DataFrame:
 
     ``later_revision`` is how far the figure still had to move to reach its final value.
     """
-    figures = panel.reported_wages(payroll).selectExpr(
+    figures = reported_wages(payroll).selectExpr(
         "*", "trunc(date(received_at), 'month') AS vintage"
     )
     months = along(INDUSTRY_YEAR, "vintage")
@@ -69,12 +75,12 @@ def vintages(payroll: DataFrame, industries: DataFrame) -> DataFrame:
 
 def employment_weighted(wages: DataFrame, payroll: DataFrame, industries: DataFrame) -> DataFrame:
     """Per year, the plain and the headcount-weighted mean of the annual wages that have both."""
-    counts = panel.dated_payroll(payroll).where(panel.is_figure(HEADCOUNT_VALUE_TYPE))
+    counts = dated_payroll(payroll).where(is_figure(HEADCOUNT_VALUE_TYPE))
     headcounts = _industry_totals(counts.where("value > 0"), industries, "year_id").select(
         *INDUSTRY_YEAR, safe_ratio("total", "n_values").alias("headcount")
     )
     return (
-        panel.positive_wages(wages)
+        positive_wages(wages)
         .join(headcounts, INDUSTRY_YEAR)
         .groupBy("year_id")
         .agg(
@@ -103,7 +109,7 @@ def approx_quantiles(payroll: DataFrame, rank_error: float = 0.0005) -> DataFram
     )
     named = (f"quantiles[{i}] AS {name}" for i, name in enumerate(WAGE_QUANTILES))
     return (
-        panel.reported_wages(payroll)
+        reported_wages(payroll)
         .groupBy("year_id")
         .agg(F.expr("count(*) AS n_values"), quantiles.alias("quantiles"))
         .selectExpr("year_id", "n_values", *named)
@@ -111,4 +117,4 @@ def approx_quantiles(payroll: DataFrame, rank_error: float = 0.0005) -> DataFram
 
 
 def _industry_totals(figures: DataFrame, industries: DataFrame, *keys: str) -> DataFrame:
-    return pooled_totals(figures, panel.named_industries(industries), "industry_branch_code", keys)
+    return pooled_totals(figures, named_industries(industries), "industry_branch_code", keys)

@@ -19,7 +19,8 @@ class LiveResult(ABC):
 
     Spark's checkpoint records which files make up each batch, and offers an unfinished batch
     again after a stop. Each table records the batches that it holds and skips those. Together
-    they take in every row exactly once. Lookups come from ``sources``.
+    they take in every row exactly once. Lookups come from ``sources``, and a row counts by what they
+    say when it arrives.
     """
 
     name: ClassVar[str]
@@ -88,7 +89,10 @@ class LiveResult(ABC):
     def _settle_inbox(self, asked: str | None) -> str:
         """Spark knows files by their paths, so the same rows in a new place would count again."""
         if not self.home.has("inbox.txt"):
+            self.home.create("checkpoint")
             self.home.write_text("inbox.txt", str(asked or self.sources.data_dir))
+        if not self.home.has("checkpoint"):
+            raise FileNotFoundError(f"{self.name} has lost its checkpoint; use a new warehouse")
         settled = self.home.read_text("inbox.txt")
         if asked is not None and str(asked).rstrip("/") != settled.rstrip("/"):
             raise ValueError(f"{self.name} follows {settled} and cannot change to {asked}")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import merge_totals, totals
 from wagebasket.operators.rows import filter_not_null, stack
-from wagebasket.plans.study.panel import named_foods
+from wagebasket.plans.study.observations import named_foods
 from wagebasket.plans.upkeep import revisions
 from wagebasket.sources import Sources, Warehouse, years_in
 from wagebasket.streaming.deliveries import FirstDeliveries
@@ -97,14 +98,14 @@ class LiveRevisedPrices(LiveResult):
     def prepare(self) -> None:
         """Store the uncorrected means, unless that has been done."""
         if not self.table.holds("originals"):
-            originals = revisions.original_totals(self.sources.prices, self.sources.categories)
+            originals = revisions.original_totals(self._originals(), self.sources.categories)
             self.table.replace(originals.withColumn("avg_price", rounded_mean(2)), "originals")
 
     def stream(self, price_revisions: DataFrame) -> DataFrame:
         return revisions.revised_versions(price_revisions)
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        originals = revisions.original_versions(self.sources.prices)
+        originals = revisions.original_versions(self._originals())
         known = stack(originals, self.changes.read().drop("replaces"))
         self.changes.append(revisions.effective_changes(known, batch), load)
         shifts = revisions.total_shifts(self.changes.read_load(load), self.sources.categories)
@@ -114,3 +115,12 @@ class LiveRevisedPrices(LiveResult):
 
     def read(self) -> DataFrame:
         return self.table.read().drop("total")
+
+    def _originals(self) -> DataFrame:
+        """The prices received by the first start. No later one is in the means to be taken out."""
+        prices = self.sources.prices
+        if not self.home.has("originals.txt"):
+            (newest,) = prices.selectExpr("max(received_at)").first()
+            self.home.write_text("originals.txt", str(newest or datetime.min))
+        until = self.home.read_text("originals.txt")
+        return prices.where(f"received_at <= TIMESTAMP_NTZ '{until}'")

@@ -11,7 +11,7 @@ from wagebasket.functions.arithmetic import rounded_mean, rounded_quotient
 from wagebasket.functions.text import prefix_label
 from wagebasket.operators.joins import join_lookup
 from wagebasket.operators.rows import filter_not_null, filter_prefix, stack, stack_labelled
-from wagebasket.plans.study.panel import dated_prices, named_industries, reported_wages
+from wagebasket.plans.study.observations import dated_prices, named_industries, reported_wages
 from wagebasket.plans.upkeep.refresh import IncrementalPanel, stack_feeds
 from wagebasket.settings import STAPLES
 from wagebasket.sources import Sources, Warehouse, years_in
