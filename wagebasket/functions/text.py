@@ -65,9 +65,9 @@ def typo_keys(column: str) -> Column:
     never left out, because another number means another product.
     """
     text = quoted(column)
-    shortened = f"concat(left({text}, i - 1), substr({text}, i + 1))"
-    keeps_all = f"i = 0 OR contains('0123456789', substr({text}, i, 1))"
-    return F.expr(
-        f"array_distinct(transform(sequence(0, length({text})),"
-        f" i -> md5(if({keeps_all}, {text}, {shortened}))))"
-    )
+    # With four bytes for every character, a piece is cut out without reading up to it.
+    encoded = f"array(encode({text}, 'UTF-32'))"
+    rest = "concat(substr(whole, 1, 4 * i), substr(whole, 4 * i + 5))"
+    key = f"xxhash64(if(letter BETWEEN '0' AND '9', whole, {rest}))"
+    keys = f"array_append(transform(split({text}, ''), (letter, i) -> {key}), xxhash64(whole))"
+    return F.expr(f"array_distinct(flatten(transform({encoded}, whole -> {keys})))")

@@ -64,9 +64,13 @@ def bootstrap_yearly_means(
 
     sizes = df.groupBy(year).agg(F.expr(f"ceil(count(*) / {shard_rows:d}) AS _shards"))
     shard = F.pmod(F.xxhash64(F.lit(seed), row_id), "_shards").alias("_shard")
+    # Redrawing is much work on few bytes, so Spark must not merge these partitions by their size.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = (
         join_yearly(df, sizes, year)
-        .groupBy(year, shard)
+        .select(year, shard, value)
+        .repartition(tasks, year, "_shard")
+        .groupBy(year, "_shard")
         .agg(F.sort_array(F.collect_list(F.col(value).cast("double"))).alias("_values"))
     )
     redrawn = redraw("_values", F.xxhash64(F.lit(seed), year, "_shard"))

@@ -137,10 +137,10 @@ def _handovers(spans: DataFrame, max_pause_days: int, max_price_step: float) ->
 
     The spellings that share a typo key are at most one per letter and position. Their openings
     and closings are sorted together, and each opening meets the latest closing before it. So
-    links run forward in time and form no circle.
+    links run forward in time and form no circle. The edit distance rules out a clash of hashes.
     """
     events = (
-        spans.withColumn("typo_key", F.explode(typo_keys("spelling")))
+        spans.withColumn("typo_key", F.explode_outer(typo_keys("spelling")))
         .selectExpr("*", "stack(2, false, opening, true, closing) AS (closes, event)")
         .select("typo_key", "price_unit", "spelling", "closes", "event.*")
     )
@@ -149,7 +149,7 @@ def _handovers(spans: DataFrame, max_pause_days: int, max_price_step: float) ->
     step = F.expr("greatest(try_divide(price, closed.price), try_divide(closed.price, price))")
     candidates = (
         events.withColumn("closed", F.last(closed, ignorenulls=True).over(in_time))
-        .where("NOT closes")
+        .where("NOT closes AND levenshtein(spelling, closed.spelling, 2) >= 0")
         .where((F.datediff("day", "closed.day") <= max_pause_days) & (step <= max_price_step))
         .selectExpr("spelling", "closed.day AS ended", "closed.spelling AS predecessor")
     )

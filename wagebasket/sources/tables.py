@@ -5,9 +5,11 @@ from __future__ import annotations
 import threading
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from wagebasket.session import run_together
 from wagebasket.sources.files import Folder
 from wagebasket.sources.schemas import SOURCE_COLUMNS, schema_of
 
@@ -38,13 +40,8 @@ class Sources:
 
         Without this check a column missing from Parquet files would silently read as nulls.
         """
-        problems = []
-        for table, columns in needed.items():
-            found = {name.lower(): kind for name, kind in self._open(table, self.spark.read).dtypes}
-            for column in columns:
-                expected, actual = SOURCE_COLUMNS[table][column], found.get(column, "missing")
-                if actual != expected:
-                    problems.append(f"{table}.{column} should be {expected} but is {actual}")
+        checks = (partial(self._problems, table, columns) for table, columns in needed.items())
+        problems = [problem for found in run_together(self.spark, *checks) for problem in found]
         if problems:
             raise SchemaError(f"Unusable sources in {self.data_dir}: " + "; ".join(problems))
 
@@ -54,6 +51,15 @@ class Sources:
             return False
         return Folder(self.spark, self.data_dir).has_folder(f"{table}.parquet")
 
+    def _problems(self, table: str, columns: Iterable[str]) -> list[str]:
+        expected = SOURCE_COLUMNS[table]
+        found = {name.lower(): kind for name, kind in self._open(table, self.spark.read).dtypes}
+        return [
+            f"{table}.{column} should be {expected[column]} but is {found.get(column, 'missing')}"
+            for column in columns
+            if found.get(column) != expected[column]
+        ]
+
     def _database(self) -> str | None:
         scheme, _, name = str(self.data_dir).partition(":")
         return name if scheme == "catalog" else None

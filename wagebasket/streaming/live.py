@@ -19,8 +19,8 @@ class LiveResult(ABC):
 
     Spark's checkpoint records which files make up each batch, and offers an unfinished batch
     again after a stop. Each table records the batches that it holds and skips those. Together
-    they take in every row exactly once. Lookups come from ``sources``, and a row counts by what they
-    say when it arrives.
+    they take in every row exactly once. Lookups come from ``sources``, and a row counts by what
+    they say when it arrives.
     """
 
     name: ClassVar[str]
@@ -75,11 +75,12 @@ class LiveResult(ABC):
 
     def _read_feed(self, inbox: str, table: str, batches: int) -> DataFrame:
         spark, path, schema = self.sources.spark, f"{inbox}/{table}.parquet", schema_of(table)
+        # Subfolders of the own inbox are deliveries. Anywhere else they hold a column's value.
+        divided = inbox != self.own_inbox and Sources(spark, inbox).is_folder(table)
         options = {
+            "recursiveFileLookup": not divided,
             # By default Spark would pass over a file dated more than a week before the newest.
             "maxFileAge": "36500d",
-            # Subfolders of the own inbox are deliveries. Anywhere else they hold a column's value.
-            "recursiveFileLookup": inbox == self.own_inbox,
         }
         if batches > 1:
             present = spark.read.schema(schema).options(**options).parquet(path).inputFiles()
