@@ -107,6 +107,30 @@ def revision(revision_id, price_id, change, decided, code=None, when=None, value
     }
 
 
+def regular_tables() -> dict[str, list[dict]]:
+    """Series that stay flat, double or alternate: all ties, perfect fits and collinear terms."""
+    years = range(2005, 2024)
+    shapes = {
+        "flat": [100 for _ in years],
+        "doubling": [2 ** (year - 2000) for year in years],
+        "alternating": [100 * 2 ** (year % 2) for year in years],
+        "alternating too": [300 * 2 ** (year % 2) for year in years],
+        "three-year": [1000 + year % 3 for year in years],
+    }
+    points = [
+        (code, name, year, value)
+        for code, (name, values) in enumerate(shapes.items())
+        for year, value in zip(years, values)
+    ]
+    return {
+        "categories": [category(code, f"Mléko {name}") for code, name in enumerate(shapes)],
+        "prices": [price(code, year, value) for code, _, year, value in points],
+        "industries": [industry(name, name) for name in shapes],
+        "payroll": [wage(name, year, value) for _, name, year, value in points],
+        "economies": [economy(f"Czech {name}", year, value) for _, name, year, value in points],
+    }
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Tables full of nulls, copies, gaps, exact halves, negative means and extreme amounts."""
     dice = random.Random(seed)

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_sql
+from tests.tables import regular_tables, write_tables
 from wagebasket.catalog import JOB_PACKAGES, all_jobs
-from wagebasket.crosscheck import has_sql
+from wagebasket.crosscheck import has_sql, sql_for
 from wagebasket.operators import joins, skew
 
-JOB_PAGE = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-DOCUMENTED_COLUMNS = {
-    name: columns.split(", ")
-    for name, columns in re.findall(r"^\| `(\w+)` \|.*\| (.*) \|$", JOB_PAGE, re.MULTILINE)
-}
 SLICED_OR_SALTED_JOBS = (
     "compare_fits_all_countries",
     "excluded_observations",
@@ -58,10 +53,9 @@ def test_results_match_their_sql(spark, subtests, data_dir, package):
 
 
 @pytest.mark.parametrize("package", JOB_PACKAGES)
-def test_empty_sources_give_the_documented_columns(spark, subtests, empty_dir, package):
+def test_empty_sources_give_empty_results_or_zero_counts(spark, subtests, empty_dir, package):
     def check(name, job):
         result = job(spark, empty_dir)
-        assert result.columns == DOCUMENTED_COLUMNS[name]
         if has_sql(name):
             assert_matches_sql(result, name, empty_dir)
         else:
@@ -70,6 +64,15 @@ def test_empty_sources_give_the_documented_columns(spark, subtests, empty_dir, p
     check_jobs(subtests, jobs_of(package), check)
 
 
+def test_ties_and_degenerate_fits_match_their_sql(spark, subtests, tmp_path):
+    def check(name, job):
+        assert_matches_sql(job(spark, regular_dir), name, regular_dir)
+
+    regular_dir = write_tables(tmp_path, **regular_tables())
+    ranked = ["compare_fits", "slowest_rising_food", "study_answers", "price_movers_by_year"]
+    check_jobs(subtests, [*ranked, *filter(has_sql, jobs_of("wagebasket.plans.models"))], check)
+
+
 def test_the_routes_for_heavy_keys_and_large_lookups_give_the_same_results(
     spark, subtests, awkward_dir, monkeypatch
 ):
@@ -84,5 +87,13 @@ def test_the_routes_for_heavy_keys_and_large_lookups_give_the_same_results(
     check_jobs(subtests, SLICED_OR_SALTED_JOBS, check)
 
 
-def test_every_job_says_what_it_does():
-    assert all(job.__doc__ for job in all_jobs().values())
+def test_the_job_page_gives_every_purpose_and_column(spark, subtests, empty_dir):
+    def check(name, job):
+        if has_sql(name):
+            columns, _ = run_sql(sql_for(name), empty_dir)
+        else:
+            columns = job(spark, empty_dir).columns
+        assert f"| `{name}` | {job.__doc__} | {', '.join(columns)} |" in page
+
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8").splitlines()
+    check_jobs(subtests, all_jobs(), check)

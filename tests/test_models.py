@@ -14,6 +14,7 @@ from tests.tables import category, money, price
 from wagebasket.operators import clustering
 from wagebasket.operators.solvers import robust_lines
 from wagebasket.plans.models import jobs, price_models, seasonal, wage_models
+from wagebasket.plans.models.forecasting import forecast
 from wagebasket.plans.study.panel import read_annual_prices, read_annual_wages
 from wagebasket.sources import Sources, materialize
 
@@ -166,14 +167,14 @@ def test_forecasts_never_see_their_own_year_or_later(spark, sample_dir):
         f"if(year_id < {target}, avg_price, 1 + pmod(hash(avg_price), 90)) AS avg_price",
     )
     before, after = (
-        sorted(rows_of(price_models.forecast(df).where(f"year_id <= {target}").drop("avg_price")))
+        sorted(rows_of(forecast(df).where(f"year_id <= {target}").drop("avg_price")))
         for df in (prices, scrambled)
     )
     assert before == after != []
 
 
 def test_without_history_the_forecast_is_the_last_price(spark):
-    assert rows_of(price_models.forecast(annual_prices(spark, a={7: 3}))) == [("a", 8, 3, None, 3)]
+    assert rows_of(forecast(annual_prices(spark, a={7: 3}))) == [("a", 8, 3, None, 3)]
 
 
 def same_year_auc(cases: pd.DataFrame, score: pd.Series) -> float:

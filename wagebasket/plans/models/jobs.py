@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.catalog import job
 from wagebasket.plans.models import gdp_response, price_models, seasonal, sensitivity, wage_models
+from wagebasket.plans.models.forecasting import forecast
 from wagebasket.plans.study.growth import read_growth_points
 from wagebasket.plans.study.panel import read_annual_prices, read_annual_wages, read_means
 from wagebasket.settings import DEFAULT_SEED, HOME_PREFIX
@@ -99,7 +100,7 @@ def two_way_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every food's price for the coming year, with a backtest over the last five."""
-    return price_models.forecast(read_annual_prices(Sources(spark, data_dir)))
+    return forecast(read_annual_prices(Sources(spark, data_dir)))
 
 
 @job

@@ -65,9 +65,10 @@ def price_outliers(
         once = rows.distinct()
         if gathered:
             return far_out(once.selectExpr("*", "1L AS copies"), gathered)
-        far_values = far_out(value_counts(once, CODE_YEAR, "half_cents"), gathered)
-        lookup = broadcast_if_small(materialize(far_values))
-        return rows.join(lookup, [*CODE_YEAR, "half_cents"]).distinct()
+        # A code that is heavy in rows seldom stays heavy once its different values are counted.
+        counts = materialize(value_counts(once, CODE_YEAR, "half_cents"))
+        far_values = materialize(by_weight(counts, CODE_YEAR, far_out))
+        return rows.join(broadcast_if_small(far_values), [*CODE_YEAR, "half_cents"]).distinct()
 
     observations = filter_not_null(_observations(prices), "value").selectExpr(
         "price_id", *CODE_YEAR, "bigint(200 * value) AS half_cents"

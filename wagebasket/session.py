@@ -11,13 +11,18 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings; they only make the jobs faster.
+# No result depends on these settings; they only save time or memory.
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Keep one sketch per year and region in memory instead of sorting the raw rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streaming state grows with the number of industries, so keep it off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The jobs share most of their stages; let them share the compiled code too.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
