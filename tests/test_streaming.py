@@ -85,7 +85,7 @@ def test_late_prices_are_counted_in_their_week_of_arrival(deliver, stop):
 
 
 @between_or_after_two_tables
-def test_jumps_compare_with_the_last_price_before_a_restart(deliver, stop):
+def test_jumps_compare_with_the_last_price_before_a_restart(deliver, warehouse, stop):
     def received(day, value, price_id):
         return price(1, 2020, value, received=f"2021-01-0{day}", price_id=price_id)
 
@@ -96,6 +96,8 @@ def test_jumps_compare_with_the_last_price_before_a_restart(deliver, stop):
         rows_of(alerts, "price_id", "prev_value", "change_pct"),
         [(3, 125.0, 60.0), (4, 200.0, -25.01)],
     )
+    repeated = warehouse.table("quarantine/live_price_jumps").read()
+    assert_same_rows(rows_of(repeated, "price_id"), [(1,), (2,), (3,)])
 
 
 @between_or_after_two_tables

@@ -1,4 +1,5 @@
 """DataFrame operators for any table of keys, periods and values.
 
-They take column names as arguments and know nothing about food or wages.
+They take column names as arguments and know nothing about food or wages. Those names must be plain
+identifiers, and columns that begin with an underscore are the operators' own.
 """

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import DataType, DecimalType, IntegerType
 
 from wagebasket.operators.joins import attach
 from wagebasket.operators.rows import filter_not_null
@@ -15,6 +15,9 @@ from wagebasket.operators.series import along
 # Two regressors count as one when either leaves less than this share of the other unexplained.
 COLLINEAR = 1e-13
 
+# Of a decimal's 38 digits, a sum takes ten more than its terms.
+_EXACT_PRODUCT_DIGITS = 28
+
 
 def linear_fit(df: DataFrame, y: str, x: str, by: Sequence[str] = ()) -> DataFrame:
     """The line of ``y`` on ``x`` per group: ``n``, ``slope``, ``intercept`` and ``r2``.
@@ -121,9 +124,8 @@ def leave_one_out(df: DataFrame, y: str, x: str, keys: Sequence[str], period: st
 
 def _covariance(df: DataFrame, y: str, x: str) -> str:
     """Large terms of a covariance can cancel, so it is taken exactly where the types leave room."""
-    kinds = [df.schema[column].dataType for column in (y, x)]
-    digits = [10 if kind == IntegerType() else getattr(kind, "precision", 38) for kind in kinds]
-    if sum(digits) > 28 or sum(getattr(kind, "scale", 0) for kind in kinds) > 6:
+    kinds = [_as_decimal(df.schema[column].dataType) for column in (y, x)]
+    if None in kinds or sum(kind.precision for kind in kinds) > _EXACT_PRODUCT_DIGITS:
         return "covar_pop(_x, _y)"
     together = f"try_multiply(count(*), try_sum(1BD * {x} * {y}))"
     apart = f"try_multiply(sum(1BD * {x}), sum(1BD * {y}))"
@@ -131,5 +133,12 @@ def _covariance(df: DataFrame, y: str, x: str) -> str:
     return f"coalesce({exact}, covar_pop(_x, _y))"
 
 
+def _as_decimal(kind: DataType) -> DecimalType | None:
+    """The decimal type of a year or an amount of money; None for any other kind of number."""
+    if isinstance(kind, IntegerType):
+        return DecimalType(10, 0)
+    return kind if isinstance(kind, DecimalType) and kind.scale <= 2 else None
+
+
 def _aggregate(df: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
     return df.groupBy(*by).agg(*map(F.expr, aggregates))

@@ -32,7 +32,8 @@ class LivePriceJumps(LiveResult):
     """An alert for each price that differs sharply from the last of its food code and region.
 
     The feed must come in order of ``received_at``, with equal times in the same batch. A row no
-    later than what has been taken in is then a redelivery, and is passed over.
+    later than what has been taken in is then a redelivery and raises no alert. It is kept in a
+    quarantine, where a feed that breaks this order would show.
 
     The last price of each series is kept in a table rather than in per-key streaming state, which
     would put all rows of a dominant series through one task.
@@ -48,7 +49,9 @@ class LivePriceJumps(LiveResult):
         super().__init__(sources, warehouse)
         self.percent = percent
         shared = "price_id bigint, category_code bigint, region_code string, value decimal(18,2)"
-        self.last = warehouse.table(f"{self.name}_last", f"{shared}, received_at timestamp_ntz")
+        received = f"{shared}, received_at timestamp_ntz"
+        self.last = warehouse.table(f"{self.name}_last", received)
+        self.quarantine = warehouse.table(f"quarantine/{self.name}", received)
         self.table = warehouse.table(
             self.name, f"{shared}, prev_value decimal(18,2), change_pct decimal(24,2)"
         )
@@ -58,9 +61,10 @@ class LivePriceJumps(LiveResult):
         return usable.select(*_SERIES, *_ARRIVAL, "value")
 
     def apply(self, batch: DataFrame, load: str) -> None:
+        if self.last.holds(load):
+            return
         last = self.last.read()
-        (reached,) = last.selectExpr("string(max(received_at))").first()
-        arrived = batch.where(f"received_at > TIMESTAMP_NTZ '{reached}'") if reached else batch
+        arrived = self._newer_than(last, batch, load)
         compared = by_weight(stack(last, arrived), _SERIES, _with_previous_price)
         alerts = compared.where(f"100 * abs(value - prev_value) > {self.percent}BD * prev_value")
         change = percent_change("value", "prev_value", 2)
@@ -71,6 +75,15 @@ class LivePriceJumps(LiveResult):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _newer_than(self, last: DataFrame, batch: DataFrame, load: str) -> DataFrame:
+        (reached,) = last.selectExpr("max(received_at)").first()
+        if reached is None:
+            return batch
+        is_newer = F.expr(f"received_at > TIMESTAMP_NTZ '{reached}'")
+        if not batch.where(~is_newer).isEmpty():
+            self.quarantine.append(batch.where(~is_newer), load)
+        return batch.where(is_newer)
+
 
 class LiveLatePrices(LiveResult):
     """Per week of arrival, the observations that came late or reopened an earlier year."""
