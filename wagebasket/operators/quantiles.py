@@ -1,4 +1,9 @@
-"""Exact quantiles that never hold a group's values in memory."""
+"""Exact percentiles of groups of any size.
+
+Spark's own ``percentile`` holds all different values of a group in one task's memory. Here a
+running total over the sorted values finds each one's position instead. ``gathered`` is as in
+``skew.by_weight``.
+"""
 
 from __future__ import annotations
 

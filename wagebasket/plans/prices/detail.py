@@ -39,7 +39,8 @@ def monthly_inflation(prices: DataFrame, categories: DataFrame) -> DataFrame:
 
     A null ``region_code`` stands for the whole country, which pools all observations.
     """
-    # The whole country is the empty area, and each region is its code behind a marker.
+    # The whole country is the empty area, and each region is its code behind a marker. A
+    # missing region gives a null area, which is no series and finds no year before.
     in_each_area = named_observations(prices.where("value > 0"), categories).selectExpr(
         "food_category",
         "stack(2, '', concat('/', region_code)) AS area",

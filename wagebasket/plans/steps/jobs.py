@@ -16,6 +16,7 @@ from wagebasket.plans.study.pairs import price_pairs, wage_pairs
 from wagebasket.settings import ANALYSED_BASIS, HOME_PREFIX, STAPLES, WAGE_VALUE_TYPE
 from wagebasket.sources import Sources, Warehouse
 
+# The yearly means have one row per calendar year, which bounds their broadcast.
 RELATIVE_WAGES = """
     WITH yearly AS (
         SELECT year_id, double(sum(avg_wages)) / count(avg_wages) AS mean_wage

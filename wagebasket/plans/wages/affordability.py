@@ -52,6 +52,7 @@ def chained_indexes(panel: DataFrame) -> DataFrame:
     linked = growth.yearly_indexes(panel, rising_only=False).where(
         "y_y_wages_pct > 0 AND y_y_price_pct > 0"
     )
+    # The indexes have one row per calendar year, so they fit in a single array.
     years = histories(linked, [], "year_id", ["y_y_wages_pct", "y_y_price_pct"])
     unbroken = "(other, i) -> i <= position AND now.year_id - other.year_id = position - i"
     chains = years.selectExpr("*", "posexplode(history) AS (position, now)").selectExpr(

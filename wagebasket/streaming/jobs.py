@@ -28,11 +28,15 @@ LIVE_RESULTS = {
 }
 
 
-def _in_order_of_arrival(
-    kind: type[LiveResult], spark: SparkSession, data_dir: str, warehouse: str | None
+def _filled(
+    kind: type[LiveResult],
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None,
+    arrival: str = "received_at",
 ) -> DataFrame:
     result = kind(Sources(spark, data_dir), Warehouse(spark, warehouse))
-    return backfill(result, load_number("received_at", LOAD_CUTS))
+    return backfill(result, load_number(arrival, LOAD_CUTS))
 
 
 @job
@@ -40,7 +44,7 @@ def stream_primary_table(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Keep the primary table current while price and payroll rows stream in."""
-    return _in_order_of_arrival(LivePanel, spark, data_dir, warehouse)
+    return _filled(LivePanel, spark, data_dir, warehouse)
 
 
 @job
@@ -48,7 +52,7 @@ def stream_wage_declines(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Keep a list of wage falls, and withdraw those that later reports undo."""
-    return _in_order_of_arrival(LiveWageDeclines, spark, data_dir, warehouse)
+    return _filled(LiveWageDeclines, spark, data_dir, warehouse)
 
 
 @job
@@ -56,7 +60,7 @@ def stream_purchasing_power(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Follow, quarter by quarter, how much milk and bread the mean wage buys."""
-    return _in_order_of_arrival(LivePurchasingPower, spark, data_dir, warehouse)
+    return _filled(LivePurchasingPower, spark, data_dir, warehouse)
 
 
 @job
@@ -64,7 +68,7 @@ def stream_rolling_prices(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Keep twelve-month mean prices that move on every quarter, counting redeliveries once."""
-    return _in_order_of_arrival(LiveRollingPrices, spark, data_dir, warehouse)
+    return _filled(LiveRollingPrices, spark, data_dir, warehouse)
 
 
 @job
@@ -72,7 +76,7 @@ def stream_price_jumps(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Raise an alert when a price differs by over a quarter from the last one in its region."""
-    return _in_order_of_arrival(LivePriceJumps, spark, data_dir, warehouse)
+    return _filled(LivePriceJumps, spark, data_dir, warehouse)
 
 
 @job
@@ -80,7 +84,7 @@ def stream_late_prices(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Count, week by week, the prices that arrive late or reopen an earlier year."""
-    return _in_order_of_arrival(LiveLatePrices, spark, data_dir, warehouse)
+    return _filled(LiveLatePrices, spark, data_dir, warehouse)
 
 
 @job
@@ -88,5 +92,4 @@ def stream_revised_prices(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Keep annual mean prices right while corrections stream in, whatever their order."""
-    result = LiveRevisedPrices(Sources(spark, data_dir), Warehouse(spark, warehouse))
-    return backfill(result, load_number("revised_at", LOAD_CUTS))
+    return _filled(LiveRevisedPrices, spark, data_dir, warehouse, arrival="revised_at")
