@@ -112,6 +112,8 @@ def test_replacing_years_can_empty_one_and_leaves_the_others(spark, warehouse):
     table.replace(frame(spark, (1, 1), (2001, 2), (2002, 3), (None, 4)))
     table.replace_years(frame(spark, (2002, 5)), [1, 2002])
     assert_same_rows(table.read().collect(), [(2001, 2), (2002, 5), (None, 4)])
+    assert [Path(folder).name for folder in table.unused_folders()] == ["year_id=1", "year_id=2002"]
+    assert set(table.unused_folders()).isdisjoint(table.folders())
 
 
 def test_csv_gives_back_every_character(spark, warehouse):

@@ -59,6 +59,11 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--warehouse", required=True)
     folders.add_argument("--unused", action="store_true", help="print the superseded ones instead")
     folders.set_defaults(command=_print_folders)
+
+    compact = commands.add_parser("compact", help="gather a table's small files while it is idle")
+    compact.add_argument("table", help="such as live_price_jumps")
+    compact.add_argument("--warehouse", required=True)
+    compact.set_defaults(command=_compact)
     return parser
 
 
@@ -124,6 +129,10 @@ def _follow(arguments: argparse.Namespace) -> None:
     result.start(arguments.inbox, arguments.every).awaitTermination()
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    Warehouse(build_session(), arguments.warehouse).table(arguments.table).compact()
+
+
 def _print_folders(arguments: argparse.Namespace) -> None:
     table = Warehouse(build_session(), arguments.warehouse).table(arguments.table)
     for folder in table.unused_folders() if arguments.unused else table.folders():

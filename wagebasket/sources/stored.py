@@ -96,15 +96,24 @@ class StoredTable:
             raise ValueError(f"The table in {self._folder.path} is not divided by {self._year}")
         return self._publish(rows, load, keeps=lambda folder: not folder.endswith(endings))
 
+    def compact(self) -> StoredTable:
+        """Rewrite the rows as they are, to gather the small files of many appended loads."""
+        year = self._record(self._version()).get("year")
+        return type(self)(self._spark, self._folder.path, year=year).replace(self.read())
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for use by other tools."""
         return [f"{self._folder.path}/{folder}" for folder in self._current_folders()]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished changes, which can go once no job is running."""
-        used = {folder.partition("/")[0] for folder in self._current_folders()}
-        versions = (name for name in self._folder.names() if name.startswith("table_version="))
-        return [f"{self._folder.path}/{name}" for name in versions if name not in used]
+        current = set(self._current_folders())
+        in_use = {folder.partition("/")[0] for folder in current}
+        versions = {name for name in self._folder.names() if name.startswith("table_version=")}
+        divided = in_use - current
+        years = {f"{version}/{year}" for version in divided for year in self._folder.names(version)}
+        unused = (versions - in_use) | (years - current)
+        return [f"{self._folder.path}/{folder}" for folder in sorted(unused)]
 
     def _publish(
         self, rows: DataFrame, load: str | None, keeps: Callable[[str], bool]
@@ -118,6 +127,7 @@ class StoredTable:
         record = {
             "last_load": before.get("last_load") if load is None else load,
             "schema": rows.schema.jsonValue(),
+            "year": self._year,
             "folders": [*filter(keeps, before.get("folders", [])), *added],
             "added": added,
         }
