@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -61,7 +61,8 @@ def members(table, group):
     return sorted((position, value) for g, position, value in table if g == group)
 
 
-@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+# Shrinking a failure would take hundreds of Spark jobs.
+@settings(max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(panel=patchy_panels)
 def test_prior_period_equals_a_self_join(spark, panel):
     frame = spark.createDataFrame([(*at, v) for at, v in panel.items()], "k string, t int, v int")

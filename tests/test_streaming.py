@@ -62,7 +62,7 @@ def test_a_decline_is_listed_updated_and_withdrawn(deliver, stop):
 def test_purchasing_power_follows_either_feed(deliver):
     assert deliver(LivePurchasingPower, prices=[price(1, "2020-02-01", 4)]).isEmpty()
     deliver(LivePurchasingPower, stop=1, payroll=[wage(None, 2020, 100)])
-    quarters = deliver(LivePurchasingPower, prices=[price(1, "2020-03-31", 2)])
+    quarters = deliver(LivePurchasingPower, stop=1, prices=[price(1, "2020-03-31", 2)])
     assert rows_of(quarters) == [("milk", 2020, 1, 3, 100, 33.33)]
 
 
