@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from wagebasket.functions.text import quoted
 from wagebasket.operators import skew
@@ -22,12 +23,27 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
 
+def table_bytes(df: DataFrame) -> Column:
+    """An aggregate of the memory that a table would take as a broadcast."""
+    fields = (_value_bytes(F.col(quoted(field.name)), field.dataType) for field in df.schema)
+    return F.coalesce(F.sum(sum(fields, F.lit(_ROW_OVERHEAD_BYTES))), F.lit(0))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 2 * slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, 3 * slot, lambda n, x: n + _value_bytes(x, kind.elementType))
+        return F.coalesce(items, slot)
+    return slot
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table of flat rows, texts included, against ``MAX_BROADCAST_BYTES``."""
-    fixed = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(df.columns)
-    texts = [quoted(name) for name, kind in df.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{fixed}L", *(f"nvl(octet_length({text}), 0)" for text in texts)])
-    return df.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+    """Measure a table against ``MAX_BROADCAST_BYTES``."""
+    return df.select(table_bytes(df)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The folder's full path, with its file system."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def has(self, name: str) -> bool:
         """Whether there is an entry of this name."""
         return self._files.exists(self._at(name))
