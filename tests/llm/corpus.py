@@ -38,7 +38,7 @@ def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def frame(spark: SparkSession, rows: list, schema: str = DOCUMENTS, clashing: str = "") -> DataFrame:
+def frame(spark, rows: list, schema: str = DOCUMENTS, clashing: str = "") -> DataFrame:
     """Rows in three partitions, with a column of the text "mine" under each clashing name."""
     extra = {name: F.lit("mine") for name in clashing.split()}
     return spark.createDataFrame(rows, schema).coalesce(3).withColumns(extra)

@@ -45,9 +45,10 @@ def test_ranks_and_common_prefixes_equal_a_plain_sort(spark, monkeypatch):
             suffixes.append((sequence[i:], -len(rows)))
             rows.append((len(rows), end, symbol))
     suffixes.sort()
+    neighbours = zip(suffixes, [("", 0), *suffixes])
     expected = [
         (-position, rank, len(os.path.commonprefix([suffix, before])))
-        for rank, ((suffix, position), (before, _)) in enumerate(zip(suffixes, [("", 0), *suffixes]))
+        for rank, ((suffix, position), (before, _)) in enumerate(neighbours)
     ]
     symbols = frame(spark, rows, "position long, end long, symbol string")
     assert_same_rows(suffix_array.suffix_array(symbols).collect(), expected)

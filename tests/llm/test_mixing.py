@@ -19,7 +19,9 @@ SOURCED = "doc_id long, text string, source string"
 QUOTAS = "source_number long, quota long"
 
 
-@pytest.mark.parametrize("total, marked, drawn", [(20, 7, 10), (9, 8, 4), (5, 0, 2), (900, 300, 450)])
+@pytest.mark.parametrize(
+    "total, marked, drawn", [(20, 7, 10), (9, 8, 4), (5, 0, 2), (900, 300, 450)]
+)
 def test_draws_follow_the_hypergeometric_distribution(spark, total, marked, drawn):
     sizes = (F.lit(n).cast("long") for n in (total, marked, drawn))
     found = Counter(k for (k,) in spark.range(3000).select(hypergeometric(*sizes, "id")).collect())

@@ -44,7 +44,7 @@ def models(spark):
 
 def test_known_shapes_are_located_like_by_a_plain_search(spark, models):
     rng = random.Random(0)
-    parts = ["token", "API_Key", "=", ": ", '"', "AKIA", "Z9" * 4, "0a1b2c3d", "abc", " ", "🙂", "\n"]
+    parts = ["token", "API_Key", "=", ": ", '"', "AKIA", "Z9" * 4, "0a1b2c3d", "abc", *" 🙂\n"]
     texts = [
         *ODD_TEXTS,
         "token=token = abcdefg",

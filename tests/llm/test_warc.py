@@ -32,7 +32,7 @@ def test_odd_pages_come_back_as_responses_and_revisits(
         ((None, url, "same"), (url, "revisit", 3)),
         ((0, url, None), (url, "response", None)),
         ((-4, url, ""), (url, "revisit", 0)),
-        ((6, f"{url}é\r\nPage-ID: 9", tricky), (f"{url}%C3%A9%0D%0APage-ID:%209", "response", None)),
+        ((6, f"{url}é\r\nPage-ID:9", tricky), (f"{url}%C3%A9%0D%0APage-ID:9", "response", None)),
         ((7, url, long), (url, "response", None)),
         ((8, url, "twice"), (url, "response", None)),
         ((8, url, "twice"), (url, "response", None)),

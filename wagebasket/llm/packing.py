@@ -22,6 +22,7 @@ from wagebasket.llm.columns import text_of
 from wagebasket.llm.frames import task_count
 from wagebasket.llm.tokenizing import STORED_BYTES_PER_TASK, TextEncoder, share_tokenizer
 
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _PIECE_FIELDS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "offset")
 _SEQUENCES = pa.schema(
     {
@@ -94,7 +95,7 @@ def pack_examples(
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, next_id = TextEncoder(tokenizer.value), TaskContext.get().partitionId() << 32
-        for batch in small_slices(batches, ["prompt", "text"]):
+        for batch in small_slices(batches, ["prompt", "text"], _TEXT_BYTES_AT_ONCE):
             ids, wholes = _encode_examples(batch, encoder, end_id)
             sequences = [
                 sequence
