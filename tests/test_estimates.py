@@ -128,3 +128,11 @@ def test_a_sharded_bootstrap_is_as_wide_and_is_repeatable(spark):
     assert first == second and len(first) == 1000
     means = [mean for _, _, mean in first]
     assert_close_to_the_plain_bootstrap(values, *np.quantile(means, [0.05, 0.95]))
+
+
+def test_shards_of_about_one_value_still_give_the_ordinary_bootstrap(spark):
+    table = [(1, n, float(n)) for n in range(12)]
+    frame = spark.createDataFrame(table, "year_id int, id int, v double")
+    means = rows_of(bootstrap_yearly_means(frame, "id", "v", 4000, seed=1, shard_rows=1), "mean")
+    assert abs(np.mean(means) - 5.5) < 0.06
+    assert abs(np.var(means) / (np.var(range(12)) / 12) - 1) < 0.08

@@ -11,7 +11,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, frame_of, rows_of
 from tests.tables import category, money, price
-from wagebasket.operators import clustering
+from wagebasket.operators import clustering, solvers
 from wagebasket.operators.solvers import robust_lines
 from wagebasket.plans.models import jobs, price_models, seasonal, wage_models
 from wagebasket.plans.models.forecasting import forecast
@@ -115,7 +115,7 @@ def test_clusters_settle_from_a_poor_start_whatever_the_partitioning(spark):
     points = dice.normal(size=(300, 2)) + 4 * dice.integers(2, size=(300, 2))
     frame = spark.createDataFrame(list(enumerate(points.tolist())), "id int, v array<double>")
     first, second = (
-        clustering.k_means(df, "v", 4, seed=1, start_sample_rows=4).orderBy("id").toPandas()
+        clustering.k_means(df, "v", 4, seed=1).orderBy("id").toPandas()
         for df in (frame.coalesce(1), frame.repartition(3))
     )
     assert_settled(points, first.cluster_id.to_numpy(), first.distance.to_numpy(), 4)
@@ -268,3 +268,9 @@ def test_a_year_priced_only_in_summer_compares_fairly_once_adjusted(seasonal_mon
     whole_year = np.mean([true_trend(2010, month) for month in range(1, 13)])
     assert summer.n_months == 2 and summer.avg_price < 0.9 * whole_year
     assert summer.adjusted_price == pytest.approx(whole_year, rel=0.01)
+
+
+def test_a_robust_fit_that_has_not_converged_is_an_error(monkeypatch):
+    monkeypatch.setattr(solvers, "_MAX_NEWTON_STEPS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        robust_lines([np.arange(5.0)], [np.array([0.0, 1, 2, 3, 90])], 1.0)

@@ -6,6 +6,7 @@ may return fewer clusters than there are different points to fill them.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,27 +17,25 @@ from pyspark.sql import functions as F
 from wagebasket.operators.solvers import squared_distances
 from wagebasket.sources.scratch import materialize
 
-START_SAMPLE_ROWS = 10_000
 SETTLED_SHARE = 0.005
 MAX_PASSES = 300
 
+_CENTRES = "array<array<double>>"
 
-def k_means(
-    df: DataFrame, vector: str, k: int, seed: int, start_sample_rows: int = START_SAMPLE_ROWS
-) -> DataFrame:
+
+def k_means(df: DataFrame, vector: str, k: int, seed: int) -> DataFrame:
     """Add ``cluster_id``, from 0, and the ``distance`` of ``vector`` from its cluster's mean.
 
-    There are ``k`` clusters, or one per different vector if that is fewer. A bounded sample only
-    suggests where to start. Passes over all rows then move the centres, until at most
+    There are ``k`` clusters, or one per different vector if that is fewer. Passes over all rows
+    pick the centres and then move them, each collecting one summary per cluster, until at most
     ``SETTLED_SHARE`` of the rows lie nearer to another cluster's mean than to their own.
     """
     rows = materialize(df)
     points = rows.selectExpr(f"{vector} AS point")
-    different = points.distinct().orderBy(F.xxhash64(F.lit(seed), "point"))
-    sample = [point for (point,) in different.take(max(start_sample_rows, k))]
-    if not sample:
+    centres = _starting_centres(points, k, seed)
+    if not len(centres):
         return rows.selectExpr("*", "int(NULL) AS cluster_id", "double(NULL) AS distance")
-    centres, means = _settle(points, _starting_centres(np.array(sample), k, seed))
+    centres, means = _settle(points, centres)
 
     @F.pandas_udf("cluster_id int, distance double")
     def assign(vectors: pd.Series) -> pd.DataFrame:
@@ -48,20 +47,26 @@ def k_means(
     return rows.withColumn("_cluster", assign(vector)).select(*df.columns, "_cluster.*")
 
 
-def _starting_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """k-means++ on different points, improved for as long as no cluster runs empty."""
-    random = np.random.default_rng(seed % 2**64)
-    centres = sample[:1]
-    while len(centres) < min(k, len(sample)):
-        odds = squared_distances(sample, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-    for _ in range(MAX_PASSES):
-        nearest = squared_distances(sample, centres).argmin(axis=1)
-        means = np.array([sample[nearest == i].mean(axis=0) for i in np.unique(nearest)])
-        if len(means) < len(centres) or np.array_equal(means, centres):
+def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """k-means++: each centre is drawn with odds by the squared distance to the nearest so far.
+
+    Dividing the odds by a seeded exponential number and taking the greatest is such a draw.
+    """
+    centres = []
+    while len(centres) < k:
+        squares = "aggregate(zip_with(point, centre, (a, b) -> pow(a - b, 2)), 0D, (s, d) -> s + d)"
+        lot = f"(pmod(xxhash64({seed:d}, {len(centres)}, point), {2**52}) + 0.5D) / {2**52}"
+        (drawn,) = (
+            points.withColumn("centres", F.from_json(F.lit(json.dumps(centres)), _CENTRES))
+            .selectExpr("point", f"nvl(array_min(transform(centres, centre -> {squares})), 1) odds")
+            .where("odds > 0")
+            .selectExpr(f"max(struct(odds / -ln({lot}), point)).point")
+            .first()
+        )
+        if drawn is None:
             break
-        centres = means
-    return centres
+        centres.append(drawn)
+    return np.array(centres)
 
 
 def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ from wagebasket.operators.ranking import top_rows
 from wagebasket.operators.series import gathered_window
 from wagebasket.operators.skew import by_weight
 from wagebasket.operators.solvers import resampled_sums
+from wagebasket.sources.scratch import materialize
 
 SHARD_ROWS = 20_000
 
@@ -53,27 +54,32 @@ def bootstrap_yearly_means(
 ) -> DataFrame:
     """The ``mean`` of each ``resample`` of each calendar year's values, drawn with replacement.
 
-    A year is dealt at random into shards of about ``shard_rows``, and each shard redraws as many
-    values as it holds. With one shard this is the ordinary bootstrap. With more, the variance is
-    too low by only about one part in ``shard_rows``, and no task ever holds a whole year.
+    A year is dealt into shards of about ``shard_rows``, so that no task holds all of it. Each
+    resample's draws are split over the shards by a multinomial, which makes this the ordinary
+    bootstrap at any size.
     """
 
     @F.pandas_udf("array<double>")
-    def redraw(values: pd.Series, shard_seeds: pd.Series) -> pd.Series:
-        return pd.Series([resampled_sums(v, resamples, s) for v, s in zip(values, shard_seeds)])
+    def redraw(
+        values: pd.Series, numbers: pd.Series, sizes: pd.Series, seeds: pd.Series
+    ) -> pd.Series:
+        shards = zip(values, numbers, sizes, seeds)
+        return pd.Series([resampled_sums(*shard, resamples, seed) for *shard, seed in shards])
 
-    sizes = df.groupBy(year).agg(F.expr(f"ceil(count(*) / {shard_rows:d}) AS _shards"))
+    counts = df.groupBy(year).agg(F.expr(f"ceil(count(*) / {shard_rows:d}) AS _shards"))
     shard = F.pmod(F.xxhash64(F.lit(seed), row_id), "_shards").alias("_shard")
-    # Redrawing is much work on few bytes, so Spark must not merge these partitions by their size.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = (
-        join_yearly(df, sizes, year)
-        .select(year, shard, value)
-        .repartition(tasks, year, "_shard")
-        .groupBy(year, "_shard")
+    dealt = materialize(
+        join_yearly(df, counts, year)
+        .groupBy(year, shard)
         .agg(F.sort_array(F.collect_list(F.col(value).cast("double"))).alias("_values"))
     )
-    redrawn = redraw("_values", F.xxhash64(F.lit(seed), year, "_shard"))
+    layout = F.expr("sort_array(collect_list(struct(_shard, size(_values) AS size))) AS _layout")
+    # Redrawing is much work on few bytes, so Spark must not merge these partitions by their size.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = join_yearly(dealt, dealt.groupBy(year).agg(layout), year)
+    shards = laid_out.repartition(tasks, year, "_shard")
+    number = F.expr("array_position(_layout._shard, _shard) - 1")
+    redrawn = redraw("_values", number, "_layout.size", F.xxhash64(F.lit(seed), year))
     sums = shards.select(year, F.size("_values").alias("_size"), redrawn.alias("_sums"))
     # Decimals add up to the same sum in whichever order the shards arrive.
     return (

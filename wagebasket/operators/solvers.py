@@ -13,7 +13,6 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DRAWS_PER_BLOCK = 1 << 17
 _MAX_NEWTON_STEPS = 500
 
 # What a seasonal fit expects of logged values before it has seen any: how much their yearly growth
@@ -26,12 +25,17 @@ _SEASON_PASSES = 5
 _WAVES_PER_YEAR = (1, 2)
 
 
-def resampled_sums(values: np.ndarray, resamples: int, seed: int) -> np.ndarray:
-    """The sum of each of so many draws of ``len(values)`` values with replacement."""
-    random, n = np.random.default_rng(int(seed) % 2**64), len(values)
-    block = max(1, _DRAWS_PER_BLOCK // n)
-    shapes = ((min(block, resamples - done), n) for done in range(0, resamples, block))
-    return np.concatenate([values[random.integers(n, size=shape)].sum(1) for shape in shapes])
+def resampled_sums(
+    values: np.ndarray, shard: int, sizes: np.ndarray, resamples: int, seed: int
+) -> np.ndarray:
+    """What one shard's ``values`` add to the sum of each resample of all shards together.
+
+    Every shard makes the same multinomial split of a resample's draws, and then draws its own.
+    """
+    seed, n = int(seed) % 2**64, sizes.sum()
+    shared, own = np.random.default_rng(seed), np.random.default_rng([seed, 1 + int(shard)])
+    counts = (shared.multinomial(n, sizes / n)[shard] for _ in range(resamples))
+    return np.array([values[own.integers(len(values), size=count)].sum() for count in counts])
 
 
 def roughness(size: int, order: int) -> np.ndarray:
@@ -88,12 +92,12 @@ def robust_lines(xs: list[np.ndarray], ys: list[np.ndarray], scale: float) -> np
         unsettled = np.bincount(owner, np.abs(move)) > 1e-11 * (1 + np.abs(lines[active]).sum(1))
         unsettled |= descends & (caution > 1e-6)
         if not unsettled.any():
-            break
+            return lines
         caution = np.where(descends, caution / 8, np.minimum(caution * 16, 1))[unsettled]
         kept = unsettled[owner]
         active, x, y = active[unsettled], x[kept], y[kept]
         owner = np.repeat(np.arange(len(active)), sizes[active])
-    return lines
+    raise RuntimeError(f"{len(active)} fits did not converge within {_MAX_NEWTON_STEPS} steps")
 
 
 def trend_and_season(
