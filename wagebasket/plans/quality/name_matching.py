@@ -25,6 +25,8 @@ from wagebasket.sources import materialize
 
 MAX_PAUSE_DAYS = 730
 MAX_PRICE_STEP = 1.3
+# Dates further than this from a code's main years of sales are placeholders or mistakes.
+MAX_GAP_YEARS = 10
 
 
 def match_names(
@@ -35,7 +37,9 @@ def match_names(
 ) -> DataFrame:
     """One row per named code, with the series that it belongs to.
 
-    ``series_code`` and ``series_name`` are those of the series' lead, its most observed code.
+    ``series_code`` and ``series_name`` are those of the series' lead: its most observed code with
+    a pack, if it has one.
+
     ``link`` says how a code relates to it: ``lead``, ``same_name``, ``respelled``, or ``relisted``
     for a handover. A price times ``price_factor`` is a price of the lead's pack; the factor is
     null where the packs cannot be compared.
@@ -46,9 +50,8 @@ def match_names(
     members = members.withColumn("root", F.coalesce("root", "spelling"))
 
     lead = "struct(category_code, food_category, spelling, price_value, price_unit)"
-    leads = members.groupBy("root").agg(
-        F.expr(f"min_by({lead}, struct(-n_values, category_code)) AS lead")
-    )
+    precedence = "struct(price_value IS NULL OR price_unit IS NULL, -n_values, category_code)"
+    leads = members.groupBy("root").agg(F.expr(f"min_by({lead}, {precedence}) AS lead"))
     return members.join(leads, "root").selectExpr(
         "category_code",
         "food_category",
@@ -69,8 +72,16 @@ def match_names(
 
 
 def linked_annual_prices(matches: DataFrame, prices: DataFrame) -> DataFrame:
-    """The mean positive price per series of ``match_names`` and year, for the lead's pack."""
-    comparable = filter_not_null(matches, "price_factor").drop("n_values")
+    """The mean positive price per series of ``match_names`` and year, for the lead's pack.
+
+    A code whose pack cannot be compared with the lead's is a series of its own.
+    """
+    comparable = matches.selectExpr(
+        "category_code",
+        "if(price_factor IS NULL, category_code, series_code) AS series_code",
+        "if(price_factor IS NULL, food_category, series_name) AS series_name",
+        "nvl(price_factor, 1) AS price_factor",
+    )
     return (
         totals(_usable(prices), ["category_code", "year_id"])
         .join(comparable, "category_code")
@@ -88,20 +99,33 @@ def _usable(prices: DataFrame) -> DataFrame:
 
 
 def _sales(prices: DataFrame) -> DataFrame:
-    """When each code was on sale, with its geometric mean price in the first and the last year."""
+    """When each code was on sale, with its geometric mean price in the first and the last year.
+
+    Long gaps divide a code's years into spells, and the most observed spell is the one that counts.
+    """
     span = (F.expr("min(first_date) AS first_date"), F.expr("max(last_date) AS last_date"))
+    in_time = Window.partitionBy("category_code").orderBy("year_id")
+    ends = "struct(first_date, last_date, first_price, last_price)"
     return (
         _usable(prices)
         .selectExpr("*", "date_from AS first_date", "date_from AS last_date")
         .groupBy("category_code", "year_id")
         .agg(*span, F.expr("count(*) AS n_values"), F.expr("exp(avg(ln(value))) AS price"))
-        .groupBy("category_code")
+        .withColumn("gap", F.col("year_id") - F.lag("year_id").over(in_time))
+        .withColumn("spell", F.count_if(F.col("gap") > MAX_GAP_YEARS).over(in_time))
+        .groupBy("category_code", "spell")
         .agg(
             *span,
             F.expr("sum(n_values) AS n_values"),
             F.expr("min_by(price, year_id) AS first_price"),
             F.expr("max_by(price, year_id) AS last_price"),
         )
+        .groupBy("category_code")
+        .agg(
+            F.expr("sum(n_values) AS n_values"),
+            F.expr(f"max_by({ends}, struct(first_date < last_date, n_values, spell)) AS main"),
+        )
+        .select("category_code", "n_values", "main.*")
     )
 
 
@@ -112,8 +136,8 @@ def _listed_codes(categories: DataFrame, sales: DataFrame) -> DataFrame:
         F.expr("code AS category_code"),
         F.expr("name AS food_category"),
         F.coalesce(F.nullif(spelling("name"), F.lit("")), own_key).alias("spelling"),
-        F.expr(f"if({HAS_PACK}, price_value, NULL) AS price_value"),
-        "price_unit",
+        F.expr(f"if({HAS_PACK}, price_value / if(price_unit = 'g', 1000, 1), NULL) AS price_value"),
+        F.expr("if(price_unit = 'g', 'kg', price_unit) AS price_unit"),
     )
     return codes.join(sales, "category_code", "left").fillna({"n_values": 0})
 
@@ -137,20 +161,27 @@ def _handovers(spans: DataFrame, max_pause_days: int, max_price_step: float) ->
 
     The spellings that share a typo key are at most one per letter and position. Their openings
     and closings are sorted together, and each opening meets the latest closing before it. So
-    links run forward in time and form no circle. The edit distance rules out a clash of hashes.
+    links run forward in time and form no circle. A long name has many typo keys, so spellings
+    travel as ids, and only the candidates get their text back, to rule out a clash of hashes.
     """
+    numbered = spans.withColumn("id", F.xxhash64("spelling"))
     events = (
-        spans.withColumn("typo_key", F.explode_outer(typo_keys("spelling")))
+        numbered.withColumn("typo_key", F.explode_outer(typo_keys("spelling")))
         .selectExpr("*", "stack(2, false, opening, true, closing) AS (closes, event)")
-        .select("typo_key", "price_unit", "spelling", "closes", "event.*")
+        .select("typo_key", "price_unit", "id", "closes", "event.*")
     )
-    in_time = Window.partitionBy("typo_key", "price_unit").orderBy("day", "closes", "spelling")
-    closed = F.expr("if(closes, struct(day, spelling, price), NULL)")
+    in_time = Window.partitionBy("typo_key", "price_unit").orderBy("day", "closes", "id")
+    closed = F.expr("if(closes, struct(day, id, price), NULL)")
     step = F.expr("greatest(try_divide(price, closed.price), try_divide(closed.price, price))")
     candidates = (
         events.withColumn("closed", F.last(closed, ignorenulls=True).over(in_time))
-        .where("NOT closes AND levenshtein(spelling, closed.spelling, 2) >= 0")
+        .where("NOT closes")
         .where((F.datediff("day", "closed.day") <= max_pause_days) & (step <= max_price_step))
-        .selectExpr("spelling", "closed.day AS ended", "closed.spelling AS predecessor")
+        .selectExpr("id", "closed.day AS ended", "closed.id AS earlier_id")
+        .distinct()
+        .join(numbered.select("id", "spelling"), "id")
+        .join(numbered.selectExpr("id AS earlier_id", "spelling AS predecessor"), "earlier_id")
+        .where("levenshtein(spelling, predecessor, 2) >= 0")
+        .select("spelling", "ended", "predecessor")
     )
     return one_row_per_key(candidates, ["spelling"], ["ended"], last=True)
