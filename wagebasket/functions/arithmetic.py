@@ -71,13 +71,19 @@ def mean_ratio(current: str, previous: str, rising_only: bool = False) -> Column
 
     The ratios are added as decimals, so the order of the rows cannot change the sum. The last two
     digits of the mean are dropped first, which lets endless fractions such as 4/3 and 5/3 add up
-    to an exact half.
+    to an exact half. A group with a ratio of a trillion or more is added with fewer places, to make
+    room for its whole digits.
     """
     counted = _is_counted(current, previous, rising_only)
-    ratio = F.expr(f"CAST(try_divide({current}, {previous}) AS DECIMAL(38, 18))")
-    total = F.sum(F.when(counted, ratio))
-    mean = F.round(F.try_divide(total, F.count_if(counted)), 16)
-    return (F.round(mean, 3) * 100).cast("decimal(24, 1)")
+    ratio = F.when(counted, F.expr(f"try_divide({current}, {previous})"))
+    is_modest, n = F.abs(ratio) < 10**12, F.count_if(counted)
+    fine = F.round(F.try_divide(F.sum(F.when(is_modest, ratio).cast("decimal(38, 18)")), n), 16)
+    coarse = F.try_divide(F.sum(ratio.cast("decimal(38, 6)")), n)
+
+    def as_index(mean: Column) -> Column:
+        return (F.round(mean, 3) * 100).cast("decimal(28, 1)")
+
+    return F.when(F.every(is_modest), as_index(fine)).otherwise(as_index(coarse))
 
 
 def count_ratios(current: str, previous: str, rising_only: bool = False) -> Column:

@@ -75,5 +75,7 @@ def one_row_per_key(
 
 
 def carry_attributes(df: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """One set of attributes per key, all taken from the same row."""
-    return one_row_per_key(df.select(*keys, *attributes), keys)
+    """The least set of attributes per key, all taken from the same row, nulls sorting last."""
+    order = F.struct(*(part for name in attributes for part in (F.isnull(name), F.col(name))))
+    rows = df.select(*keys, *attributes, order.alias("_order"))
+    return one_row_per_key(rows, keys, ["_order"]).drop("_order")

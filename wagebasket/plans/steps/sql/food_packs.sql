@@ -1,3 +1,3 @@
 SELECT name, price_value, price_unit FROM categories
 QUALIFY row_number() OVER (
-    PARTITION BY name ORDER BY price_value NULLS FIRST, price_unit NULLS FIRST) = 1
+    PARTITION BY name ORDER BY price_value NULLS LAST, price_unit NULLS LAST) = 1
