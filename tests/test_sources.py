@@ -52,10 +52,12 @@ def test_a_table_reads_as_empty_only_with_a_declared_schema(warehouse):
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):
-    before = warehouse.store("t", frame(spark, (2000, 1)))
-    after = warehouse.store("t", before.selectExpr("year_id", "v + 1 AS v"))
+    before = warehouse.table("t").replace(frame(spark, (2000, 1))).read()
+    after = warehouse.table("t").replace(before.selectExpr("year_id", "v + 1 AS v")).read()
     assert (rows_of(before), rows_of(after)) == ([(2000, 1)], [(2000, 2)])
     assert len(warehouse.table("t").unused_folders()) == 1
+    with pytest.raises(PySparkException):
+        spark.read.parquet(f"{warehouse.path}/t")
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):

@@ -18,6 +18,7 @@ from wagebasket.streaming.prices import LiveRevisedPrices, LiveRollingPrices
 from wagebasket.streaming.wages import LivePanel, LivePurchasingPower, LiveWageDeclines
 
 between_or_after_two_tables = pytest.mark.parametrize("stop", [1, 2])
+after_the_ids_or_after_the_result = pytest.mark.parametrize("stop", [0, 1])
 
 
 @pytest.fixture
@@ -66,7 +67,7 @@ def test_purchasing_power_follows_either_feed(deliver):
     assert rows_of(quarters) == [("milk", 2020, 1, 3, 100, 33.33)]
 
 
-@between_or_after_two_tables
+@after_the_ids_or_after_the_result
 def test_rolling_means_count_a_redelivery_once(deliver, stop):
     old = price(2, "2020-03-31", 1, received="2020-04-01 02:00:00.000001")
     deliver(LiveRollingPrices, prices=[old, old])
@@ -75,7 +76,7 @@ def test_rolling_means_count_a_redelivery_once(deliver, stop):
     assert rows_of(means, "n_values", "avg_price") == [(1, 1)] * 3 + [(2, 1.5)] + [(1, 2)] * 3
 
 
-@between_or_after_two_tables
+@after_the_ids_or_after_the_result
 def test_late_prices_are_counted_in_their_week_of_arrival(deliver, stop):
     reopening = price(1, "2020-12-04", 1, received="2021-01-04")
     deliver(LiveLatePrices, prices=[reopening, price(1, None, 1, received="2021-01-05")])

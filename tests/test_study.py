@@ -12,7 +12,7 @@ from tests.tables import category, economy, industry, price, wage, write_tables
 from wagebasket.plans.study import fits, growth, jobs, prices, wages, workflow
 from wagebasket.plans.study.gdp import build_gdp
 from wagebasket.plans.study.panel import read_panel
-from wagebasket.sources import Sources, StoredTable, materialize
+from wagebasket.sources import Sources, materialize
 
 YEARS = range(2006, 2011)
 LABELS = ("decline", "flat", "growth")
@@ -240,7 +240,7 @@ def test_a_rerun_after_a_stop_keeps_nothing_from_older_input(
         "growth_vs_gdp": 3,
         "growth_vs_lagged_gdp": 3,
     }
-    assert StoredTable(spark, f"{warehouse.path}/primary").read().count() == 28
+    assert spark.read.parquet(f"{warehouse.path}/primary").count() == 28
     assert spark.table(workflow.PRIMARY_VIEW).count() == 28
     assert spark.table(workflow.SECONDARY_VIEW).count() == 10
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wagebasket.catalog import Job, all_jobs
-from wagebasket.plans.study.workflow import create_stored_views
+from wagebasket.plans.study.workflow import KEY_FIGURES, create_stored_views, headed_answer
 from wagebasket.session import build_session
 from wagebasket.sources import CsvExport, SchemaError, Sources, Warehouse
 from wagebasket.streaming.jobs import LIVE_RESULTS
@@ -40,6 +40,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_output_arguments(run)
     run.set_defaults(command=_run_job)
 
+    ask = commands.add_parser("ask", help="answer one analysis from the stored tables alone")
+    ask.add_argument("analysis", choices=KEY_FIGURES)
+    ask.add_argument("--warehouse", required=True)
+    _add_output_arguments(ask)
+    ask.set_defaults(command=_ask)
+
     sql = commands.add_parser("sql", help="query the study's stored tables and their analyses")
     sql.add_argument("query", help="such as 'SELECT * FROM wage_trends WHERE year_id = 2020'")
     sql.add_argument("--warehouse", required=True)
@@ -107,6 +113,11 @@ def _run_job(arguments: argparse.Namespace) -> None:
     _hand_over(job(build_session(), arguments.data, **options), arguments)
 
 
+def _ask(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    _hand_over(headed_answer(warehouse, arguments.analysis), arguments)
+
+
 def _run_sql(arguments: argparse.Namespace) -> None:
     spark = build_session()
     create_stored_views(Warehouse(spark, arguments.warehouse))
@@ -134,6 +145,9 @@ def _compact(arguments: argparse.Namespace) -> None:
 
 
 def _print_folders(arguments: argparse.Namespace) -> None:
-    table = Warehouse(build_session(), arguments.warehouse).table(arguments.table)
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    table = warehouse.table(arguments.table)
+    if not table.folders() and not table.unused_folders():
+        table = warehouse.result(arguments.table)
     for folder in table.unused_folders() if arguments.unused else table.folders():
         print(folder)

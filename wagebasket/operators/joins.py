@@ -1,8 +1,7 @@
-"""Joins. Every broadcast is behind a measured size, a fixed size or the calendar's bounds."""
+"""Joins. Every broadcast is behind a measured or a fixed size."""
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Sequence
 from functools import reduce
 
@@ -126,21 +125,20 @@ def join_endpoints(first: DataFrame, last: DataFrame, keys: Sequence[str]) -> Da
     return prefixed(first, "first_").join(prefixed(last, "last_"), list(keys))
 
 
-def is_calendar_year(year: str = "year_id") -> Column:
-    """Whether a SQL date can have this year, which at most 9,999 values do."""
-    return F.expr(f"{year} >= {datetime.MINYEAR} AND {year} <= {datetime.MAXYEAR}")
-
-
 def calendar_years(df: DataFrame, year: str = "year_id") -> DataFrame:
-    """The calendar years that occur in a table, each once."""
-    return df.select(year).where(is_calendar_year(year)).distinct()
+    """The years that occur in a table, each once."""
+    return df.select(year).dropna().distinct()
 
 
 def join_yearly(
     df: DataFrame, yearly: DataFrame, year: str = "year_id", how: str = "inner"
 ) -> DataFrame:
-    """Join a table that has at most one row per calendar year, and so is safe to broadcast."""
-    return df.join(F.broadcast(yearly), year, how)
+    """Join aggregated rows to a table with one row per year.
+
+    Adaptive execution broadcasts that table once it has seen its size. For raw rows, which should
+    not be shuffled until then, measure it first with ``broadcast_if_small``.
+    """
+    return df.join(yearly, year, how)
 
 
 def in_common_years(df: DataFrame, other: DataFrame, year: str = "year_id") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wagebasket.operators.joins import calendar_years, join_lookup, join_yearly
+from wagebasket.operators.joins import calendar_years, join_lookup
 from wagebasket.operators.rows import filter_not_null, stack_labelled
 from wagebasket.plans.study.observations import dated_payroll, dated_prices, is_figure
 from wagebasket.session import run_together
@@ -28,7 +28,7 @@ def excluded_rows(facts: DataFrame, code: str, lookup: DataFrame, other: DataFra
              WHEN is_common IS NULL THEN 'year_not_common'
              WHEN value IS NULL THEN 'null_value'
         END AS reason"""
-    marked = join_yearly(join_lookup(facts, unknown, code, "left"), common, how="left")
+    marked = join_lookup(join_lookup(facts, unknown, code, "left"), common, "year_id", "left")
     return marked.selectExpr(*facts.columns, reason).where("reason IS NOT NULL")
 
 

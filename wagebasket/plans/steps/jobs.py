@@ -14,15 +14,13 @@ from wagebasket.plans.study import gdp, growth, panel, prices, wages, workflow
 from wagebasket.plans.study.observations import dated_payroll, dated_prices, food_names
 from wagebasket.plans.study.pairs import price_pairs, wage_pairs
 from wagebasket.settings import ANALYSED_BASIS, HOME_PREFIX, STAPLES, WAGE_VALUE_TYPE
-from wagebasket.sources import Sources, Warehouse
+from wagebasket.sources import Sources, Warehouse, materialize
 
-# The yearly means have one row per calendar year, which bounds their broadcast.
 RELATIVE_WAGES = """
     WITH yearly AS (
         SELECT year_id, double(sum(avg_wages)) / count(avg_wages) AS mean_wage
         FROM {wages} WHERE avg_wages IS NOT NULL GROUP BY year_id)
-    SELECT /*+ BROADCAST(yearly) */
-           industry, year_id, try_divide(avg_wages, mean_wage) AS relative_wage
+    SELECT industry, year_id, try_divide(avg_wages, mean_wage) AS relative_wage
     FROM {wages} JOIN yearly USING (year_id)
 """
 
@@ -117,8 +115,9 @@ def prices_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparable_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payroll rows of the years that have prices too."""
     sources = Sources(spark, data_dir)
-    payroll, dated = dated_payroll(sources.payroll), dated_prices(sources.prices)
-    return joins.in_common_years(payroll, dated).select("payroll_id", "year_id", "value")
+    years = materialize(joins.calendar_years(dated_prices(sources.prices)))
+    comparable = joins.join_lookup(dated_payroll(sources.payroll), years, "year_id")
+    return comparable.select("payroll_id", "year_id", "value")
 
 
 @job
@@ -194,13 +193,14 @@ def comparable_period(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def end_year_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual wages of the first and of the last year that has any."""
-    return series.boundary_periods(panel.read_annual_wages(Sources(spark, data_dir)), "year_id")
+    annual = materialize(panel.read_annual_wages(Sources(spark, data_dir)))
+    return series.boundary_periods(annual, "year_id")
 
 
 @job
 def first_and_last_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each industry's wage in the first year beside its wage in the last."""
-    annual = panel.read_annual_wages(Sources(spark, data_dir))
+    annual = materialize(panel.read_annual_wages(Sources(spark, data_dir)))
     first, last = (series.boundary_periods(annual, "year_id", end) for end in ("first", "last"))
     return joins.join_endpoints(first, last, ["industry"])
 

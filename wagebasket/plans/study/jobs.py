@@ -235,3 +235,19 @@ def study_answers(
 ) -> DataFrame:
     """The headline figures for all five questions in one table."""
     return report.study_answers(*_stored_tables(spark, data_dir, warehouse), prefix)
+
+
+@job
+def answer_from_stored_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    rebuild: bool = True,
+    prefix: str = HOME_PREFIX,
+) -> DataFrame:
+    """The main figure of every row of the nine analyses; without a rebuild, no source is read."""
+    stored = Warehouse(spark, warehouse)
+    if rebuild:
+        workflow.store_both(Sources(spark, data_dir), stored)
+    return workflow.key_figures(stored, prefix)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import pooled_totals
-from wagebasket.operators.joins import in_common_years
+from wagebasket.operators.joins import in_common_years, join_yearly
 from wagebasket.operators.rows import stack
 from wagebasket.plans.study.observations import (
     dated_payroll,
@@ -22,7 +22,7 @@ from wagebasket.plans.study.observations import (
     is_figure,
 )
 from wagebasket.settings import ANALYSED_BASIS, WAGE_VALUE_TYPE
-from wagebasket.sources import Sources
+from wagebasket.sources import Sources, materialize
 
 PANEL_COLUMNS = {
     "food_category": "string",
@@ -73,29 +73,39 @@ def _packs(categories: DataFrame) -> DataFrame:
 def build_panel(
     prices: DataFrame, categories: DataFrame, payroll: DataFrame, industries: DataFrame
 ) -> DataFrame:
-    """``annual_prices`` and ``annual_wages`` stacked, each null in the other's columns.
+    """``annual_prices`` and ``annual_wages`` stacked, each null in the other's columns."""
+    return panel_rows(materialize(name_totals(prices, categories, payroll, industries)), categories)
 
-    Each source is first reduced to totals per code and year, so no raw row is shuffled or joined.
+
+def name_totals(
+    prices: DataFrame, categories: DataFrame, payroll: DataFrame, industries: DataFrame
+) -> DataFrame:
+    """``pool_by_name`` of both sources, from a single scan of each.
+
+    A source is first reduced to totals per code and year, so no raw row is shuffled or joined.
+    Rows that add to no mean stay as empty totals, since they too show that their year is covered.
     """
-    prices, payroll = dated_prices(prices), dated_payroll(payroll)
-    food_totals = prices.groupBy(F.expr("category_code AS code"), "year_id").agg(
-        F.expr("sum(value) AS price_total"), F.expr("count(value) AS n_prices")
-    )
-    wage_totals = (
-        payroll.where(is_figure())
-        .groupBy(F.expr("industry_branch_code AS code"), "year_id")
-        .agg(F.expr("sum(value) AS wage_total"), F.expr("count(value) AS n_wages"))
-    )
-    per_code = stack(
-        food_totals.join(categories, "code").withColumnRenamed("code", "lowest_code"),
-        wage_totals.join(industries, "code"),
-    )
-    comparable = in_common_years(in_common_years(pool_by_name(per_code), prices), payroll)
-    return panel_rows(comparable, categories)
+
+    def named(rows: DataFrame, code: Column, names: DataFrame, total: str, count: str) -> DataFrame:
+        per_code = rows.groupBy(code.alias("code"), "year_id").agg(
+            F.expr("sum(value) AS total"), F.expr("count(value) AS n_values")
+        )
+        listed = names.selectExpr("code", "name", "true AS listed")
+        return per_code.join(listed, "code", "left").withColumns(
+            {total: F.expr("if(listed, total, NULL)"), count: F.expr("if(listed, n_values, NULL)")}
+        )
+
+    food_code = F.col("category_code")
+    wage_code = F.when(is_figure(), F.col("industry_branch_code"))
+    foods = named(dated_prices(prices), food_code, categories, "price_total", "n_prices")
+    wages = named(dated_payroll(payroll), wage_code, industries, "wage_total", "n_wages")
+    foods = foods.selectExpr("*", "if(listed, code, NULL) AS lowest_code", "true AS in_prices")
+    wages = wages.selectExpr("*", "true AS in_payroll")
+    return pool_by_name(stack(foods.drop("code"), wages.drop("code")))
 
 
-def pool_by_name(totals: DataFrame, *others: Column) -> DataFrame:
-    """Add up price and wage totals side by side per ``name`` and year.
+def pool_by_name(totals: DataFrame) -> DataFrame:
+    """Add up price and wage totals side by side per ``name`` and year, and note their sources.
 
     A count stays null where the name has no row of that kind.
     """
@@ -103,17 +113,18 @@ def pool_by_name(totals: DataFrame, *others: Column) -> DataFrame:
     return totals.groupBy("name", "year_id").agg(
         *(F.expr(f"sum({column}) AS {column}") for column in sums),
         F.expr("min(lowest_code) AS lowest_code"),
-        *others,
+        *(F.expr(f"any({flag}) AS {flag}") for flag in ("in_prices", "in_payroll")),
     )
 
 
 def panel_rows(pooled: DataFrame, categories: DataFrame) -> DataFrame:
-    """Turn the totals of ``pool_by_name`` into price rows and wage rows, no two of them alike.
+    """The comparable years of stored ``pool_by_name`` totals as price rows and wage rows.
 
     The only rows that could be alike are a price row and a wage row with nothing but their year.
     Both stem from the same totals, so one is left out here and the panel needs no ``distinct``.
     """
-    means = pooled.withColumns(
+    years = pooled.groupBy("year_id").agg(F.expr("any(in_prices) AND any(in_payroll) AS is_common"))
+    means = join_yearly(pooled, years.where("is_common")).withColumns(
         {
             "avg_price": rounded_mean(2, "price_total", "n_prices"),
             "avg_wages": rounded_mean(0, "wage_total", "n_wages"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagebasket.functions.text import quoted
 from wagebasket.operators.rows import stack, stack_labelled
 from wagebasket.plans.study import growth, prices, wages
 from wagebasket.plans.study.gdp import build_gdp, country_gdp
@@ -33,6 +34,20 @@ PANEL_ANALYSES = {
 # The two growth tables, by the years that GDP growth leads.
 GROWTH_TABLES = {0: "growth_vs_gdp", 1: "growth_vs_lagged_gdp"}
 
+# The column that answers each analysis, and the columns that reports print under another name.
+KEY_FIGURES = {
+    "wage_trends": "y_y_koef",
+    "declining_industries": None,
+    "purchasing_power": "units_per_avg_wage",
+    "price_changes": "y_y_koef_pct",
+    "mean_price_change": "avg_y_y_pct",
+    "cumulative_price_change": "total_pct_change",
+    "price_wage_gap": "y_y_w_p_diff_pct",
+    "growth_vs_gdp": "gdp_growth_pct",
+    "growth_vs_lagged_gdp": "py_gdp_growth_pct",
+}
+HEADINGS = {"units_per_avg_wage": "units per avg. wage"}
+
 
 def primary_view(sources: Sources) -> DataFrame:
     """Create or replace the view of the primary table, for a look before it is stored."""
@@ -63,18 +78,52 @@ def store_both(sources: Sources, warehouse: Warehouse) -> list[DataFrame]:
     )
 
 
+def stored_answer(warehouse: Warehouse, analysis: str, prefix: str = HOME_PREFIX) -> DataFrame:
+    """One of the nine analyses from the stored tables, which it neither builds nor changes."""
+    if analysis not in KEY_FIGURES:
+        raise ValueError(f"There is no analysis {analysis}; choose from {', '.join(KEY_FIGURES)}")
+    panel = warehouse.result("primary").read()
+    if analysis in PANEL_ANALYSES:
+        return PANEL_ANALYSES[analysis](panel)
+    (lag,) = (lag for lag, name in GROWTH_TABLES.items() if name == analysis)
+    return growth.growth_vs_gdp(panel, warehouse.result("secondary").read(), prefix, lag)
+
+
+def headed_answer(warehouse: Warehouse, analysis: str, prefix: str = HOME_PREFIX) -> DataFrame:
+    """``stored_answer`` with the ``HEADINGS`` that a report prints."""
+    return stored_answer(warehouse, analysis, prefix).withColumnsRenamed(HEADINGS)
+
+
+def key_figures(warehouse: Warehouse, prefix: str = HOME_PREFIX) -> DataFrame:
+    """Every row of the nine analyses as its subject, its year and its main figure."""
+
+    def figures(analysis: str) -> DataFrame:
+        answer = headed_answer(warehouse, analysis, prefix)
+        heading = HEADINGS.get(KEY_FIGURES[analysis], KEY_FIGURES[analysis])
+
+        def first_of(*names: str | None) -> Column:
+            return next((F.col(quoted(n)) for n in names if n in answer.columns), F.lit(None))
+
+        return answer.select(
+            F.lit(analysis).alias("analysis"),
+            first_of("industry", "food_category", "country").cast("string").alias("subject"),
+            first_of("year_id").cast("int").alias("year_id"),
+            F.lit(heading).cast("string").alias("heading"),
+            first_of(heading).cast("double").alias("figure"),
+        )
+
+    return stack(*map(figures, KEY_FIGURES))
+
+
 def create_stored_views(warehouse: Warehouse, prefix: str = HOME_PREFIX) -> None:
     """Offer the stored tables and the nine analyses to SQL, without touching any source.
 
     The tables are ``primary_table`` and ``secondary_table``; an analysis has the name of its job.
     """
-    panel, gdp = (warehouse.table(name).read() for name in ("primary", "secondary"))
-    create_view(panel, "primary_table")
-    create_view(gdp, "secondary_table")
-    for name, analysis in PANEL_ANALYSES.items():
-        create_view(analysis(panel), name)
-    for lag, name in GROWTH_TABLES.items():
-        create_view(growth.growth_vs_gdp(panel, gdp, prefix, lag), name)
+    for name in ("primary", "secondary"):
+        create_view(warehouse.result(name).read(), f"{name}_table")
+    for analysis in KEY_FIGURES:
+        create_view(stored_answer(warehouse, analysis, prefix), analysis)
 
 
 def export_growth(points: DataFrame, warehouse: Warehouse) -> DataFrame:

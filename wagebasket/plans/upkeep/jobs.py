@@ -1,7 +1,7 @@
 """Upkeep jobs, each from a folder of source tables to the rows of a maintained table.
 
-Jobs with ``cuts`` take in what has arrived since their last run in the same warehouse, as separate
-loads on either side of these arrival times.
+Jobs with ``cuts`` take in the source files that are new since their last run in the same warehouse.
+A first fill is made as separate loads on either side of these arrival times.
 """
 
 from __future__ import annotations
@@ -28,9 +28,10 @@ def price_store_by_year(
     cuts: Sequence[str] = LOAD_CUTS[-1:],
 ) -> DataFrame:
     """Store raw prices by year, load by load, and count those from the last cut onwards."""
-    prices, store = Sources(spark, data_dir).prices, PriceStore(Warehouse(spark, warehouse))
-    for load, arrived in pending_loads([prices], cuts, store.table.last_load()).items():
-        store.take_in(prices.where(arrived), load)
+    stored = Warehouse(spark, warehouse)
+    store = PriceStore(stored)
+    for load in pending_loads(Sources(spark, data_dir), ["prices"], stored, "prices_by_year", cuts):
+        store.take_in(*load.feeds, load.name, load.afresh)
     return store.summary(added_from=max(cuts, default=None))
 
 
@@ -43,11 +44,10 @@ def panel_incremental_refresh(
     cuts: Sequence[str] = LOAD_CUTS,
 ) -> DataFrame:
     """Bring the stored primary table up to date load by load, never rereading earlier rows."""
-    sources = Sources(spark, data_dir)
-    panel = IncrementalPanel(Warehouse(spark, warehouse), sources.categories, sources.industries)
-    prices, payroll = sources.prices, sources.payroll
-    for load, arrived in pending_loads([prices, payroll], cuts, panel.totals.last_load()).items():
-        panel.apply(stack_feeds(prices.where(arrived), payroll.where(arrived)), load)
+    sources, stored = Sources(spark, data_dir), Warehouse(spark, warehouse)
+    panel = IncrementalPanel(stored, sources.categories, sources.industries)
+    for load in pending_loads(sources, ["prices", "payroll"], stored, "refreshed_primary", cuts):
+        panel.apply(stack_feeds(*load.feeds), load.name, load.afresh)
     return panel.read()
 
 
@@ -56,8 +56,10 @@ def price_revisions_merge(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Merge corrections into the stored prices, and return each observation's current state."""
-    sources, table = Sources(spark, data_dir), revisions.RevisedPrices(Warehouse(spark, warehouse))
-    table.load_originals(sources.prices)
+    sources, stored = Sources(spark, data_dir), Warehouse(spark, warehouse)
+    table = revisions.RevisedPrices(stored)
+    for load in pending_loads(sources, ["prices"], stored, "original_prices", cuts=()):
+        (table.load_originals if load.afresh else table.add_originals)(*load.feeds, load.name)
     table.merge(sources.price_revisions)
     return table.read()
 

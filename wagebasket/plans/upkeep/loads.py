@@ -1,39 +1,36 @@
-"""Cutting the rows that a table has not seen yet into loads, by their time of arrival."""
+"""Cutting the source files that a table has not seen yet into loads."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wagebasket.operators.rows import stack
+from wagebasket.functions.dates import load_number
+from wagebasket.sources import Sources, Warehouse
+from wagebasket.sources.intakes import pending_intakes
 
-_UNTIL = " until "
+
+class Load(NamedTuple):
+    """Rows of each feed to take in once. If ``afresh``, the table is to be emptied first."""
+
+    name: str
+    afresh: bool
+    feeds: list[DataFrame]
 
 
 def pending_loads(
-    feeds: Sequence[DataFrame], cuts: Sequence[str], last_load: str | None
-) -> dict[str, str]:
-    """The name and the filter of each load from ``last_load`` up to the newest row, in order.
+    sources: Sources, feeds: Sequence[str], warehouse: Warehouse, table: str, cuts: Sequence[str]
+) -> Iterator[Load]:
+    """The loads that bring ``table`` up to date, in order, beginning with some it may hold.
 
-    A load is named after its span of ``received_at``, so the last name says where to go on, and
-    rows must not turn up later with a time that a load has covered. ``last_load`` itself comes
-    first, in case a stop left it half done. New rows are parted at any ``cuts`` among them.
+    Progress is kept by feed and file, so a late or lagging row is taken in like any other. Only a
+    first fill is parted, at the ``cuts`` in ``received_at``. If a file that was taken in has been
+    changed or removed, the table is filled afresh.
     """
-    edges = [datetime.min]
-    if last_load:
-        edges = [datetime.fromisoformat(edge) for edge in last_load.split(_UNTIL)]
-    arrivals = stack(*(feed.select("received_at") for feed in feeds))
-    (newest,) = arrivals.selectExpr("max(received_at)").first()
-    if newest:
-        end = newest + timedelta(microseconds=1)
-        wanted = {end, *map(datetime.fromisoformat, cuts)}
-        edges += sorted(edge for edge in wanted if edges[-1] < edge <= end)
-    return {
-        f"{start}{_UNTIL}{end}": (
-            f"received_at >= TIMESTAMP_NTZ '{start}' AND received_at < TIMESTAMP_NTZ '{end}'"
-        )
-        for start, end in pairwise(edges)
-    }
+    for intake in pending_intakes(sources, feeds, f"{warehouse.path}/_intakes/{table}", cuts):
+        rows = [intake.rows(sources, feed) for feed in feeds]
+        for part in range(len(intake.cuts) + 1):
+            parted = [feed.where(load_number("received_at", intake.cuts) == part) for feed in rows]
+            yield Load(f"intake {intake.number} part {part}", intake.afresh and not part, parted)

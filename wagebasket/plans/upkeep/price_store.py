@@ -19,8 +19,10 @@ class PriceStore:
         schema = f"{schema_of('prices')}, year_id int"
         self.table = warehouse.table("prices_by_year", schema, year="year_id")
 
-    def take_in(self, prices: DataFrame, load: str) -> None:
-        """Add a load, once. Only the years that it touches get new files."""
+    def take_in(self, prices: DataFrame, load: str, afresh: bool = False) -> None:
+        """Add a load, once, or start ``afresh`` with it. Only its years get new files."""
+        if afresh:
+            self.table.clear(before=load)
         self.table.append(dated_prices(prices), load)
 
     def compact(self, years: Collection[int]) -> None:

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.operators.aggregates import totals
-from wagebasket.operators.joins import is_calendar_year, join_yearly
 from wagebasket.operators.rows import stack, stack_labelled
 from wagebasket.plans.study import panel
 from wagebasket.plans.study.observations import dated_payroll, dated_prices, is_figure
-from wagebasket.sources import Warehouse, years_in
+from wagebasket.sources import Warehouse, materialize, years_in
 
 _TOTALS_SCHEMA = (
     "name string, year_id int, price_total decimal(38,2), n_prices bigint, lowest_code bigint,"
@@ -35,7 +34,7 @@ def stack_feeds(prices: DataFrame, payroll: DataFrame) -> DataFrame:
         True: dated_prices(prices).select("category_code", "year_id", "value"),
         False: dated_payroll(payroll).select(wage_code, "year_id", "value"),
     }
-    return stack_labelled(feeds, "is_price").where(is_calendar_year())
+    return stack_labelled(feeds, "is_price").where("year_id IS NOT NULL")
 
 
 class IncrementalPanel:
@@ -56,25 +55,31 @@ class IncrementalPanel:
             industries.selectExpr("false AS is_price", "code", "name"),
         ).selectExpr("*", "is_price AS is_food")
 
-    def apply(self, rows: DataFrame, load: str) -> None:
-        """Take in a load of ``stack_feeds`` rows, or finish it if a stop left it half done."""
+    def apply(self, rows: DataFrame, load: str, afresh: bool = False) -> None:
+        """Take in a load of ``stack_feeds`` rows, or finish it if a stop left it half done.
+
+        With ``afresh``, all earlier loads are forgotten.
+        """
         if self.table.holds(load):
             return
-        years = years_in(rows)
-        merged = _add_totals(self.totals.read_years(years), self._per_code(rows))
+        if afresh:
+            self.totals.clear(before=load)
+            self.table.clear(before=load)
+        per_code = materialize(totals(rows, ["is_price", "category_code", "wage_code", "year_id"]))
+        years = years_in(per_code)
+        merged = panel.pool_by_name(stack(self.totals.read_years(years), self._named(per_code)))
         self.totals.replace_years(merged, years, load)
-        self.table.replace_years(self._panel_rows(self.totals.read_years(years)), years, load)
+        refreshed = panel.panel_rows(self.totals.read_years(years), self._categories)
+        self.table.replace_years(refreshed, years, load)
 
     def read(self) -> DataFrame:
         """The stored primary table."""
         return self.table.read()
 
-    def _per_code(self, rows: DataFrame) -> DataFrame:
-        per_code = totals(rows, ["is_price", "category_code", "wage_code", "year_id"]).selectExpr(
-            "*", "coalesce(string(category_code), wage_code) AS code"
-        )
+    def _named(self, per_code: DataFrame) -> DataFrame:
+        coded = per_code.selectExpr("*", "coalesce(string(category_code), wage_code) AS code")
         # For an unlisted code is_food is null: it adds no totals, but its source has the year.
-        return per_code.join(self._names, ["is_price", "code"], "left").selectExpr(
+        return coded.join(self._names, ["is_price", "code"], "left").selectExpr(
             "name",
             "year_id",
             "if(is_food, total, NULL) AS price_total",
@@ -85,14 +90,3 @@ class IncrementalPanel:
             "is_price AS in_prices",
             "NOT is_price AS in_payroll",
         )
-
-    def _panel_rows(self, stored: DataFrame) -> DataFrame:
-        covered = stored.groupBy("year_id").agg(
-            F.expr("any(in_prices) AND any(in_payroll) AS is_common")
-        )
-        return panel.panel_rows(join_yearly(stored, covered.where("is_common")), self._categories)
-
-
-def _add_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
-    coverage = (F.expr(f"any({flag}) AS {flag}") for flag in ("in_prices", "in_payroll"))
-    return panel.pool_by_name(stack(stored, added), *coverage)

@@ -17,7 +17,7 @@ from wagebasket.operators.joins import broadcast_if_small, restrict_to
 from wagebasket.operators.rows import filter_not_null, stack, stack_labelled
 from wagebasket.plans.study.observations import dated_prices, named_foods
 from wagebasket.session import run_together
-from wagebasket.sources import Warehouse
+from wagebasket.sources import Warehouse, years_in
 from wagebasket.sources.schemas import schema_of
 
 STATE = ("category_code", "date_from", "value", "region_code")
@@ -27,6 +27,8 @@ VERSION_SCHEMA = (
     " region_code string, deleted boolean, revised_at timestamp_ntz, revision_id bigint"
 )
 
+CORRECTION_BUCKETS = 16
+
 _IS_VALID = "price_id IS NOT NULL AND change_type IN ('upsert', 'delete')"
 
 
@@ -58,16 +60,9 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return one_row_per_key(versions, ["price_id"], ["revised_at", "revision_id"], last=True)
 
 
-def merge_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge revised versions into a table with one version per observation.
-
-    Only revisions compete with each other. The originals, nearly all of the table, are merely
-    filtered, and need no shuffle as long as the revised ids can be broadcast.
-    """
-    revised_ids = broadcast_if_small(incoming.select("price_id").distinct())
-    untouched = stored.where("revision_id IS NULL").join(revised_ids, "price_id", "left_anti")
-    winners = latest_versions(stack(stored.where("revision_id IS NOT NULL"), incoming))
-    return stack(untouched, winners)
+def with_bucket(versions: DataFrame, buckets: int) -> DataFrame:
+    """Add the ``bucket`` in which stored tables keep each observation."""
+    return versions.withColumn("bucket", F.pmod(F.hash("price_id"), F.lit(buckets)))
 
 
 def effective_changes(known: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -131,31 +126,48 @@ def revision_impact(prices: DataFrame, revisions: DataFrame, categories: DataFra
 
 
 class RevisedPrices:
-    """A stored price table with one row per observation, into which corrections are merged."""
+    """A stored price table with one row per observation, into which corrections are merged.
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.table("revised_prices", VERSION_SCHEMA)
+    The originals are written once and never touched by a merge. The winning corrections lie in a
+    table of their own, in ``buckets`` by id, and take the originals' place when the table is read.
+    A warehouse must keep its number of buckets.
+    """
+
+    def __init__(self, warehouse: Warehouse, buckets: int = CORRECTION_BUCKETS) -> None:
+        self.buckets = buckets
+        self.originals = warehouse.table("original_prices", VERSION_SCHEMA)
+        self.corrections = warehouse.table("corrections", f"{VERSION_SCHEMA}, bucket int", "bucket")
         self.quarantine = warehouse.table(
             "quarantine/price_revisions", schema_of("price_revisions")
         )
 
-    def load_originals(self, prices: DataFrame) -> None:
+    def load_originals(self, prices: DataFrame, load: str | None = None) -> None:
         """Replace the original observations. Corrections merged earlier stay in force."""
-        revised = self.table.read().where("revision_id IS NOT NULL")
-        originals = original_versions(prices).distinct()
-        self.table.replace(stack(originals.join(revised, "price_id", "left_anti"), revised))
+        self.originals.replace(original_versions(prices).distinct(), load)
+
+    def add_originals(self, prices: DataFrame, load: str) -> None:
+        """Add the observations that are not stored yet."""
+        if not self.originals.holds(load):
+            known = restrict_to(self.originals.read().select("price_id"), prices, "price_id")
+            unknown = original_versions(prices).distinct().join(known, "price_id", "left_anti")
+            self.originals.append(unknown, load)
 
     def merge(self, revisions: DataFrame) -> None:
-        """Apply the valid revisions and quarantine the others. Doing so again changes nothing."""
-        merged = merge_versions(self.table.read(), revised_versions(revisions))
+        """Apply the valid revisions and quarantine the others. Doing so again changes no row."""
+        incoming = with_bucket(revised_versions(revisions), self.buckets)
+        touched = years_in(incoming, "bucket")
+        merged = latest_versions(stack(self.corrections.read_years(touched), incoming))
         rejected = stack(self.quarantine.read(), invalid_revisions(revisions)).distinct()
         run_together(
             revisions.sparkSession,
-            lambda: self.table.replace(merged),
+            lambda: self.corrections.replace_years(merged, touched),
             lambda: self.quarantine.replace(rejected),
         )
 
     def read(self) -> DataFrame:
         """The current state of each surviving observation, and whether it was ``revised``."""
-        surviving = self.table.read().where("NOT deleted")
+        corrections = self.corrections.read()
+        corrected = broadcast_if_small(corrections.select("price_id"))
+        untouched = self.originals.read().join(corrected, "price_id", "left_anti")
+        surviving = stack(untouched, corrections).where("NOT deleted")
         return surviving.selectExpr("price_id", *STATE, "revision_id IS NOT NULL AS revised")

@@ -79,8 +79,7 @@ def industry_purchasing_power(
         .withColumn("staple_price", rounded_mean(2))
         .select("year_id", "staple", "staple_price")
     )
-    # One row per calendar year and staple, so the broadcast is bounded.
-    priced = filter_not_null(wages, "industry", "avg_wages").join(F.broadcast(baskets), "year_id")
+    priced = filter_not_null(wages, "industry", "avg_wages").join(baskets, "year_id")
     return priced.select(
         "industry",
         "year_id",

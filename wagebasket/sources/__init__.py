@@ -1,12 +1,14 @@
 """Reading the source tables, and storing and exporting results."""
 
+from wagebasket.sources.results import CsvExport, ResultFolder
 from wagebasket.sources.scratch import materialize, scratch_folder
-from wagebasket.sources.stored import CsvExport, StoredTable, years_in
+from wagebasket.sources.stored import StoredTable, years_in
 from wagebasket.sources.tables import SchemaError, Sources, create_view
 from wagebasket.sources.warehouse import Warehouse
 
 __all__ = [
     "CsvExport",
+    "ResultFolder",
     "SchemaError",
     "Sources",
     "StoredTable",

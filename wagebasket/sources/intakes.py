@@ -1,0 +1,92 @@
+"""Finding the source files that a job has not taken in yet, whatever times their rows carry."""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wagebasket.sources.files import Folder
+from wagebasket.sources.schemas import schema_of
+from wagebasket.sources.tables import Sources
+
+
+@dataclass(frozen=True)
+class Intake:
+    """The files that one run found new, by feed, each with its size and time of change.
+
+    An intake is ``afresh`` if it holds all files and not only further ones: on the first run,
+    after a known file was changed or removed, and always for tables that are not made of files.
+    """
+
+    number: int
+    afresh: bool
+    files: dict[str, dict[str, str]]
+    cuts: Sequence[str] = ()
+
+    def rows(self, sources: Sources, feed: str) -> DataFrame:
+        """A feed's rows in this intake. In a folder, no other file is opened."""
+        files, whole = list(self.files[feed]), sources.read(feed)
+        if not files:
+            return whole if self.afresh and not whole.inputFiles() else whole.limit(0)
+        if not sources.is_folder(feed):
+            return whole.where(F.input_file_name().isin(files))
+        reader = sources.spark.read.option("basePath", f"{sources.data_dir}/{feed}.parquet")
+        return reader.schema(schema_of(feed)).parquet(*_paths(files))
+
+
+def pending_intakes(
+    sources: Sources,
+    feeds: Sequence[str],
+    log_path: str,
+    cuts: Sequence[str] = (),
+    only_further: bool = False,
+) -> list[Intake]:
+    """What a job has to take in, in order, noted in its log before any row is read.
+
+    The latest earlier intake comes first, in case a stop left it half done. An intake that starts
+    afresh replaces all before it, and alone gets the ``cuts``, which divide a long history. A job
+    that recognises repeated rows by itself can ask for ``only_further`` files, new or changed.
+    """
+    log = Folder(sources.spark, log_path)
+    earlier = []
+    for name in log.names():
+        intake = Intake(**json.loads(log.read_text(name)))
+        earlier = [intake] if intake.afresh else [*earlier, intake]
+
+    afresh, present, new = not earlier, {}, {}
+    for feed in feeds:
+        known = {file for intake in earlier for file in intake.files[feed].items()}
+        present[feed] = _files_of(sources, feed)
+        new[feed] = dict(sorted(present[feed].items() - known))
+        if not only_further:
+            has_no_files = not present[feed] and not sources.read(feed).isEmpty()
+            afresh |= has_no_files or not known <= present[feed].items()
+    if not afresh and not any(new.values()):
+        return earlier[-1:]
+
+    number = earlier[-1].number + 1 if earlier else 1
+    intake = Intake(number, True, present, list(cuts)) if afresh else Intake(number, False, new)
+    log.write_text(f"{number:08d}.json", json.dumps(asdict(intake)))
+    return [intake] if afresh else [earlier[-1], intake]
+
+
+def _files_of(sources: Sources, feed: str) -> dict[str, str]:
+    java, hadoop = sources.spark._jvm, sources.spark._jsc.hadoopConfiguration()
+    path_of, uri_of = getattr(java, "org.apache.hadoop.fs.Path"), getattr(java, "java.net.URI")
+    stamps = {}
+    for file in sources.read(feed).inputFiles():
+        path = path_of(uri_of(file))
+        status = path.getFileSystem(hadoop).getFileStatus(path)
+        stamps[file] = f"{status.getLen()} bytes at {status.getModificationTime()}"
+    return stamps
+
+
+def _paths(addresses: Iterable[str]) -> list[str]:
+    """Spark lists files as encoded addresses, but opens them by patterns."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(address)) for address in addresses]

@@ -1,14 +1,15 @@
-"""Stored results that can be changed safely while they are read, and again after a stop.
+"""Tables that loads and streaming batches change in part, exactly once, whenever they stop.
 
-Spark's overwrite mode empties a folder before it writes, so a stop in between loses the table.
-Here every change is an ordinary Spark write to a new folder. Only once that has finished is a
-numbered record added that lists the folders which now make up the table::
+Every change is an ordinary Spark write to a new folder. Only once that has finished is a numbered
+record added that says which folders now make up the table::
 
     prices/_published/00000002.json
-    prices/table_version=00000001-5d0c41e7/year_id=2021/part-....parquet
-    prices/table_version=00000002-9b7f02aa/year_id=2022/part-....parquet
+    prices/_versions/table_version=00000001-5d0c41e7/year_id=2021/part-....parquet
+    prices/_versions/table_version=00000002-9b7f02aa/year_id=2022/part-....parquet
 
-Nothing is overwritten or deleted. A table takes one writer at a time.
+Spark skips ``_versions``, so a plain read of the table's folder fails and cannot mix old rows with
+new. Nothing is overwritten or deleted. A table takes one writer at a time. Results that are rebuilt
+whole need none of this; see ``results``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import bisect
 import json
 import uuid
 from collections.abc import Callable, Collection
-from typing import ClassVar
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,22 +34,19 @@ def years_in(rows: DataFrame, year: str = "year_id") -> list[int]:
 
 
 class StoredTable:
-    """A Parquet table, optionally divided by a year column.
+    """A Parquet table, optionally divided by a column of years or of bucket numbers.
 
     A change may carry the name of its ``load``; a load that the table already holds is skipped.
     With a declared ``schema`` rows are cast to it, and the table reads as empty before its first
     change.
     """
 
-    file_format: ClassVar[str] = "parquet"
-    write_options: ClassVar[dict[str, object]] = {}
-    read_options: ClassVar[dict[str, object]] = {}
-
     def __init__(
         self, spark: SparkSession, path: str, schema: str | None = None, year: str | None = None
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._versions = Folder(spark, f"{path}/_versions")
         self._schema = StructType.fromDDL(schema) if schema else None
         self._year = year
 
@@ -57,14 +54,16 @@ class StoredTable:
         """The current rows. Later changes to the table do not affect the returned frame."""
         record = self._record(self._version())
         if record:
-            return self._scan(record["folders"], StructType.fromJson(record["schema"]))
+            return self._scan(self._current_folders(), StructType.fromJson(record["schema"]))
         if self._schema is None:
             raise FileNotFoundError(f"No table has been stored in {self._folder.path}")
         return self._scan([], self._schema)
 
     def read_years(self, years: Collection[int]) -> DataFrame:
         """The current rows of some years, without opening the files of the others."""
-        return self.read().where(F.col(self._year).isin(*years))
+        endings = tuple(f"/{self._year}={year}" for year in years)
+        folders = [folder for folder in self._current_folders() if folder.endswith(endings)]
+        return self._scan(folders, self._schema or self.read().schema)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load wrote."""
@@ -84,8 +83,14 @@ class StoredTable:
         return self._publish(rows, load, keeps=lambda folder: False)
 
     def append(self, rows: DataFrame, load: str) -> StoredTable:
-        """Add ``rows``, leaving all existing files as they are."""
-        return self._publish(rows, load, keeps=lambda folder: True)
+        """Add ``rows``, leaving all existing files as they are. Its record lists only its own."""
+        return self._publish(rows, load, keeps=None)
+
+    def clear(self, before: str) -> StoredTable:
+        """Empty the table ahead of the load ``before``, unless that has been applied."""
+        if self._version() and not self.holds(before):
+            self.replace(self.read().limit(0))
+        return self
 
     def replace_years(
         self, rows: DataFrame, years: Collection[int], load: str | None = None
@@ -103,20 +108,19 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for use by other tools."""
-        return [f"{self._folder.path}/{folder}" for folder in self._current_folders()]
+        return [f"{self._versions.path}/{folder}" for folder in self._current_folders()]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished changes, which can go once no job is running."""
         current = set(self._current_folders())
         in_use = {folder.partition("/")[0] for folder in current}
-        versions = {name for name in self._folder.names() if name.startswith("table_version=")}
-        divided = in_use - current
-        years = {f"{version}/{year}" for version in divided for year in self._folder.names(version)}
-        unused = (versions - in_use) | (years - current)
-        return [f"{self._folder.path}/{folder}" for folder in sorted(unused)]
+        names = self._versions.names
+        years = {f"{version}/{year}" for version in in_use - current for year in names(version)}
+        unused = (set(names()) - in_use) | (years - current)
+        return [f"{self._versions.path}/{folder}" for folder in sorted(unused)]
 
     def _publish(
-        self, rows: DataFrame, load: str | None, keeps: Callable[[str], bool]
+        self, rows: DataFrame, load: str | None, keeps: Callable[[str], bool] | None
     ) -> StoredTable:
         if self.holds(load):
             return self
@@ -128,7 +132,7 @@ class StoredTable:
             "last_load": before.get("last_load") if load is None else load,
             "schema": rows.schema.jsonValue(),
             "year": self._year,
-            "folders": [*filter(keeps, before.get("folders", [])), *added],
+            "kept": keeps and list(filter(keeps, self._current_folders())),
             "added": added,
         }
         if load is not None and not self._folder.has(f"{_attempts_of(load)}/{number}"):
@@ -140,20 +144,18 @@ class StoredTable:
         divisions = [self._year] if self._year else []
         # Rebalancing gathers a small year in one file and splits a large one over many tasks.
         arranged = rows.hint("rebalance", *divisions) if divisions else rows
-        writer = arranged.write.format(self.file_format).options(**self.write_options)
-        writer.partitionBy(divisions).save(f"{self._folder.path}/{version}")
+        arranged.write.partitionBy(divisions).parquet(f"{self._versions.path}/{version}")
         if divisions:
-            return [f"{version}/{name}" for name in self._folder.names(version)]
+            return [f"{version}/{name}" for name in self._versions.names(version)]
         return [version]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self._spark.range(0).select(*nulls).limit(0)
-        reader = self._spark.read.format(self.file_format).schema(schema)
-        paths = [f"{self._folder.path}/{folder}" for folder in folders]
-        rows = reader.load(paths, basePath=self._folder.path, **self.read_options)
-        return rows.selectExpr(*map(quoted, schema.names))
+        reader = self._spark.read.schema(schema).option("basePath", self._versions.path)
+        paths = [f"{self._versions.path}/{folder}" for folder in folders]
+        return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
 
     def _version(self) -> int:
         """The number of the latest record, found without listing what may be very many."""
@@ -177,27 +179,14 @@ class StoredTable:
         return next((record for record in records if record.get("last_load") == load), {})
 
     def _current_folders(self) -> list[str]:
-        return self._record(self._version()).get("folders", [])
-
-
-class CsvExport(StoredTable):
-    """A result for spreadsheets: UTF-8, comma-separated, with a header line in every file.
-
-    Text keeps its outer spaces, commas, quotes and line breaks. Null is an empty field, and the
-    empty text is a pair of quotes.
-    """
-
-    file_format = "csv"
-    write_options = {
-        "header": True,
-        "encoding": "UTF-8",
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-    # Spark reads a pair of quotes as null unless something else is named as the null text.
-    read_options = {**write_options, "multiLine": True, "nullValue": "\uffff"}
+        """What the latest appends added, back to a change that listed all that it kept."""
+        folders = []
+        for number in range(self._version(), 0, -1):
+            record = self._record(number)
+            folders += record["added"]
+            if record["kept"] is not None:
+                return record["kept"] + folders
+        return folders
 
 
 def _record_name(number: int) -> str:

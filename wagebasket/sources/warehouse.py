@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagebasket.sources.results import CsvExport, ResultFolder
 from wagebasket.sources.scratch import scratch_folder
-from wagebasket.sources.stored import CsvExport, StoredTable
+from wagebasket.sources.stored import StoredTable
 
 
 class Warehouse:
@@ -16,13 +17,17 @@ class Warehouse:
         self.path = path or scratch_folder(spark)
 
     def table(self, name: str, schema: str | None = None, year: str | None = None) -> StoredTable:
-        """The stored table of this name, whether or not it has been written yet."""
+        """A table that loads change in part, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.path}/{name}", schema, year)
 
+    def result(self, name: str) -> ResultFolder:
+        """A table that is rebuilt whole, whether or not it has been written yet."""
+        return ResultFolder(self.spark, self.path, name)
+
     def export(self, name: str) -> CsvExport:
         """The CSV export of this name, whether or not it has been written yet."""
-        return CsvExport(self.spark, f"{self.path}/exports/{name}")
+        return CsvExport(self.spark, self.path, f"exports/{name}")
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows."""
-        return self.table(name).replace(rows).read()
+        return self.result(name).replace(rows).read()

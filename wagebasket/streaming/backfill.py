@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 
 from wagebasket.session import run_together
+from wagebasket.sources.intakes import Intake, pending_intakes
 from wagebasket.streaming.live import LiveResult
 
 
@@ -28,30 +29,38 @@ def replay(result: LiveResult, delivery: Column) -> None:
     """Hand the source rows, unchanged, to an inbox of the result's own, delivery by delivery.
 
     ``delivery`` numbers the delivery of each row. The query is stopped and resumed between them,
-    as a nightly schedule would do. The rows are set aside once per warehouse, so a second call
-    only finishes what a stop left undone.
+    as a nightly schedule would do. A later call finishes what a stop left undone, and then hands
+    over the source files that are new. If a known file has changed, it hands over the rows that
+    the inbox lacks.
     """
     home, inbox = result.home, result.own_inbox
-    resuming = home.has("inbox")
-    splits = (partial(_set_aside, result, delivery, table) for table in result.feeds)
-    run_together(result.sources.spark, result.prepare, *splits)
+    resuming = any(home.names(f"inbox/{table}.parquet") for table in result.feeds)
+    result.prepare()
     if resuming:
         result.catch_up(inbox)
 
-    waiting = {table: home.names(f"backlog/{table}") for table in result.feeds}
-    for name in sorted(set().union(*waiting.values()), key=lambda name: int(name.split("=")[1])):
-        for table in result.feeds:
-            if name in waiting[table]:
-                home.move(f"backlog/{table}/{name}", f"inbox/{table}.parquet/{name}")
-        result.catch_up(inbox)
+    for intake in pending_intakes(result.sources, result.feeds, f"{home.path}/intakes"):
+        splits = (partial(_set_aside, result, intake, delivery, table) for table in result.feeds)
+        run_together(result.sources.spark, *splits)
+        backlog = f"backlog/{intake.number}"
+        waiting = {table: home.names(f"{backlog}/{table}") for table in result.feeds}
+        for name in sorted(set().union(*waiting.values()), key=lambda n: int(n.split("=")[1])):
+            for table in (table for table in result.feeds if name in waiting[table]):
+                target = f"inbox/{table}.parquet/{intake.number}-{name}"
+                home.move(f"{backlog}/{table}/{name}", target)
+            result.catch_up(inbox)
 
 
-def _set_aside(result: LiveResult, delivery: Column, table: str) -> None:
-    """Split a table into deliveries in one pass; they appear in the backlog all at once."""
-    home = result.home
-    if not home.has(f"backlog/{table}"):
-        draft = home.draft_name()
-        rows = result.sources.read(table).withColumn("delivery", delivery)
-        rows.write.partitionBy("delivery").parquet(f"{home.path}/{draft}")
-        home.move(draft, f"backlog/{table}")
+def _set_aside(result: LiveResult, intake: Intake, delivery: Column, table: str) -> None:
+    """Split an intake into deliveries in one pass; they appear in the backlog all at once."""
+    home, backlog = result.home, f"backlog/{intake.number}/{table}"
     home.create(f"inbox/{table}.parquet")
+    if not home.has(backlog):
+        rows = intake.rows(result.sources, table)
+        if intake.afresh and home.names(f"inbox/{table}.parquet"):
+            reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
+            rows = rows.exceptAll(reader.parquet(f"{result.own_inbox}/{table}.parquet"))
+        draft = home.draft_name()
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer.parquet(f"{home.path}/{draft}")
+        home.move(draft, backlog)

@@ -2,42 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.sources import Warehouse
+from wagebasket.sources import Warehouse, materialize
+from wagebasket.sources.files import Folder
 
 
 class FirstDeliveries:
-    """A stored record of the observations seen so far.
+    """A stored record of the observations seen so far, and of the batch that brought each.
 
     Without a watermark, ``dropDuplicates`` would keep every id ever seen in executor state, and
     send all copies of one id to one task. Here the ids lie in Parquet and copies collapse on the
-    map side. A copy repeats the ``received_at`` of its first delivery, and each batch's files
-    cover a short span of it, so the search skips nearly all of them by their statistics.
+    map side. A copy repeats the ``received_at`` of its first delivery, so the ids are divided by
+    quarter of arrival, and a batch lists and opens only the quarters of its own rows.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str) -> None:
-        self.table = warehouse.table(name, f"price_id bigint, received_at timestamp_ntz, {columns}")
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self._folder = Folder(warehouse.spark, f"{warehouse.path}/{name}")
 
     def admit(self, batch: DataFrame, load: str) -> DataFrame:
-        """The batch's observations that no earlier batch had, each once; the same on a retry."""
-        if not self.table.holds(load):
-            fresh = batch.distinct()
-            if self.table.folders():
-                seen = self.table.read().where(_arrival_spans(batch)).select("price_id")
-                fresh = fresh.join(seen, "price_id", "left_anti")
-            self.table.append(fresh, load)
-        return self.table.read_load(load)
-
-
-def _arrival_spans(batch: DataFrame) -> str:
-    """A filter for the batch's arrival times: a span per year, so one old copy widens little."""
-    spans = batch.groupBy(F.year("received_at")).agg(
-        F.expr("string(min(received_at))"), F.expr("string(max(received_at))")
-    )
-    tests = (
-        f"(received_at >= TIMESTAMP_NTZ '{first}' AND received_at <= TIMESTAMP_NTZ '{last}')"
-        for _, first, last in spans.collect()
-    )
-    return " OR ".join(tests) or "false"
+        """The batch's observations that no earlier batch had, each once.
+
+        A retry gives the same, because it overlooks whatever its first attempt recorded.
+        """
+        fresh = materialize(self.unseen(batch, load))
+        ids = fresh.select("price_id", F.lit(load).alias("load"), _arrival_quarter())
+        writer = ids.hint("rebalance", "quarter").write.mode("append").partitionBy("quarter")
+        writer.parquet(self._folder.path)
+        return fresh
+
+    def unseen(self, batch: DataFrame, load: str) -> DataFrame:
+        """What ``admit`` would give, without recording it."""
+        quarters = batch.select(_arrival_quarter()).distinct().collect()
+        stored = filter(self._folder.has, (f"quarter={quarter}" for (quarter,) in quarters))
+        paths = [f"{self._folder.path}/{name}" for name in stored]
+        if not paths:
+            return batch.distinct()
+        seen = batch.sparkSession.read.schema("price_id bigint, load string").parquet(*paths)
+        return batch.distinct().join(seen.where(F.col("load") != load), "price_id", "left_anti")
+
+
+def _arrival_quarter() -> Column:
+    return F.expr("concat_ws('q', year(received_at), quarter(received_at))").alias("quarter")

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from wagebasket.functions.arithmetic import percent_change
 from wagebasket.functions.dates import week_start
 from wagebasket.operators.aggregates import one_row_per_key
+from wagebasket.operators.joins import join_lookup
 from wagebasket.operators.ordered import with_previous
 from wagebasket.operators.rows import filter_not_null, stack
 from wagebasket.operators.skew import by_weight
-from wagebasket.sources import Sources, Warehouse
+from wagebasket.sources import Sources, Warehouse, years_in
 from wagebasket.streaming.deliveries import FirstDeliveries
 from wagebasket.streaming.live import LiveResult
 
 JUMP_PERCENT = 25
 LATE_DAYS = 30
+SERIES_BUCKETS = 16
 
 _SERIES = ["category_code", "region_code"]
 _ARRIVAL = ["received_at", "price_id"]
@@ -31,12 +33,13 @@ def _with_previous_price(prices: DataFrame, gathered: bool) -> DataFrame:
 class LivePriceJumps(LiveResult):
     """An alert for each price that differs sharply from the last of its food code and region.
 
-    The feed must come in order of ``received_at``, with equal times in the same batch. A row no
-    later than what has been taken in is then a redelivery and raises no alert. It is kept in a
-    quarantine, where a feed that breaks this order would show.
+    A series must come in order of ``received_at`` and id. A row no later than its series' last is
+    then a redelivery and raises no alert. It is kept in a quarantine, where a feed that breaks
+    this order would show.
 
     The last price of each series is kept in a table rather than in per-key streaming state, which
-    would put all rows of a dominant series through one task.
+    would put all rows of a dominant series through one task. A batch reads and rewrites only the
+    ``buckets`` of its own series. A warehouse must keep its number of buckets.
     """
 
     name = "live_price_jumps"
@@ -44,13 +47,17 @@ class LivePriceJumps(LiveResult):
     needs_arrival_order = True
 
     def __init__(
-        self, sources: Sources, warehouse: Warehouse, percent: float = JUMP_PERCENT
+        self,
+        sources: Sources,
+        warehouse: Warehouse,
+        percent: float = JUMP_PERCENT,
+        buckets: int = SERIES_BUCKETS,
     ) -> None:
         super().__init__(sources, warehouse)
-        self.percent = percent
+        self.percent, self.buckets = percent, buckets
         shared = "price_id bigint, category_code bigint, region_code string, value decimal(18,2)"
         received = f"{shared}, received_at timestamp_ntz"
-        self.last = warehouse.table(f"{self.name}_last", received)
+        self.last = warehouse.table(f"{self.name}_last", f"{received}, bucket int", "bucket")
         self.quarantine = warehouse.table(f"quarantine/{self.name}", received)
         self.table = warehouse.table(
             self.name, f"{shared}, prev_value decimal(18,2), change_pct decimal(24,2)"
@@ -58,31 +65,37 @@ class LivePriceJumps(LiveResult):
 
     def stream(self, prices: DataFrame) -> DataFrame:
         usable = filter_not_null(prices, *_SERIES).where("value > 0")
-        return usable.select(*_SERIES, *_ARRIVAL, "value")
+        bucket = F.pmod(F.hash(*_SERIES), F.lit(self.buckets)).alias("bucket")
+        return usable.select(*_SERIES, *_ARRIVAL, "value", bucket)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         if self.last.holds(load):
             return
-        last = self.last.read()
+        touched = years_in(batch, "bucket")
+        last = self.last.read_years(touched)
         arrived = self._newer_than(last, batch, load)
         compared = by_weight(stack(last, arrived), _SERIES, _with_previous_price)
         alerts = compared.where(f"100 * abs(value - prev_value) > {self.percent}BD * prev_value")
         change = percent_change("value", "prev_value", 2)
         # The alerts go first: they need the last prices as they were before this batch.
         self.table.append(alerts.withColumn("change_pct", change), load)
-        self.last.replace(one_row_per_key(stack(last, arrived), _SERIES, _ARRIVAL, last=True), load)
+        latest = one_row_per_key(stack(last, arrived), _SERIES, _ARRIVAL, last=True)
+        self.last.replace_years(latest, touched, load)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _newer_than(self, last: DataFrame, batch: DataFrame, load: str) -> DataFrame:
-        (reached,) = last.selectExpr("max(received_at)").first()
-        if reached is None:
+        if self.last.last_load() is None:
             return batch
-        is_newer = F.expr(f"received_at > TIMESTAMP_NTZ '{reached}'")
-        if not batch.where(~is_newer).isEmpty():
-            self.quarantine.append(batch.where(~is_newer), load)
-        return batch.where(is_newer)
+        series, arrival = F.struct(*_SERIES).alias("series"), F.struct(*_ARRIVAL)
+        reached = last.select(series, arrival.alias("reached"))
+        marked = join_lookup(batch.select("*", series), reached, "series", "left", reused=True)
+        stale = marked.where(arrival <= F.col("reached"))
+        if not stale.isEmpty():
+            self.quarantine.append(stale, load)
+        newer = marked.where(F.col("reached").isNull() | (arrival > F.col("reached")))
+        return newer.select(*batch.columns)
 
 
 class LiveLatePrices(LiveResult):
@@ -99,7 +112,7 @@ class LiveLatePrices(LiveResult):
             "n_late": f"delay > {late_days:d}",
             "n_reopening": f"delay > {late_days:d} AND year(date_from) < year(received_at)",
         }
-        self.seen = FirstDeliveries(warehouse, f"{self.name}_seen", "date_from date")
+        self.seen = FirstDeliveries(warehouse, f"{self.name}_seen")
         counts = ", ".join(f"{name} bigint" for name in self.counted)
         self.table = warehouse.table(self.name, f"week_start date, {counts}, max_delay_days int")
 

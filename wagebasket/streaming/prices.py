@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import merge_totals, totals
-from wagebasket.operators.rows import filter_not_null, stack
+from wagebasket.operators.rows import filter_not_null, stack, stack_labelled
 from wagebasket.plans.study.observations import named_foods
 from wagebasket.plans.upkeep import revisions
 from wagebasket.sources import Sources, Warehouse, years_in
 from wagebasket.streaming.deliveries import FirstDeliveries
 from wagebasket.streaming.live import LiveResult
 
+PRICES_PER_BUCKET = 4_000_000
+
 _MEAN_COLUMNS = "year_id int, n_values bigint, avg_price decimal(18,2), total decimal(38,2)"
 
 
@@ -40,11 +42,7 @@ class LiveRollingPrices(LiveResult):
 
     def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
         super().__init__(sources, warehouse)
-        self.seen = FirstDeliveries(
-            warehouse,
-            f"{self.name}_seen",
-            "category_code bigint, quarter_start date, value decimal(18,2)",
-        )
+        self.seen = FirstDeliveries(warehouse, f"{self.name}_seen")
         schema = f"food_category string, period_start date, {_MEAN_COLUMNS}"
         self.table = warehouse.table(self.name, schema, year="year_id")
 
@@ -81,6 +79,8 @@ class LiveRevisedPrices(LiveResult):
 
     A batch first records the revisions that take effect, each with the state that it replaces.
     The means then move by the difference between the two, and are never recomputed from all rows.
+    The prices as they were at the first start, and their latest revisions, are stored in buckets
+    by id. A batch reads only the buckets of its own ids, and rewrites only their revisions.
     """
 
     name = "live_revised_prices"
@@ -88,27 +88,34 @@ class LiveRevisedPrices(LiveResult):
 
     def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
         super().__init__(sources, warehouse)
-        version = revisions.VERSION_SCHEMA
-        self.changes = warehouse.table(
-            f"{self.name}_changes", f"{version}, replaces struct<{version}>"
-        )
+        version = f"{revisions.VERSION_SCHEMA}, bucket int"
+        change = f"{version}, replaces struct<{version}>, is_new boolean"
+        self.originals = warehouse.table(f"{self.name}_originals", version, "bucket")
+        self.changes = warehouse.table(f"{self.name}_changes", change, "bucket")
         schema = f"food_category string, {_MEAN_COLUMNS}"
         self.table = warehouse.table(self.name, schema, year="year_id")
 
     def prepare(self) -> None:
-        """Store the uncorrected means, unless that has been done."""
+        """Store the prices and their uncorrected means, unless that has been done."""
         if not self.table.holds("originals"):
-            originals = revisions.original_totals(self._originals(), self.sources.categories)
-            self.table.replace(originals.withColumn("avg_price", rounded_mean(2)), "originals")
+            versions = revisions.original_versions(self.sources.prices)
+            self.originals.replace(revisions.with_bucket(versions, self._buckets()), "originals")
+            means = revisions.original_totals(self.originals.read(), self.sources.categories)
+            self.table.replace(means.withColumn("avg_price", rounded_mean(2)), "originals")
 
     def stream(self, price_revisions: DataFrame) -> DataFrame:
-        return revisions.revised_versions(price_revisions)
+        return revisions.with_bucket(revisions.revised_versions(price_revisions), self._buckets())
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        originals = revisions.original_versions(self._originals())
-        known = stack(originals, self.changes.read().drop("replaces"))
-        self.changes.append(revisions.effective_changes(known, batch), load)
-        shifts = revisions.total_shifts(self.changes.read_load(load), self.sources.categories)
+        touched = years_in(batch, "bucket")
+        revised = self.changes.read_years(touched).drop("replaces", "is_new")
+        known = stack(self.originals.read_years(touched), revised)
+        versions = {False: revised, True: revisions.effective_changes(known, batch)}
+        latest = revisions.latest_versions(stack_labelled(versions, "is_new"))
+        self.changes.replace_years(latest, touched, load)
+
+        effective = self.changes.read_load(load).where("is_new")
+        shifts = revisions.total_shifts(effective, self.sources.categories)
         years = years_in(shifts)
         means = _updated_means(self.table.read_years(years), shifts, revisions.FOOD_YEAR)
         self.table.replace_years(means, years, load)
@@ -116,11 +123,9 @@ class LiveRevisedPrices(LiveResult):
     def read(self) -> DataFrame:
         return self.table.read().drop("total")
 
-    def _originals(self) -> DataFrame:
-        """The prices received by the first start. No later one is in the means to be taken out."""
-        prices = self.sources.prices
-        if not self.home.has("originals.txt"):
-            (newest,) = prices.selectExpr("max(received_at)").first()
-            self.home.write_text("originals.txt", str(newest or datetime.min))
-        until = self.home.read_text("originals.txt")
-        return prices.where(f"received_at <= TIMESTAMP_NTZ '{until}'")
+    def _buckets(self) -> int:
+        """The number of buckets, settled by the number of prices at the first start."""
+        if not self.home.has("buckets.txt"):
+            buckets = max(1, math.ceil(self.sources.prices.count() / PRICES_PER_BUCKET))
+            self.home.write_text("buckets.txt", str(buckets))
+        return int(self.home.read_text("buckets.txt"))
