@@ -17,7 +17,7 @@ from wagebasket.operators.joins import join_lagged
 from wagebasket.operators.rows import filter_not_null
 from wagebasket.plans.study.gdp import gdp_growth
 from wagebasket.plans.study.pairs import price_pairs, series_pairs, wage_pairs
-from wagebasket.plans.study.panel import read_means
+from wagebasket.plans.study.panel import read_panel
 from wagebasket.settings import GAP_THRESHOLD, GDP_LAGS, HOME_PREFIX
 from wagebasket.sources import Sources
 
@@ -87,7 +87,7 @@ def read_growth_points(
     sources: Sources, prefix: str = HOME_PREFIX, rising_only: bool = True
 ) -> DataFrame:
     """``growth_points`` of a folder of sources."""
-    return growth_points(read_means(sources), sources.economies, prefix, rising_only=rising_only)
+    return growth_points(read_panel(sources), sources.economies, prefix, rising_only=rising_only)
 
 
 def growth_table(points: DataFrame, lag: int) -> DataFrame:

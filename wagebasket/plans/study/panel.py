@@ -7,12 +7,14 @@ own. A year is comparable if both sources have any row in it, usable or not.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import pooled_totals
-from wagebasket.operators.joins import in_common_years, join_yearly
+from wagebasket.operators.joins import in_common_years
 from wagebasket.operators.rows import stack
 from wagebasket.plans.study.observations import (
     dated_payroll,
@@ -22,7 +24,8 @@ from wagebasket.plans.study.observations import (
     is_figure,
 )
 from wagebasket.settings import ANALYSED_BASIS, WAGE_VALUE_TYPE
-from wagebasket.sources import Sources, materialize
+from wagebasket.sources import Sources
+from wagebasket.sources.scratch import measured
 
 PANEL_COLUMNS = {
     "food_category": "string",
@@ -34,6 +37,8 @@ PANEL_COLUMNS = {
     "avg_wages": "decimal(18,0)",
 }
 
+_SOURCE_FLAGS = ("in_prices", "in_payroll")
+
 
 def annual_prices(prices: DataFrame, categories: DataFrame, payroll: DataFrame) -> DataFrame:
     """The mean price of each food in each comparable year, to two places, with its pack."""
@@ -74,7 +79,8 @@ def build_panel(
     prices: DataFrame, categories: DataFrame, payroll: DataFrame, industries: DataFrame
 ) -> DataFrame:
     """``annual_prices`` and ``annual_wages`` stacked, each null in the other's columns."""
-    return panel_rows(materialize(name_totals(prices, categories, payroll, industries)), categories)
+    pooled, years = measured(name_totals(prices, categories, payroll, industries), common_years())
+    return panel_rows(pooled, years, categories)
 
 
 def name_totals(
@@ -113,18 +119,23 @@ def pool_by_name(totals: DataFrame) -> DataFrame:
     return totals.groupBy("name", "year_id").agg(
         *(F.expr(f"sum({column}) AS {column}") for column in sums),
         F.expr("min(lowest_code) AS lowest_code"),
-        *(F.expr(f"any({flag}) AS {flag}") for flag in ("in_prices", "in_payroll")),
+        *(F.expr(f"any({flag}) AS {flag}") for flag in _SOURCE_FLAGS),
     )
 
 
-def panel_rows(pooled: DataFrame, categories: DataFrame) -> DataFrame:
-    """The comparable years of stored ``pool_by_name`` totals as price rows and wage rows.
+def common_years() -> Column:
+    """An aggregate of ``pool_by_name`` totals: the years that both sources have."""
+    years = (F.collect_set(F.when(F.col(flag), F.col("year_id"))) for flag in _SOURCE_FLAGS)
+    return F.array_intersect(*years)
+
+
+def panel_rows(pooled: DataFrame, years: Collection[int], categories: DataFrame) -> DataFrame:
+    """Turn these years' totals into price rows and wage rows, no two of them alike.
 
     The only rows that could be alike are a price row and a wage row with nothing but their year.
     Both stem from the same totals, so one is left out here and the panel needs no ``distinct``.
     """
-    years = pooled.groupBy("year_id").agg(F.expr("any(in_prices) AND any(in_payroll) AS is_common"))
-    means = join_yearly(pooled, years.where("is_common")).withColumns(
+    means = pooled.where(F.col("year_id").isin(*years)).withColumns(
         {
             "avg_price": rounded_mean(2, "price_total", "n_prices"),
             "avg_wages": rounded_mean(0, "wage_total", "n_wages"),

@@ -69,8 +69,9 @@ class IncrementalPanel:
         years = years_in(per_code)
         merged = panel.pool_by_name(stack(self.totals.read_years(years), self._named(per_code)))
         self.totals.replace_years(merged, years, load)
-        refreshed = panel.panel_rows(self.totals.read_years(years), self._categories)
-        self.table.replace_years(refreshed, years, load)
+        stored = self.totals.read_years(years)
+        (common,) = stored.select(panel.common_years()).first()
+        self.table.replace_years(panel.panel_rows(stored, common, self._categories), years, load)
 
     def read(self) -> DataFrame:
         """The stored primary table."""

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import lru_cache
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wagebasket.sources.files import Folder
 
@@ -37,3 +38,10 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def measured(df: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
+    """Materialize rows, and take one aggregate of them while they are written."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, figure.alias("figure")))
+    return stored, observation.get["figure"]
