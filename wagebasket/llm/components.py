@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.llm.frames import lookup_table, measured
-from wagebasket.sources.scratch import materialize
+from wagebasket.llm.frames import lookup_table
+from wagebasket.sources.scratch import materialize, measured
 
 # Given the payloads of a tile, a function that says which of some members one member is linked to.
 LinkTest = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagebasket.llm.frames import lookup_table, measured
-from wagebasket.sources.scratch import materialize
+from wagebasket.llm.frames import lookup_table
+from wagebasket.sources.scratch import materialize, measured
 
 _TILE = ["query_block", "item_block"]
 

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.llm.columns import text_of, words_of
-from wagebasket.llm.frames import join_fields, lookup_table, measured, overall_total
+from wagebasket.llm.frames import join_fields, lookup_table, overall_total
 from wagebasket.llm.splitting_tree import deal_blocks
 from wagebasket.operators.ordered import running_total
-from wagebasket.sources.scratch import materialize
+from wagebasket.sources.scratch import materialize, measured
 
 Weights = Mapping[str | None, float] | Sequence[float]
 

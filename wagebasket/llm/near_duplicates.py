@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from wagebasket.llm.batches import binary_rows, small_slices
 from wagebasket.llm.columns import WORD, text_of
 from wagebasket.llm.components import link_within_groups
-from wagebasket.llm.frames import join_fields, lookup_table, measured
+from wagebasket.llm.frames import join_fields, lookup_table
 from wagebasket.llm.set_sketch import REGISTERS, estimate_jaccard, shingle_set, sketch_sets
-from wagebasket.sources.scratch import materialize
+from wagebasket.sources.scratch import materialize, measured
 
 _SKETCH = np.dtype([("registers", "<u2", REGISTERS), ("size", "<i8")])
 _SKETCHED_BYTES_AT_ONCE = 256 << 10

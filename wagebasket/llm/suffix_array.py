@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagebasket.llm.frames import lookup_table, measured
+from wagebasket.llm.frames import lookup_table
 from wagebasket.operators.ordered import running_total
-from wagebasket.sources.scratch import materialize
+from wagebasket.sources.scratch import materialize, measured
 
 # More suffixes than this with one rank are counted before they are shuffled, and not gathered.
 MAX_GATHERED_TIES = 256
