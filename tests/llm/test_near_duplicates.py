@@ -8,9 +8,10 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, assert_job_matches_sql, frame, prose, words
-from wagebasket.llm import jobs
+from wagebasket.llm import components, jobs
 from wagebasket.llm.components import connected_components
 from wagebasket.llm.near_duplicates import near_duplicate_components
+from wagebasket.llm.rare_elements import possible_links
 from wagebasket.llm.set_sketch import REGISTERS, estimate_jaccard, sketch_sets
 from wagebasket.operators import joins
 
@@ -82,5 +83,44 @@ def test_components_equal_brute_force(spark, monkeypatch, tile_documents, broadc
     assert_same_rows(found.collect(), brute_force(rows))
 
 
+def test_a_crowd_around_one_passage_is_settled_in_linear_work(spark, monkeypatch):
+    passage, rng = prose(3, 104), random.Random(0)
+
+    def own_words(owner: int, n_words: int) -> str:
+        return " ".join(f"{owner}-{i}" for i in range(n_words))
+
+    texts = [f"{passage} {own_words(i, rng.randrange(25, 60))}" for i in range(400)]
+    texts += [f"{text} and more" for text in texts[:10]]
+    # Linked through the passage alone, to the texts with up to 26 words of their own.
+    texts += [f"{passage} {own_words(-1, 7)}"]
+    rng.shuffle(texts)
+    rows = [*enumerate(texts), (0, f"{texts[1]} too")]
+    tiled, tile_links = [], components._tile_links
+
+    def counted(tiles, test):
+        tiled.append(tiles.count())
+        return tile_links(tiles, test)
+
+    monkeypatch.setattr(components, "_tile_links", counted)
+    found = near_duplicate_components(frame(spark, rows), tile_documents=8)
+    assert_same_rows(found.collect(), brute_force(rows))
+    _, *tiled_texts = tiled
+    assert sum(tiled_texts) < 4 * len(rows)
+
+
+@pytest.mark.parametrize("min_percent", [50, 75])
+def test_rare_elements_keep_similar_sets_together_and_part_others(spark, min_percent):
+    rng = random.Random(min_percent)
+    cores = [set(rng.sample(range(2000), rng.randint(1, 12))) for _ in range(60)]
+    sets = [{-1, *rng.choice(cores), *rng.sample(range(2000), i % 4)} for i in range(200)]
+    rows = [(node, 0, node, len(own), element) for node, own in enumerate(sets) for element in own]
+    schema = "node long, variant long, component long, size long, element long"
+    links = possible_links(frame(spark, rows, schema), min_percent)
+    roots = dict(enumerate(range(len(sets)))) | dict(connected_components(links).collect())
+    for (a, one), (b, other) in itertools.combinations(enumerate(sets), 2):
+        assert roots[a] == roots[b] or 100 * len(one & other) < min_percent * len(one | other)
+    assert len(set(roots.values())) > 10
+
+
 def test_the_job_matches_its_sql(spark, sample_dir):
     assert_job_matches_sql(spark, jobs.duplicate_groups, sample_dir)

@@ -16,6 +16,9 @@ from wagebasket.sources.scratch import materialize, measured
 # Given the payloads of a tile, a function that says which of some members one member is linked to.
 LinkTest = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
+# A group with more chunks than this outside its largest component is a crowd.
+MAX_STRAY_CHUNKS = 2
+
 _TILE = ["group", "row", "column"]
 _LINKS_PER_BATCH = 1 << 16
 
@@ -49,7 +52,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def link_within_groups(
-    members: DataFrame, test: LinkTest, any_split: bool, known: DataFrame | None = None
+    members: DataFrame,
+    test: LinkTest,
+    any_split: bool,
+    known: DataFrame | None = None,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The components of the ``known`` links and all that ``test`` accepts within a group.
 
@@ -59,7 +66,9 @@ def link_within_groups(
 
     A group of several chunks, if ``any_split``, is dealt into chunks twice, at random. That
     connects its bulk at linear cost. Only the members left outside the bulk then meet every chunk,
-    so that no link is lost.
+    so that no link is lost. In a crowd, where many are left, that would take quadratic time. So
+    ``link_crowds``, if given, gets the members of all crowds instead and returns their links. They
+    come with the ``root`` of their component so far.
     """
     deals = members.withColumn("row", F.expr("explode(sequence(0L, least(n_chunks - 1, 1)))"))
     chunks = deals.withColumns({"column": _chunk("n_chunks", F.col("row")), "asks": F.lit(True)})
@@ -67,7 +76,12 @@ def link_within_groups(
     roots = connected_components(links if known is None else links.union(known))
     if not any_split:
         return roots
-    late, n_late = measured(_tile_links(_stray_tiles(members, roots), test), F.count("*"))
+    unsettled = _unsettled_members(members, roots)
+    in_crowd = F.col("n_stray_chunks") > MAX_STRAY_CHUNKS if link_crowds else F.lit(False)
+    late = _tile_links(_stray_tiles(unsettled.where(~in_crowd)), test)
+    if not unsettled.where(in_crowd).isEmpty():
+        late = late.union(link_crowds(unsettled.where(in_crowd)))
+    late, n_late = measured(late, F.count("*"))
     return connected_components(roots.union(late)) if n_late else roots
 
 
@@ -75,8 +89,8 @@ def _chunk(n_chunks: str, deal: Column) -> Column:
     return F.pmod(F.xxhash64("node", "payload", deal), F.col(n_chunks))
 
 
-def _stray_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """A tile for each chunk of a group's strays and each chunk of the whole group."""
+def _unsettled_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the split groups that still hold several components."""
     split = members.where("n_chunks > 1").join(roots, "node", "left")
     split = materialize(split.withColumn("root", F.coalesce("root", "node")))
     bulks = (
@@ -89,7 +103,11 @@ def _stray_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_components"),
         )
     )
-    unsettled = split.join(lookup_table(bulks.where("n_components > 1")), "group")
+    return split.join(lookup_table(bulks.where("n_components > 1")), "group")
+
+
+def _stray_tiles(unsettled: DataFrame) -> DataFrame:
+    """A tile for each chunk of a group's strays and each chunk of the whole group."""
 
     def side(rows: DataFrame, row: Column, column: Column, asks: bool) -> DataFrame:
         placed = rows.withColumn("row", row).withColumn("column", column)

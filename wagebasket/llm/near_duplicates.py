@@ -5,6 +5,9 @@
    estimated similarity could be over the threshold are joined into clusters of suspects.
 3. Only the suspects' texts are fetched, once each, and links are confirmed on their full sets.
 
+A passage that many documents share makes a crowd: a large cluster of suspects that are not alike.
+A crowd is not compared pair by pair, but parted by its rare shingles, which loses no link.
+
 No link is false. With the default settings, a pair at exactly the threshold is overlooked about
 three times in a million, and a more similar one far less often.
 """
@@ -23,8 +26,9 @@ from pyspark.sql import functions as F
 
 from wagebasket.llm.batches import binary_rows, small_slices
 from wagebasket.llm.columns import WORD, text_of
-from wagebasket.llm.components import link_within_groups
+from wagebasket.llm.components import connected_components, link_within_groups
 from wagebasket.llm.frames import join_fields, lookup_table
+from wagebasket.llm.rare_elements import possible_links
 from wagebasket.llm.set_sketch import REGISTERS, estimate_jaccard, shingle_set, sketch_sets
 from wagebasket.sources.scratch import materialize, measured
 
@@ -64,14 +68,19 @@ def near_duplicate_components(
     originals, copies = _fold_equal_sets(sketches.where("node IS NOT NULL AND n_shingles > 0"))
     suspects = _suspects(originals, min_percent / 100, band_registers, tile_documents)
 
-    clusters = lookup_table(_clusters(originals, suspects, tile_documents))
-    fetched = texts.join(clusters, "node").where(F.col("text").rlike(WORD))
-    members, any_split = measured(
-        fetched.withColumn("payload", F.col("text").cast("binary")).drop("text").distinct(),
-        F.max("n_chunks") > 1,
-    )
-    confirm = partial(_test_on_full_sets, min_percent, shingle_words)
-    roots = link_within_groups(members, confirm, bool(any_split), known=copies)
+    def confirmed(suspects: DataFrame, payloads: DataFrame, **options) -> DataFrame:
+        clusters = lookup_table(_clusters(originals, suspects, tile_documents))
+        fetched = payloads.join(clusters, "node").distinct()
+        members, any_split = measured(fetched, F.max("n_chunks") > 1)
+        test = partial(_test_on_full_sets, min_percent, shingle_words)
+        return link_within_groups(members, test, bool(any_split), **options)
+
+    def confirmed_in_parts(crowds: DataFrame) -> DataFrame:
+        links = possible_links(_shingle_rows(crowds, shingle_words), min_percent)
+        return confirmed(connected_components(links), crowds.select("node", "payload"))
+
+    worded = texts.where(F.col("text").rlike(WORD)).selectExpr("node", "binary(text) AS payload")
+    roots = confirmed(suspects, worded, known=copies, link_crowds=confirmed_in_parts)
     return sketches.join(roots, "node", "left").selectExpr(
         "node AS doc_id", "n_shingles", "nvl(root, node) AS component_id", "root IS NULL AS kept"
     )
@@ -121,12 +130,15 @@ def _fold_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _suspects(
     originals: DataFrame, threshold: float, band_registers: int, tile_documents: int
 ) -> DataFrame:
-    """The components of documents that share a band and may be similar enough."""
+    """The components of documents that share a band and may be similar enough.
+
+    All members of a bucket that exceeds a tile are suspects, so their sketches need not move.
+    """
     sets = originals.selectExpr("xxhash64(digest) AS set_id", "node", "sketch AS payload")
     width = band_registers * _SKETCH["registers"].base.itemsize
     first_bytes = F.lit([1 + band * width for band in range(REGISTERS // band_registers)])
     bands = sets.withColumn("first_byte", F.explode(first_bytes)).selectExpr(
-        "set_id", f"xxhash64(first_byte, substring(payload, first_byte, {width})) AS group"
+        "set_id", "node", f"xxhash64(first_byte, substring(payload, first_byte, {width})) AS group"
     )
     # Near copies meet in most bands. Of buckets with the same members, one is enough.
     buckets = lookup_table(
@@ -135,18 +147,39 @@ def _suspects(
         .where("n_members > 1")
         .groupBy("n_members", "membership")
         .agg(F.min("group").alias("group"))
-        .select("group", F.ceil(F.col("n_members") / tile_documents).alias("n_chunks"))
+        .select("group", (F.col("n_members") > tile_documents).alias("is_large"))
     )
+    placed = materialize(bands.join(buckets, "group"))
+    in_large, in_small = placed.where("is_large"), placed.where("NOT is_large")
+    firsts = lookup_table(in_large.groupBy("group").agg(F.min("node").alias("root")))
     # The sketches are joined last, because most bands of most documents are alone in their bucket.
-    members = sets.join(lookup_table(bands.join(buckets, "group")), "set_id")
+    members = sets.join(lookup_table(in_small.select("set_id", "group")), "set_id")
     least = threshold - _STANDARD_ERRORS * math.sqrt(threshold * (1 - threshold) / REGISTERS)
     return link_within_groups(
-        members.withColumn("load", F.lit(1 / tile_documents)),
+        members.withColumn("n_chunks", F.lit(1)),
         partial(_test_on_sketches, least),
-        any_split=not buckets.where("n_chunks > 1").isEmpty(),
+        any_split=False,
+        known=in_large.join(firsts, "group").where("node > root").select("node", "root"),
     )
 
 
+def _shingle_rows(members: DataFrame, shingle_words: int) -> DataFrame:
+    """A row for each shingle of each member, as ``possible_links`` takes them."""
+
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches, ["payload"], _SKETCHED_BYTES_AT_ONCE):
+            sets = [shingle_set(text, shingle_words) for text in batch["payload"].to_pylist()]
+            listed = pa.array([shingles.view(np.int64) for shingles in sets])
+            yield batch.drop_columns("payload").append_column("shingles", listed)
+
+    names = ["node", "variant", "component"]
+    texts = members.selectExpr("node", "xxhash64(payload)", "root", "payload")
+    schema = "node long, variant long, component long, shingles array<long>"
+    sets = materialize(texts.toDF(*names, "payload").mapInArrow(list_shingles, schema))
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    return sized.select(*names, "size", F.explode("shingles").alias("element"))
+
+
 def _clusters(originals: DataFrame, suspects: DataFrame, tile_documents: int) -> DataFrame:
     """Each suspect with its cluster as ``group``, its ``load``, and the cluster's ``n_chunks``."""
     roots = suspects.selectExpr("root AS node", "root").distinct()
@@ -181,12 +214,20 @@ def _test_on_full_sets(min_percent: int, shingle_words: int, texts: Sequence[byt
     sizes = np.array([len(shingles) for shingles in sets])
     distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     numbered, is_own = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
+    is_held_twice = np.bincount(numbers) > 1
+    shareable = np.array([np.count_nonzero(is_held_twice[own]) for own in numbered])
+
+    def sharing_enough(member: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        return others[100 * shared >= min_percent * (sizes[member] + sizes[others] - shared)]
 
     def linked_among(member: int, others: np.ndarray) -> np.ndarray:
+        others = sharing_enough(member, others, np.minimum(shareable[member], shareable[others]))
+        if not len(others):
+            return others
         is_own[numbered[member]] = True
         found = is_own[np.concatenate([numbered[other] for other in others.tolist()])]
         is_own[numbered[member]] = False
         shared = np.add.reduceat(found, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-        return others[100 * shared >= min_percent * (sizes[member] + sizes[others] - shared)]
+        return sharing_enough(member, others, shared)
 
     return linked_among
