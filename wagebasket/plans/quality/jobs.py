@@ -76,15 +76,17 @@ def price_audit_sample(
 
 
 @job
-def category_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_name_matching(spark: SparkSession, data_dir: str, *, extra: bool = False) -> DataFrame:
     """Link food codes that were respelled or relisted into one series each."""
     sources = Sources(spark, data_dir)
-    return name_matching.match_names(sources.categories, sources.prices)
+    read = sources.with_extra if extra else sources.read
+    return name_matching.match_names(read("categories"), read("prices"))
 
 
 @job
-def linked_annual_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_annual_prices(spark: SparkSession, data_dir: str, *, extra: bool = True) -> DataFrame:
     """Annual prices that run on unbroken across respellings, new codes and new packs."""
     sources = Sources(spark, data_dir)
-    matches = name_matching.match_names(sources.categories, sources.prices)
-    return name_matching.linked_annual_prices(matches, sources.prices)
+    read = sources.with_extra if extra else sources.read
+    matches = name_matching.match_names(read("categories"), read("prices"))
+    return name_matching.linked_annual_prices(matches, read("prices"))

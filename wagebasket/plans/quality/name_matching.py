@@ -5,15 +5,16 @@ The study groups by exact name, so a new spelling starts a new series. Two rules
 * Names that differ only in case, accents, Unicode form, spacing or punctuation are the same
   *spelling*, and always one food.
 * A spelling one slip of the keyboard away from another could as well be another product. It is
-  linked only if the prices show a handover: it starts soon after the other ended, in the same
-  unit and at about the same unit price.
+  linked only if the prices show a handover: it starts soon after the other ended, at about the
+  same unit price. Where a pack is unknown or changes to or from pieces, the prices say nothing,
+  and it must start within three months.
 
 Names are never compared pair by pair, and each is read to its end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.functions.text import spelling, typo_keys
@@ -24,6 +25,7 @@ from wagebasket.plans.study.observations import HAS_PACK, dated_prices
 from wagebasket.sources import materialize
 
 MAX_PAUSE_DAYS = 730
+MAX_UNPRICED_PAUSE_DAYS = 92
 MAX_PRICE_STEP = 1.3
 # Dates further than this from a code's main years of sales are placeholders or mistakes.
 MAX_GAP_YEARS = 10
@@ -143,16 +145,24 @@ def _listed_codes(categories: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _spans(codes: DataFrame) -> DataFrame:
-    """The day and unit price at which each spelling that is sold in one unit opens and closes."""
+    """The day, unit and unit price at which each spelling opens and closes.
+
+    The unit is null without a pack. Of the codes that open or close on one day, those with a pack
+    come first.
+    """
+
+    def event(end: str) -> str:
+        return f"struct({end}_date AS day, unit, {end}_price / price_value AS price)"
+
     return (
-        filter_not_null(codes, "price_value", "first_date")
+        filter_not_null(codes, "first_date")
+        .withColumn("unit", F.expr("nvl2(price_value, price_unit, NULL)"))
         .groupBy("spelling")
         .agg(
-            F.expr("if(min(price_unit) = max(price_unit), min(price_unit), NULL) AS price_unit"),
-            F.expr("min(struct(first_date AS day, first_price / price_value AS price)) AS opening"),
-            F.expr("max(struct(last_date AS day, last_price / price_value AS price)) AS closing"),
+            F.expr(f"min_by({event('first')}, struct(first_date, unit IS NULL, category_code))"),
+            F.expr(f"max_by({event('last')}, struct(last_date, unit IS NOT NULL, category_code))"),
         )
-        .where("price_unit IS NOT NULL")
+        .toDF("spelling", "opening", "closing")
     )
 
 
@@ -160,23 +170,33 @@ def _handovers(spans: DataFrame, max_pause_days: int, max_price_step: float) ->
     """Each spelling's ``predecessor``, if it has one.
 
     The spellings that share a typo key are at most one per letter and position. Their openings
-    and closings are sorted together, and each opening meets the latest closing before it. So
-    links run forward in time and form no circle. A long name has many typo keys, so spellings
-    travel as ids, and only the candidates get their text back, to rule out a clash of hashes.
+    and closings are sorted together, and each opening meets the latest closing before it, and the
+    latest in its own unit. So links run forward in time and form no circle. A long name has many
+    typo keys, so spellings travel as ids, and only the candidates get their text back, to rule
+    out a clash of hashes.
     """
     numbered = spans.withColumn("id", F.xxhash64("spelling"))
     events = (
         numbered.withColumn("typo_key", F.explode_outer(typo_keys("spelling")))
         .selectExpr("*", "stack(2, false, opening, true, closing) AS (closes, event)")
-        .select("typo_key", "price_unit", "id", "closes", "event.*")
+        .select("typo_key", "id", "closes", "event.*")
     )
-    in_time = Window.partitionBy("typo_key", "price_unit").orderBy("day", "closes", "id")
-    closed = F.expr("if(closes, struct(day, id, price), NULL)")
+
+    def latest_closing(*alike_in: str) -> Column:
+        in_time = Window.partitionBy(*alike_in).orderBy("day", "closes", "id")
+        return F.expr("last(if(closes, struct(day, id, unit, price), NULL), true)").over(in_time)
+
+    pause = F.datediff("day", "closed.day")
     step = F.expr("greatest(try_divide(price, closed.price), try_divide(closed.price, price))")
+    at_like_price = F.expr("unit = closed.unit") & (step <= max_price_step)
+    is_unpriced = F.expr("nvl(unit != closed.unit AND 'ks' IN (unit, closed.unit), true)")
+    closings = F.array(latest_closing("typo_key"), latest_closing("typo_key", "unit"))
     candidates = (
-        events.withColumn("closed", F.last(closed, ignorenulls=True).over(in_time))
+        events.withColumn("closings", closings)
         .where("NOT closes")
-        .where((F.datediff("day", "closed.day") <= max_pause_days) & (step <= max_price_step))
+        .withColumn("closed", F.explode("closings"))
+        .where(pause <= max_pause_days)
+        .where(at_like_price | (is_unpriced & (pause <= MAX_UNPRICED_PAUSE_DAYS)))
         .selectExpr("id", "closed.day AS ended", "closed.id AS earlier_id")
         .distinct()
         .join(numbered.select("id", "spelling"), "id")

@@ -45,6 +45,8 @@ SOURCE_COLUMNS = {
         "reason": "string",
     },
 }
+# Food codes that were entered by hand, and their prices, lie in tables of their own.
+SOURCE_COLUMNS |= {f"extra_{table}": SOURCE_COLUMNS[table] for table in ("categories", "prices")}
 
 # The columns without which the five questions of the study cannot be answered.
 STUDY_COLUMNS = {

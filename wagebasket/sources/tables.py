@@ -35,6 +35,16 @@ class Sources:
         """A source table. Parquet gets the declared schema, so that no footer is read for one."""
         return self._open(table, self.spark.read.schema(schema_of(table)))
 
+    def with_extra(self, table: str) -> DataFrame:
+        """``categories`` or ``prices``, together with the rows of the hand-entered food codes.
+
+        A hand-entered code that has since been listed in ``categories`` is described by that row.
+        """
+        listed, extra = self.read(table), self.read(f"extra_{table}")
+        if table == "categories":
+            extra = extra.join(listed, "code", "left_anti")
+        return listed.unionByName(extra)
+
     def check(self, needed: Mapping[str, Iterable[str]]) -> None:
         """Raise one ``SchemaError`` that names every needed column that is missing or mistyped.
 
