@@ -69,7 +69,7 @@ def payroll_figures(spark: SparkSession, data_dir: str) -> DataFrame:
         "payroll_year AS year_id",
         "value_type_code AS measure",
         "calculation_code AS basis",
-        "value AS amount",
+        "value AS `wage or no. of staff`",
     )
 
 
