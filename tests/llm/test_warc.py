@@ -69,6 +69,20 @@ def test_a_record_needs_only_its_offset_and_the_leading_dictionary(spark, tmp_pa
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_long_urls_are_archived_whole_but_cut_for_training(spark, tmp_path, monkeypatch):
+    train, sizes = zstandard.train_dictionary, []
+
+    def watched(size, samples, **options):
+        sizes.extend(map(len, samples))
+        return train(size, samples, **options)
+
+    monkeypatch.setattr(zstandard, "train_dictionary", watched)
+    urls = {i: f"http://a.example/{i}/{'x' * 500_000}" for i in range(2)}
+    write_warc(frame(spark, [(*page, "same") for page in urls.items()], PAGES), str(tmp_path))
+    assert max(sizes) < 40_000
+    assert dict(read_warc(spark, str(tmp_path)).select("page_id", "url").collect()) == urls
+
+
 def test_small_payloads_can_be_spared_from_revisits(spark, tmp_path):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     write_warc(frame(spark, rows, PAGES), str(tmp_path), min_revisit_bytes=3)

@@ -57,7 +57,7 @@ _RECORDS = pa.schema(
     }
 )
 
-_SAMPLE_BYTES = 16 << 10
+_SAMPLE_SIZE = 16 << 10
 _LEAST_SAMPLES = 16
 _READ_BYTES = 64 << 10
 _BATCH_BYTES = 8 << 20
@@ -77,7 +77,8 @@ def write_warc(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     a response and the others are revisits of it. The dictionary is trained on at most
-    ``sample_records`` records of up to 16 KiB each; it affects only the size of the archives.
+    ``sample_records`` records, cut to 16,384 bytes of payload and as many characters per url; it
+    affects only the size of the archives.
 
     Null html is an empty payload, and payloads of any length are kept whole. A null url becomes
     ``about:blank``; characters that a URI cannot hold are percent-encoded. A null id counts as
@@ -153,7 +154,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 def _sample(records: DataFrame, wanted: int, n_pages: int) -> list[dict]:
     drawn = records.withColumn("draw", uniform(F.col("page_id"), F.col("url")))
     likely = drawn.where(F.col("draw") * n_pages < 2 * wanted)
-    shortened = likely.withColumn("payload", F.substring("payload", 1, _SAMPLE_BYTES))
+    unbounded = ("payload", "url", "original_url")
+    shortened = likely.withColumns({name: F.substring(name, 1, _SAMPLE_SIZE) for name in unbounded})
     return [row.asDict() for row in shortened.orderBy("draw", "digest").take(wanted)]
 
 
