@@ -7,6 +7,9 @@ through all of them. This file belongs to ``wagebasket.llm``.
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from wagebasket.llm.jobs import SOURCE_WEIGHTS, TABLES, judged_by_labels, packed
 from wagebasket.llm.line_runs import remove_repeated_runs
 from wagebasket.llm.mixing import mix_sources
 from wagebasket.llm.near_duplicates import drop_near_duplicates
+from wagebasket.llm.stage_folder import StageFolder
+from wagebasket.session import build_session
 from wagebasket.sources.scratch import materialize
 
 COLUMNS = TABLES["documents"]
@@ -73,3 +78,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_in_folder(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Apply the stages as ``run`` does, but keep each result in ``folder`` under the stage's name.
+
+    Called again after a stop, it computes only the stages that had not finished. If ``documents``
+    or ``labels`` have changed since, it raises an error instead.
+    """
+    inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels")]
+    stored, results = StageFolder(spark, folder, inputs), {}
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = results[name] = stored.result(name, partial(stage, spark, docs, sf_dir))
+    return results
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="folder that gets a table per stage")
+    options = parser.parse_args(arguments)
+    for name, rows in run_in_folder(build_session(), options.data, options.output).items():
+        print(f"{name}\t{rows.count()}")
+
+
+if __name__ == "__main__":
+    main()

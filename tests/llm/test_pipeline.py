@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, frame, prose, token_ids
 from wagebasket.sources.scratch import materialize
@@ -46,3 +48,24 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    rows = [(i, prose(i, 30), None, "a", None) for i in range(5)]
+    frame(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    given = []
+
+    def drop_the_first(spark, docs, sf_dir):
+        given.append(sorted(row.doc_id for row in docs.collect()))
+        if len(given) == 2:
+            raise InterruptedError
+        return docs.where(docs.doc_id > given[-1][0])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, drop_the_first) for name in "ab"])
+    arguments = ["--data", str(tmp_path), "--output", f"{tmp_path}/stages"]
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert given == [[0, 1, 2, 3, 4], [1, 2, 3, 4], [1, 2, 3, 4]]
+    assert capsys.readouterr().out == "a\t4\nb\t3\n"
