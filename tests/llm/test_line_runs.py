@@ -5,21 +5,21 @@ import random
 from collections import defaultdict
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, frame, prose
+from tests.llm.corpus import ODD_TEXTS, frame, prose, words
 from wagebasket.llm import jobs, suffix_array
 from wagebasket.llm.line_runs import remove_repeated_runs
 from wagebasket.operators import joins
 
 
 def brute_force(rows: list[tuple], min_chars: int) -> list[tuple]:
-    """From every line on, the longest run that began earlier, if it is long enough."""
+    """From every line on, the longest run that began earlier, if it has a word and is long enough."""
     earlier, results = defaultdict(list), {}
     for doc_id, text in sorted(set(rows), key=by_id):
         lines, removed = (text or "").split("\n"), set()
         for i, line in enumerate(lines):
             runs = [os.path.commonprefix([lines[i:], other[j:]]) for other, j in earlier[line]]
             longest = max(runs, key=len, default=[])
-            if sum(len(each) + 1 for each in longest) >= min_chars:
+            if any(map(words, longest)) and sum(len(each) + 1 for each in longest) >= min_chars:
                 removed |= set(range(i, i + len(longest)))
             earlier[line].append((lines, i))
         kept = "\n".join(line for i, line in enumerate(lines) if i not in removed)
@@ -70,7 +70,21 @@ def test_deletions_equal_brute_force(spark, monkeypatch):
     assert sorted(found.select(*columns).collect(), key=by_id) == sorted(expected, key=by_id)
 
 
+def test_short_lines_go_between_unrepeated_neighbours_but_blank_ones_stay(spark):
+    text = "a{0}\nAll rights reserved.\nb{0}\n\n\r\nc{0}\nx\n\nd{0}"
+    found = remove_repeated_runs(frame(spark, [(i, text.format(i)) for i in (1, 2)]))
+    expected = [(1, text.format(1), 0), (2, "a2\nb2\n\n\r\nc2\nd2", 3)]
+    assert_same_rows(found.select("doc_id", "text", "n_removed_lines").collect(), expected)
+
+
+def test_blank_lines_go_only_within_a_repeated_run_that_has_a_word(spark):
+    rng, lines = random.Random(2), ["", "", "", " ", "\r", "a", "b", "é🙂"]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 9))) for _ in range(120)]
+    rows = [*enumerate([*ODD_TEXTS, *ODD_TEXTS, *texts])]
+    assert sorted(remove_repeated_runs(frame(spark, rows)).collect()) == brute_force(rows, 0)
+
+
 def test_the_job_equals_brute_force(spark, sample_dir):
     docs = jobs.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     found = jobs.deduplicated_lines(spark, sample_dir).collect()
-    assert sorted(found) == sorted(brute_force(docs, 50))
+    assert sorted(found) == sorted(brute_force(docs, 0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagebasket.llm.columns import array_sum, bind, text_of
+from wagebasket.llm.columns import WORD, array_sum, bind, text_of
 from wagebasket.llm.frames import join_fields, lookup_table, overall_total, with_fields
 from wagebasket.llm.suffix_array import suffix_array
 from wagebasket.operators.ordered import running_total
@@ -24,14 +24,15 @@ _LAST = (1 << 63) - 1
 
 
 def remove_repeated_runs(
-    docs: DataFrame, min_chars: int = 50, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, min_chars: int = 2, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Delete every line that lies in a run of lines which also begins at an earlier place.
 
-    A run counts if it has ``min_chars`` characters, with one for each line break, so a long line
-    is a run by itself, while a short one goes only together with its neighbours. Earlier means in
-    a document with a smaller id, or further up in the same. Lines end at line feeds, and are
-    compared by a 96-bit hash and their length.
+    A run counts if it holds a word. So every later copy of a line with a word goes, however short,
+    while a blank line goes only together with its neighbours. A larger ``min_chars`` spares runs
+    of fewer characters, with one for each line break. Earlier means in a document with a smaller
+    id, or further up in the same. Lines end at line feeds, and are compared by a 96-bit hash and
+    their length.
 
     Every row is returned, with its text shortened and with ``n_removed_lines`` and
     ``removed_runs``, an array of line numbers ``first`` and ``end``, from 0 with the end excluded.
@@ -63,7 +64,8 @@ def _lines(docs: DataFrame, keys: dict[str, Column], text_column: str) -> DataFr
 
     def symbol(line: Column) -> Column:
         chars = (F.length(line) + 1).alias("chars")
-        return F.struct(F.xxhash64(line).alias("id"), F.hash(line).alias("check"), chars)
+        has_word = line.rlike(WORD).alias("has_word")
+        return F.struct(F.xxhash64(line).alias("id"), F.hash(line).alias("check"), chars, has_word)
 
     texts = docs.select(
         *(key.alias(name) for name, key in keys.items()), text_of(text_column).alias("text")
@@ -75,7 +77,7 @@ def _lines(docs: DataFrame, keys: dict[str, Column], text_column: str) -> DataFr
 
 
 def _repeatable_stretches(lines: DataFrame, min_chars: int) -> DataFrame:
-    """Each long enough stretch of consecutive lines: its place, ``n_lines`` and ``symbols``."""
+    """Each stretch of consecutive lines that is a run: its place, ``n_lines`` and ``symbols``."""
     skipped = F.col("line") - F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("line"))
     return (
         lines.withColumn("stretch", skipped)
@@ -86,7 +88,7 @@ def _repeatable_stretches(lines: DataFrame, min_chars: int) -> DataFrame:
             F.sum("symbol.chars").alias("chars"),
             F.sort_array(F.collect_list(F.struct("line", "symbol")))["symbol"].alias("symbols"),
         )
-        .where(F.col("chars") >= min_chars)
+        .where((F.col("chars") >= min_chars) & F.array_contains("symbols.has_word", True))
         .select(*_PLACE, "n_lines", "symbols")
     )
 
@@ -120,11 +122,19 @@ def _symbols_of_first_stretches(stretches: DataFrame, min_chars: int) -> DataFra
     def lines_within_a_run_of(chars: str) -> Column:
         return F.count("*").over(stretch.orderBy(chars).rangeBetween(0, min_chars - 1))
 
-    begins_a_run = F.max("through").over(stretch) - F.col("before") >= min_chars
+    # Taken from the end backwards, since a frame that only grows costs linear time.
+    from_here_on = stretch.orderBy(F.desc("position"))
+    further_on = from_here_on.rowsBetween(Window.unboundedPreceding, -1)
+    word = F.min(F.when(F.col("symbol.has_word"), F.col("position")))
+    through_a_word = word.over(from_here_on) - F.col("position") + 1
+    before_the_next_word = F.coalesce(word.over(further_on), "end") - F.col("position")
+
+    has_the_chars = F.max("through").over(stretch) - F.col("before") >= min_chars
+    shortest = F.greatest(lines_within_a_run_of("before"), through_a_word)
     return placed.select(
         *lines.columns,
-        F.when(begins_a_run, lines_within_a_run_of("before")).alias("shortest"),
-        lines_within_a_run_of("through").alias("longest"),
+        F.when(has_the_chars & through_a_word.isNotNull(), shortest).alias("shortest"),
+        F.greatest(lines_within_a_run_of("through"), before_the_next_word).alias("longest"),
     )
 
 
