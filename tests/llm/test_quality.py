@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, words
-from wagebasket.llm import jobs
+from wagebasket.llm import jobs, quality
 from wagebasket.llm.quality import fit_ngram_ratios, judge_quality, ngram_hashes
+from wagebasket.operators import joins
 
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -66,6 +67,53 @@ def test_held_out_documents_are_told_apart(spark, sample_dir):
     assert kept[0] <= 0.1
 
 
+def test_word_stutter_is_rejected_though_the_base_rules_pass_it(spark, sample_dir):
+    docs, labels = (jobs.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    # Corrupted texts, made up for the test.
+    texts = [
+        " ".join(word for word in sentence.split() for _ in range(times))
+        for sentence in ("The of and to in is that it was a with", prose(0, 11))
+        for times in (2, 5, 8)
+    ]
+    corpus = docs.select("doc_id", "text").union(frame(spark, [*enumerate(texts, -len(texts))]))
+    found = jobs.judged_by_labels(corpus, labels).where("doc_id < 0")
+    assert found.select("base_failed", "kept").collect() == [(False, False)] * len(texts)
+
+
+def test_the_table_grows_with_the_distinct_ngrams(spark, monkeypatch):
+    def buckets_for(n_words: int, copies: int = 1) -> int:
+        docs = frame(spark, [(0, " ".join(f"w{i}" for i in range(n_words)))] * copies)
+        return fit_ngram_ratios(docs, frame(spark, [])).buckets
+
+    assert buckets_for(10) == 1 << 20
+    monkeypatch.setattr(quality, "MIN_BUCKETS", 16)
+    assert [buckets_for(1500, 16), buckets_for(24_000)] == [1 << 10, 1 << 14]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_a_sparse_table_scores_alike_by_broadcast_and_shuffle(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    docs = frame(spark, [(i, prose(i % 5, 300 + i // 6)) for i in range(7)], clashing="page slot")
+    ratios = fit_ngram_ratios(docs.where("doc_id != 4"), docs.where("doc_id < 2"))
+    buckets = F.transform(ngram_hashes(F.col("text")), lambda n: F.pmod(n, F.lit(ratios.buckets)))
+    rows = judge_quality(docs, ratios).withColumn("buckets", buckets).collect()
+    raw = Counter(bucket for row in rows if row.doc_id != 4 for bucket in row.buckets)
+    trusted = Counter(bucket for row in rows if row.doc_id < 2 for bucket in row.buckets)
+    share = trusted.total() / raw.total()
+    assert sorted((row.doc_id, row.page) for row in rows) == [(i, "mine") for i in range(7)]
+    for row in rows:
+        logs = [math.log((trusted[n] + 5) / (share * raw[n] + 5)) for n in row.buckets]
+        assert row.log_ratio == pytest.approx(sum(logs) / len(logs), abs=1e-6)
+
+
+def test_the_threshold_lies_in_the_gap_that_misjudges_the_fewest(spark):
+    rows = [(-3.0, False), (-2.0, False), (0.25, False), (None, False), (-1.25, None)]
+    rows += [(score, True) for score in (-1.0, -1.0, 0.0, 0.5)]
+    judged, is_good = frame(spark, rows, "log_ratio double, good boolean"), F.col("good")
+    assert quality.fit_threshold(judged, is_good) == pytest.approx(-1.5, abs=0.01)
+    assert quality.fit_threshold(judged.where(is_good), is_good) == quality.DEFAULT_THRESHOLD
+
+
 def test_the_job_gives_every_document_its_figures(spark, sample_dir):
     docs = jobs.read_table(spark, sample_dir, "documents").collect()
     found = jobs.document_quality(spark, sample_dir).select("doc_id", *FIGURES)

@@ -5,18 +5,20 @@ A job takes a session and a folder with ``<table>.parquet`` for the tables in ``
 
 from __future__ import annotations
 
+import math
 import os
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagebasket.llm.frames import join_fields
 from wagebasket.llm.inner_products import top_inner_products
 from wagebasket.llm.line_runs import remove_repeated_runs
 from wagebasket.llm.mixing import mix_sources
 from wagebasket.llm.near_duplicates import near_duplicate_components
 from wagebasket.llm.packing import pack_examples
-from wagebasket.llm.quality import fit_ngram_ratios, judge_quality
+from wagebasket.llm.quality import fit_ngram_ratios, fit_threshold, judge_quality, reject_stutter
 from wagebasket.llm.secret_scan import (
     PATTERN_KINDS,
     find_secrets,
@@ -138,9 +140,23 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def judged_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Judge all documents, trusting those that are labelled as good and not as toxic."""
-    trusted = labels.where("quality = 1 AND NOT toxic <=> 1")
-    return judge_quality(docs, fit_ngram_ratios(docs, trusted))
+    """Judge all documents, trusting those that are labelled as good and not as toxic.
+
+    A tenth of those is held out. With all other labelled documents that no rule rejects, it sets
+    the threshold, which has to follow the corpus because the scores spread as the counts grow.
+    """
+    trusted = labels.where("quality = 1 AND NOT toxic <=> 1 AND pmod(xxhash64(doc_id), 10) > 0")
+    ratios = fit_ngram_ratios(docs, trusted)
+    held_out = (
+        labels.where("quality IN (0, 1)")
+        .join(trusted.select("doc_id"), "doc_id", "left_anti")
+        .groupBy("doc_id")
+        .agg(F.min("quality").alias("quality"))
+    )
+    texts = join_fields(docs, held_out, {"doc_id": F.col("doc_id")}, "inner")
+    undecided = reject_stutter(judge_quality(texts, ratios, -math.inf)).where("kept")
+    threshold = fit_threshold(undecided, F.col("quality") == 1)
+    return reject_stutter(judge_quality(docs, ratios, threshold))
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

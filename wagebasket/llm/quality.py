@@ -1,33 +1,35 @@
 """Keeping documents that read like trusted text, by hashed n-gram likelihoods (Xie et al. 2023).
 
-Tokens and pairs of tokens are hashed into a fixed number of buckets. One multinomial over the
-buckets is counted on the trusted documents and one on the whole corpus. A document's score is the
-mean log ratio of the two over its n-grams: about 0 or above for text like the trusted, and far
-below for what only the raw corpus has. Everything here runs in the JVM.
+Tokens and pairs of tokens are hashed into buckets, whose number grows with the corpus's distinct
+n-grams. One multinomial over the buckets is counted on the trusted documents and one on the whole
+corpus. A document's score is the mean log ratio of the two over its n-grams: about 0 or above for
+text like the trusted, and far below for what only the raw corpus has. Everything here runs in the
+JVM.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.llm.columns import (
-    MICRO,
-    WORD,
-    array_sum,
-    bind,
-    constant_array,
-    text_of,
-    with_follower,
-    words_of,
-)
+from wagebasket.llm.columns import MICRO, WORD, array_sum, bind, text_of, with_follower, words_of
 from wagebasket.llm.frames import join_fields, with_fields
+from wagebasket.operators import joins
+from wagebasket.sources.scratch import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+DEFAULT_THRESHOLD = -0.25
+
+MIN_BUCKETS = 1 << 20
+# Nearly all distinct n-grams are rare, so a few to a bucket seldom put one beside a common one.
+NGRAMS_PER_BUCKET = 4
+_PAGE_BITS = 10
+_BUCKET_BYTES = 4
+_STEPS_PER_NAT = 100
 
 # Runs of punctuation are tokens of their own and case is kept, since both tell junk from prose.
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
@@ -39,40 +41,53 @@ _WINDOW = 8
 
 @dataclass(frozen=True)
 class NgramRatios:
-    """For each bucket, the log of its trusted over its raw probability, in millionths."""
-
-    log_ratios: tuple[int, ...]
+    """For each bucket, the log of its trusted over its raw probability, in millionths.
 
-    def score(self, text: Column) -> Column:
-        """The mean log ratio of a text's n-grams, in nats; null if it has none."""
-        table, buckets = constant_array(self.log_ratios), len(self.log_ratios)
-
-        def mean(ngrams: Column) -> Column:
-            total = F.aggregate(
-                ngrams,
-                F.lit(0).cast("long"),
-                lambda so_far, ngram: so_far + table[F.pmod(ngram, F.lit(buckets))],
-            )
-            return F.try_divide(total, F.size(ngrams)) / MICRO
+    ``pages`` has an array ``log_ratios`` for each ``page`` of consecutive buckets, which takes far
+    less memory than a row for each bucket. It is None if every ratio is 1.
+    """
 
-        return bind(ngram_hashes(text), mean)
+    buckets: int
+    pages: DataFrame | None
+
+    def scored(self, docs: DataFrame, text: Column) -> DataFrame:
+        """Add ``log_ratio``, the mean over a text's n-grams, in nats; null if it has none."""
+        if self.pages is None:
+            return docs.withColumn("log_ratio", F.when(text.rlike(WORD), 0.0))
+        fits = self.buckets * _BUCKET_BYTES <= joins.MAX_BROADCAST_BYTES
+        keys = {"text_hash": F.xxhash64(text), "text_check": F.hash(text)}
+        bucket = _bucket_of(F.col("ngram"), self.buckets)
+        log_ratio = F.coalesce(F.get("log_ratios", F.col("slot")), F.lit(0))
+        scores = (
+            docs.select(*(key.alias(name) for name, key in keys.items()), text.alias("text"))
+            .select(*keys, F.explode(ngram_hashes(F.col("text"))).alias("ngram"))
+            .select(*keys, _page_of(bucket).alias("page"), _slot_of(bucket).alias("slot"))
+            .join(F.broadcast(self.pages) if fits else self.pages, "page", "left")
+            .groupBy(*keys)
+            .agg((F.sum(log_ratio) / F.count("*") / MICRO).alias("log_ratio"))
+        )
+        return join_fields(docs, scores, keys, "left")
 
 
 def ngram_hashes(text: Column) -> Column:
     """A hash of each token, and of each token with the next or with the end of the text."""
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token))
-    return bind(tokens, lambda hashes: F.concat(hashes, with_follower(hashes, 1, F.hash)))
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    hashed = F.transform(tokens, lambda token: F.xxhash64(token))
+    return bind(hashed, lambda hashes: F.concat(hashes, with_follower(hashes, 1, F.xxhash64)))
 
 
 def fit_ngram_ratios(
     docs: DataFrame,
     trusted_ids: DataFrame,
-    buckets: int = 10_000,
+    buckets: int | None = None,
     smoothing: float = 5.0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> NgramRatios:
-    """Count both multinomials in one pass over all documents. Only bucket totals are collected.
+    """Size the table in one pass over all documents, and count both multinomials in another.
+
+    Unless given, ``buckets`` doubles from ``MIN_BUCKETS`` until there is one for every
+    ``NGRAMS_PER_BUCKET`` distinct n-grams, without an upper limit.
 
     ``trusted_ids`` names the trusted documents in its ``id_column``; null, repeated and unknown
     ids there change nothing. ``smoothing`` is added to a bucket's trusted count and to the count
@@ -82,24 +97,52 @@ def fit_ngram_ratios(
     trusted = trusted_ids.select(F.col(id_column).alias("id"), F.lit(1).alias("trusted")).distinct()
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     marked = join_fields(texts, trusted, {"id": F.col("id")}, "left")
+    ngrams = marked.select("trusted", F.explode(ngram_hashes(F.col("text"))).alias("ngram"))
+    in_trusted, in_raw = F.count("trusted"), F.count("*")
+    n_trusted, n_raw, n_distinct = ngrams.agg(
+        in_trusted, in_raw, F.approx_count_distinct("ngram")
+    ).first()
+    if buckets is None:
+        buckets = max(MIN_BUCKETS, 1 << (n_distinct // NGRAMS_PER_BUCKET).bit_length())
+    if not n_trusted:
+        return NgramRatios(buckets, None)
+    ratio = (in_trusted + smoothing) / (n_trusted / n_raw * in_raw + smoothing)
+    log_ratios = ngrams.groupBy(_bucket_of(F.col("ngram"), buckets).alias("bucket")).agg(
+        F.rint(MICRO * F.log(ratio)).cast("int").alias("log_ratio")
+    )
+    return NgramRatios(buckets, materialize(_paged(log_ratios)))
+
+
+def fit_threshold(judged: DataFrame, is_good: Column) -> float:
+    """The ``log_ratio`` that misjudges the fewest rows, in the middle of the widest such gap.
+
+    The rows must not have been trusted in the fit, which raises their scores. Only counts per
+    hundredth of a nat are collected. Without both good and bad rows it is ``DEFAULT_THRESHOLD``.
+    """
     counts = (
-        marked.select("trusted", F.explode(ngram_hashes(F.col("text"))).alias("ngram"))
-        .groupBy(F.pmod("ngram", F.lit(buckets)))
-        .agg(F.count("trusted").alias("trusted"), F.count("*").alias("raw"))
+        judged.groupBy(F.floor(F.col("log_ratio") * _STEPS_PER_NAT).alias("step"))
+        .agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad"))
         .collect()
     )
-    share = sum(row.trusted for row in counts) / max(1, sum(row.raw for row in counts))
-    log_ratios = [0] * buckets
-    for bucket, in_trusted, in_raw in counts:
-        ratio = (in_trusted + smoothing) / (share * in_raw + smoothing)
-        log_ratios[bucket] = round(MICRO * math.log(ratio))
-    return NgramRatios(tuple(log_ratios))
+    steps = sorted(row for row in counts if row.step is not None and row.good + row.bad)
+    errors = sum(row.bad for row in steps)
+    if not errors or not any(row.good for row in steps):
+        return DEFAULT_THRESHOLD
+    cuts = [(errors, 0, min(DEFAULT_THRESHOLD, steps[0].step / _STEPS_PER_NAT))]
+    for below, above in pairwise(steps):
+        errors += below.good - below.bad
+        middle = (below.step + 1 + above.step) / 2 / _STEPS_PER_NAT
+        cuts.append((errors, below.step - above.step, middle))
+    return min(cuts)[-1]
 
 
 def judge_quality(
-    docs: DataFrame, ratios: NgramRatios, threshold: float = -0.25, text_column: str = "text"
+    docs: DataFrame,
+    ratios: NgramRatios,
+    threshold: float = DEFAULT_THRESHOLD,
+    text_column: str = "text",
 ) -> DataFrame:
-    """Add each document's figures and whether it is ``kept``, without a shuffle.
+    """Add each document's figures and whether it is ``kept``.
 
     ``n_words``, ``word_chars``  words between ASCII white space, and the code points in them
     ``n_symbols``                characters among ``#*$%&|<>``
@@ -125,15 +168,58 @@ def judge_quality(
             "n_repeat_words": bind(_window_hashes(words), _words_in_repeated_windows),
         }
         longs = (count.cast("long").alias(name) for name, count in counts.items())
-        return F.struct(*longs, ratios.score(text).alias("log_ratio"))
+        return F.struct(*longs)
 
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     failed = (F.col("n_words") < MIN_WORDS) | is_repetitive
-    return with_fields(docs, bind(words_of(text), figures)).withColumns(
+    return with_fields(ratios.scored(docs, text), bind(words_of(text), figures)).withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= threshold)}
     )
 
 
+def reject_stutter(judged: DataFrame, text_column: str = "text") -> DataFrame:
+    """Clear ``kept`` where over 30 % of the words are followed by the same word again.
+
+    Up to eight equal words in a row repeat no window, and such a text has so few distinct n-grams
+    that its score can be that of prose, however many buckets there are.
+    """
+    doubled = with_follower(words_of(text_of(text_column)), 1, lambda word, later: word == later)
+    n_doubled = F.size(F.filter(doubled, lambda is_doubled: is_doubled)).cast("long")
+    is_fluent = 100 * n_doubled <= MAX_REPEAT_PERCENT * F.col("n_words")
+    return judged.withColumn("kept", F.col("kept") & is_fluent)
+
+
+def _bucket_of(ngram: Column, buckets: int) -> Column:
+    return F.pmod(ngram, F.lit(buckets))
+
+
+def _page_of(bucket: Column) -> Column:
+    return F.shiftright(bucket, _PAGE_BITS)
+
+
+def _slot_of(bucket: Column) -> Column:
+    return bucket.bitwiseAND((1 << _PAGE_BITS) - 1).cast("int")
+
+
+def _paged(log_ratios: DataFrame) -> DataFrame:
+    """Each page's ratios up to its last bucket in use, with 0 for the unused ones between."""
+
+    def filled(entries: Column) -> Column:
+        def after_its_gap(entry: Column, i: Column) -> Column:
+            gap = entry["slot"] - F.coalesce(F.get(entries, i - 1)["slot"] + 1, F.lit(0))
+            return F.concat(F.array_repeat(F.lit(0), gap), F.array(entry["log_ratio"]))
+
+        return F.flatten(F.transform(entries, after_its_gap))
+
+    page, slot = _page_of(F.col("bucket")), _slot_of(F.col("bucket")).alias("slot")
+    return (
+        log_ratios.repartition(page)
+        .groupBy(page.alias("page"))
+        .agg(F.sort_array(F.collect_list(F.struct(slot, "log_ratio"))).alias("entries"))
+        .select("page", bind(F.col("entries"), filled).alias("log_ratios"))
+    )
+
+
 def _count_repeats(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
