@@ -59,7 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included and null texts as empty, and list the pieces."""
+    """Pack every row, repeats included and null texts as empty, and give each piece with its ids."""
     return packed_pieces(docs)
 
 

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, frame, prose, token_ids
+from tests.llm.corpus import ODD_TEXTS, frame, prose, token_ids, unpacked
+from wagebasket.llm import jobs
 from wagebasket.sources.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -44,6 +46,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert not any(expected.values())
 
 
+def test_the_last_stage_stores_the_token_ids_and_the_listing_job_does_not(spark, tmp_path):
+    texts = [prose(0, 3000), prose(1, 40), prose(2, 700), None]
+    docs = frame(spark, [(i, text, None, "a", None) for i, text in enumerate(texts)], DOCUMENTS)
+    stored = materialize(corpus_pipeline.pack_into_sequences(spark, docs, str(tmp_path)))
+    found = [[] for _ in texts]
+    for piece in sorted(stored.collect(), key=lambda piece: piece.start):
+        assert zlib.crc32(piece.ids) == piece.ids_crc32
+        found[piece.doc_id] += unpacked(piece.ids)
+    assert found == [[*ids, 1] for ids in token_ids("byte_bpe_50k", texts)]
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert [*jobs.packed_documents(spark, str(tmp_path)).columns, "ids"] == stored.columns
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")

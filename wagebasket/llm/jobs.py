@@ -112,7 +112,7 @@ def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences, and list where each piece lies."""
-    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,17 +160,23 @@ def judged_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, and give each piece with a checksum of the ids in its sequence."""
+    """Pack documents, and give each piece with its place, its ``ids`` and their checksum.
+
+    ``ids`` holds little-endian unsigned 32-bit integers. Joined in the order of ``offset``, the
+    pieces of a ``sequence_id`` are that sequence without its padding.
+    """
     tokenizer = _tokenizer_path(tokenizer_dir, "byte_bpe_50k.json")
     sequences = pack_examples(docs, tokenizer, end_id=1, max_padding=16)
+    piece_ids = "substring(ids, int(4 * offset + 1), int(4 * length))"
     return sequences.select("sequence_id", "ids", F.inline("pieces")).selectExpr(
         "doc_id",
         "start",
         "length",
-        "crc32(substring(ids, int(4 * offset + 1), int(4 * length))) AS ids_crc32",
+        f"crc32({piece_ids}) AS ids_crc32",
         "doc_tokens",
         "sequence_id",
         "offset",
+        f"{piece_ids} AS ids",
     )
 
 
