@@ -27,7 +27,7 @@ def lookup_table(df: DataFrame) -> DataFrame:
 
 def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns. Filters on them will not compute it again."""
-    spare = _unused_name(df)
+    spare = unused_name(df)
     computed = df.withColumn(spare, F.explode(F.array(fields)))
     names = computed.schema[spare].dataType.names
     return computed.drop(*names).select("*", f"{spare}.*").drop(spare)
@@ -37,7 +37,7 @@ def join_fields(
     df: DataFrame, lookup: DataFrame, keys: Mapping[str, Column], how: str
 ) -> DataFrame:
     """Add the other columns of ``lookup``, whose key columns equal these expressions on ``df``."""
-    hidden = {name: _unused_name(df) + name for name in keys}
+    hidden = {name: unused_name(df) + name for name in keys}
     added = [name for name in lookup.columns if name not in keys]
     keyed = df.withColumns({hidden[name]: key for name, key in keys.items()}).drop(*added)
     side = lookup_table(lookup.withColumnsRenamed(hidden))
@@ -61,5 +61,6 @@ def task_count(df: DataFrame, bytes_per_task: int) -> int:
     return cores * max(1, math.ceil(size / bytes_per_task / cores))
 
 
-def _unused_name(df: DataFrame) -> str:
+def unused_name(df: DataFrame) -> str:
+    """A name for a working column that clashes with no column of ``df``."""
     return "_" * (1 + max(map(len, df.columns)))

@@ -12,12 +12,15 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagebasket.llm.byte_pairs import Vocabulary, decode_ids, encode_texts, packed_ids
 from wagebasket.llm.frames import join_fields
 from wagebasket.llm.inner_products import top_inner_products
+from wagebasket.llm.lexical_search import rank_documents
 from wagebasket.llm.line_runs import remove_repeated_runs
 from wagebasket.llm.mixing import mix_sources
 from wagebasket.llm.near_duplicates import near_duplicate_components
 from wagebasket.llm.packing import pack_examples
+from wagebasket.llm.periodic_runs import find_periodic_runs, strongest_run
 from wagebasket.llm.quality import fit_ngram_ratios, fit_threshold, judge_quality, reject_stutter
 from wagebasket.llm.secret_scan import (
     PATTERN_KINDS,
@@ -35,6 +38,7 @@ TABLES = {
     "labels": ("doc_id", "quality", "toxic"),
     "pages": ("page_id", "url", "html"),
     "embeddings": ("vec_id", "embedding"),
+    "benchmark": ("item_id", "text"),
 }
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -134,6 +138,26 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def encoded_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document and decode it again, with a digest of its ids and of what came back."""
+    vocabulary = Vocabulary.from_file(_tokenizer_path(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
+    ids = F.col("ids")
+    return encode_texts(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(packed_ids(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2(decode_ids(ids, vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents of all that match its terms best."""
+    items, docs = (read_table(spark, data_dir, table) for table in ("benchmark", "documents"))
+    return rank_documents(items, docs)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The columns of a corpus table that the jobs know."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet").select(*TABLES[table])
@@ -180,6 +204,25 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     )
 
 
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each row's number of periodic runs, its strongest one, and digests of all and of the rest.
+
+    ``exponent_milli`` says in thousandths how often the strongest run's period fits into it.
+    """
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
+    )
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("strongest", strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def crosscheck_sql() -> dict[str, str]:
     """DuckDB statements of the results that SQL can state, by the name of the job."""
     statements = (files(__package__) / "sql").iterdir()
