@@ -81,13 +81,22 @@ def test_word_stutter_is_rejected_though_the_base_rules_pass_it(spark, sample_di
 
 
 def test_the_table_grows_with_the_distinct_ngrams(spark, monkeypatch):
-    def buckets_for(n_words: int, copies: int = 1) -> int:
+    def buckets_for(n_words: int, copies: int = 1, **options) -> int:
         docs = frame(spark, [(0, " ".join(f"w{i}" for i in range(n_words)))] * copies)
-        return fit_ngram_ratios(docs, frame(spark, [])).buckets
+        return fit_ngram_ratios(docs, docs, **options).buckets
 
     assert buckets_for(10) == 1 << 20
     monkeypatch.setattr(quality, "MIN_BUCKETS", 16)
     assert [buckets_for(1500, 16), buckets_for(24_000)] == [1 << 10, 1 << 14]
+    assert buckets_for(24_000, sizing_documents=0) == 16
+
+
+def test_texts_are_scored_where_they_lie(spark):
+    docs = spark.range(9).selectExpr("id AS doc_id", "repeat('a b ', int(id)) AS text")
+    judged = judge_quality(docs, fit_ngram_ratios(docs, docs.where("doc_id < 5"), 64))
+    own_plan = [line for line in plan_of(judged).splitlines() if not line.strip().startswith(":")]
+    assert not any("Exchange" in line or "Join" in line for line in own_plan)
+    assert sum("transform(array(Subquery" in line for line in own_plan) == 1
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
@@ -111,7 +120,9 @@ def test_the_threshold_lies_in_the_gap_that_misjudges_the_fewest(spark):
     rows += [(score, True) for score in (-1.0, -1.0, 0.0, 0.5)]
     judged, is_good = frame(spark, rows, "log_ratio double, good boolean"), F.col("good")
     assert quality.fit_threshold(judged, is_good) == pytest.approx(-1.5, abs=0.01)
-    assert quality.fit_threshold(judged.where(is_good), is_good) == quality.DEFAULT_THRESHOLD
+    assert quality.fit_threshold(judged.where(is_good), is_good) == -1
+    for one_sided in (judged.where("good AND log_ratio >= 0"), judged.where(~is_good)):
+        assert quality.fit_threshold(one_sided, is_good) == quality.DEFAULT_THRESHOLD
 
 
 def test_the_job_gives_every_document_its_figures(spark, sample_dir):

@@ -168,6 +168,9 @@ def judged_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     A tenth of those is held out. With all other labelled documents that no rule rejects, it sets
     the threshold, which has to follow the corpus because the scores spread as the counts grow.
+
+    A label with a null id or quality counts for nothing, and a null ``toxic`` means not toxic.
+    Without labels only the rules decide. The documents are treated as by ``judge_quality``.
     """
     trusted = labels.where("quality = 1 AND NOT toxic <=> 1 AND pmod(xxhash64(doc_id), 10) > 0")
     ratios = fit_ngram_ratios(docs, trusted)

@@ -1,35 +1,48 @@
 """Keeping documents that read like trusted text, by hashed n-gram likelihoods (Xie et al. 2023).
 
-Tokens and pairs of tokens are hashed into buckets, whose number grows with the corpus's distinct
-n-grams. One multinomial over the buckets is counted on the trusted documents and one on the whole
-corpus. A document's score is the mean log ratio of the two over its n-grams: about 0 or above for
-text like the trusted, and far below for what only the raw corpus has. Everything here runs in the
-JVM.
+Tokens and pairs of tokens are hashed into buckets. One multinomial over the buckets is counted on
+all trusted documents and one on the whole corpus. A document's score is the mean log ratio of the
+two over its n-grams: about 0 or above for text like the trusted, and far below for what only the
+raw corpus has. Every task holds all ratios and scores a text within its row, so no n-gram is ever
+shuffled. Everything here runs in the JVM.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.llm.columns import MICRO, WORD, array_sum, bind, text_of, with_follower, words_of
-from wagebasket.llm.frames import join_fields, with_fields
-from wagebasket.operators import joins
-from wagebasket.sources.scratch import materialize
+from wagebasket.llm.columns import (
+    MICRO,
+    WORD,
+    array_sum,
+    bind,
+    text_of,
+    uniform,
+    with_follower,
+    words_of,
+)
+from wagebasket.llm.frames import lookup_table, task_count, with_fields
+from wagebasket.llm.shared_array import SharedArray
+from wagebasket.sources.scratch import measured
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 DEFAULT_THRESHOLD = -0.25
 
+# The ratios take four bytes a bucket in every task.
 MIN_BUCKETS = 1 << 20
+MAX_BUCKETS = 1 << 24
 # Nearly all distinct n-grams are rare, so a few to a bucket seldom put one beside a common one.
 NGRAMS_PER_BUCKET = 4
-_PAGE_BITS = 10
-_BUCKET_BYTES = 4
+# A counting task sends one row per bucket at most, so it should see much text.
+_STORED_BYTES_PER_TASK = 1 << 30
 _STEPS_PER_NAT = 100
+# Without bad examples, the threshold may reject this share of the good ones.
+_GOOD_SHARE_AT_RISK = 0.001
 
 # Runs of punctuation are tokens of their own and case is kept, since both tell junk from prose.
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
@@ -43,30 +56,25 @@ _WINDOW = 8
 class NgramRatios:
     """For each bucket, the log of its trusted over its raw probability, in millionths.
 
-    ``pages`` has an array ``log_ratios`` for each ``page`` of consecutive buckets, which takes far
-    less memory than a row for each bucket. It is None if every ratio is 1.
+    ``log_ratios`` is None if every ratio is 1.
     """
 
     buckets: int
-    pages: DataFrame | None
+    log_ratios: SharedArray | None
 
     def scored(self, docs: DataFrame, text: Column) -> DataFrame:
         """Add ``log_ratio``, the mean over a text's n-grams, in nats; null if it has none."""
-        if self.pages is None:
+
+        def mean(table: Column) -> Column:
+            def log_ratio(ngram: Column) -> Column:
+                return F.coalesce(table[_bucket_of(ngram, self.buckets)], F.lit(0))
+
+            logs = F.transform(ngram_hashes(text), log_ratio)
+            return bind(logs, lambda each: F.try_divide(array_sum(each), F.size(each)) / MICRO)
+
+        if self.log_ratios is None:
             return docs.withColumn("log_ratio", F.when(text.rlike(WORD), 0.0))
-        fits = self.buckets * _BUCKET_BYTES <= joins.MAX_BROADCAST_BYTES
-        keys = {"text_hash": F.xxhash64(text), "text_check": F.hash(text)}
-        bucket = _bucket_of(F.col("ngram"), self.buckets)
-        log_ratio = F.coalesce(F.get("log_ratios", F.col("slot")), F.lit(0))
-        scores = (
-            docs.select(*(key.alias(name) for name, key in keys.items()), text.alias("text"))
-            .select(*keys, F.explode(ngram_hashes(F.col("text"))).alias("ngram"))
-            .select(*keys, _page_of(bucket).alias("page"), _slot_of(bucket).alias("slot"))
-            .join(F.broadcast(self.pages) if fits else self.pages, "page", "left")
-            .groupBy(*keys)
-            .agg((F.sum(log_ratio) / F.count("*") / MICRO).alias("log_ratio"))
-        )
-        return join_fields(docs, scores, keys, "left")
+        return self.log_ratios.with_column(docs, "log_ratio", mean)
 
 
 def ngram_hashes(text: Column) -> Column:
@@ -81,43 +89,49 @@ def fit_ngram_ratios(
     trusted_ids: DataFrame,
     buckets: int | None = None,
     smoothing: float = 5.0,
+    sizing_documents: int = 10_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> NgramRatios:
-    """Size the table in one pass over all documents, and count both multinomials in another.
+    """Count both multinomials in one pass over all documents.
 
-    Unless given, ``buckets`` doubles from ``MIN_BUCKETS`` until there is one for every
-    ``NGRAMS_PER_BUCKET`` distinct n-grams, without an upper limit.
+    The trusted text limits how many buckets can be told apart. So unless given, ``buckets`` doubles
+    from ``MIN_BUCKETS`` up to ``MAX_BUCKETS`` until there is one for every ``NGRAMS_PER_BUCKET``
+    distinct n-grams in about ``sizing_documents`` trusted documents. Only that number comes from a
+    sample.
 
     ``trusted_ids`` names the trusted documents in its ``id_column``; null, repeated and unknown
     ids there change nothing. ``smoothing`` is added to a bucket's trusted count and to the count
     that the raw corpus predicts for it, which draws rare buckets towards a ratio of 1. Without
     trusted documents every ratio is 1.
     """
-    trusted = trusted_ids.select(F.col(id_column).alias("id"), F.lit(1).alias("trusted")).distinct()
+    if buckets is not None and not 0 < buckets <= MAX_BUCKETS:
+        raise ValueError(f"buckets must be from 1 to {MAX_BUCKETS}")
+    listed = trusted_ids.select(F.col(id_column).alias("id"), F.lit(1).alias("trusted"))
+    trusted = lookup_table(listed.distinct())
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-    marked = join_fields(texts, trusted, {"id": F.col("id")}, "left")
-    ngrams = marked.select("trusted", F.explode(ngram_hashes(F.col("text"))).alias("ngram"))
-    in_trusted, in_raw = F.count("trusted"), F.count("*")
-    n_trusted, n_raw, n_distinct = ngrams.agg(
-        in_trusted, in_raw, F.approx_count_distinct("ngram")
-    ).first()
-    if buckets is None:
-        buckets = max(MIN_BUCKETS, 1 << (n_distinct // NGRAMS_PER_BUCKET).bit_length())
+    buckets = buckets or _buckets_for(texts, trusted, sizing_documents)
+
+    marked = texts.join(trusted, "id", "left").coalesce(task_count(docs, _STORED_BYTES_PER_TASK))
+    counts, (n_trusted, n_raw) = measured(
+        marked.select("trusted", _each_ngram())
+        .groupBy(_bucket_of(F.col("ngram"), buckets).alias("slot"))
+        .agg(F.count("trusted").alias("in_trusted"), F.count("*").alias("in_raw")),
+        F.struct(F.sum("in_trusted"), F.sum("in_raw")),
+    )
     if not n_trusted:
         return NgramRatios(buckets, None)
-    ratio = (in_trusted + smoothing) / (n_trusted / n_raw * in_raw + smoothing)
-    log_ratios = ngrams.groupBy(_bucket_of(F.col("ngram"), buckets).alias("bucket")).agg(
-        F.rint(MICRO * F.log(ratio)).cast("int").alias("log_ratio")
-    )
-    return NgramRatios(buckets, materialize(_paged(log_ratios)))
+    ratio = (F.col("in_trusted") + smoothing) / (n_trusted / n_raw * F.col("in_raw") + smoothing)
+    log_ratios = counts.select("slot", F.rint(MICRO * F.log(ratio)).cast("int").alias("value"))
+    return NgramRatios(buckets, SharedArray.of(log_ratios, buckets))
 
 
 def fit_threshold(judged: DataFrame, is_good: Column) -> float:
     """The ``log_ratio`` that misjudges the fewest rows, in the middle of the widest such gap.
 
     The rows must not have been trusted in the fit, which raises their scores. Only counts per
-    hundredth of a nat are collected. Without both good and bad rows it is ``DEFAULT_THRESHOLD``.
+    hundredth of a nat are collected. Without bad rows, ``DEFAULT_THRESHOLD`` is lowered as far as
+    it takes to keep 999 in 1,000 good ones. Without good rows it stands.
     """
     counts = (
         judged.groupBy(F.floor(F.col("log_ratio") * _STEPS_PER_NAT).alias("step"))
@@ -125,9 +139,13 @@ def fit_threshold(judged: DataFrame, is_good: Column) -> float:
         .collect()
     )
     steps = sorted(row for row in counts if row.step is not None and row.good + row.bad)
-    errors = sum(row.bad for row in steps)
-    if not errors or not any(row.good for row in steps):
+    n_good, errors = sum(row.good for row in steps), sum(row.bad for row in steps)
+    if not n_good:
         return DEFAULT_THRESHOLD
+    if not errors:
+        reached = zip(steps, accumulate(row.good for row in steps))
+        low = next(row.step for row, so_far in reached if so_far > _GOOD_SHARE_AT_RISK * n_good)
+        return min(DEFAULT_THRESHOLD, low / _STEPS_PER_NAT)
     cuts = [(errors, 0, min(DEFAULT_THRESHOLD, steps[0].step / _STEPS_PER_NAT))]
     for below, above in pairwise(steps):
         errors += below.good - below.bad
@@ -181,7 +199,8 @@ def reject_stutter(judged: DataFrame, text_column: str = "text") -> DataFrame:
     """Clear ``kept`` where over 30 % of the words are followed by the same word again.
 
     Up to eight equal words in a row repeat no window, and such a text has so few distinct n-grams
-    that its score can be that of prose, however many buckets there are.
+    that its score can be that of prose, however many buckets there are. ``judged`` comes from
+    ``judge_quality``. Null and empty texts keep their verdict, and an empty table gives no rows.
     """
     doubled = with_follower(words_of(text_of(text_column)), 1, lambda word, later: word == later)
     n_doubled = F.size(F.filter(doubled, lambda is_doubled: is_doubled)).cast("long")
@@ -189,35 +208,19 @@ def reject_stutter(judged: DataFrame, text_column: str = "text") -> DataFrame:
     return judged.withColumn("kept", F.col("kept") & is_fluent)
 
 
-def _bucket_of(ngram: Column, buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(buckets))
-
+def _each_ngram() -> Column:
+    return F.explode(ngram_hashes(F.col("text"))).alias("ngram")
 
-def _page_of(bucket: Column) -> Column:
-    return F.shiftright(bucket, _PAGE_BITS)
 
+def _bucket_of(ngram: Column, buckets: int) -> Column:
+    return F.pmod(ngram, F.lit(buckets)).cast("int")
 
-def _slot_of(bucket: Column) -> Column:
-    return bucket.bitwiseAND((1 << _PAGE_BITS) - 1).cast("int")
-
-
-def _paged(log_ratios: DataFrame) -> DataFrame:
-    """Each page's ratios up to its last bucket in use, with 0 for the unused ones between."""
-
-    def filled(entries: Column) -> Column:
-        def after_its_gap(entry: Column, i: Column) -> Column:
-            gap = entry["slot"] - F.coalesce(F.get(entries, i - 1)["slot"] + 1, F.lit(0))
-            return F.concat(F.array_repeat(F.lit(0), gap), F.array(entry["log_ratio"]))
-
-        return F.flatten(F.transform(entries, after_its_gap))
 
-    page, slot = _page_of(F.col("bucket")), _slot_of(F.col("bucket")).alias("slot")
-    return (
-        log_ratios.repartition(page)
-        .groupBy(page.alias("page"))
-        .agg(F.sort_array(F.collect_list(F.struct(slot, "log_ratio"))).alias("entries"))
-        .select("page", bind(F.col("entries"), filled).alias("log_ratios"))
-    )
+def _buckets_for(texts: DataFrame, trusted: DataFrame, sizing_documents: int) -> int:
+    sample = trusted.where(uniform(F.col("id")) * trusted.count() < sizing_documents)
+    ngrams = texts.join(sample, "id").select(_each_ngram())
+    (n_distinct,) = ngrams.agg(F.approx_count_distinct("ngram")).first()
+    return min(max(MIN_BUCKETS, 1 << (n_distinct // NGRAMS_PER_BUCKET).bit_length()), MAX_BUCKETS)
 
 
 def _count_repeats(items: Column) -> Column:
