@@ -214,11 +214,11 @@ def test_one_row_per_key_takes_a_whole_row_whatever_the_order(spark):
         assert_same_rows(first.collect(), [("a", 1, "y"), (None, None, "w")])
 
 
-def test_period_mean_takes_exact_numbers_only(spark):
-    frame = spark.createDataFrame([(1, 1, 0.5), (1, 2, 0.5)], "t int, whole int, inexact double")
+def test_period_mean_takes_numbers_only(spark):
+    frame = spark.createDataFrame([(1, 1, "0.5"), (1, 2, "0.5")], "t int, whole int, text string")
     assert rows_of(aggregates.period_mean(frame, [], "t", "whole", 0, "mean")) == [(1, 2)]
-    with pytest.raises(TypeError, match="inexact"):
-        aggregates.period_mean(frame, [], "t", "inexact", 0, "mean")
+    with pytest.raises(TypeError, match="text"):
+        aggregates.period_mean(frame, [], "t", "text", 0, "mean")
 
 
 def test_unlike_tables_are_padded_and_stacked_without_repeats(spark):

@@ -16,6 +16,7 @@ Job = Callable[..., DataFrame]
 JOB_PACKAGES = (
     "wagebasket.plans.study",
     "wagebasket.plans.steps",
+    "wagebasket.plans.publishing",
     "wagebasket.plans.quality",
     "wagebasket.plans.upkeep",
     "wagebasket.plans.wages",

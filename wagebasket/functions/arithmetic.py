@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 
 def rounded_quotient(dividend: str, divisor: str, places: int) -> Column:
-    """``dividend / divisor``, correctly rounded to at most four places.
+    """``dividend / divisor``, correctly rounded to at most four places."""
+    return F.expr(quotient_sql(dividend, divisor, places))
+
+
+def quotient_sql(dividend: str, divisor: str, places: int) -> str:
+    """``rounded_quotient`` as SQL.
 
     Rounding a decimal quotient would round twice. Instead the quotient is cut off one digit past
     the last place, which is all that the rounding depends on. Ordinary amounts get there by
@@ -30,12 +35,33 @@ def rounded_quotient(dividend: str, divisor: str, places: int) -> Column:
         f"CAST(try_divide({top} - try_mod({top}, {bottom} * {digit}), {bottom})"
         f" AS DECIMAL(36, {places + 1}))"
     )
-    return F.expr(f"round(coalesce({in_64_bits}, {in_decimals}), {places})")
+    return f"round(coalesce({in_64_bits}, {in_decimals}), {places})"
 
 
 def rounded_mean(places: int, total: str = "total", count: str = "n_values") -> Column:
     """The mean price or wage behind a sum and a count, in a decimal that fits 64 bits."""
-    return rounded_quotient(total, count, places).cast(f"decimal(18, {places})")
+    return F.expr(mean_sql(places, total, count))
+
+
+def mean_sql(places: int, total: str, count: str, in_cents: bool = True) -> str:
+    """``rounded_mean`` as SQL. Unless it is ``in_cents``, the total may have any number of places.
+
+    Such a total is cut off one digit past the mean's last place, which never changes the result.
+    """
+    if not in_cents:
+        total = f"CAST({total} - {total} % 1E-{places + 1}BD AS DECIMAL(30, {places + 1}))"
+    return f"CAST({quotient_sql(total, count, places)} AS DECIMAL(18, {places}))"
+
+
+def shortest_decimal(number: str) -> str:
+    """SQL for the shortest decimal text that reads back as the same double or float.
+
+    Java before version 19 at times writes more digits than that, such as for 2e23.
+    """
+    shorter = (f"format_string('%.{places}e', {number})" for places in (14, 15, 16))
+    attempts = " ".join(f"WHEN double({text}) = {number} THEN {text}" for text in shorter)
+    plain = f"string({number})"
+    return f"CASE WHEN nvl(length({plain}), 0) < 17 THEN {plain} {attempts} ELSE {plain} END"
 
 
 def percent_index(current: str, previous: str, places: int) -> Column:

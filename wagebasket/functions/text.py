@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as SQL writes it, whatever quotes or backslashes it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def fold_text(text: str) -> str:
     """``text`` decomposed, stripped of combining marks and put in lower case."""
     parts = unicodedata.normalize("NFD", text)

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType
+from pyspark.sql.types import DecimalType, DoubleType, IntegralType, NumericType
 
 from wagebasket.functions.arithmetic import rounded_quotient, safe_ratio
+from wagebasket.operators.exact_means import exact_mean
 
 
 def totals(df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
@@ -44,16 +45,24 @@ def pooled_totals(facts: DataFrame, names: DataFrame, code: str, keys: Sequence[
 def period_mean(
     df: DataFrame, keys: Sequence[str], period: str, value: str, places: int, name: str
 ) -> DataFrame:
-    """The exactly rounded mean per key and period; null where all values are null."""
-    kind = df.schema[value].dataType
+    """The exactly rounded mean per key and period; null where all values are null.
+
+    The mean of doubles is a double, and that of other numbers a decimal. Amounts in cents take a
+    plain sum, and all else goes through ``exact_mean``.
+    """
+    kind, groups = df.schema[value].dataType, [*keys, period]
+    if not isinstance(kind, NumericType):
+        raise TypeError(f"{value} must be a number, not {kind.simpleString()}")
     if isinstance(kind, IntegralType):
         kind = DecimalType(19, 0)
-    if not isinstance(kind, DecimalType) or kind.scale > 2:
-        raise TypeError(f"{value} must be a whole number or a decimal with at most two places")
+    if not isinstance(kind, DecimalType):
+        return exact_mean(df, groups, value, places, name, DoubleType())
     whole_digits = kind.precision - kind.scale + (places < kind.scale)
-    mean = rounded_quotient("total", "n_values", places)
-    narrowed = mean.cast(DecimalType(min(whole_digits + places, 38), places))
-    return totals(df, [*keys, period], value).select(*keys, period, narrowed.alias(name))
+    narrowed = DecimalType(min(whole_digits + places, 38), places)
+    if kind.scale > 2 or kind.precision > 20 or places > 4:
+        return exact_mean(df, groups, value, places, name, narrowed)
+    mean = rounded_quotient("total", "n_values", places).cast(narrowed)
+    return totals(df, groups, value).select(*groups, mean.alias(name))
 
 
 def mean_of_means(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagebasket.sources.scratch import materialize
 
@@ -27,3 +28,26 @@ def chain_roots(
             )
         )
     raise ValueError(f"The links from {node} to {parent} run in a circle")
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """For links between two columns of nodes, each ``node`` with the least that it reaches.
+
+    That ``root`` itself gets no row. In each pass every node joins its least smaller neighbour,
+    and the trees that this makes become the nodes of the next pass.
+    """
+    open_links = links.toDF("node", "other")
+    roots = open_links.toDF("node", "root").limit(0)
+    while True:
+        ends = open_links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+        open_links = materialize(ends.where("node > other").distinct())
+        if open_links.isEmpty():
+            return roots.select("node", "root")
+        joined = chain_roots(open_links.groupBy("node").agg(F.min("other").alias("to")), "node", "to")
+        roots = materialize(_moved(roots, "root", joined).unionByName(joined))
+        open_links = _moved(_moved(open_links, "node", joined), "other", joined)
+
+
+def _moved(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    marked = df.join(roots.toDF(column, "_root"), column, "left")
+    return marked.withColumn(column, F.coalesce("_root", column)).drop("_root")

@@ -18,6 +18,9 @@ BITMAP_WORDS = 1 << 21
 MAX_SALTS = 100_000
 STREAM_SALTS = 32
 
+# Holds for the year of any date.
+IN_CALENDAR = "BETWEEN -9999 AND 9999"
+
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
@@ -150,6 +153,16 @@ def in_common_years(df: DataFrame, other: DataFrame, year: str = "year_id") -> D
     return join_yearly(df, calendar_years(other, year), year)
 
 
+def prune_to_years_of(df: DataFrame, other: DataFrame, year: str = "year_id") -> DataFrame:
+    """``in_common_years`` for a table that is divided by ``year``, whose other files stay shut.
+
+    Spark prunes partitions at run time by a side that is filtered and broadcast. The filter to the
+    calendar also bounds that broadcast.
+    """
+    years = calendar_years(other, year).where(f"{quoted(year)} {IN_CALENDAR}")
+    return df.join(F.broadcast(years), year, "left_semi")
+
+
 def align_years(series: Sequence[DataFrame], year: str = "year_id") -> DataFrame:
     """Yearly series side by side, for the years that all of them have."""
     return reduce(lambda left, right: join_yearly(left, right, year), series)

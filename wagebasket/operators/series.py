@@ -46,16 +46,24 @@ def later(value: str, keys: Sequence[str], period: str) -> Column:
 
 
 def prior_period(
-    df: DataFrame, keys: Sequence[str], period: str, values: Sequence[str]
+    df: DataFrame,
+    keys: Sequence[str],
+    period: str,
+    values: Sequence[str],
+    stored_by: Sequence[str] = (),
 ) -> DataFrame:
     """Rows that have a row exactly one period earlier, with its values as ``py_<value>``.
 
     A first period, a period after a gap and a null key give no row. This is what joining the
     table to itself would give, from one scan and one shuffle.
+
+    ``stored_by`` names columns that tell the series apart as ``keys`` do, though with nulls. If
+    the table is bucketed by them, there is no shuffle at all.
     """
-    series = gathered_window(keys).orderBy(period)
+    series = gathered_window(stored_by or keys).orderBy(period)
     lagged = {f"py_{column}": F.lag(column).over(series) for column in (period, *values)}
-    paired = filter_not_null(df, *keys, period).repartition(*keys).withColumns(lagged)
+    rows = filter_not_null(df, *keys, period)
+    paired = (rows if stored_by else rows.repartition(*keys)).withColumns(lagged)
     return paired.where(f"py_{period} + 1 = {period}").drop(f"py_{period}")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.catalog import job
 from wagebasket.plans.quality import audits, coverage, exclusions, name_matching, validation
+from wagebasket.plans.quality.food_links import link_foods
 from wagebasket.plans.study.panel import read_annual_prices, read_annual_wages
 from wagebasket.settings import DEFAULT_SEED
 from wagebasket.sources import Sources, Warehouse
@@ -76,8 +77,16 @@ def price_audit_sample(
 
 
 @job
-def category_name_matching(spark: SparkSession, data_dir: str, *, extra: bool = False) -> DataFrame:
-    """Link food codes that were respelled or relisted into one series each."""
+def category_name_matching(spark: SparkSession, data_dir: str, *, extra: bool = True) -> DataFrame:
+    """Link food codes whose names are equal, or one slip apart and on sale one after the other."""
+    sources = Sources(spark, data_dir)
+    read = sources.with_extra if extra else sources.read
+    return link_foods(read("categories"), read("prices"))
+
+
+@job
+def priced_name_matching(spark: SparkSession, data_dir: str, *, extra: bool = False) -> DataFrame:
+    """Link respelled food codes, and those relisted at a like price, into one series each."""
     sources = Sources(spark, data_dir)
     read = sources.with_extra if extra else sources.read
     return name_matching.match_names(read("categories"), read("prices"))

@@ -11,10 +11,10 @@ from wagebasket.functions.text import starts_with
 from wagebasket.functions.trends import classify_trend
 from wagebasket.operators import aggregates, joins, ranking, regression, rows, series
 from wagebasket.plans.study import gdp, growth, panel, prices, wages, workflow
-from wagebasket.plans.study.observations import dated_payroll, dated_prices, food_names
+from wagebasket.plans.study.observations import HAS_PACK, dated_payroll, dated_prices, food_names
 from wagebasket.plans.study.pairs import price_pairs, wage_pairs
 from wagebasket.settings import ANALYSED_BASIS, HOME_PREFIX, STAPLES, WAGE_VALUE_TYPE
-from wagebasket.sources import Sources, Warehouse, materialize
+from wagebasket.sources import Database, Sources, Warehouse, materialize
 
 RELATIVE_WAGES = """
     WITH yearly AS (
@@ -29,9 +29,11 @@ RELATIVE_WAGES = """
 
 
 @job
-def source_rows(spark: SparkSession, data_dir: str, *, table: str = "prices") -> DataFrame:
-    """A source table as the jobs see it."""
-    return Sources(spark, data_dir).read(table)
+def source_rows(
+    spark: SparkSession, data_dir: str, *, table: str = "prices", warehouse: str | None = None
+) -> DataFrame:
+    """A source, a view or a stored table by its name, as the jobs see it."""
+    return workflow.read_named(Sources(spark, data_dir), Warehouse(spark, warehouse), table)
 
 
 @job
@@ -42,11 +44,15 @@ def primary_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def stored_annual_wages(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    database: str = "wagebasket",
 ) -> DataFrame:
-    """Store the annual wages as a table of their own."""
+    """Store the annual wages as the table annual_wages in Spark's catalog, and read it by name."""
     annual = panel.read_annual_wages(Sources(spark, data_dir))
-    return Warehouse(spark, warehouse).store("annual_wages", annual)
+    return Database(Warehouse(spark, warehouse), database).store("annual_wages", annual)
 
 
 @job
@@ -127,6 +133,21 @@ def code_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.period_mean(dated, ["category_code"], "year_id", "value", 2, "avg_price")
 
 
+@job
+def unit_prices(spark: SparkSession, data_dir: str, *, places: int = 6) -> DataFrame:
+    """Each food's annual mean price per unit of quantity, exact in any order of the rows."""
+    sources = Sources(spark, data_dir)
+    packs = sources.categories.where(HAS_PACK).selectExpr(
+        "code AS category_code", "name AS food_category", "price_value", "price_unit"
+    )
+    dated = rows.filter_not_null(dated_prices(sources.prices), "year_id")
+    per_unit = joins.join_lookup(dated, packs, "category_code").withColumn(
+        "unit_price", arithmetic.safe_ratio("value", "price_value")
+    )
+    keys = ["food_category", "price_unit"]
+    return aggregates.period_mean(per_unit, keys, "year_id", "unit_price", places, "avg_unit_price")
+
+
 @job
 def food_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pack for each food name: the smallest quantity among its codes, with that code's unit."""

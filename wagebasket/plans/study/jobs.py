@@ -68,7 +68,8 @@ def country_gdp_check(
 def annual_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One mean price per food and comparable year."""
     sources = Sources(spark, data_dir)
-    return panel.annual_prices(sources.prices, sources.categories, sources.payroll)
+    observed, payroll = panel.comparable_facts(sources)
+    return panel.annual_prices(observed, sources.categories, payroll)
 
 
 @job

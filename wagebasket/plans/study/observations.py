@@ -14,18 +14,25 @@ HAS_PACK = "price_unit IS NOT NULL AND price_value > 0 AND price_value < double(
 
 
 def dated_prices(prices: DataFrame) -> DataFrame:
-    """Price observations with their calendar year as ``year_id``."""
+    """Price observations with their calendar year as ``year_id``, unless it is stored already."""
+    if "year_id" in prices.columns:
+        return prices
     return prices.selectExpr("*", "year(date_from) AS year_id")
 
 
 def dated_payroll(payroll: DataFrame) -> DataFrame:
     """Payroll figures with their year as ``year_id``."""
-    return payroll.selectExpr("*", "payroll_year AS year_id")
+    return payroll.withColumn("year_id", F.col("payroll_year"))
 
 
 def is_figure(value_type: int = WAGE_VALUE_TYPE, basis: int = ANALYSED_BASIS) -> Column:
     """Whether a payroll row holds this kind of figure; by default, a wage that is analysed."""
-    return F.expr(f"value_type_code = {value_type:d} AND calculation_code = {basis:d}")
+    return F.expr(is_figure_sql(value_type, basis))
+
+
+def is_figure_sql(value_type: int = WAGE_VALUE_TYPE, basis: int = ANALYSED_BASIS) -> str:
+    """``is_figure`` as SQL."""
+    return f"value_type_code = {value_type:d} AND calculation_code = {basis:d}"
 
 
 def reported_wages(payroll: DataFrame) -> DataFrame:

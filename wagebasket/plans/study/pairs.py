@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from wagebasket.operators.series import prior_period
 
+# The columns by which a stored panel may be bucketed.
+SERIES_KEYS = ("food_category", "industry")
+
 
 def positive_prices(panel: DataFrame) -> DataFrame:
     """The annual prices of named foods that are above zero, as ratios and logarithms need."""
@@ -24,17 +27,15 @@ def positive_wages(panel: DataFrame) -> DataFrame:
 
 def price_pairs(panel: DataFrame) -> DataFrame:
     """Each food's ``avg_price`` beside ``py_avg_price``, that of exactly one year earlier."""
-    prices = panel.select("food_category", "year_id", "avg_price")
-    return prior_period(prices, ["food_category"], "year_id", ["avg_price"])
+    return _pairs(panel, "food_category", "avg_price")
 
 
 def wage_pairs(panel: DataFrame) -> DataFrame:
     """Each industry's ``avg_wages`` beside ``py_avg_wages``, that of exactly one year earlier."""
-    wages = panel.select("industry", "year_id", "avg_wages")
-    return prior_period(wages, ["industry"], "year_id", ["avg_wages"])
+    return _pairs(panel, "industry", "avg_wages")
 
 
-def named_series(panel: DataFrame) -> DataFrame:
+def named_series(panel: DataFrame, *others: str) -> DataFrame:
     """The panel's named rows, keyed by ``kind`` (food or industry) and ``name``."""
     return panel.selectExpr(
         "if(industry IS NULL, 'food', 'industry') AS kind",
@@ -42,10 +43,17 @@ def named_series(panel: DataFrame) -> DataFrame:
         "year_id",
         "avg_price",
         "avg_wages",
+        *others,
     ).where("name IS NOT NULL")
 
 
 def series_pairs(panel: DataFrame) -> DataFrame:
     """Price pairs and wage pairs together, from one pass over the panel."""
-    values = ["avg_price", "avg_wages"]
-    return prior_period(named_series(panel), ["kind", "name"], "year_id", values)
+    paired = prior_period(panel, [], "year_id", ["avg_price", "avg_wages"], SERIES_KEYS)
+    return named_series(paired, "py_avg_price", "py_avg_wages")
+
+
+def _pairs(panel: DataFrame, key: str, value: str) -> DataFrame:
+    stored_by = SERIES_KEYS if set(SERIES_KEYS) <= set(panel.columns) else ()
+    paired = prior_period(panel, [key], "year_id", [value], stored_by)
+    return paired.select(key, "year_id", value, f"py_{value}")

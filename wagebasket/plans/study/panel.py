@@ -7,14 +7,12 @@ own. A year is comparable if both sources have any row in it, usable or not.
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.functions.arithmetic import rounded_mean
+from wagebasket.functions.arithmetic import mean_sql
 from wagebasket.operators.aggregates import pooled_totals
-from wagebasket.operators.joins import in_common_years
+from wagebasket.operators.joins import in_common_years, prune_to_years_of
 from wagebasket.operators.rows import stack
 from wagebasket.plans.study.observations import (
     dated_payroll,
@@ -22,10 +20,10 @@ from wagebasket.plans.study.observations import (
     food_names,
     industry_names,
     is_figure,
+    is_figure_sql,
 )
 from wagebasket.settings import ANALYSED_BASIS, WAGE_VALUE_TYPE
 from wagebasket.sources import Sources
-from wagebasket.sources.scratch import measured
 
 PANEL_COLUMNS = {
     "food_category": "string",
@@ -36,8 +34,65 @@ PANEL_COLUMNS = {
     "industry": "string",
     "avg_wages": "decimal(18,0)",
 }
-
-_SOURCE_FLAGS = ("in_prices", "in_payroll")
+PANEL_SOURCES = ("prices", "categories", "payroll", "industries")
+
+# The panel is stated in SQL, so that a view in a catalog and a DataFrame share one definition.
+# A source is first reduced to totals per code and year, so no raw row is shuffled or joined. Rows
+# that add to no mean stay as totals without a name, since they too show that their year is covered.
+_PRICE_TOTALS = """
+    SELECT category_code AS code, year_id, sum(value) AS total, count(value) AS n_values
+    FROM {prices} GROUP BY ALL"""
+_WAGE_TOTALS = f"""
+    SELECT if({is_figure_sql()}, industry_branch_code, NULL) AS code,
+        year_id, sum(value) AS total, count(value) AS n_values
+    FROM {{payroll}} GROUP BY ALL"""
+
+# The years are found from all figures of a source, although its flag would do. With no column to
+# prune, both uses of the pooled totals have the same shuffles, and Spark runs each of them once.
+_MEANS = """
+    WITH named AS (
+        SELECT name, year_id, 1 AS in_prices, listed.code AS lowest_code,
+            nvl2(listed.code, total, NULL) AS price_total,
+            nvl2(listed.code, n_values, NULL) AS n_prices,
+            NULL AS in_payroll, NULL AS wage_total, NULL AS n_wages
+        FROM {prices} AS totals LEFT JOIN {categories} AS listed ON totals.code = listed.code
+        UNION ALL
+        SELECT name, year_id, NULL, NULL, NULL, NULL,
+            1, nvl2(listed.code, total, NULL), nvl2(listed.code, n_values, NULL)
+        FROM {payroll} AS totals LEFT JOIN {industries} AS listed ON totals.code = listed.code),
+    pooled AS (
+        SELECT name, year_id, max(in_prices) AS in_prices, min(lowest_code) AS lowest_code,
+            sum(price_total) AS price_total, sum(n_prices) AS n_prices,
+            max(in_payroll) AS in_payroll, sum(wage_total) AS wage_total, sum(n_wages) AS n_wages
+        FROM named GROUP BY name, year_id),
+    common AS (
+        SELECT array_intersect(
+            collect_set(year_id)
+                FILTER (WHERE coalesce(in_prices, lowest_code, price_total, n_prices) IS NOT NULL),
+            collect_set(year_id)
+                FILTER (WHERE coalesce(in_payroll, wage_total, n_wages) IS NOT NULL)) AS years
+        FROM pooled)
+    SELECT name, year_id, array_contains((SELECT years FROM common), year_id) AS is_common,
+        lowest_code, n_prices, {avg_price} AS avg_price, n_wages, {avg_wages} AS avg_wages
+    FROM pooled"""
+
+# A mean gets the pack of the lowest code behind it. Industries need none, and take any code that
+# does not send them all to one task. The only rows that could be alike are a price row and a wage
+# row with nothing but their year. One of those is left out, so the panel needs no DISTINCT.
+_ROWS = f"""
+    SELECT panel.{", panel.".join(PANEL_COLUMNS)}
+    FROM ({_MEANS}) AS means
+        LEFT JOIN (SELECT code, price_value, price_unit FROM {{categories}}) AS packs
+        ON coalesce(lowest_code, xxhash64(name)) = packs.code
+    LATERAL VIEW stack(2,
+        is_common AND n_prices IS NOT NULL,
+        name, price_value, price_unit, avg_price, year_id, NULL, NULL,
+        is_common AND n_wages IS NOT NULL AND NOT (
+            n_prices IS NOT NULL AND coalesce(name, price_unit) IS NULL
+            AND coalesce(price_value, avg_price, avg_wages) IS NULL),
+        NULL, NULL, NULL, NULL, year_id, name, avg_wages
+    ) panel AS present, {", ".join(PANEL_COLUMNS)}
+    WHERE present"""
 
 
 def annual_prices(prices: DataFrame, categories: DataFrame, payroll: DataFrame) -> DataFrame:
@@ -57,13 +112,13 @@ def annual_wages(
     figures = dated_payroll(payroll).where(is_figure(value_type, basis))
     pooled = pooled_totals(figures, industry_names(industries), "industry_branch_code", ["year_id"])
     comparable = in_common_years(pooled, dated_prices(prices))
-    return comparable.select("year_id", "industry", rounded_mean(0).alias("avg_wages"))
+    return _with_mean(comparable, 0, "avg_wages").select("year_id", "industry", "avg_wages")
 
 
 def _price_means(prices: DataFrame, categories: DataFrame, payroll: DataFrame) -> DataFrame:
     names = food_names(categories)
     pooled = pooled_totals(dated_prices(prices), names, "category_code", ["year_id"])
-    return in_common_years(pooled, dated_payroll(payroll)).withColumn("avg_price", rounded_mean(2))
+    return _with_mean(in_common_years(pooled, dated_payroll(payroll)), 2, "avg_price")
 
 
 def _packs(categories: DataFrame) -> DataFrame:
@@ -78,99 +133,109 @@ def _packs(categories: DataFrame) -> DataFrame:
 def build_panel(
     prices: DataFrame, categories: DataFrame, payroll: DataFrame, industries: DataFrame
 ) -> DataFrame:
-    """``annual_prices`` and ``annual_wages`` stacked, each null in the other's columns."""
-    pooled, years = measured(name_totals(prices, categories, payroll, industries), common_years())
-    return panel_rows(pooled, years, categories)
+    """``annual_prices`` and ``annual_wages`` stacked, each null in the other's columns.
+
+    Nothing is read until the rows are asked for, and then each fact is scanned once.
+    """
+    price_totals, wage_totals = code_totals(prices, payroll)
+    return panel_from_totals(price_totals, categories, wage_totals, industries)
+
+
+def panel_query(
+    prices: str, categories: str, payroll: str, industries: str, in_cents: bool = True
+) -> str:
+    """``build_panel`` as SQL over these tables or subqueries. The facts must have ``year_id``."""
+    return _ROWS.format(
+        prices=f"({_PRICE_TOTALS.format(prices=prices)})",
+        categories=categories,
+        payroll=f"({_WAGE_TOTALS.format(payroll=payroll)})",
+        industries=industries,
+        **_rounded_means(in_cents),
+    )
 
 
-def name_totals(
-    prices: DataFrame, categories: DataFrame, payroll: DataFrame, industries: DataFrame
+def code_totals(prices: DataFrame, payroll: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``total`` and ``n_values`` of prices and of wages per ``code`` and year."""
+    return (
+        prices.sparkSession.sql(_PRICE_TOTALS, prices=dated_prices(prices)),
+        payroll.sparkSession.sql(_WAGE_TOTALS, payroll=dated_payroll(payroll)),
+    )
+
+
+def panel_from_totals(
+    prices: DataFrame, categories: DataFrame, wages: DataFrame, industries: DataFrame
+) -> DataFrame:
+    """The panel, from ``code_totals`` in place of the facts."""
+    return _from_totals(_ROWS, prices, categories, wages, industries)
+
+
+def means_from_totals(
+    prices: DataFrame, categories: DataFrame, wages: DataFrame, industries: DataFrame
 ) -> DataFrame:
-    """``pool_by_name`` of both sources, from a single scan of each.
+    """Per ``name`` and year both means, their counts, and whether the year ``is_common``.
 
-    A source is first reduced to totals per code and year, so no raw row is shuffled or joined.
-    Rows that add to no mean stay as empty totals, since they too show that their year is covered.
+    A count is null where the name has no row of that kind.
     """
+    return _from_totals(_MEANS, prices, categories, wages, industries)
 
-    def named(rows: DataFrame, code: Column, names: DataFrame, total: str, count: str) -> DataFrame:
-        per_code = rows.groupBy(code.alias("code"), "year_id").agg(
-            F.expr("sum(value) AS total"), F.expr("count(value) AS n_values")
-        )
-        listed = names.selectExpr("code", "name", "true AS listed")
-        return per_code.join(listed, "code", "left").withColumns(
-            {total: F.expr("if(listed, total, NULL)"), count: F.expr("if(listed, n_values, NULL)")}
-        )
 
-    food_code = F.col("category_code")
-    wage_code = F.when(is_figure(), F.col("industry_branch_code"))
-    foods = named(dated_prices(prices), food_code, categories, "price_total", "n_prices")
-    wages = named(dated_payroll(payroll), wage_code, industries, "wage_total", "n_wages")
-    foods = foods.selectExpr("*", "if(listed, code, NULL) AS lowest_code", "true AS in_prices")
-    wages = wages.selectExpr("*", "true AS in_payroll")
-    return pool_by_name(stack(foods.drop("code"), wages.drop("code")))
+def are_in_cents(*tables: DataFrame) -> bool:
+    """Whether no decimal in these tables has more than two places."""
+    return all(getattr(field.dataType, "scale", 0) <= 2 for df in tables for field in df.schema)
 
 
-def pool_by_name(totals: DataFrame) -> DataFrame:
-    """Add up price and wage totals side by side per ``name`` and year, and note their sources.
+def _from_totals(query: str, *tables: DataFrame) -> DataFrame:
+    left_open = {name: f"{{{name}}}" for name in PANEL_SOURCES}
+    rounded = query.format(**left_open, **_rounded_means(are_in_cents(*tables)))
+    return tables[0].sparkSession.sql(rounded, **dict(zip(PANEL_SOURCES, tables, strict=True)))
 
-    A count stays null where the name has no row of that kind.
-    """
-    sums = ("price_total", "n_prices", "wage_total", "n_wages")
-    return totals.groupBy("name", "year_id").agg(
-        *(F.expr(f"sum({column}) AS {column}") for column in sums),
-        F.expr("min(lowest_code) AS lowest_code"),
-        *(F.expr(f"any({flag}) AS {flag}") for flag in _SOURCE_FLAGS),
-    )
+
+def _rounded_means(in_cents: bool) -> dict[str, str]:
+    return {
+        "avg_price": mean_sql(2, "price_total", "n_prices", in_cents),
+        "avg_wages": mean_sql(0, "wage_total", "n_wages", in_cents),
+    }
 
 
-def common_years() -> Column:
-    """An aggregate of ``pool_by_name`` totals: the years that both sources have."""
-    years = (F.collect_set(F.when(F.col(flag), F.col("year_id"))) for flag in _SOURCE_FLAGS)
-    return F.array_intersect(*years)
+def _with_mean(totals: DataFrame, places: int, name: str) -> DataFrame:
+    mean = mean_sql(places, "total", "n_values", are_in_cents(totals))
+    return totals.selectExpr("*", f"{mean} AS {name}")
 
 
-def panel_rows(pooled: DataFrame, years: Collection[int], categories: DataFrame) -> DataFrame:
-    """Turn these years' totals into price rows and wage rows, no two of them alike.
+def comparable_facts(sources: Sources) -> tuple[DataFrame, DataFrame]:
+    """Prices and payroll with ``year_id``, less the files of years that cannot be comparable.
 
-    The only rows that could be alike are a price row and a wage row with nothing but their year.
-    Both stem from the same totals, so one is left out here and the panel needs no ``distinct``.
+    If both are divided by year, the names of their folders settle that. If only one is, it is
+    pruned at run time by the years that the other turns out to hold.
     """
-    means = pooled.where(F.col("year_id").isin(*years)).withColumns(
-        {
-            "avg_price": rounded_mean(2, "price_total", "n_prices"),
-            "avg_wages": rounded_mean(0, "wage_total", "n_wages"),
-            # Industries need no pack. Any code will do that does not send them all to one task.
-            "lowest_code": F.expr("coalesce(lowest_code, xxhash64(name))"),
-        }
-    ).join(_packs(categories), "lowest_code", "left")
-    blank = " AND ".join(
-        f"{column} IS NULL"
-        for column in ("name", "price_volume", "price_unit", "avg_price", "avg_wages")
+    prices, payroll = dated_prices(sources.prices_by_year), dated_payroll(sources.payroll)
+    price_years, payroll_years = sources.stored_years("prices"), sources.stored_years("payroll")
+    if price_years is not None and payroll_years is not None:
+        in_both = F.col("year_id").isin(sorted(price_years & payroll_years))
+        return prices.where(in_both), payroll.where(in_both)
+    return (
+        prices if price_years is None else prune_to_years_of(prices, payroll),
+        payroll if payroll_years is None else prune_to_years_of(payroll, prices),
     )
-    both_kinds = f"""
-        stack(2,
-              n_prices IS NOT NULL,
-              name, price_volume, price_unit, avg_price, year_id, NULL, NULL,
-              n_wages IS NOT NULL AND NOT (n_prices IS NOT NULL AND {blank}),
-              NULL, NULL, NULL, NULL, year_id, name, avg_wages)
-        AS (present, {", ".join(PANEL_COLUMNS)})"""
-    return means.selectExpr(both_kinds).where("present").drop("present")
 
 
 def read_annual_prices(sources: Sources) -> DataFrame:
     """``annual_prices`` of a folder of sources, without the packs, which few analyses need."""
-    means = _price_means(sources.prices, sources.categories, sources.payroll)
+    prices, payroll = comparable_facts(sources)
+    means = _price_means(prices, sources.categories, payroll)
     return means.select("food_category", "year_id", "avg_price")
 
 
 def read_annual_wages(sources: Sources) -> DataFrame:
     """``annual_wages`` of a folder of sources."""
-    return annual_wages(sources.payroll, sources.industries, sources.prices)
+    prices, payroll = comparable_facts(sources)
+    return annual_wages(payroll, sources.industries, prices)
 
 
 def read_panel(sources: Sources) -> DataFrame:
     """The panel of a folder of sources, not stored."""
-    return build_panel(sources.prices, sources.categories, sources.payroll, sources.industries)
+    prices, payroll = comparable_facts(sources)
+    return build_panel(prices, sources.categories, payroll, sources.industries)
 
 
 def read_means(sources: Sources) -> DataFrame:

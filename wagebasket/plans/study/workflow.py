@@ -16,7 +16,8 @@ from wagebasket.plans.study.panel import read_panel
 from wagebasket.session import run_together
 from wagebasket.settings import HOME_PREFIX
 from wagebasket.sources import Sources, Warehouse, create_view, materialize
-from wagebasket.sources.schemas import STUDY_COLUMNS
+from wagebasket.sources.files import Folder
+from wagebasket.sources.schemas import SOURCE_COLUMNS, STUDY_COLUMNS
 
 PRIMARY_VIEW = "primary_view"
 SECONDARY_VIEW = "secondary_view"
@@ -126,6 +127,29 @@ def create_stored_views(warehouse: Warehouse, prefix: str = HOME_PREFIX) -> None
         create_view(stored_answer(warehouse, analysis, prefix), analysis)
 
 
+def read_named(sources: Sources, warehouse: Warehouse, name: str) -> DataFrame:
+    """Whatever the study knows by this name, in any letter case.
+
+    That is a source table, one of the two views, a table stored in the warehouse, an analysis of
+    the stored tables, or else a table or view in the sources' database or in Spark's catalog.
+    """
+    spark, known = sources.spark, name.lower()
+    views = {PRIMARY_VIEW: primary_view, SECONDARY_VIEW: secondary_view}
+    folder = {"primary_table": "primary", "secondary_table": "secondary"}.get(known, known)
+    if known in SOURCE_COLUMNS:
+        return sources.read(known)
+    if known in views:
+        return views[known](sources)
+    if Folder(spark, warehouse.path).has_folder(folder):
+        return warehouse.result(folder).read()
+    if known in KEY_FIGURES:
+        return stored_answer(warehouse, known)
+    for listed in (f"{sources.database}.{name}", name) if sources.database else (name,):
+        if spark.catalog.tableExists(listed):
+            return spark.table(listed)
+    raise FileNotFoundError(f"{name} is no source, no view and no table in {warehouse.path}")
+
+
 def export_growth(points: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Export both growth tables as CSV, and return the ``growth_points`` read back from them."""
 

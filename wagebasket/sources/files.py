@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+_SCHEMA_CONVERTER = (
+    "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
+)
 
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path).rstrip("/")
+        self.path, self._spark = str(path).rstrip("/"), spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -33,10 +40,33 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries that Spark would not skip as hidden; none if there is no folder."""
-        if not self.has(subfolder):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(self.each_name(subfolder))
+
+    def each_name(self, subfolder: str = "") -> Iterator[str]:
+        """``names`` in any order and one by one, for folders that may hold very many."""
+        if self.has_folder(subfolder):
+            entries = self._files.listStatus(self._at(subfolder))
+            names = (entry.getPath().getName() for entry in entries)
+            yield from (name for name in names if not name.startswith((".", "_")))
+
+    def parquet_schema(self, name: str) -> StructType | None:
+        """The columns of a Parquet file, or of any one in a folder; None if there is no file.
+
+        Spark's reader would start a job to look at this one footer.
+        """
+        if not self.has(name) or self.has_folder(name):
+            within = (self.parquet_schema(f"{name}/{entry}") for entry in self.each_name(name))
+            return next(filter(None, within), None)
+        java, settings = self._spark._jvm, self._spark._jsparkSession.sessionState().conf()
+        inputs = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        options = getattr(java, "org.apache.parquet.HadoopReadOptions")
+        readers = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
+        hadoop = self._files.getConf()
+        file = inputs.fromPath(self._at(name), hadoop)
+        with closing(readers.open(file, options.builder(hadoop).build())) as reader:
+            stored = reader.getFileMetaData().getSchema()
+        converted = getattr(java, _SCHEMA_CONVERTER)(settings).convert(stored)
+        return StructType.fromJson(json.loads(converted.json()))
 
     def create(self, subfolder: str = "") -> None:
         """Make a folder, with its parents."""

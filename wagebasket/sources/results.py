@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +30,21 @@ class ResultFolder:
 
     def replace(self, rows: DataFrame) -> ResultFolder:
         """Make ``rows`` all that the folder holds."""
+        self.replace_by(rows.write.format(self.file_format).options(**self.write_options).save)
+        self._schema = rows.schema
+        return self
+
+    def replace_by(self, write: Callable[[str], None]) -> None:
+        """Make the folder hold only what ``write`` puts at the new path that it is given."""
         draft = f"_drafts/{uuid.uuid4().hex}"
-        writer = rows.write.format(self.file_format).options(**self.write_options)
-        writer.save(f"{self._warehouse.path}/{draft}")
+        write(f"{self._warehouse.path}/{draft}")
+        self.set_aside()
+        self._warehouse.move(draft, self._name)
+
+    def set_aside(self) -> None:
+        """Keep what the folder holds under ``_replaced``, to make room for a new result."""
         if self._warehouse.has(self._name):
             self._warehouse.move(self._name, f"_replaced/{self._name}/{uuid.uuid4().hex}")
-        self._warehouse.move(draft, self._name)
-        self._schema = rows.schema
-        return self
 
     def read(self) -> DataFrame:
         """The rows in the folder, until it is next replaced."""

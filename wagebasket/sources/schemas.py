@@ -63,6 +63,9 @@ STUDY_COLUMNS = {
     "economies": ("country", "year", "gdp"),
 }
 
+# The column by which each fact may be divided. That of prices must be the year of ``date_from``.
+YEAR_COLUMNS = {"prices": "year_id", "payroll": "payroll_year"}
+
 
 def schema_of(table: str) -> str:
     """A source table's schema as DDL."""

@@ -3,37 +3,38 @@
 from __future__ import annotations
 
 import threading
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from wagebasket.session import run_together
+from wagebasket.sources.adapting import SchemaError, conversions, problems
 from wagebasket.sources.files import Folder
-from wagebasket.sources.schemas import SOURCE_COLUMNS, schema_of
+from wagebasket.sources.schemas import STUDY_COLUMNS, YEAR_COLUMNS, schema_of
 
 _VIEW_LOCK = threading.Lock()
 
 
-class SchemaError(ValueError):
-    """A source table lacks a needed column, or holds it with another type."""
-
-
 @dataclass(frozen=True)
 class Sources:
     """Where the source tables are.
 
     ``data_dir`` is a folder with a Parquet file or folder named ``<table>.parquet`` for each, or
     ``catalog:<database>`` for tables or views of those names in one of Spark's catalogs.
+
+    A table's folder holds files of one schema, or subfolders that divide it by a column, or one
+    subfolder for each *export*. Every export may have columns and types of its own.
     """
 
     spark: SparkSession
     data_dir: str
 
-    def read(self, table: str) -> DataFrame:
-        """A source table. Parquet gets the declared schema, so that no footer is read for one."""
-        return self._open(table, self.spark.read.schema(schema_of(table)))
+    def read(self, table: str, in_cents: bool = False) -> DataFrame:
+        """A source table in its declared columns, as ``adapting`` describes. No job is started."""
+        return self._adapted(table.lower(), in_cents)
 
     def with_extra(self, table: str) -> DataFrame:
         """``categories`` or ``prices``, together with the rows of the hand-entered food codes.
@@ -46,44 +47,104 @@ class Sources:
         return listed.unionByName(extra)
 
     def check(self, needed: Mapping[str, Iterable[str]]) -> None:
-        """Raise one ``SchemaError`` that names every needed column that is missing or mistyped.
+        """Raise one ``SchemaError`` that names every needed column that is missing or unusable."""
+        self._refuse(
+            fault
+            for table, columns in needed.items()
+            for fault in _problems(self._parts(table), table, tuple(columns))
+        )
+
+    def stored_years(self, table: str) -> set[int] | None:
+        """The years of a fact's folders, found without opening a file; None if it has no such."""
+        column = YEAR_COLUMNS[table]
+        if self.database:
+            titles = [title.lower() for title, _ in self._description(table)]
+            if ("# partition information", column) not in zip(titles, titles[2:]):
+                return None
+            listing = self.spark.sql(f"SHOW PARTITIONS {self.database}.{table}").collect()
+            names = [path.partition("/")[0] for (path,) in listing]
+        elif self._any_entry(table).lower().startswith(f"{column}="):
+            names = self._folder.names(f"{table}.parquet")
+        else:
+            return None
+        years = (name.partition("=")[2] for name in names)
+        return {int(year) for year in years if year.lstrip("-").isdigit()}
+
+    def location(self, table: str) -> str:
+        """The file or folder that holds a table."""
+        if not self.database:
+            return f"{self.data_dir}/{table}.parquet"
+        details = dict(self._description(table))
+        if "Location" not in details:
+            raise ValueError(f"{self.database}.{table} is not made of files that could be followed")
+        return details["Location"]
 
-        Without this check a column missing from Parquet files would silently read as nulls.
-        """
-        checks = (partial(self._problems, table, columns) for table, columns in needed.items())
-        problems = [problem for found in run_together(self.spark, *checks) for problem in found]
-        if problems:
-            raise SchemaError(f"Unusable sources in {self.data_dir}: " + "; ".join(problems))
-
-    def is_folder(self, table: str) -> bool:
-        """Whether a table is a folder of files, which a stream can follow."""
-        if self._database():
-            return False
-        return Folder(self.spark, self.data_dir).has_folder(f"{table}.parquet")
-
-    def _problems(self, table: str, columns: Iterable[str]) -> list[str]:
-        expected = SOURCE_COLUMNS[table]
-        found = {name.lower(): kind for name, kind in self._open(table, self.spark.read).dtypes}
-        return [
-            f"{table}.{column} should be {expected[column]} but is {found.get(column, 'missing')}"
-            for column in columns
-            if found.get(column) != expected[column]
-        ]
-
-    def _database(self) -> str | None:
+    @property
+    def database(self) -> str | None:
+        """The database of sources that are in a catalog."""
         scheme, _, name = str(self.data_dir).partition(":")
         return name if scheme == "catalog" else None
 
-    def _open(self, table: str, reader: DataFrameReader) -> DataFrame:
-        if self._database():
-            return self.spark.table(f"{self._database()}.{table}")
-        return reader.parquet(f"{self.data_dir}/{table}.parquet")
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.data_dir)
+
+    def _any_entry(self, table: str) -> str:
+        return next(self._folder.each_name(f"{table}.parquet"), "")
+
+    def _typical_year(self, table: str) -> str:
+        """For a fact that is divided by year, the folder likeliest to be read anyway."""
+        own = self.stored_years(table) if table in YEAR_COLUMNS else None
+        if not own:
+            return ""
+        years = sorted(own.intersection(*filter(None, map(self.stored_years, YEAR_COLUMNS))) or own)
+        return f"{self._any_entry(table).partition('=')[0]}={years[len(years) // 2]}"
+
+    def _description(self, table: str) -> list[tuple[str, str]]:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.database}.{table}").collect()
+        return [(title, value) for title, value, _ in described]
+
+    def _parts(self, table: str) -> dict[str, DataFrame]:
+        """A table's rows as they are stored, by the name of an export of each schema."""
+        if self.database:
+            return {"": self.spark.table(f"{self.database}.{table}")}
+        folder, name, entry = self._folder, f"{table}.parquet", self._any_entry(table)
+        has_exports = entry and "=" not in entry and folder.has_folder(f"{name}/{entry}")
+        alike = defaultdict(list)
+        for export in folder.names(name) if has_exports else [""]:
+            stored = folder.parquet_schema(f"{name}/{export or self._typical_year(table)}")
+            stored = stored or folder.parquet_schema(f"{name}/{export}")
+            alike[stored or StructType.fromDDL(schema_of(table))].append(export)
+        return {
+            exports[0]: self.spark.read.schema(schema).parquet(
+                *(f"{folder.path}/{name}/{export}".rstrip("/") for export in exports)
+            )
+            for schema, exports in alike.items()
+        }
+
+    def _adapted(self, table: str, in_cents: bool, *kept: str) -> DataFrame:
+        parts = self._parts(table)
+        self._refuse(_problems(parts, table, STUDY_COLUMNS.get(table, ())))
+        each = (
+            df.selectExpr(*conversions(df.schema, table, in_cents), *kept) for df in parts.values()
+        )
+        return reduce(DataFrame.union, each)
+
+    def _refuse(self, faults: Iterable[str]) -> None:
+        if listed := "; ".join(faults):
+            raise SchemaError(f"Unusable sources in {self.data_dir}: {listed}")
 
     @property
     def prices(self) -> DataFrame:
         """Observed shop prices. Rows with the same ``price_id`` are copies."""
         return self.read("prices")
 
+    @property
+    def prices_by_year(self) -> DataFrame:
+        """``prices``, with the column ``year_id`` if the table is divided by it."""
+        kept = [] if self.stored_years("prices") is None else ["int(year_id) AS year_id"]
+        return self._adapted("prices", False, *kept)
+
     @property
     def categories(self) -> DataFrame:
         """Food codes, each once, with their names and packs."""
@@ -120,3 +181,11 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     with _VIEW_LOCK:
         df.createOrReplaceTempView(name)
         return df.sparkSession.table(name)
+
+
+def _problems(parts: Mapping[str, DataFrame], table: str, columns: tuple[str, ...]) -> list[str]:
+    return [
+        f"{fault} in {export}" if export else fault
+        for export, df in parts.items()
+        for fault in problems(df.schema, table, columns)
+    ]
