@@ -4,9 +4,10 @@ import os
 
 import pytest
 
-from tests.tables import awkward_tables, write_tables
+from tests.tables import awkward_tables, category, industry, write_rows, write_tables
 from wagebasket.session import build_session
 from wagebasket.sources import Sources, Warehouse
+from wagebasket.sources.schemas import SOURCE_COLUMNS
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +56,20 @@ def sources_of(spark, tmp_path_factory):
     return lambda **rows: Sources(spark, write_tables(tmp_path_factory.mktemp("sources"), **rows))
 
 
+@pytest.fixture
+def land(tmp_path):
+    """Writes rows as a file of some name in each source folder, and returns the sources' place."""
+
+    def land(name: str, **tables) -> str:
+        for table, rows in tables.items():
+            write_rows(tmp_path / "da ta" / f"{table}.parquet" / f"{name}.parquet", table, rows)
+        return str(tmp_path / "da ta")
+
+    lookups = {"categories": [category(1, "Salt")], "industries": [industry("A", "Mill")]}
+    land("lookups", **{table: lookups.get(table, []) for table in SOURCE_COLUMNS})
+    return land
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))

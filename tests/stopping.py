@@ -12,21 +12,21 @@ from wagebasket.sources.files import Folder
 
 @contextmanager
 def stopped_after(changes: int):
-    """Expect the enclosed job to be stopped once it has published so many changes to tables."""
-    write_text, published = Folder.write_text, []
+    """Expect the enclosed job to be stopped once so many batches or editions have appeared."""
+    move, published = Folder.move, []
 
-    def publish_or_stop(folder, name, text):
-        if not name.startswith("_published/"):
-            write_text(folder, name, text)
+    def publish_or_stop(folder, source, target):
+        if not target.startswith(("batch=", "edition=")):
+            move(folder, source, target)
             return
         if len(published) < changes:
-            write_text(folder, name, text)
-            published.append(name)
+            move(folder, source, target)
+            published.append(target)
         if len(published) >= changes:
             raise InterruptedError("stopped by the test")
 
     with (
-        patch.object(Folder, "write_text", publish_or_stop),
+        patch.object(Folder, "move", publish_or_stop),
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield

@@ -41,18 +41,6 @@ def test_sql_answers_from_the_stored_tables(spark, awkward_dir, tmp_path):
     assert all(str(tmp_path) in file for file in spark.table("growth_vs_lagged_gdp").inputFiles())
 
 
-@pytest.mark.parametrize("year", [None, "year_id"])
-def test_compact_keeps_the_rows_the_division_and_the_loads(spark, warehouse, year):
-    table = warehouse.table("t", year=year)
-    for load in "abc":
-        table.append(spark.sql("SELECT :load AS v, 2020 AS year_id", {"load": load}), load)
-    main(["compact", "t", "--warehouse", warehouse.path])
-    (folder,) = table.folders()
-    assert folder.endswith("year_id=2020") == bool(year)
-    assert sorted(rows_of(table.read())) == [(load, 2020) for load in "abc"]
-    assert table.holds("a") and len(table.unused_folders()) == 3
-
-
 def test_follow_stores_a_result_that_folders_can_find(spark, sources_of, tmp_path, capsys):
     write_rows(tmp_path / "inbox" / "prices.parquet" / "1.parquet", "prices", [price(1, 2020, 1)])
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
@@ -61,4 +49,4 @@ def test_follow_stores_a_result_that_folders_can_find(spark, sources_of, tmp_pat
     main(["folders", "live_late_prices", *warehouse])
     (folder,) = capsys.readouterr().out.splitlines()
     assert Path(folder).is_dir()
-    assert rows_of(spark.read.parquet(folder), "n_observations") == [(1,)]
+    assert rows_of(spark.read.parquet(f"{folder}/rows"), "n_observations") == [(1,)]

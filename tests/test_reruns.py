@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import random
 from pathlib import Path
 
 import pytest
@@ -10,44 +10,54 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.stopping import stopped_after
 from tests.tables import category, economy, industry, price, revision, wage, write_rows
+from tests.watching import scans_of, spoil
 from wagebasket.plans.study import jobs as study
 from wagebasket.plans.study import workflow
 from wagebasket.plans.upkeep import jobs as upkeep
 from wagebasket.plans.upkeep.ingest import DeliveryIngest
-from wagebasket.plans.upkeep.revisions import RevisedPrices
-from wagebasket.sources import Sources
-from wagebasket.sources.schemas import SOURCE_COLUMNS
+from wagebasket.plans.upkeep.revisions import revised_versions
+from wagebasket.sources import Database, Sources
 from wagebasket.streaming import jobs as streaming
-from wagebasket.streaming import prices as live_prices
 from wagebasket.streaming.deliveries import FirstDeliveries
+from wagebasket.streaming.prices import LiveRevisedPrices
 
 LOOKUPS = {"categories": [category(1, "Salt")], "industries": [industry("A", "Mill")]}
 
 
-@pytest.fixture
-def land(tmp_path):
-    """Writes rows as a file of some name in each source folder, and returns the sources' place."""
-
-    def land(name: str, **tables) -> str:
-        for table, rows in tables.items():
-            write_rows(tmp_path / "da ta" / f"{table}.parquet" / f"{name}.parquet", table, rows)
-        return str(tmp_path / "da ta")
-
-    land("lookups", **{table: LOOKUPS.get(table, []) for table in SOURCE_COLUMNS})
-    return land
-
-
-def spoil(file: Path) -> None:
-    """Make a file unreadable on purpose, keeping its size and time, to show that it is not read."""
-    status = file.stat()
-    file.write_bytes(bytes(status.st_size))
-    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+@pytest.mark.parametrize(
+    "job",
+    [
+        upkeep.price_store_by_year,
+        upkeep.panel_incremental_refresh,
+        upkeep.price_revisions_merge,
+        upkeep.delivery_ingest,
+        streaming.stream_price_jumps,
+    ],
+)
+def test_stops_in_a_row_with_files_landing_between_lose_nothing(spark, land, warehouse, job):
+    def deliver(n: int) -> str:
+        day = f"2021-01-0{n}"
+        return land(
+            day,
+            prices=[price(1, 2020, 2**n, received=day, price_id=n)],
+            payroll=[wage("A", 2020, 3**n, received=day)],
+            price_revisions=[revision(n, 2 * n, "upsert", day, 1, 2020, n)],
+        )
+
+    job(spark, deliver(1), warehouse=warehouse.path)
+    for n, changes in ((2, 0), (3, 0), (4, 1)):
+        data = deliver(n)
+        with stopped_after(changes):
+            job(spark, data, warehouse=warehouse.path)
+    fresh = job(spark, data).collect()
+    assert fresh
+    assert_same_rows(job(spark, data, warehouse=warehouse.path).collect(), fresh)
 
 
 def test_tied_and_lagging_rows_are_taken_in_without_reading_old_files(spark, land, warehouse):
     def run() -> tuple[list, list]:
-        panel = upkeep.panel_incremental_refresh(spark, data, warehouse=warehouse.path, cuts=[])
-        store = upkeep.price_store_by_year(spark, data, warehouse=warehouse.path, cuts=[])
+        panel = upkeep.panel_incremental_refresh(spark, data, warehouse=warehouse.path)
+        store = upkeep.price_store_by_year(spark, data, warehouse=warehouse.path)
         means = rows_of(panel.orderBy("avg_wages"), "avg_price", "avg_wages")
         return means, rows_of(store, "n_rows")
 
@@ -67,14 +77,27 @@ def test_tied_and_lagging_rows_are_taken_in_without_reading_old_files(spark, lan
     assert run() == ([(6, None), (None, 300)], [(3,)])
 
 
-def test_a_catalog_table_is_followed_by_its_files(spark, land, warehouse):
-    for n, name in enumerate("ab", 1):
-        data = land(name, prices=[price(1, 2020, 1)])
-        Sources(spark, data).prices.createOrReplaceGlobalTempView("prices")
-        store = upkeep.price_store_by_year(spark, "catalog:global_temp", warehouse=warehouse.path)
+def test_a_catalog_table_is_followed_by_its_files(spark, sources_of, warehouse):
+    database, prices = Database(warehouse, "followed"), sources_of(prices=[price(1, 2020, 1)]).prices
+    for n, add in enumerate((database.store, database.append), 1):
+        add("prices", prices)
+        store = upkeep.price_store_by_year(spark, "catalog:followed", warehouse=warehouse.path)
         assert rows_of(store, "n_rows") == [(n,)]
 
 
+def test_an_inbox_may_be_emptied_but_not_rewritten(spark, land, warehouse):
+    def run(inbox: str) -> list:
+        store = upkeep.price_store_by_year(spark, "nowhere", warehouse=warehouse.path, inbox=inbox)
+        return rows_of(store, "n_rows")
+
+    inbox = land("a", prices=[price(1, 2020, 1)])
+    run(inbox)
+    Path(inbox, "prices.parquet/a.parquet").unlink()
+    assert run(land("b", prices=[price(1, 2020, 1)])) == [(2,)]
+    with pytest.raises(ValueError, match="b.parquet has changed"):
+        run(land("b", prices=[]))
+
+
 def test_a_jump_in_a_new_file_raises_its_alert_even_at_the_same_time(spark, land, warehouse):
     def alerts(name: str, value: int) -> list:
         data = land(name, prices=[price(1, 2020, value, price_id=value)])
@@ -85,11 +108,11 @@ def test_a_jump_in_a_new_file_raises_its_alert_even_at_the_same_time(spark, land
     assert alerts("b", 20) == [(20, 100)]
 
 
-def test_a_single_file_that_has_grown_is_streamed_on(spark, sources_of, warehouse):
+def test_a_single_file_that_has_grown_or_shrunk_is_streamed_anew(spark, sources_of, warehouse):
     figures = [wage("A", 2020, 100), wage("A", 2021, 90), wage("A", 2021, 50)]
     data = sources_of(**LOOKUPS).data_dir
-    for n_figures, mean in ((2, 90), (3, 70)):
-        write_rows(f"{data}/payroll.parquet", "payroll", figures[:n_figures])
+    for present, mean in ((figures[:2], 90), (figures, 70), (figures[::2], 50)):
+        write_rows(f"{data}/payroll.parquet", "payroll", present)
         falls = streaming.stream_wage_declines(spark, data, warehouse=warehouse.path)
         assert rows_of(falls, "avg_wages") == [(mean,)]
 
@@ -121,49 +144,50 @@ def test_questions_are_answered_without_the_sources(spark, sources_of, warehouse
     assert bought[3] in workflow.headed_answer(warehouse, "purchasing_power").columns
 
 
-def test_a_correction_rewrites_only_its_bucket(sources_of, warehouse):
-    def merge(ids, change: str, when: str) -> set[Path]:
-        rows = [revision(n, n, change, when, 1, 2020, 5) for n in ids]
-        table.merge(sources_of(price_revisions=rows).price_revisions)
-        return {f for f in Path(warehouse.path).rglob("*.parquet") if "quarantine" not in f.parts}
-
-    table = RevisedPrices(warehouse, buckets=4)
-    originals = [price(1, 2020, 1, price_id=n) for n in range(60)]
-    table.load_originals(sources_of(prices=originals).prices)
-    before = merge(range(40), "upsert", "2021-01-01")
-    (written,) = merge([7], "delete", "2021-02-01") - before
-    assert written.parent.name.startswith("bucket=") and len(table.corrections.folders()) == 4
-    assert_same_rows(table.read().groupBy("revised").count().collect(), [(True, 39), (False, 20)])
-
+def test_a_merge_writes_only_the_corrections_that_win(spark, land, warehouse):
+    def merge(name: str, **rows) -> set[str]:
+        upkeep.price_revisions_merge(spark, land(name, **rows), warehouse=warehouse.path)
+        return set(map(str, Path(warehouse.path).glob("*/*/batch=*/*.parquet")))
 
-def test_a_streamed_correction_reads_only_its_bucket(spark, land, warehouse, monkeypatch):
-    monkeypatch.setattr(live_prices, "PRICES_PER_BUCKET", 10)
-    data = land(
+    before = merge(
         "a",
-        prices=[price(1, 2020, 1, price_id=n) for n in range(40)],
-        price_revisions=[revision(1, 7, "upsert", "2021-01-01", 1, 2020, 41)],
+        prices=[price(1, 2020, 1, price_id=n) for n in range(60)],
+        price_revisions=[revision(n, n, "upsert", "2021-01-01", 1, 2020, 5) for n in range(40)],
     )
-    result = live_prices.LiveRevisedPrices(Sources(spark, data), warehouse)
+    assert merge("nothing") == before
+    late = [revision(50, 7, "delete", "2021-02-01"), revision(51, 8, "delete", "2020-02-01")]
+    written = merge("b", price_revisions=late) - before
+    assert rows_of(spark.read.schema("price_id long").parquet(*written)) == [(7,)]
+    merged = upkeep.price_revisions_merge(spark, land("nothing"), warehouse=warehouse.path)
+    assert_same_rows(merged.groupBy("revised").count().collect(), [(True, 39), (False, 20)])
+
+
+def test_scattered_corrections_skip_most_of_the_stored_prices(spark, land, warehouse):
+    n_prices = 1_500_000
+    ids = random.Random(0).sample(range(n_prices), 100)
+    data = land("a", price_revisions=[revision(n, n, "delete", "2021-01-01") for n in ids])
+    one = Sources(spark, land("lookups", prices=[price(1, 2020, 1, price_id=0)])).prices
+    shuffled = f"explode(sequence(1L, {n_prices - 1})) AS n", f"n * 7919 % {n_prices} AS price_id"
+    many = one.selectExpr(*one.columns[1:], shuffled[0]).selectExpr(shuffled[1], *one.columns[1:])
+    many.write.mode("append").parquet(f"{data}/prices.parquet")
+
+    result = LiveRevisedPrices(Sources(spark, data), warehouse)
     result.prepare()
-    own = f"bucket={result.originals.read().where('price_id = 7').first().bucket}"
-    others = [Path(folder) for folder in result.originals.folders() if not folder.endswith(own)]
-    for folder in [*others, Path(data, "prices.parquet")]:
-        for file in folder.glob("*.parquet"):
-            spoil(file)
+    changes = result.taking_effect(revised_versions(result.sources.price_revisions), 0)
+    assert 100 <= sum(n_rows for _, n_rows in scans_of(changes, "originals")) < n_prices / 5
+    for file in Path(data, "prices.parquet").glob("*.parquet"):
+        spoil(file)
     result.catch_up()
-    assert len(others) == 3 and rows_of(result.read()) == [("Salt", 2020, 40, 2)]
+    assert rows_of(result.read()) == [("Salt", 2020, n_prices - 100, 1)]
 
 
-def test_the_work_of_a_batch_does_not_grow_with_history(sources_of, warehouse):
-    seen, log = FirstDeliveries(warehouse, "seen"), warehouse.table("log")
+def test_the_search_for_redeliveries_does_not_grow_with_history(spark, sources_of, warehouse):
+    seen = FirstDeliveries(spark, warehouse.path)
     for year in range(2010, 2016):
-        batch = sources_of(prices=[price(1, year, 1, received=f"{year}-07-01")]).prices
-        log.append(seen.admit(batch, f"batch-{year}"), f"batch-{year}")
-        again = seen.unseen(batch, "again")
+        rows = sources_of(prices=[price(1, year, 1, received=f"{year}-07-01")]).prices
+        assert seen.admit(rows, year).count() == seen.unseen(rows, year).count() == 1
+        again = seen.unseen(rows, year + 1)
         assert again.isEmpty() and len(again.inputFiles()) == 2
-    records = list(Path(warehouse.path, "log/_published").glob("*.json"))
-    assert len({record.stat().st_size for record in records}) == 1
-    assert log.read().count() == len(records) == 6
 
 
 @pytest.mark.parametrize("stop", [1, 2])
@@ -173,20 +197,26 @@ def test_a_record_is_credited_to_its_first_delivery(spark, warehouse, tmp_path,
         write_rows(file, feed, rows)
         return file
 
-    ingest, inbox = DeliveryIngest(warehouse), Sources(spark, str(tmp_path / "inbox"))
+    ingest = DeliveryIngest(Sources(spark, str(tmp_path / "inbox")), warehouse)
     early, late = price(1, 2020, 2), price(None, None, None)
     taken = [deliver("prices", "2020-01-01", [early] * 2), deliver("payroll", "2020-01-01", [])]
-    ingest.take_in(inbox)
+    ingest.take_in()
     for file in taken:
         spoil(file)
     deliver("prices", "2020-04-01", [early, late])
     deliver("prices", "2020-07-01", [late])
     with stopped_after(stop):
-        ingest.take_in(inbox)
-    ingest.take_in(inbox)
+        ingest.take_in()
+    ingest.take_in()
     assert rows_of(ingest.ledger().orderBy("delivery_start").drop("feed", "delivery_start")) == [
         (2, 1, 1, 2, 1),
         (2, 1, 1, None, 2),
         (1, 0, 1, None, 2),
     ]
-    assert ingest.records["prices"].read().count() == 2
+    assert ingest.feeds["prices"].read().count() == 2
+
+    deliver("prices", "2019-10-01", [early])
+    ingest.take_in()
+    credits = rows_of(ingest.ledger().orderBy("delivery_start"), "n_new", "new_value_sum")
+    assert credits == [(1, 2), (0, None), (1, None), (0, None)]
+    assert ingest.feeds["prices"].read().count() == 2

@@ -12,9 +12,11 @@ from pyspark.errors import PySparkException
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.stopping import stopped_after
+from tests.watching import spoil
 from wagebasket.plans.quality.validation import validate_sources
 from wagebasket.plans.study.jobs import growth_vs_gdp
-from wagebasket.sources import SchemaError, Sources, StoredTable, materialize
+from wagebasket.sources import BatchTable, SchemaError, Sources, materialize
+from wagebasket.sources.files import Folder
 from wagebasket.sources.schemas import STUDY_COLUMNS
 from wagebasket.sources.scratch import shared_folder
 
@@ -45,77 +47,66 @@ def test_sources_can_be_views_in_a_catalog(spark, awkward_dir):
     assert_matches_sql(growth_vs_gdp(spark, "catalog:global_temp"), "growth_vs_gdp", awkward_dir)
 
 
-def test_a_table_reads_as_empty_only_with_a_declared_schema(warehouse):
-    assert warehouse.table("declared", SCHEMA).read().collect() == []
-    with pytest.raises(FileNotFoundError):
-        warehouse.table("undeclared").read()
+@pytest.fixture
+def table(spark, warehouse) -> BatchTable:
+    return BatchTable(spark, f"{warehouse.path}/t", SCHEMA, divided_by="year_id")
 
 
-def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):
-    before = warehouse.table("t").replace(frame(spark, (2000, 1))).read()
-    after = warehouse.table("t").replace(before.selectExpr("year_id", "v + 1 AS v")).read()
-    assert (rows_of(before), rows_of(after)) == ([(2000, 1)], [(2000, 2)])
-    assert len(warehouse.table("t").unused_folders()) == 1
-    with pytest.raises(PySparkException):
-        spark.read.parquet(f"{warehouse.path}/t")
+def test_a_table_without_rows_reads_as_empty(spark, table):
+    for batch in range(2):
+        assert table.read().collect() == table.latest().collect() == []
+        table.add(frame(spark), batch)
 
 
-def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
-    table = warehouse.table("t", SCHEMA).replace(frame(spark, (2000, 1)))
-    failing = spark.range(8).selectExpr("2000 AS year_id", "if(id = 7, raise_error('x'), 1) AS v")
-    with pytest.raises(PySparkException):
-        table.replace(failing, "second")
-    assert rows_of(table.read()) == [(2000, 1)]
-    assert not table.holds("second")
+def test_a_reader_keeps_its_rows_and_any_tool_sees_the_batches(spark, table):
+    table.add(frame(spark, (2000, 1)), 0)
+    before = table.latest()
+    table.add(before.selectExpr("year_id", "v + 1 AS v"), 1)
+    assert (rows_of(before), rows_of(table.latest())) == ([(2000, 1)], [(2000, 2)])
+    assert_same_rows(rows_of(spark.read.parquet(table.path), "batch", "v"), [(0, 1), (1, 2)])
 
 
-def test_a_load_stopped_before_publishing_can_be_retried_after_others(spark, warehouse):
-    table = warehouse.table("t", SCHEMA).append(frame(spark, (2000, 1)), "first")
+def test_a_batch_that_failed_or_was_stopped_shows_nothing_and_then_counts_once(spark, table):
+    table.add(frame(spark, (2000, 1)), 0)
+    failing = spark.range(8).selectExpr("2000 AS year_id", "if(id = 7, raise_error('x'), 1) AS v")
+    with pytest.raises(PySparkException):
+        table.add(failing, 1)
     with stopped_after(0):
-        table.append(frame(spark, (2001, 2)), "stopped")
-    assert rows_of(table.read()) == [(2000, 1)]
-    table.append(frame(spark, (2002, 3)), "other")
-    assert not table.holds("stopped")
-    table.append(frame(spark, (2001, 2)), "stopped")
-    assert_same_rows(rows_of(table.read(), "v"), [(1,), (2,), (3,)])
-
+        table.add(frame(spark, (2001, 2)), 1)
+    assert rows_of(table.read()) == [(2000, 1)] and table.next_batch() == 1
+    for value in (3, 4):
+        table.add(frame(spark, (2001, value)), 1)
+    assert_same_rows(rows_of(table.read(), "v"), [(1,), (3,)])
+    assert (rows_of(table.read(before=1)), rows_of(table.read_batch(1))) == ([(2000, 1)], [(2001, 3)])
 
-def test_the_latest_of_many_changes_is_found(spark, warehouse):
-    table = warehouse.table("t").replace(spark.range(0), "named")
-    for size in range(1, 10):
-        assert table.replace(spark.range(0, size, numPartitions=1)).read().count() == size
-    assert table.last_load() == "named"
 
+def test_the_latest_of_many_batches_is_found(spark, warehouse):
+    whole = BatchTable(spark, warehouse.path, "id long")
+    for batch in (2, 9, 10):
+        whole.add(spark.range(0, batch, numPartitions=1), batch)
+        assert (whole.latest().count(), whole.next_batch()) == (batch, batch + 1)
+    assert [whole.latest(before=batch).count() for batch in (2, 10)] == [0, 9]
 
-def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, warehouse, monkeypatch):
-    slow, write = warehouse.table("t", SCHEMA), StoredTable._write
 
-    def overtaken(rows, version):
-        warehouse.table("t", SCHEMA).append(frame(spark, (2000, 1)), "fast")
-        return write(slow, rows, version)
+def test_a_writer_that_was_overtaken_fails_instead_of_mixing_rows(spark, table, monkeypatch):
+    def overtaken(folder: Folder) -> str:
+        monkeypatch.undo()
+        table.add(frame(spark, (2000, 1)), 0)
+        return folder.draft_name()
 
-    monkeypatch.setattr(slow, "_write", overtaken)
+    monkeypatch.setattr(Folder, "draft_name", overtaken)
     with pytest.raises(OSError):
-        slow.append(frame(spark, (2000, 2)), "slow")
-    assert rows_of(slow.read()) == [(2000, 1)] and not slow.holds("slow")
-
-
-def test_a_load_counts_once_whatever_its_name(spark, warehouse):
-    loads = ["a/b: c", "a", "unnamed", "a/b: c"]
-    for number, load in enumerate(loads):
-        warehouse.table("t", SCHEMA).append(frame(spark, (2000, number)), load)
-    table = warehouse.table("t")
-    assert_same_rows(rows_of(table.read(), "v"), [(0,), (1,), (2,)])
-    assert rows_of(table.read_load("a"), "v") == [(1,)]
-
-
-def test_replacing_years_can_empty_one_and_leaves_the_others(spark, warehouse):
-    table = warehouse.table("t", SCHEMA, year="year_id")
-    table.replace(frame(spark, (1, 1), (2001, 2), (2002, 3), (None, 4)))
-    table.replace_years(frame(spark, (2002, 5)), [1, 2002])
-    assert_same_rows(table.read().collect(), [(2001, 2), (2002, 5), (None, 4)])
-    assert [Path(folder).name for folder in table.unused_folders()] == ["year_id=1", "year_id=2002"]
-    assert set(table.unused_folders()).isdisjoint(table.folders())
+        table.add(frame(spark, (2000, 2)), 0)
+    assert rows_of(table.read()) == [(2000, 1)]
+
+
+def test_a_restated_year_is_read_without_its_earlier_files(spark, table):
+    table.add(frame(spark, (1, 1), (2001, 2), (2002, 3), (None, 4)), 0)
+    table.add(frame(spark, (2002, 5)), 1)
+    assert rows_of(table.latest([2002], before=1)) == [(2002, 3)]
+    (superseded,) = Path(table.path, "batch=0/year_id=2002").glob("*.parquet")
+    spoil(superseded)
+    assert_same_rows(table.latest().collect(), [(1, 1), (2001, 2), (2002, 5), (None, 4)])
 
 
 def test_csv_gives_back_every_character(spark, warehouse):

@@ -97,7 +97,7 @@ def test_jumps_compare_with_the_last_price_before_a_restart(deliver, warehouse,
         rows_of(alerts, "price_id", "prev_value", "change_pct"),
         [(3, 125.0, 60.0), (4, 200.0, -25.01)],
     )
-    repeated = warehouse.table("quarantine/live_price_jumps").read()
+    repeated = warehouse.result("live_price_jumps/quarantine").read()
     assert_same_rows(rows_of(repeated, "price_id"), [(1,), (2,), (3,)])
 
 
@@ -116,7 +116,7 @@ def test_older_revisions_neither_overwrite_nor_revive(deliver, stop):
 def test_a_running_query_takes_in_files_of_any_age(sources_of, warehouse, tmp_path):
     result, inbox = LiveLatePrices(sources_of(), warehouse), tmp_path / "inbox"
     write_rows(inbox / "prices.parquet" / "new.parquet", "prices", [price(1, 2020, 1)])
-    query = result.start(str(inbox), every="100 milliseconds")
+    query = result.follow("100 milliseconds", str(inbox))
     try:
         query.processAllAvailable()
         write_rows(tmp_path / "old.parquet", "prices", [price(1, 2020, 1)])
@@ -141,9 +141,10 @@ def folders_dir(tmp_path):
     "job", [jobs.stream_primary_table, jobs.stream_rolling_prices, jobs.stream_wage_declines]
 )
 def test_folders_are_streamed_where_they_lie(spark, folders_dir, awkward_dir, warehouse, job):
-    assert_matches_sql(job(spark, folders_dir, warehouse=warehouse.path), job.__name__, awkward_dir)
-    (home,) = Path(warehouse.path, "streams").iterdir()
-    assert (home / "checkpoint/commits/2").exists() and not (home / "inbox").exists()
+    result = job(spark, folders_dir, warehouse=warehouse.path, batches=3)
+    assert_matches_sql(result, job.__name__, awkward_dir)
+    (home,) = Path(warehouse.path).iterdir()
+    assert folders_dir in (home / "checkpoint/sources/0/2").read_text()
 
 
 def test_a_feed_divided_into_folders_keeps_the_dividing_column(sources_of, warehouse, tmp_path):
@@ -171,7 +172,7 @@ def test_a_second_run_takes_in_new_files_but_no_other_folder(spark, folders_dir,
 def test_a_result_without_its_checkpoint_refuses_to_start(sources_of, warehouse):
     sources = sources_of()
     result = LiveLatePrices(sources, warehouse)
-    result.home.write_text("inbox.txt", sources.data_dir)
+    result.home.write_text("inbox.txt", "")
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         result.catch_up()
 
@@ -187,9 +188,11 @@ def test_deleting_a_price_that_came_after_the_start_takes_nothing_out(sources_of
     assert rows_of(result.read()) == [("Salt", 2020, 1, 10)]
 
 
-def test_a_stopped_backfill_resumes_in_order(spark, awkward_dir, warehouse):
-    with stopped_after(3):
-        jobs.stream_price_jumps(spark, awkward_dir, warehouse=warehouse.path)
+def test_unordered_files_raise_the_same_alerts_after_a_stop(spark, land, sources_of, warehouse):
+    prices = awkward_tables()["prices"]
+    *_, data = (land(str(part), prices=prices[part::3]) for part in range(3))
+    with stopped_after(1):
+        jobs.stream_price_jumps(spark, data, warehouse=warehouse.path)
     for _ in range(2):
-        alerts = jobs.stream_price_jumps(spark, awkward_dir, warehouse=warehouse.path)
-        assert_matches_sql(alerts, "stream_price_jumps", awkward_dir)
+        alerts = jobs.stream_price_jumps(spark, data, warehouse=warehouse.path)
+        assert_matches_sql(alerts, "stream_price_jumps", sources_of(prices=prices).data_dir)

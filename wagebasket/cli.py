@@ -65,11 +65,6 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--warehouse", required=True)
     folders.add_argument("--unused", action="store_true", help="print the superseded ones instead")
     folders.set_defaults(command=_print_folders)
-
-    compact = commands.add_parser("compact", help="gather a table's small files while it is idle")
-    compact.add_argument("table", help="such as live_price_jumps")
-    compact.add_argument("--warehouse", required=True)
-    compact.set_defaults(command=_compact)
     return parser
 
 
@@ -137,17 +132,13 @@ def _follow(arguments: argparse.Namespace) -> None:
     spark = build_session()
     kind = LIVE_RESULTS[arguments.result]
     result = kind(Sources(spark, arguments.data), Warehouse(spark, arguments.warehouse))
-    result.start(arguments.inbox, arguments.every).awaitTermination()
-
-
-def _compact(arguments: argparse.Namespace) -> None:
-    Warehouse(build_session(), arguments.warehouse).table(arguments.table).compact()
+    if arguments.every:
+        result.follow(arguments.every, arguments.inbox).awaitTermination()
+    else:
+        result.catch_up(arguments.inbox)
 
 
 def _print_folders(arguments: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), arguments.warehouse)
-    table = warehouse.table(arguments.table)
-    if not table.folders() and not table.unused_folders():
-        table = warehouse.result(arguments.table)
+    table = Warehouse(build_session(), arguments.warehouse).result(arguments.table)
     for folder in table.unused_folders() if arguments.unused else table.folders():
         print(folder)

@@ -43,3 +43,17 @@ def sql_for(name: str) -> str:
     """One query for a job's result, over views named after the source tables."""
     steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_inputs(name))
     return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def corrected_answers_sql(
+    prices: str = "true", payroll: str = "true", price_revisions: str = "true"
+) -> str:
+    """The answers of an edition that rests on the rows of each feed that meet its condition."""
+    return f"""
+        WITH corrected AS (
+            WITH prices AS (FROM main.prices WHERE {prices}),
+            price_revisions AS (FROM main.price_revisions WHERE {price_revisions})
+            FROM ({sql_for("current_prices")})),
+        prices AS (FROM corrected),
+        payroll AS (SELECT DISTINCT * FROM main.payroll WHERE {payroll})
+        FROM ({sql_for("answer_from_stored_tables")})"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +19,3 @@ def month_start(number: str) -> Column:
 def week_start(time: str) -> Column:
     """The Monday of the week of a date or timestamp."""
     return F.expr(f"date_sub(date({time}), weekday(date({time})))")
-
-
-def load_number(arrival: str, cuts: Sequence[str]) -> Column:
-    """0 for a row that arrived before the first cut, 1 for one before the second, and so on."""
-    passed = [(F.col(arrival) >= F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in cuts]
-    return sum(passed, F.lit(0))

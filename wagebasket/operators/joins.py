@@ -14,6 +14,7 @@ from wagebasket.operators import skew
 from wagebasket.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_PUSHED_VALUES = 256
 BITMAP_WORDS = 1 << 21
 MAX_SALTS = 100_000
 STREAM_SALTS = 32
@@ -93,11 +94,15 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: str, how: str) -> Data
 def restrict_to(df: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     """The rows of a very large table whose ``on`` occurs in ``wanted``.
 
+    A few values go down to the scan, where Parquet skips all pages of a sorted table but theirs.
     If the wanted values are too many to broadcast, a bitmap of their hashes is broadcast instead.
     It has a fixed size, and keeps most unwanted rows out of the shuffle for the exact join.
     """
     values = wanted.select(on)
-    if fits_broadcast(values):
+    size, n_values = values.select(table_bytes(values), F.count("*")).first()
+    if size <= MAX_BROADCAST_BYTES:
+        if n_values <= MAX_PUSHED_VALUES:
+            return df.where(_equals_any(on, [value for (value,) in values.collect()]))
         return df.join(F.broadcast(values), on, "left_semi")
     word = F.expr(f"pmod(shiftright(xxhash64({on}), 6), {BITMAP_WORDS}) AS _word")
     bit = f"shiftleft(1L, int(xxhash64({on}) & 63))"
@@ -108,6 +113,13 @@ def restrict_to(df: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     return likely.join(values.distinct(), on).select(*df.columns)
 
 
+def _equals_any(column: str, values: Sequence) -> Column:
+    """Parquet skips pages by each of these tests, but for ``IN`` only by the list's two ends."""
+    if len(values) <= 1:
+        return F.col(column) == values[0] if values else F.lit(False)
+    return _equals_any(column, values[::2]) | _equals_any(column, values[1::2])
+
+
 def attach(df: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Put a group's one summary row beside each of its rows. Null is a key like any other."""
     added = [column for column in summary.columns if column not in by]

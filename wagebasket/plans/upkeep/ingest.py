@@ -1,6 +1,7 @@
 """Taking in deliveries as their files land: every record once, and a ledger of who brought it.
 
-An inbox holds a folder ``<feed>.parquet/delivery_start=<date>`` for each delivery.
+An inbox holds a folder ``<feed>.parquet/delivery_start=<date>`` for each delivery. In a feed
+without such folders, a row belongs to the delivery of the quarter in which it was received.
 """
 
 from __future__ import annotations
@@ -12,38 +13,86 @@ from pyspark.sql import functions as F
 
 from wagebasket.operators.rows import stack, stack_labelled
 from wagebasket.session import run_together
-from wagebasket.sources import Sources, Warehouse, materialize, years_in
-from wagebasket.sources.intakes import pending_intakes
+from wagebasket.sources import Sources, Warehouse, materialize, values_in
 from wagebasket.sources.schemas import SOURCE_COLUMNS, schema_of
+from wagebasket.streaming.live import LiveResult
 
 RECORD_IDS = {"prices": "price_id", "payroll": "payroll_id"}
 
-_ENTRY_SCHEMA = "delivery_start date, n_delivered bigint, n_new bigint, new_value_sum decimal(38,2)"
+_ENTRY_SCHEMA = (
+    "delivery_start date, n_delivered bigint, n_new bigint,"
+    " n_values bigint, new_value_sum decimal(38,2)"
+)
+
+
+class IngestedFeed(LiveResult):
+    """One feed's records, each once, and the entries of its ledger.
+
+    A record is credited to its earliest delivery. If that lands after a later one, the credit moves.
+    """
+
+    folder_columns = {"delivery_start": "date"}
+    always_has_inbox = True
+
+    def __init__(self, inbox: Sources, warehouse: Warehouse, feed: str) -> None:
+        self.name, self.feeds, self._key = f"ingested_{feed}", (feed,), RECORD_IDS[feed]
+        super().__init__(inbox, warehouse)
+        by_year = partial(self._table, divided_by="year_id")
+        self.records = by_year("rows", f"{schema_of(feed)}, year_id int")
+        self.credits = by_year("credits", f"{self._key} bigint, delivery_start date, year_id int")
+        self.entries = self._table("ledger", _ENTRY_SCHEMA)
+
+    def stream(self, feed: DataFrame) -> DataFrame:
+        start = F.expr("nvl(delivery_start, trunc(date(received_at), 'quarter'))")
+        return feed.withColumns({"delivery_start": start, "year_id": F.year("received_at")})
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        copies = rows.groupBy(*SOURCE_COLUMNS[self.feeds[0]], "year_id", "delivery_start")
+        landed = materialize(copies.agg(F.count("*").alias("n_delivered")))
+        # A copy repeats the arrival time of its record, so only those years are searched.
+        known = self.credits.read(batch).where(F.col("year_id").isin(values_in(landed)))
+        credited = known.groupBy(self._key).agg(F.min("delivery_start").alias("credited"))
+        first = F.min("delivery_start").over(Window.partitionBy(self._key))
+        earliest = materialize(
+            landed.join(credited, self._key, "left")
+            .withColumn("first", first)
+            .where("delivery_start = first AND (credited IS NULL OR first < credited)")
+        )
+        entries = stack(
+            landed.selectExpr("delivery_start", "n_delivered", "0L AS n_new", "0L AS n_values"),
+            earliest.selectExpr("value", "stack(2, delivery_start, 1L, credited, -1L)")
+            .toDF("value", "delivery_start", "n_new")
+            .where("delivery_start IS NOT NULL")
+            .selectExpr("*", "n_new * value AS new_value_sum", "nvl2(value, n_new, 0) AS n_values"),
+        )
+        run_together(
+            self.spark,
+            partial(self.records.add, earliest.where("credited IS NULL"), batch),
+            partial(self.credits.add, earliest, batch),
+        )
+        self.entries.add(_summed(entries, "delivery_start"), batch)
+
+    def read(self) -> DataFrame:
+        return self.records.read().drop("year_id")
 
 
 class DeliveryIngest:
-    """A stored table and a ledger per feed. A record is credited to its first delivery."""
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
-        self.records = {
-            feed: warehouse.table(f"ingested/{feed}", f"{schema_of(feed)}, year_id int", "year_id")
-            for feed in RECORD_IDS
-        }
-        self._ledgers = {
-            feed: warehouse.table(f"ingested/{feed}_ledger", _ENTRY_SCHEMA) for feed in RECORD_IDS
-        }
-
-    def take_in(self, inbox: Sources) -> None:
+    """A stored table and a ledger for prices and for payroll."""
+
+    def __init__(self, inbox: Sources, warehouse: Warehouse) -> None:
+        self._spark = inbox.spark
+        self.feeds = {feed: IngestedFeed(inbox, warehouse, feed) for feed in RECORD_IDS}
+
+    def take_in(self) -> None:
         """Take in the files that have landed since the last call, or finish a stopped call.
 
         Files may be removed from the inbox once they have been taken in.
         """
-        run_together(inbox.spark, *(partial(self._take_in, inbox, feed) for feed in RECORD_IDS))
+        run_together(self._spark, *(feed.catch_up for feed in self.feeds.values()))
 
     def ledger(self) -> DataFrame:
         """Per feed and delivery: its rows, its new records, and the records stored up to it."""
-        entries = stack_labelled({feed: t.read() for feed, t in self._ledgers.items()}, "feed")
+        entries = stack_labelled({name: f.entries.read() for name, f in self.feeds.items()}, "feed")
         stored = F.sum("n_new").over(Window.partitionBy("feed").orderBy("delivery_start"))
         return _summed(entries, "feed", "delivery_start").select(
             "feed",
@@ -51,37 +100,11 @@ class DeliveryIngest:
             "n_delivered",
             "n_new",
             F.expr("n_delivered - n_new AS n_repeated"),
-            "new_value_sum",
+            F.expr("if(n_values > 0, new_value_sum, NULL) AS new_value_sum"),
             stored.alias("n_stored"),
         )
 
-    def _take_in(self, inbox: Sources, feed: str) -> None:
-        records, key = self.records[feed], RECORD_IDS[feed]
-        log = f"{self._warehouse.path}/_intakes/ingested_{feed}"
-        for intake in pending_intakes(inbox, [feed], log, only_further=True):
-            load = f"intake {intake.number}"
-            if not intake.files[feed] or records.holds(load):
-                continue
-            landed = materialize(
-                intake.rows(inbox, feed)
-                .groupBy(*SOURCE_COLUMNS[feed], "delivery_start")
-                .agg(F.count("*").alias("n_delivered"))
-                .withColumn("year_id", F.year("received_at"))
-            )
-            # A copy repeats the arrival time of its record, so only those years are searched.
-            known = records.read_years(years_in(landed)).select(key)
-            first = F.min("delivery_start").over(Window.partitionBy(key))
-            unknown = landed.join(known, key, "left_anti").withColumn("first", first)
-            new = unknown.where("delivery_start = first")
-            entries = stack(
-                landed.selectExpr("delivery_start", "n_delivered", "0L AS n_new"),
-                new.selectExpr("delivery_start", "1L AS n_new", "value AS new_value_sum"),
-            )
-            # The ledger goes first: it needs the records as they were before this intake.
-            self._ledgers[feed].append(_summed(entries, "delivery_start"), load)
-            records.append(new, load)
-
 
 def _summed(entries: DataFrame, *keys: str) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_delivered", "n_new", "new_value_sum"))
-    return entries.groupBy(*keys).agg(*sums)
+    figures = ("n_delivered", "n_new", "n_values", "new_value_sum")
+    return entries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))

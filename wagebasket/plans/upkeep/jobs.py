@@ -1,21 +1,20 @@
 """Upkeep jobs, each from a folder of source tables to the rows of a maintained table.
 
-Jobs with ``cuts`` take in the source files that are new since their last run in the same warehouse.
-A first fill is made as separate loads on either side of these arrival times.
+A job takes in the files that are new since its last run in the same warehouse. They lie in the
+source tables' folders, or in an ``inbox`` of the same layout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.catalog import job
 from wagebasket.plans.upkeep import revisions
-from wagebasket.plans.upkeep.loads import pending_loads
+from wagebasket.plans.upkeep.editions import Editions
+from wagebasket.plans.upkeep.ingest import DeliveryIngest
 from wagebasket.plans.upkeep.price_store import PriceStore
-from wagebasket.plans.upkeep.refresh import IncrementalPanel, stack_feeds
-from wagebasket.settings import LOAD_CUTS
+from wagebasket.plans.upkeep.refresh import IncrementalPanel
+from wagebasket.settings import HOME_PREFIX, RECENT_FROM
 from wagebasket.sources import Sources, Warehouse
 
 
@@ -25,42 +24,42 @@ def price_store_by_year(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    cuts: Sequence[str] = LOAD_CUTS[-1:],
+    inbox: str | None = None,
+    added_from: str = RECENT_FROM,
 ) -> DataFrame:
-    """Store raw prices by year, load by load, and count those from the last cut onwards."""
-    stored = Warehouse(spark, warehouse)
-    store = PriceStore(stored)
-    for load in pending_loads(Sources(spark, data_dir), ["prices"], stored, "prices_by_year", cuts):
-        store.take_in(*load.feeds, load.name, load.afresh)
-    return store.summary(added_from=max(cuts, default=None))
+    """Store raw prices by year, load by load, and count those received from a time onwards."""
+    store = PriceStore(Sources(spark, data_dir), Warehouse(spark, warehouse))
+    store.catch_up(inbox)
+    return store.summary(added_from)
 
 
 @job
 def panel_incremental_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse: str | None = None,
-    cuts: Sequence[str] = LOAD_CUTS,
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Bring the stored primary table up to date load by load, never rereading earlier rows."""
-    sources, stored = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    panel = IncrementalPanel(stored, sources.categories, sources.industries)
-    for load in pending_loads(sources, ["prices", "payroll"], stored, "refreshed_primary", cuts):
-        panel.apply(stack_feeds(*load.feeds), load.name, load.afresh)
+    panel = IncrementalPanel(Sources(spark, data_dir), Warehouse(spark, warehouse))
+    panel.catch_up(inbox)
     return panel.read()
 
 
 @job
-def price_revisions_merge(
+def delivery_ingest(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """Store every delivered price and payroll record once, and account for each delivery."""
+    ingest = DeliveryIngest(Sources(spark, data_dir), Warehouse(spark, warehouse))
+    ingest.take_in()
+    return ingest.ledger()
+
+
+@job
+def price_revisions_merge(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Merge corrections into the stored prices, and return each observation's current state."""
-    sources, stored = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    table = revisions.RevisedPrices(stored)
-    for load in pending_loads(sources, ["prices"], stored, "original_prices", cuts=()):
-        (table.load_originals if load.afresh else table.add_originals)(*load.feeds, load.name)
-    table.merge(sources.price_revisions)
+    table = revisions.RevisedPrices(Sources(spark, data_dir), Warehouse(spark, warehouse))
+    table.catch_up(inbox)
     return table.read()
 
 
@@ -69,3 +68,19 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual food prices that change once the corrections are applied."""
     sources = Sources(spark, data_dir)
     return revisions.revision_impact(sources.prices, sources.price_revisions, sources.categories)
+
+
+@job
+def publish_edition(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    inbox: str | None = None,
+    edition: int = 0,
+    prefix: str = HOME_PREFIX,
+) -> DataFrame:
+    """Publish the study's next or a numbered edition, and list what every edition changed."""
+    editions = Editions(Warehouse(spark, warehouse))
+    editions.publish(Sources(spark, data_dir), inbox, edition or None, prefix)
+    return editions.history()

@@ -2,46 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.plans.study.observations import dated_prices
-from wagebasket.sources import Warehouse
+from wagebasket.sources import Sources, Warehouse
 from wagebasket.sources.schemas import schema_of
+from wagebasket.streaming.live import LiveResult
+
+
+class PriceStore(LiveResult):
+    """All price rows, repeats included, divided by year. A load adds files to its own years only."""
 
+    name = "prices_by_year"
+    feeds = ("prices",)
 
-class PriceStore:
-    """All price rows, repeats included, in a folder per year and one for undated rows."""
+    def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
+        super().__init__(sources, warehouse)
+        self.table = self._table("rows", f"{schema_of('prices')}, year_id int", divided_by="year_id")
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        schema = f"{schema_of('prices')}, year_id int"
-        self.table = warehouse.table("prices_by_year", schema, year="year_id")
+    def stream(self, prices: DataFrame) -> DataFrame:
+        return dated_prices(prices)
 
-    def take_in(self, prices: DataFrame, load: str, afresh: bool = False) -> None:
-        """Add a load, once, or start ``afresh`` with it. Only its years get new files."""
-        if afresh:
-            self.table.clear(before=load)
-        self.table.append(dated_prices(prices), load)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.table.add(rows, batch)
 
-    def compact(self, years: Collection[int]) -> None:
-        """Rewrite these years, and only these, to gather the small files of many late loads."""
-        self.table.replace_years(self.table.read_years(years), years)
+    def read(self) -> DataFrame:
+        return self.table.read()
 
     def read_year(self, year: int | None) -> DataFrame:
         """One year's rows, or the undated ones, without opening any other files."""
-        return self.table.read().where(F.col("year_id").eqNullSafe(year))
+        return self.read().where(F.col("year_id").eqNullSafe(year))
 
     def summary(self, added_from: str | None) -> DataFrame:
         """Per stored year: its rows, the sum of their values, and those received from a time."""
         is_added = F.col("received_at") >= F.lit(added_from).cast("timestamp_ntz")
-        return (
-            self.table.read()
-            .groupBy("year_id")
-            .agg(
-                F.expr("count(*) AS n_rows"),
-                F.expr("sum(value) AS value_sum"),
-                F.count_if(is_added).alias("added_rows"),
-            )
+        years = self.read().groupBy("year_id")
+        return years.agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("sum(value) AS value_sum"),
+            F.count_if(is_added).alias("added_rows"),
         )

@@ -2,7 +2,7 @@
 
 Rounded means cannot be updated, so the sums and counts behind them are stored too, also for years
 that are not comparable yet. Everything about a year of the primary table follows from that year's
-totals. A load therefore rewrites the years that it touches and reads no earlier source row.
+totals. A load therefore restates the years that it touches and reads no earlier source row.
 """
 
 from __future__ import annotations
@@ -10,84 +10,84 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagebasket.operators.aggregates import totals
+from wagebasket.operators.aggregates import merge_totals
 from wagebasket.operators.rows import stack, stack_labelled
 from wagebasket.plans.study import panel
 from wagebasket.plans.study.observations import dated_payroll, dated_prices, is_figure
-from wagebasket.sources import Warehouse, materialize, years_in
+from wagebasket.sources import BatchTable, Sources, Warehouse, materialize, values_in
+from wagebasket.streaming.live import LiveResult
 
+_CODE_YEAR = ["is_price", "category_code", "wage_code", "year_id"]
 _TOTALS_SCHEMA = (
-    "name string, year_id int, price_total decimal(38,2), n_prices bigint, lowest_code bigint,"
-    " wage_total decimal(38,2), n_wages bigint, in_prices boolean, in_payroll boolean"
+    "is_price boolean, category_code bigint, wage_code string, year_id int,"
+    " total decimal(38,2), n_values bigint, n_rows bigint"
 )
 _PANEL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in panel.PANEL_COLUMNS.items())
 
 
-def stack_feeds(prices: DataFrame, payroll: DataFrame) -> DataFrame:
-    """Both sources, as tables or streams, in one shape: ``is_price``, a code, year and value.
+def stack_feeds(prices: DataFrame, payroll: DataFrame, price_sign: str = "1") -> DataFrame:
+    """Both sources, as tables or streams, in one shape: a code, a year, a value and a ``sign``.
 
     Payroll rows that are not analysed wages lose their code but stay, as they too show that their
-    year is covered.
+    year is covered. A price whose sign is -1 takes back one that was counted earlier.
     """
     wage_code = F.when(is_figure(), F.col("industry_branch_code")).alias("wage_code")
     feeds = {
-        True: dated_prices(prices).select("category_code", "year_id", "value"),
-        False: dated_payroll(payroll).select(wage_code, "year_id", "value"),
+        True: dated_prices(prices).select("category_code", "year_id", "value", F.expr(price_sign)),
+        False: dated_payroll(payroll).select(wage_code, "year_id", "value", F.lit(1)),
     }
-    return stack_labelled(feeds, "is_price").where("year_id IS NOT NULL")
-
-
-class IncrementalPanel:
-    """A stored primary table that always equals a full build over the loads applied so far."""
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        categories: DataFrame,
-        industries: DataFrame,
-        name: str = "refreshed_primary",
-    ) -> None:
-        self.table = warehouse.table(name, _PANEL_SCHEMA, year="year_id")
-        self.totals = warehouse.table(f"{name}_totals", _TOTALS_SCHEMA, year="year_id")
-        self._categories = categories
-        self._names = stack(
-            categories.selectExpr("true AS is_price", "string(code) AS code", "name"),
-            industries.selectExpr("false AS is_price", "code", "name"),
-        ).selectExpr("*", "is_price AS is_food")
-
-    def apply(self, rows: DataFrame, load: str, afresh: bool = False) -> None:
-        """Take in a load of ``stack_feeds`` rows, or finish it if a stop left it half done.
-
-        With ``afresh``, all earlier loads are forgotten.
-        """
-        if self.table.holds(load):
-            return
-        if afresh:
-            self.totals.clear(before=load)
-            self.table.clear(before=load)
-        per_code = materialize(totals(rows, ["is_price", "category_code", "wage_code", "year_id"]))
-        years = years_in(per_code)
-        merged = panel.pool_by_name(stack(self.totals.read_years(years), self._named(per_code)))
-        self.totals.replace_years(merged, years, load)
-        stored = self.totals.read_years(years)
-        (common,) = stored.select(panel.common_years()).first()
-        self.table.replace_years(panel.panel_rows(stored, common, self._categories), years, load)
+    signed = {label: rows.toDF(*rows.columns[:-1], "sign") for label, rows in feeds.items()}
+    return stack_labelled(signed, "is_price").where("year_id IS NOT NULL")
 
-    def read(self) -> DataFrame:
-        """The stored primary table."""
-        return self.table.read()
-
-    def _named(self, per_code: DataFrame) -> DataFrame:
-        coded = per_code.selectExpr("*", "coalesce(string(category_code), wage_code) AS code")
-        # For an unlisted code is_food is null: it adds no totals, but its source has the year.
-        return coded.join(self._names, ["is_price", "code"], "left").selectExpr(
-            "name",
-            "year_id",
-            "if(is_food, total, NULL) AS price_total",
-            "if(is_food, n_values, NULL) AS n_prices",
-            "if(is_food, category_code, NULL) AS lowest_code",
-            "if(NOT is_food, total, NULL) AS wage_total",
-            "if(NOT is_food, n_values, NULL) AS n_wages",
-            "is_price AS in_prices",
-            "NOT is_price AS in_payroll",
+
+class CodeTotals:
+    """The stored totals of both feeds per code and year."""
+
+    def __init__(self, sources: Sources, path: str) -> None:
+        self._sources = sources
+        self.table = BatchTable(sources.spark, path, _TOTALS_SCHEMA, divided_by="year_id")
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Count a batch of ``stack_feeds`` rows, and restate their years."""
+        each = rows.selectExpr(
+            "*", "sign * value AS total", "nvl2(value, sign, 0) AS n_values", "sign AS n_rows"
         )
+        added = materialize(_merged(each))
+        self.table.add(_merged(stack(self.table.latest(values_in(added), batch), added)), batch)
+
+    def panel(self, batch: int | None = None) -> DataFrame:
+        """The rows of the primary table, or those of the years that one batch restated."""
+        stored = self.table.latest() if batch is None else self.table.read_batch(batch)
+        totals = stored.where("n_rows > 0")
+        return panel.panel_from_totals(
+            totals.where("is_price").withColumnRenamed("category_code", "code"),
+            self._sources.categories,
+            totals.where("NOT is_price").withColumnRenamed("wage_code", "code"),
+            self._sources.industries,
+        )
+
+
+class IncrementalPanel(LiveResult):
+    """A stored primary table that always equals a full build over the files taken in so far."""
+
+    name = "refreshed_primary"
+    feeds = ("prices", "payroll")
+
+    def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
+        super().__init__(sources, warehouse)
+        self.totals = CodeTotals(sources, f"{self.home.path}/totals")
+        self.table = self._table("rows", _PANEL_SCHEMA, divided_by="year_id")
+
+    def stream(self, prices: DataFrame, payroll: DataFrame) -> DataFrame:
+        return stack_feeds(prices, payroll)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.totals.add(rows, batch)
+        self.table.add(self.totals.panel(batch), batch)
+
+    def read(self) -> DataFrame:
+        return self.table.latest()
+
+
+def _merged(totals: DataFrame) -> DataFrame:
+    return merge_totals(totals, _CODE_YEAR, F.expr("sum(n_rows) AS n_rows"))

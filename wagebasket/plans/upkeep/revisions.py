@@ -8,6 +8,8 @@ that an older correction which arrives after it cannot bring the observation bac
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from wagebasket.operators.joins import broadcast_if_small, restrict_to
 from wagebasket.operators.rows import filter_not_null, stack, stack_labelled
 from wagebasket.plans.study.observations import dated_prices, named_foods
 from wagebasket.session import run_together
-from wagebasket.sources import Warehouse, years_in
-from wagebasket.sources.schemas import schema_of
+from wagebasket.sources import Sources, Warehouse
+from wagebasket.sources.schemas import SOURCE_COLUMNS, schema_of
+from wagebasket.streaming.live import LiveResult
 
 STATE = ("category_code", "date_from", "value", "region_code")
 FOOD_YEAR = ("food_category", "year_id")
@@ -26,8 +29,7 @@ VERSION_SCHEMA = (
     "price_id bigint, category_code bigint, date_from date, value decimal(18,2),"
     " region_code string, deleted boolean, revised_at timestamp_ntz, revision_id bigint"
 )
-
-CORRECTION_BUCKETS = 16
+CHANGE_SCHEMA = f"{VERSION_SCHEMA}, replaces struct<{VERSION_SCHEMA}>"
 
 _IS_VALID = "price_id IS NOT NULL AND change_type IN ('upsert', 'delete')"
 
@@ -60,16 +62,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return one_row_per_key(versions, ["price_id"], ["revised_at", "revision_id"], last=True)
 
 
-def with_bucket(versions: DataFrame, buckets: int) -> DataFrame:
-    """Add the ``bucket`` in which stored tables keep each observation."""
-    return versions.withColumn("bucket", F.pmod(F.hash("price_id"), F.lit(buckets)))
-
-
 def effective_changes(known: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming versions that beat all ``known`` ones, each with the one it ``replaces``."""
     current = latest_versions(restrict_to(known, incoming, "price_id"))
     is_newer = """
-        replaces.revision_id IS NULL OR revised_at > replaces.revised_at
+        replaces IS NULL OR (replaces.revision_id IS NULL AND revision_id IS NOT NULL)
+        OR revised_at > replaces.revised_at
         OR (revised_at = replaces.revised_at AND revision_id > replaces.revision_id)"""
     return (
         latest_versions(incoming)
@@ -86,18 +84,18 @@ def original_totals(prices: DataFrame, categories: DataFrame) -> DataFrame:
     return totals.drop("lowest_code")
 
 
+def signed_states(changes: DataFrame) -> DataFrame:
+    """The prices that ``effective_changes`` add, with ``sign`` 1, and take back, with -1."""
+    old = ", ".join(f"replaces.{column}" for column in ("deleted", *STATE))
+    new = ", ".join(("deleted", *STATE))
+    return changes.selectExpr(f"stack(2, 1, {new}, -1, {old}) AS (sign, {new})").where("NOT deleted")
+
+
 def total_shifts(changes: DataFrame, categories: DataFrame) -> DataFrame:
-    """What ``effective_changes`` add to and take from those totals, in a row per code and year."""
-    signed = changes.selectExpr(
-        """stack(2,
-                 1, deleted, category_code, date_from, value,
-                 -1, replaces.deleted, replaces.category_code, replaces.date_from, replaces.value)
-           AS (n_values, deleted, category_code, date_from, value)"""
-    )
-    counted = filter_not_null(dated_prices(signed), "date_from", "value").where("NOT deleted")
-    per_code = merge_totals(
-        counted.selectExpr("*", "n_values * value AS total"), ["category_code", "year_id"]
-    )
+    """What ``effective_changes`` add to and take from the totals, in a row per code and year."""
+    counted = filter_not_null(dated_prices(signed_states(changes)), "date_from", "value")
+    shifts = counted.selectExpr("*", "sign * value AS total", "sign AS n_values")
+    per_code = merge_totals(shifts, ["category_code", "year_id"])
     return per_code.join(named_foods(categories), "category_code").drop("category_code")
 
 
@@ -125,49 +123,50 @@ def revision_impact(prices: DataFrame, revisions: DataFrame, categories: DataFra
     ).where("old_price IS DISTINCT FROM new_price")
 
 
-class RevisedPrices:
+class RevisedPrices(LiveResult):
     """A stored price table with one row per observation, into which corrections are merged.
 
-    The originals are written once and never touched by a merge. The winning corrections lie in a
-    table of their own, in ``buckets`` by id, and take the originals' place when the table is read.
-    A warehouse must keep its number of buckets.
+    A batch adds its new observations to the ``originals``, and to the ``corrections`` only those
+    revisions that beat all earlier ones. Nothing is rewritten: the latest correction takes the
+    original's place when the table is read.
     """
 
-    def __init__(self, warehouse: Warehouse, buckets: int = CORRECTION_BUCKETS) -> None:
-        self.buckets = buckets
-        self.originals = warehouse.table("original_prices", VERSION_SCHEMA)
-        self.corrections = warehouse.table("corrections", f"{VERSION_SCHEMA}, bucket int", "bucket")
-        self.quarantine = warehouse.table(
-            "quarantine/price_revisions", schema_of("price_revisions")
-        )
+    name = "revised_prices"
+    feeds = ("prices", "price_revisions")
+
+    def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
+        super().__init__(sources, warehouse)
+        self.originals = self._table("originals", VERSION_SCHEMA, sorted_by="price_id")
+        self.corrections = self._table("corrections", VERSION_SCHEMA, sorted_by="price_id")
+        self.quarantine = self._table("quarantine", schema_of("price_revisions"))
 
-    def load_originals(self, prices: DataFrame, load: str | None = None) -> None:
-        """Replace the original observations. Corrections merged earlier stay in force."""
-        self.originals.replace(original_versions(prices).distinct(), load)
-
-    def add_originals(self, prices: DataFrame, load: str) -> None:
-        """Add the observations that are not stored yet."""
-        if not self.originals.holds(load):
-            known = restrict_to(self.originals.read().select("price_id"), prices, "price_id")
-            unknown = original_versions(prices).distinct().join(known, "price_id", "left_anti")
-            self.originals.append(unknown, load)
-
-    def merge(self, revisions: DataFrame) -> None:
-        """Apply the valid revisions and quarantine the others. Doing so again changes no row."""
-        incoming = with_bucket(revised_versions(revisions), self.buckets)
-        touched = years_in(incoming, "bucket")
-        merged = latest_versions(stack(self.corrections.read_years(touched), incoming))
-        rejected = stack(self.quarantine.read(), invalid_revisions(revisions)).distinct()
+    def stream(self, prices: DataFrame, revisions: DataFrame) -> DataFrame:
+        return stack_labelled({False: prices, True: revisions}, "is_revision")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        prices = original_versions(rows.where("NOT is_revision"))
+        revisions = rows.where("is_revision").select(*SOURCE_COLUMNS["price_revisions"])
+        new = _unknown(prices, self.originals.read(batch), "price_id")
+        rejected = _unknown(invalid_revisions(revisions), self.quarantine.read(batch), "revision_id")
         run_together(
-            revisions.sparkSession,
-            lambda: self.corrections.replace_years(merged, touched),
-            lambda: self.quarantine.replace(rejected),
+            self.spark,
+            partial(self.originals.add, new, batch),
+            partial(self.quarantine.add, rejected, batch),
         )
+        # The corrections go last, since a batch shows once they are there.
+        winners = effective_changes(self.corrections.read(batch), revised_versions(revisions))
+        self.corrections.add(winners, batch)
 
     def read(self) -> DataFrame:
         """The current state of each surviving observation, and whether it was ``revised``."""
-        corrections = self.corrections.read()
+        unfinished = self.corrections.next_batch()
+        corrections = self.corrections.read(unfinished)
         corrected = broadcast_if_small(corrections.select("price_id"))
-        untouched = self.originals.read().join(corrected, "price_id", "left_anti")
-        surviving = stack(untouched, corrections).where("NOT deleted")
+        untouched = self.originals.read(unfinished).join(corrected, "price_id", "left_anti")
+        surviving = stack(untouched, latest_versions(corrections)).where("NOT deleted")
         return surviving.selectExpr("price_id", *STATE, "revision_id IS NOT NULL AS revised")
+
+
+def _unknown(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Each of the rows once, unless its key is stored already."""
+    return rows.distinct().join(restrict_to(stored.select(key), rows, key), key, "left_anti")

@@ -18,7 +18,7 @@ GAP_THRESHOLD = 10
 # Years by which GDP growth may lead wages and prices.
 GDP_LAGS = (0, 1)
 
-# Arrival times at which the history of a feed is cut into a backfill and later loads.
-LOAD_CUTS = ("2020-01-01 00:00:00", "2023-01-01 00:00:00")
+# The time of arrival from which the price store reports a row as recently added.
+RECENT_FROM = "2023-01-01 00:00:00"
 
 DEFAULT_SEED = 0

@@ -32,9 +32,50 @@ class Sources:
     spark: SparkSession
     data_dir: str
 
-    def read(self, table: str, in_cents: bool = False) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """A source table in its declared columns, as ``adapting`` describes. No job is started."""
-        return self._adapted(table.lower(), in_cents)
+        return self._adapted(table.lower())
+
+    def in_cents(self, table: str) -> DataFrame:
+        """``read`` for results that store amounts with two places. A finer one is an error."""
+        rows = self.read(table)
+        return rows.selectExpr(*conversions(rows.schema, table, in_cents=True))
+
+    def stream(
+        self,
+        table: str,
+        sample: str | None,
+        files_per_batch: int | None = None,
+        folder_columns: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """A table as a stream of its files, with its amounts in cents.
+
+        The files must have the schema of the file ``sample``, or without one the declared schema.
+        ``folder_columns`` names and types further columns that the table may be divided by.
+        """
+        place, added = self.location(table), folder_columns or {}
+        schema = declared = StructType.fromDDL(schema_of(table))
+        if sample:
+            parent, _, name = sample.rpartition("/")
+            dividing = [field for field in declared if f"/{field.name}=" in sample.lower()]
+            schema = StructType([*Folder(self.spark, parent).parquet_schema(name), *dividing])
+        self._refuse(problems(schema, table, STUDY_COLUMNS.get(table, ())))
+        for column in added.keys() - schema.names:
+            schema.add(column, added[column])
+        folder = Folder(self.spark, place)
+        is_divided = folder.has_folder("") and "=" in next(folder.each_name(), "=")
+        # By default Spark would pass over a file dated more than a week before the newest.
+        options = {"recursiveFileLookup": not is_divided, "maxFileAge": "36500d"}
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = files_per_batch
+        rows = self.spark.readStream.schema(schema).options(**options).parquet(place)
+        return rows.selectExpr(*conversions(schema, table, in_cents=True), *added)
+
+    def files(self, table: str) -> DataFrame:
+        """The ``path``, ``length`` and ``changed_at`` of a table's files. None of them is opened."""
+        reader = self.spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        listed = reader.load(self.location(table), "binaryFile")
+        return listed.selectExpr("path", "length", "modificationTime AS changed_at")
 
     def with_extra(self, table: str) -> DataFrame:
         """``categories`` or ``prices``, together with the rows of the hand-entered food codes.
@@ -122,12 +163,10 @@ class Sources:
             for schema, exports in alike.items()
         }
 
-    def _adapted(self, table: str, in_cents: bool, *kept: str) -> DataFrame:
+    def _adapted(self, table: str, *kept: str) -> DataFrame:
         parts = self._parts(table)
         self._refuse(_problems(parts, table, STUDY_COLUMNS.get(table, ())))
-        each = (
-            df.selectExpr(*conversions(df.schema, table, in_cents), *kept) for df in parts.values()
-        )
+        each = (df.selectExpr(*conversions(df.schema, table), *kept) for df in parts.values())
         return reduce(DataFrame.union, each)
 
     def _refuse(self, faults: Iterable[str]) -> None:
@@ -143,7 +182,7 @@ class Sources:
     def prices_by_year(self) -> DataFrame:
         """``prices``, with the column ``year_id`` if the table is divided by it."""
         kept = [] if self.stored_years("prices") is None else ["int(year_id) AS year_id"]
-        return self._adapted("prices", False, *kept)
+        return self._adapted("prices", *kept)
 
     @property
     def categories(self) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.sources.results import CsvExport, ResultFolder
 from wagebasket.sources.scratch import scratch_folder
-from wagebasket.sources.stored import StoredTable
 
 
 class Warehouse:
@@ -16,10 +15,6 @@ class Warehouse:
         self.spark = spark
         self.path = path or scratch_folder(spark)
 
-    def table(self, name: str, schema: str | None = None, year: str | None = None) -> StoredTable:
-        """A table that loads change in part, whether or not it has been written yet."""
-        return StoredTable(self.spark, f"{self.path}/{name}", schema, year)
-
     def result(self, name: str) -> ResultFolder:
         """A table that is rebuilt whole, whether or not it has been written yet."""
         return ResultFolder(self.spark, self.path, name)

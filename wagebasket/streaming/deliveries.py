@@ -1,16 +1,16 @@
-"""Counting a redelivered observation once, however much later it comes again."""
+"""Counting a redelivered record once, however much later it comes again."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagebasket.sources import Warehouse, materialize
+from wagebasket.sources import materialize
 from wagebasket.sources.files import Folder
 
 
 class FirstDeliveries:
-    """A stored record of the observations seen so far, and of the batch that brought each.
+    """A stored list of the records seen so far, and of the batch that brought each.
 
     Without a watermark, ``dropDuplicates`` would keep every id ever seen in executor state, and
     send all copies of one id to one task. Here the ids lie in Parquet and copies collapse on the
@@ -18,29 +18,26 @@ class FirstDeliveries:
     quarter of arrival, and a batch lists and opens only the quarters of its own rows.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self._folder = Folder(warehouse.spark, f"{warehouse.path}/{name}")
+    def __init__(self, spark: SparkSession, path: str, key: str = "price_id") -> None:
+        self._folder, self._key = Folder(spark, path), key
 
-    def admit(self, batch: DataFrame, load: str) -> DataFrame:
-        """The batch's observations that no earlier batch had, each once.
-
-        A retry gives the same, because it overlooks whatever its first attempt recorded.
-        """
-        fresh = materialize(self.unseen(batch, load))
-        ids = fresh.select("price_id", F.lit(load).alias("load"), _arrival_quarter())
+    def admit(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The batch's records that no earlier batch had, each once. A retry gives the same."""
+        fresh = materialize(self.unseen(rows, batch))
+        ids = fresh.select(self._key, F.expr(f"{batch}L AS batch"), _arrival_quarter())
         writer = ids.hint("rebalance", "quarter").write.mode("append").partitionBy("quarter")
         writer.parquet(self._folder.path)
         return fresh
 
-    def unseen(self, batch: DataFrame, load: str) -> DataFrame:
+    def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         """What ``admit`` would give, without recording it."""
-        quarters = batch.select(_arrival_quarter()).distinct().collect()
+        quarters = rows.select(_arrival_quarter()).distinct().collect()
         stored = filter(self._folder.has, (f"quarter={quarter}" for (quarter,) in quarters))
         paths = [f"{self._folder.path}/{name}" for name in stored]
         if not paths:
-            return batch.distinct()
-        seen = batch.sparkSession.read.schema("price_id bigint, load string").parquet(*paths)
-        return batch.distinct().join(seen.where(F.col("load") != load), "price_id", "left_anti")
+            return rows.distinct()
+        seen = rows.sparkSession.read.schema(f"{self._key} bigint, batch bigint").parquet(*paths)
+        return rows.distinct().join(seen.where(F.col("batch") < batch), self._key, "left_anti")
 
 
 def _arrival_quarter() -> Column:

@@ -1,14 +1,15 @@
-"""Streaming jobs: each streams the history in the source tables into its stored result."""
+"""Streaming jobs: each streams the files that are new into its stored result, and stops.
+
+The files are read where they lie, in the source tables' folders or in an ``inbox`` of the same
+layout, and in about so many ``batches``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wagebasket.catalog import job
-from wagebasket.functions.dates import load_number
-from wagebasket.settings import LOAD_CUTS
 from wagebasket.sources import Sources, Warehouse
-from wagebasket.streaming.backfill import backfill
 from wagebasket.streaming.live import LiveResult
 from wagebasket.streaming.monitors import LiveLatePrices, LivePriceJumps
 from wagebasket.streaming.prices import LiveRevisedPrices, LiveRollingPrices
@@ -28,68 +29,99 @@ LIVE_RESULTS = {
 }
 
 
-def _filled(
-    kind: type[LiveResult],
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None,
-    arrival: str = "received_at",
-) -> DataFrame:
-    result = kind(Sources(spark, data_dir), Warehouse(spark, warehouse))
-    return backfill(result, load_number(arrival, LOAD_CUTS))
+def _caught_up(result: LiveResult, inbox: str | None, batches: int = 1) -> DataFrame:
+    result.catch_up(inbox, batches)
+    return result.read()
 
 
 @job
 def stream_primary_table(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    inbox: str | None = None,
+    batches: int = 1,
 ) -> DataFrame:
     """Keep the primary table current while price and payroll rows stream in."""
-    return _filled(LivePanel, spark, data_dir, warehouse)
+    result = LivePanel(Sources(spark, data_dir), Warehouse(spark, warehouse))
+    return _caught_up(result, inbox, batches)
 
 
 @job
 def stream_wage_declines(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    inbox: str | None = None,
+    batches: int = 1,
 ) -> DataFrame:
     """Keep a list of wage falls, and withdraw those that later reports undo."""
-    return _filled(LiveWageDeclines, spark, data_dir, warehouse)
+    result = LiveWageDeclines(Sources(spark, data_dir), Warehouse(spark, warehouse))
+    return _caught_up(result, inbox, batches)
 
 
 @job
 def stream_purchasing_power(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    inbox: str | None = None,
+    batches: int = 1,
 ) -> DataFrame:
     """Follow, quarter by quarter, how much milk and bread the mean wage buys."""
-    return _filled(LivePurchasingPower, spark, data_dir, warehouse)
+    result = LivePurchasingPower(Sources(spark, data_dir), Warehouse(spark, warehouse))
+    return _caught_up(result, inbox, batches)
 
 
 @job
 def stream_rolling_prices(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    inbox: str | None = None,
+    batches: int = 1,
 ) -> DataFrame:
     """Keep twelve-month mean prices that move on every quarter, counting redeliveries once."""
-    return _filled(LiveRollingPrices, spark, data_dir, warehouse)
+    result = LiveRollingPrices(Sources(spark, data_dir), Warehouse(spark, warehouse))
+    return _caught_up(result, inbox, batches)
 
 
 @job
 def stream_price_jumps(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Raise an alert when a price differs by over a quarter from the last one in its region."""
-    return _filled(LivePriceJumps, spark, data_dir, warehouse)
+    result = LivePriceJumps(Sources(spark, data_dir), Warehouse(spark, warehouse))
+    return _caught_up(result, inbox)
 
 
 @job
 def stream_late_prices(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    inbox: str | None = None,
+    batches: int = 1,
 ) -> DataFrame:
     """Count, week by week, the prices that arrive late or reopen an earlier year."""
-    return _filled(LiveLatePrices, spark, data_dir, warehouse)
+    result = LiveLatePrices(Sources(spark, data_dir), Warehouse(spark, warehouse))
+    return _caught_up(result, inbox, batches)
 
 
 @job
 def stream_revised_prices(
-    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: str | None = None,
+    inbox: str | None = None,
+    batches: int = 1,
 ) -> DataFrame:
     """Keep annual mean prices right while corrections stream in, whatever their order."""
-    return _filled(LiveRevisedPrices, spark, data_dir, warehouse, arrival="revised_at")
+    result = LiveRevisedPrices(Sources(spark, data_dir), Warehouse(spark, warehouse))
+    return _caught_up(result, inbox, batches)

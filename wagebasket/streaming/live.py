@@ -1,37 +1,43 @@
-"""What all streaming results have in common."""
+"""What all results that follow a feed have in common."""
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wagebasket.sources import Sources, Warehouse
+from wagebasket.operators.rows import stack_labelled
+from wagebasket.sources import BatchTable, Sources, Warehouse
 from wagebasket.sources.files import Folder
-from wagebasket.sources.schemas import schema_of
 
 
 class LiveResult(ABC):
-    """A stored result that a streaming query keeps current.
+    """A stored result that a streaming query keeps current, in the warehouse's folder ``name``.
 
-    Spark's checkpoint records which files make up each batch, and offers an unfinished batch
-    again after a stop. Each table records the batches that it holds and skips those. Together
-    they take in every row exactly once. Lookups come from ``sources``, and a row counts by what
-    they say when it arrives.
+    Spark's file source finds the new files, whatever times their rows carry. Its checkpoint offers
+    an unfinished batch again, with the same files and before any other. A batch is computed from
+    the batches before it and stored under its number. So every row counts exactly once, however
+    often the query stops and whatever lands in between. Lookups come from ``sources``.
+
+    The feeds are the source tables themselves, unless the first run names an *inbox* of the same
+    layout. If a source file that was taken in changes or goes, the result starts afresh, so that it
+    always equals a first run. Files may be removed from an inbox, but one that changes is an error.
     """
 
-    name: ClassVar[str]
-    feeds: ClassVar[tuple[str, ...]]
+    name: str
+    feeds: tuple[str, ...]
     output_mode: ClassVar[str] = "append"
-    needs_arrival_order: ClassVar[bool] = False
+    # Columns that the feeds' folders may be divided by, besides the tables' own.
+    folder_columns: ClassVar[dict[str, str]] = {}
+    always_has_inbox: ClassVar[bool] = False
 
     def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
-        self.sources = sources
-        self.home = Folder(sources.spark, f"{warehouse.path}/streams/{self.name}")
-        self.own_inbox = f"{self.home.path}/inbox"
+        self.sources, self.spark, self.warehouse = sources, sources.spark, warehouse
+        self.home = Folder(sources.spark, f"{warehouse.path}/{self.name}")
 
     def prepare(self) -> None:
         """Store whatever the result starts from. Most start from nothing."""
@@ -41,60 +47,98 @@ class LiveResult(ABC):
         """The streaming plan over the feeds."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, load: str) -> None:
-        """Bring the stored tables up to date with one batch of that plan."""
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Store what one batch of that plan adds or changes."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result."""
 
-    def start(
-        self, inbox: str | None = None, every: str | None = None, batches: int = 1
-    ) -> StreamingQuery:
-        """Follow the feeds at an interval such as ``"5 minutes"``, or until no file is waiting.
+    def catch_up(self, inbox: str | None = None, batches: int = 1) -> None:
+        """Take in everything that has arrived, in about so many ``batches``, then stop."""
+        self._catch_up(inbox, batches, goes_on=False)
+
+    def follow(self, every: str, inbox: str | None = None) -> StreamingQuery:
+        """Catch up, and go on looking for files at an interval such as ``"5 minutes"``."""
+        return self._catch_up(inbox, 1, goes_on=True).trigger(processingTime=every).start()
+
+    def _table(self, name: str, schema: str, **layout: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.home.path}/{name}", schema, **layout)
+
+    def _catch_up(self, inbox: str | None, batches: int, goes_on: bool) -> DataStreamWriter:
+        feeds = self._settled_feeds(inbox)
+        present = stack_labelled({feed: feeds.files(feed) for feed in self.feeds}, "feed")
+        states = _file_states(self._taken_files(present), present)
+        is_inbox = self.always_has_inbox or feeds is not self.sources
+        for state in states.values():
+            if is_inbox and state.changed:
+                raise ValueError(f"{state.changed} has changed since {self.name} took it in")
+            if not is_inbox and (state.changed or state.any_removed):
+                self.warehouse.result(self.name).set_aside()
+                return self._catch_up(inbox, batches, goes_on)
+
+        def opened(feed: str) -> DataFrame:
+            state = states.get(feed, _FileState())
+            per_batch = math.ceil(state.n_new / batches) if batches > 1 else None
+            sample = state.sample if state.n_new or goes_on else None
+            return feeds.stream(feed, sample, per_batch, self.folder_columns)
 
-        The feeds are the folders of the source tables, unless the first start names an ``inbox``
-        of the same layout. The files that are there already come in about so many ``batches``.
-        """
-        inbox = self._settle_inbox(inbox)
         self.prepare()
-        feeds = (self._read_feed(inbox, table, batches) for table in self.feeds)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream(*feeds)
+        writer = (
+            self.stream(*map(opened, self.feeds))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.home.path}/checkpoint")
-            .trigger(**trigger)
-            .start()
         )
-
-    def catch_up(self, inbox: str | None = None, batches: int = 1) -> None:
-        """Take in everything that has arrived, then stop."""
-        self.start(inbox, batches=batches).awaitTermination()
-
-    def _read_feed(self, inbox: str, table: str, batches: int) -> DataFrame:
-        spark, path, schema = self.sources.spark, f"{inbox}/{table}.parquet", schema_of(table)
-        # Subfolders of the own inbox are deliveries. Anywhere else they hold a column's value.
-        divided = inbox != self.own_inbox and Sources(spark, inbox).is_folder(table)
-        options = {
-            "recursiveFileLookup": not divided,
-            # By default Spark would pass over a file dated more than a week before the newest.
-            "maxFileAge": "36500d",
-        }
-        if batches > 1:
-            present = spark.read.schema(schema).options(**options).parquet(path).inputFiles()
-            options["maxFilesPerTrigger"] = max(1, math.ceil(len(present) / batches))
-        return spark.readStream.schema(schema).options(**options).parquet(path)
-
-    def _settle_inbox(self, asked: str | None) -> str:
-        """Spark knows files by their paths, so the same rows in a new place would count again."""
+        writer.trigger(availableNow=True).start().awaitTermination()
+        if any(state.n_new for state in states.values()):
+            new = present.subtract(self._taken_files(present))
+            new.write.mode("append").parquet(f"{self.home.path}/taken_files")
+        return writer
+
+    def _taken_files(self, like: DataFrame) -> DataFrame:
+        """Spark would not notice that a file was rewritten, so the sizes and times are kept."""
+        self.home.create("taken_files")
+        return self.spark.read.schema(like.schema).parquet(f"{self.home.path}/taken_files")
+
+    def _settled_feeds(self, inbox: str | None) -> Sources:
+        """Spark knows files by their paths, so the same rows in a new inbox would count again."""
         if not self.home.has("inbox.txt"):
             self.home.create("checkpoint")
-            self.home.write_text("inbox.txt", str(asked or self.sources.data_dir))
+            self.home.write_text("inbox.txt", str(inbox or ""))
         if not self.home.has("checkpoint"):
             raise FileNotFoundError(f"{self.name} has lost its checkpoint; use a new warehouse")
         settled = self.home.read_text("inbox.txt")
-        if asked is not None and str(asked).rstrip("/") != settled.rstrip("/"):
-            raise ValueError(f"{self.name} follows {settled} and cannot change to {asked}")
-        return settled
+        if inbox is not None and str(inbox).rstrip("/") != settled.rstrip("/"):
+            raise ValueError(f"{self.name} follows {settled or 'the sources'} and cannot change")
+        return Sources(self.spark, settled) if settled else self.sources
+
+
+class _FileState(NamedTuple):
+    """A feed's files against those taken in. The ``sample`` is the latest, a new one if any is."""
+
+    n_new: int = 0
+    any_removed: bool = False
+    changed: str | None = None
+    sample: str | None = None
+
+
+def _file_states(taken: DataFrame, present: DataFrame) -> dict[str, _FileState]:
+    states = (
+        stack_labelled({True: taken, False: present}, "was_taken")
+        .groupBy("feed", "path")
+        .agg(
+            F.expr("NOT any(was_taken) AS is_new"),
+            F.expr("every(was_taken) AS is_removed"),
+            F.expr("min(length) < max(length) OR min(changed_at) < max(changed_at) AS differs"),
+            F.expr("max(changed_at) AS latest"),
+        )
+        .groupBy("feed")
+        .agg(
+            F.expr("count_if(is_new)"),
+            F.expr("any(is_removed)"),
+            F.expr("min(path) FILTER (WHERE differs)"),
+            F.expr("max_by(path, struct(is_new, latest)) FILTER (WHERE NOT is_removed)"),
+        )
+    )
+    return {feed: _FileState(*state) for feed, *state in states.collect()}

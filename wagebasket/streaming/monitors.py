@@ -12,7 +12,7 @@ from wagebasket.operators.joins import join_lookup
 from wagebasket.operators.ordered import with_previous
 from wagebasket.operators.rows import filter_not_null, stack
 from wagebasket.operators.skew import by_weight
-from wagebasket.sources import Sources, Warehouse, years_in
+from wagebasket.sources import Sources, Warehouse, values_in
 from wagebasket.streaming.deliveries import FirstDeliveries
 from wagebasket.streaming.live import LiveResult
 
@@ -33,9 +33,9 @@ def _with_previous_price(prices: DataFrame, gathered: bool) -> DataFrame:
 class LivePriceJumps(LiveResult):
     """An alert for each price that differs sharply from the last of its food code and region.
 
-    A series must come in order of ``received_at`` and id. A row no later than its series' last is
-    then a redelivery and raises no alert. It is kept in a quarantine, where a feed that breaks
-    this order would show.
+    From batch to batch, a series must come in order of ``received_at`` and id; within one, the
+    files may be in any order. A row no later than its series' last is then a redelivery and raises
+    no alert. It is kept in a quarantine, where a feed that breaks this order would show.
 
     The last price of each series is kept in a table rather than in per-key streaming state, which
     would put all rows of a dominant series through one task. A batch reads and rewrites only the
@@ -44,7 +44,6 @@ class LivePriceJumps(LiveResult):
 
     name = "live_price_jumps"
     feeds = ("prices",)
-    needs_arrival_order = True
 
     def __init__(
         self,
@@ -57,45 +56,37 @@ class LivePriceJumps(LiveResult):
         self.percent, self.buckets = percent, buckets
         shared = "price_id bigint, category_code bigint, region_code string, value decimal(18,2)"
         received = f"{shared}, received_at timestamp_ntz"
-        self.last = warehouse.table(f"{self.name}_last", f"{received}, bucket int", "bucket")
-        self.quarantine = warehouse.table(f"quarantine/{self.name}", received)
-        self.table = warehouse.table(
-            self.name, f"{shared}, prev_value decimal(18,2), change_pct decimal(24,2)"
-        )
+        alert = f"{shared}, prev_value decimal(18,2), change_pct decimal(24,2)"
+        self.last = self._table("last_prices", f"{received}, bucket int", divided_by="bucket")
+        self.quarantine = self._table("quarantine", received)
+        self.table = self._table("rows", alert)
 
     def stream(self, prices: DataFrame) -> DataFrame:
         usable = filter_not_null(prices, *_SERIES).where("value > 0")
         bucket = F.pmod(F.hash(*_SERIES), F.lit(self.buckets)).alias("bucket")
         return usable.select(*_SERIES, *_ARRIVAL, "value", bucket)
 
-    def apply(self, batch: DataFrame, load: str) -> None:
-        if self.last.holds(load):
-            return
-        touched = years_in(batch, "bucket")
-        last = self.last.read_years(touched)
-        arrived = self._newer_than(last, batch, load)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        last = self.last.latest(values_in(rows, "bucket"), batch)
+        arrived = self._newer_than(last, rows, batch) if batch else rows
         compared = by_weight(stack(last, arrived), _SERIES, _with_previous_price)
         alerts = compared.where(f"100 * abs(value - prev_value) > {self.percent}BD * prev_value")
         change = percent_change("value", "prev_value", 2)
-        # The alerts go first: they need the last prices as they were before this batch.
-        self.table.append(alerts.withColumn("change_pct", change), load)
-        latest = one_row_per_key(stack(last, arrived), _SERIES, _ARRIVAL, last=True)
-        self.last.replace_years(latest, touched, load)
+        self.table.add(alerts.withColumn("change_pct", change), batch)
+        self.last.add(one_row_per_key(stack(last, arrived), _SERIES, _ARRIVAL, last=True), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _newer_than(self, last: DataFrame, batch: DataFrame, load: str) -> DataFrame:
-        if self.last.last_load() is None:
-            return batch
+    def _newer_than(self, last: DataFrame, rows: DataFrame, batch: int) -> DataFrame:
         series, arrival = F.struct(*_SERIES).alias("series"), F.struct(*_ARRIVAL)
         reached = last.select(series, arrival.alias("reached"))
-        marked = join_lookup(batch.select("*", series), reached, "series", "left", reused=True)
+        marked = join_lookup(rows.select("*", series), reached, "series", "left", reused=True)
         stale = marked.where(arrival <= F.col("reached"))
         if not stale.isEmpty():
-            self.quarantine.append(stale, load)
+            self.quarantine.add(stale, batch)
         newer = marked.where(F.col("reached").isNull() | (arrival > F.col("reached")))
-        return newer.select(*batch.columns)
+        return newer.select(*rows.columns)
 
 
 class LiveLatePrices(LiveResult):
@@ -112,15 +103,15 @@ class LiveLatePrices(LiveResult):
             "n_late": f"delay > {late_days:d}",
             "n_reopening": f"delay > {late_days:d} AND year(date_from) < year(received_at)",
         }
-        self.seen = FirstDeliveries(warehouse, f"{self.name}_seen")
+        self.seen = FirstDeliveries(self.spark, f"{self.home.path}/seen")
         counts = ", ".join(f"{name} bigint" for name in self.counted)
-        self.table = warehouse.table(self.name, f"week_start date, {counts}, max_delay_days int")
+        self.table = self._table("rows", f"week_start date, {counts}, max_delay_days int")
 
     def stream(self, prices: DataFrame) -> DataFrame:
         return prices.select("price_id", "received_at", "date_from")
 
-    def apply(self, batch: DataFrame, load: str) -> None:
-        delays = self.seen.admit(batch, load).selectExpr(
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        delays = self.seen.admit(rows, batch).selectExpr(
             "*", "datediff(date(received_at), date_from) AS delay"
         )
         added = delays.select(
@@ -128,9 +119,9 @@ class LiveLatePrices(LiveResult):
             *(F.expr(f"if({test}, 1L, 0L) AS {name}") for name, test in self.counted.items()),
             F.expr("delay AS max_delay_days"),
         )
-        weeks = stack(self.table.read(), added).groupBy("week_start")
+        weeks = stack(self.table.latest(before=batch), added).groupBy("week_start")
         sums = (F.sum(name).alias(name) for name in self.counted)
-        self.table.replace(weeks.agg(*sums, F.expr("max(max_delay_days) AS max_delay_days")), load)
+        self.table.add(weeks.agg(*sums, F.expr("max(max_delay_days) AS max_delay_days")), batch)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.latest()

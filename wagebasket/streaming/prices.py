@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import merge_totals, totals
-from wagebasket.operators.rows import filter_not_null, stack, stack_labelled
+from wagebasket.operators.rows import filter_not_null, stack
 from wagebasket.plans.study.observations import named_foods
 from wagebasket.plans.upkeep import revisions
-from wagebasket.sources import Sources, Warehouse, years_in
+from wagebasket.sources import Sources, Warehouse, values_in
 from wagebasket.streaming.deliveries import FirstDeliveries
 from wagebasket.streaming.live import LiveResult
 
-PRICES_PER_BUCKET = 4_000_000
-
+_BEFORE_ANY_BATCH = -1
 _MEAN_COLUMNS = "year_id int, n_values bigint, avg_price decimal(18,2), total decimal(38,2)"
 
 
 def _updated_means(stored: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add totals to stored means. A mean that is left without any value is removed."""
-    merged = merge_totals(stack(stored, added), keys)
-    return merged.where("n_values > 0").withColumn("avg_price", rounded_mean(2))
+    """Add totals to stored means. One that is left without any value stays, with a count of 0."""
+    return merge_totals(stack(stored, added), keys).withColumn("avg_price", rounded_mean(2))
 
 
 def _in_each_period(quarters: DataFrame) -> DataFrame:
@@ -42,9 +39,9 @@ class LiveRollingPrices(LiveResult):
 
     def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
         super().__init__(sources, warehouse)
-        self.seen = FirstDeliveries(warehouse, f"{self.name}_seen")
+        self.seen = FirstDeliveries(self.spark, f"{self.home.path}/seen")
         schema = f"food_category string, period_start date, {_MEAN_COLUMNS}"
-        self.table = warehouse.table(self.name, schema, year="year_id")
+        self.table = self._table("rows", schema, divided_by="year_id")
 
     def stream(self, prices: DataFrame) -> DataFrame:
         return filter_not_null(prices, "category_code", "date_from", "value").selectExpr(
@@ -55,17 +52,17 @@ class LiveRollingPrices(LiveResult):
             "value",
         )
 
-    def apply(self, batch: DataFrame, load: str) -> None:
-        fresh = self.seen.admit(batch, load)
-        years = years_in(_in_each_period(fresh.select("quarter_start").distinct()))
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        fresh = self.seen.admit(rows, batch)
+        years = values_in(_in_each_period(fresh.select("quarter_start").distinct()))
         quarters = totals(fresh, ["category_code", "quarter_start"])
         named = quarters.join(named_foods(self.sources.categories), "category_code")
         keys = ["food_category", "period_start", "year_id"]
-        means = _updated_means(self.table.read_years(years), _in_each_period(named), keys)
-        self.table.replace_years(means, years, load)
+        means = _updated_means(self.table.latest(years, batch), _in_each_period(named), keys)
+        self.table.add(means, batch)
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
+        return self.table.latest().selectExpr(
             "food_category",
             "period_start",
             "add_months(period_start, 12) AS period_end",
@@ -79,8 +76,8 @@ class LiveRevisedPrices(LiveResult):
 
     A batch first records the revisions that take effect, each with the state that it replaces.
     The means then move by the difference between the two, and are never recomputed from all rows.
-    The prices as they were at the first start, and their latest revisions, are stored in buckets
-    by id. A batch reads only the buckets of its own ids, and rewrites only their revisions.
+    The prices as they were at the first start, and the revisions, are stored in the order of their
+    ids, so a small batch reads only the pages that hold its own.
     """
 
     name = "live_revised_prices"
@@ -88,44 +85,33 @@ class LiveRevisedPrices(LiveResult):
 
     def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
         super().__init__(sources, warehouse)
-        version = f"{revisions.VERSION_SCHEMA}, bucket int"
-        change = f"{version}, replaces struct<{version}>, is_new boolean"
-        self.originals = warehouse.table(f"{self.name}_originals", version, "bucket")
-        self.changes = warehouse.table(f"{self.name}_changes", change, "bucket")
+        self.originals = self._table("originals", revisions.VERSION_SCHEMA, sorted_by="price_id")
+        self.changes = self._table("changes", revisions.CHANGE_SCHEMA, sorted_by="price_id")
         schema = f"food_category string, {_MEAN_COLUMNS}"
-        self.table = warehouse.table(self.name, schema, year="year_id")
+        self.table = self._table("rows", schema, divided_by="year_id")
 
     def prepare(self) -> None:
         """Store the prices and their uncorrected means, unless that has been done."""
-        if not self.table.holds("originals"):
-            versions = revisions.original_versions(self.sources.prices)
-            self.originals.replace(revisions.with_bucket(versions, self._buckets()), "originals")
-            means = revisions.original_totals(self.originals.read(), self.sources.categories)
-            self.table.replace(means.withColumn("avg_price", rounded_mean(2)), "originals")
+        if self.table.holds(_BEFORE_ANY_BATCH):
+            return
+        versions = revisions.original_versions(self.sources.in_cents("prices"))
+        self.originals.add(versions.repartitionByRange("price_id"), _BEFORE_ANY_BATCH)
+        totals = revisions.original_totals(self.originals.read(), self.sources.categories)
+        self.table.add(totals.withColumn("avg_price", rounded_mean(2)), _BEFORE_ANY_BATCH)
 
     def stream(self, price_revisions: DataFrame) -> DataFrame:
-        return revisions.with_bucket(revisions.revised_versions(price_revisions), self._buckets())
-
-    def apply(self, batch: DataFrame, load: str) -> None:
-        touched = years_in(batch, "bucket")
-        revised = self.changes.read_years(touched).drop("replaces", "is_new")
-        known = stack(self.originals.read_years(touched), revised)
-        versions = {False: revised, True: revisions.effective_changes(known, batch)}
-        latest = revisions.latest_versions(stack_labelled(versions, "is_new"))
-        self.changes.replace_years(latest, touched, load)
-
-        effective = self.changes.read_load(load).where("is_new")
-        shifts = revisions.total_shifts(effective, self.sources.categories)
-        years = years_in(shifts)
-        means = _updated_means(self.table.read_years(years), shifts, revisions.FOOD_YEAR)
-        self.table.replace_years(means, years, load)
+        return revisions.revised_versions(price_revisions)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.changes.add(self.taking_effect(rows, batch), batch)
+        shifts = revisions.total_shifts(self.changes.read_batch(batch), self.sources.categories)
+        earlier = self.table.latest(values_in(shifts), batch)
+        self.table.add(_updated_means(earlier, shifts, revisions.FOOD_YEAR), batch)
+
+    def taking_effect(self, versions: DataFrame, batch: int) -> DataFrame:
+        """The versions that beat all that were stored before a batch."""
+        known = stack(self.originals.read(), self.changes.read(batch).drop("replaces"))
+        return revisions.effective_changes(known, versions)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("total")
-
-    def _buckets(self) -> int:
-        """The number of buckets, settled by the number of prices at the first start."""
-        if not self.home.has("buckets.txt"):
-            buckets = max(1, math.ceil(self.sources.prices.count() / PRICES_PER_BUCKET))
-            self.home.write_text("buckets.txt", str(buckets))
-        return int(self.home.read_text("buckets.txt"))
+        return self.table.latest().where("n_values > 0").drop("total")

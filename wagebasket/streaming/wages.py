@@ -12,32 +12,18 @@ from wagebasket.functions.text import prefix_label
 from wagebasket.operators.joins import join_lookup
 from wagebasket.operators.rows import filter_not_null, filter_prefix, stack, stack_labelled
 from wagebasket.plans.study.observations import dated_prices, named_industries, reported_wages
-from wagebasket.plans.upkeep.refresh import IncrementalPanel, stack_feeds
+from wagebasket.plans.upkeep.refresh import IncrementalPanel
 from wagebasket.settings import STAPLES
-from wagebasket.sources import Sources, Warehouse, years_in
+from wagebasket.sources import Sources, Warehouse, materialize, values_in
 from wagebasket.streaming.live import LiveResult
 
 _QUARTER_TOTALS = ("price_total", "n_prices", "wage_total", "n_wages")
 
 
-class LivePanel(LiveResult):
+class LivePanel(IncrementalPanel):
     """The primary table. Each batch of the two feeds is a load of the incremental refresh."""
 
     name = "live_primary"
-    feeds = ("prices", "payroll")
-
-    def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
-        super().__init__(sources, warehouse)
-        self.panel = IncrementalPanel(warehouse, sources.categories, sources.industries, self.name)
-
-    def stream(self, prices: DataFrame, payroll: DataFrame) -> DataFrame:
-        return stack_feeds(prices, payroll)
-
-    def apply(self, batch: DataFrame, load: str) -> None:
-        self.panel.apply(batch, load)
-
-    def read(self) -> DataFrame:
-        return self.panel.read()
 
 
 class LiveWageDeclines(LiveResult):
@@ -55,9 +41,9 @@ class LiveWageDeclines(LiveResult):
         super().__init__(sources, warehouse)
         schema = (
             "industry string, year_id int, avg_wages decimal(18,0), py_avg_wages decimal(18,0),"
-            " y_y_koef decimal(21,3)"
+            " y_y_koef decimal(21,3), is_listed boolean"
         )
-        self.table = warehouse.table(self.name, schema, year="year_id")
+        self.table = self._table("rows", schema, divided_by="year_id")
 
     def stream(self, payroll: DataFrame) -> DataFrame:
         names = named_industries(self.sources.industries)
@@ -76,31 +62,26 @@ class LiveWageDeclines(LiveResult):
             )
         )
 
-    def apply(self, batch: DataFrame, load: str) -> None:
+    def apply(self, rows: DataFrame, batch: int) -> None:
         # Reading the batch is what saves its state. That must happen once, also on a repeat.
-        changed = batch.persist()
-        try:
-            years = years_in(changed)
-            self.table.replace_years(_declines(self.table.read_years(years), changed), years, load)
-        finally:
-            changed.unpersist()
+        changed = materialize(rows)
+        earlier = self.table.latest(values_in(changed), batch)
+        latest = (
+            stack_labelled({False: earlier, True: changed}, "is_new")
+            .groupBy("industry", "year_id")
+            .agg(
+                F.expr("max_by(avg_wages, is_new) AS avg_wages"),
+                F.expr("max_by(py_avg_wages, is_new) AS py_avg_wages"),
+            )
+        )
+        verdict = {
+            "y_y_koef": rounded_quotient("avg_wages", "py_avg_wages", 3),
+            "is_listed": F.expr("py_avg_wages > 0 AND avg_wages < py_avg_wages"),
+        }
+        self.table.add(latest.withColumns(verdict), batch)
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-
-def _declines(listed: DataFrame, changed: DataFrame) -> DataFrame:
-    """The falls that remain when changed comparisons take the place of listed ones."""
-    latest = (
-        stack_labelled({False: listed, True: changed}, "is_new")
-        .groupBy("industry", "year_id")
-        .agg(
-            F.expr("max_by(avg_wages, is_new) AS avg_wages"),
-            F.expr("max_by(py_avg_wages, is_new) AS py_avg_wages"),
-        )
-    )
-    falls = latest.where("py_avg_wages > 0 AND avg_wages < py_avg_wages")
-    return falls.withColumn("y_y_koef", rounded_quotient("avg_wages", "py_avg_wages", 3))
+        return self.table.latest().where("is_listed").drop("is_listed")
 
 
 class LivePurchasingPower(LiveResult):
@@ -123,7 +104,7 @@ class LivePurchasingPower(LiveResult):
             " avg_wages decimal(18,0), units_per_avg_wage decimal(22,2),"
             " price_total decimal(38,2), n_prices bigint, wage_total decimal(38,2), n_wages bigint"
         )
-        self.table = warehouse.table(self.name, schema)
+        self.table = self._table("rows", schema)
 
     def stream(self, prices: DataFrame, payroll: DataFrame) -> DataFrame:
         feeds = {
@@ -136,19 +117,19 @@ class LivePurchasingPower(LiveResult):
         }
         return stack_labelled(feeds, "is_wage").where("value > 0 AND quarter_id IN (1, 2, 3, 4)")
 
-    def apply(self, batch: DataFrame, load: str) -> None:
+    def apply(self, rows: DataFrame, batch: int) -> None:
         quarters = (
-            stack(self.table.read(), self._added_totals(batch))
+            stack(self.table.latest(before=batch), self._added_totals(rows))
             .groupBy("staple", "year_id", "quarter_id")
             .agg(*(F.expr(f"sum({column}) AS {column}") for column in _QUARTER_TOTALS))
             .withColumn("avg_price", rounded_mean(2, "price_total", "n_prices"))
             .withColumn("avg_wages", rounded_mean(0, "wage_total", "n_wages"))
             .withColumn("units_per_avg_wage", rounded_quotient("avg_wages", "avg_price", 2))
         )
-        self.table.replace(quarters, load)
+        self.table.add(quarters, batch)
 
     def read(self) -> DataFrame:
-        return filter_not_null(self.table.read(), "avg_price", "avg_wages").drop(*_QUARTER_TOTALS)
+        return filter_not_null(self.table.latest(), "avg_price", "avg_wages").drop(*_QUARTER_TOTALS)
 
     def _added_totals(self, batch: DataFrame) -> DataFrame:
         """A price adds to the totals of its own staple, and a wage to those of every staple."""
