@@ -28,13 +28,14 @@ def counted(rows: list[tuple]) -> dict[int, Counter]:
 
 
 def ranked_by_scoring_all(items: list, docs: list, k=10, k1_tenths=8, b_percent=90) -> list[tuple]:
-    counts, ranked = counted(docs), []
+    numbered = [((i, row), text) for row, (i, text) in enumerate(docs) if i is not None]
+    counts, ranked = counted(numbered), []
     n_docs, n_terms = len(counts), sum(own.total() for own in counts.values())
     df = Counter(term for own in counts.values() for term in own)
     w = {term: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df[term] + 1))) for term in df}
     for item_id, asked in counted(items).items():
         scores = []
-        for doc_id, tf in counts.items():
+        for (doc_id, _), tf in counts.items():
             norm = k1_tenths * (100 - b_percent + b_percent * tf.total() * n_docs // n_terms)
             gains = (w[t] * (10**9 * tf[t] // (1000 * tf[t] + norm)) for t in asked if t in tf)
             scores.append((-sum(gains), doc_id))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -25,12 +24,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def ascii_lower(word: Column) -> Column:
-    """A word with A to Z in lower case, and all other letters as they are."""
-    letter_by_letter = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(letter_by_letter)
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -9,13 +9,19 @@ of documents is ever gathered, so a term that all documents hold is no heavier t
 from __future__ import annotations
 
 import math
+import re
+import string
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagebasket.llm.columns import ascii_lower
+from wagebasket.llm.batches import bytes_and_bounds, cut_bytes, small_slices
+from wagebasket.llm.columns import text_of
 from wagebasket.llm.document_tree import DocumentTree, Items, Leaders
 from wagebasket.llm.frames import overall_total
 from wagebasket.operators.joins import join_lookup
@@ -25,6 +31,11 @@ from wagebasket.sources.scratch import materialize, measured
 # A term is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+# Each byte of a term in lower case, and a space for every other.
+_TERM_BYTES = bytes(byte if re.match(TERM, chr(byte)) else 0x20 for byte in range(256)).lower()
+_BITMAP_BITS = 1 << 26
+_BYTES_AT_ONCE = 4 << 20
+
 _TILE = ["block", "shard"]
 # A tree's documents times its terms. An item counts as so many terms at least, for its stack.
 _CELLS_PER_TREE = 1 << 24
@@ -56,27 +67,27 @@ def rank_documents(
     ``block_terms`` terms and documents with about ``shard_terms``; neither changes a result.
 
     Null and empty texts have no terms, and long ones count whole. Rows with a null id take no
-    part. Rows that share an id, repeated rows among them, are parts of one item or document.
-    Without items or documents the result is empty. Other columns are ignored.
+    part. Every other row of ``docs`` is a document, also if it is repeated, while rows of
+    ``items`` that share an id are parts of one item. Without items or documents the result is
+    empty. Other columns are ignored.
     """
     if k < 1 or k1_tenths < 0 or not 0 <= b_percent <= 100:
         raise ValueError("k must be positive, k1_tenths not negative and b_percent from 0 to 100")
-    asked = materialize(_terms(items, item_column, text_column).toDF("item_id", "term").distinct())
+    asked = materialize(_item_terms(_texts(items, item_column, text_column)))
     vectors, (n_docs, n_terms, n_postings) = measured(
-        _restricted_vectors(_terms(docs, id_column, text_column), asked),
+        _restricted_vectors(_texts(docs, id_column, text_column), asked),
         F.expr("struct(count(*), nvl(sum(n), 1), nvl(sum(size(counts)), 0))"),
     )
     m = f"{100 - b_percent} + {b_percent * n_docs}BD * n DIV {n_terms}BD"
-    postings = vectors.selectExpr("doc_id", f"{k1_tenths:d} * ({m}) AS norm", "counts").select(
-        "doc_id", "norm", F.inline("counts")
-    )
+    normed = vectors.withColumn("norm", F.expr(f"{k1_tenths:d} * ({m})"))
+    postings = normed.select("row", "doc_id", "norm", F.inline("counts"))
     entries = materialize(_weighed_entries(asked, postings, n_docs, block_terms))
     slots = materialize(entries.select("term", "block", "slot").distinct())
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_shards = cores * max(1, math.ceil(n_postings / shard_terms / cores))
-    dealt = postings.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(n_shards)))
-    offered = join_lookup(dealt, slots, "term").select(*_TILE, "doc_id", "norm", "slot", "tf")
+    dealt = postings.withColumn("shard", F.pmod(F.hash("row"), F.lit(n_shards)))
+    offered = join_lookup(dealt, slots, "term").drop("term")
     each_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard")
     asking = entries.select("block", each_shard, "item_id", "slot", "weight")
 
@@ -89,26 +100,57 @@ def rank_documents(
     return best.selectExpr("item_id", "place AS rank", "doc_id", "score")
 
 
-def _terms(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """A row with the ``id`` and the ``term`` for every occurrence."""
-    texts = rows.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+def _item_terms(items: DataFrame) -> DataFrame:
     each_term = F.explode(F.regexp_extract_all("text", F.lit(TERM), 0)).alias("term")
-    found = texts.where("id IS NOT NULL").select("id", each_term)
-    return found.withColumn("term", ascii_lower(F.col("term")))
-
-
-def _restricted_vectors(terms: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each document's number of terms ``n``, and the ``counts`` of those that are asked for."""
-    wanted = materialize(asked.selectExpr("term", "true AS is_asked").distinct())
-    counts = F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "tf")))
-    return (
-        join_lookup(terms, wanted, "term", "left")
-        .groupBy(F.col("id").alias("doc_id"), F.expr("if(is_asked, term, NULL) AS term"))
-        .agg(F.count("*").alias("tf"))
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.sum("tf").alias("n"), counts.alias("counts"))
-    )
+    lower = F.translate("term", string.ascii_uppercase, string.ascii_lowercase)
+    return items.select(F.col("id").alias("item_id"), each_term).withColumn("term", lower).distinct()
+
+
+def _texts(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    columns = F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text")
+    return rows.select(*columns).where("id IS NOT NULL")
+
+
+def _restricted_vectors(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each ``row`` with a term: its number of terms ``n``, and the ``counts`` of those asked for.
+
+    The tasks know these by a bitmap of their hashes, whose size is fixed however many items there
+    are. The few other terms that it lets through later find no item.
+    """
+    bit = f"crc32(binary(term)) % {_BITMAP_BITS}"
+    filled = asked.groupBy(F.expr(f"{bit} DIV 8 AS byte"))
+    listed = filled.agg(F.expr(f"bit_or(shiftleft(1, int({bit} % 8))) AS bits")).toArrow()
+    bitmap = np.zeros(_BITMAP_BITS // 8, np.uint8)
+    bitmap[listed["byte"].to_numpy()] = listed["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches, ["text"], _BYTES_AT_ONCE):
+            n, counts = _counted(batch["text"], shared.value)
+            yield pa.record_batch({"doc_id": batch["id"], "n": n, "counts": counts})
+
+    schema = "doc_id long, n long, counts array<struct<term: string, tf: long>>"
+    vectors = docs.mapInArrow(count_terms, schema).where("n > 0")
+    return vectors.withColumn("row", F.monotonically_increasing_id())
+
+
+def _counted(texts: pa.Array, bitmap: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    data, bounds = bytes_and_bounds(texts)
+    spaced = np.frombuffer(data.tobytes().translate(_TERM_BYTES), np.uint8)
+    parts = pc.ascii_split_whitespace(cut_bytes(spaced, bounds).view(pa.large_string()))
+    is_term = pc.not_equal(parts.flatten(), "")
+    coded = parts.flatten().filter(is_term).dictionary_encode()
+    owners, terms = pc.list_parent_indices(parts).filter(is_term).to_numpy(), coded.indices.to_numpy()
+
+    distinct = coded.dictionary.view(pa.large_binary())
+    bits = np.fromiter(map(zlib.crc32, distinct.to_pylist()), np.int64) % _BITMAP_BITS
+    is_asked = (bitmap[bits // 8] >> bits % 8 & 1).astype(bool)[terms]
+    base = max(len(distinct), 1)
+    postings, tfs = np.unique(owners[is_asked] * base + terms[is_asked], return_counts=True)
+    found = distinct.take(postings % base).cast(pa.binary()).view(pa.string())
+    offsets = np.searchsorted(postings // base, np.arange(len(texts) + 1))
+    counts = pa.StructArray.from_arrays([found, tfs], ["term", "tf"])
+    return np.bincount(owners, minlength=len(texts)), pa.ListArray.from_arrays(offsets, counts)
 
 
 def _weighed_entries(
@@ -133,11 +175,13 @@ def _search_tile(entries: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     width = int(slots.max()) + 1
     per_tree = max(1, _CELLS_PER_TREE // max(width, _LEAST_ITEM_TERMS * len(item_ids)))
 
-    holders, norms, terms, tfs = _sorted_columns(postings, "doc_id", "norm", "slot", "tf")
-    doc_ids, starts = _runs_of(holders)
-    for first in range(0, len(doc_ids), per_tree):
-        ids, cuts = doc_ids[first : first + per_tree], starts[first : first + per_tree + 1]
-        held = slice(cuts[0], cuts[-1])
+    rows, doc_ids, norms, terms, tfs = _sorted_columns(
+        postings, "row", "doc_id", "norm", "slot", "tf"
+    )
+    _, starts = _runs_of(rows)
+    for first in range(0, len(starts) - 1, per_tree):
+        cuts = starts[first : first + per_tree + 1]
+        ids, held = doc_ids[cuts[:-1]], slice(cuts[0], cuts[-1])
         counts = np.zeros((len(ids), width), np.min_scalar_type(tfs[held].max()))
         counts[np.repeat(np.arange(len(ids)), np.diff(cuts)), terms[held]] = tfs[held]
         DocumentTree(ids, norms[cuts[:-1]], counts).search(items, leaders)
