@@ -56,11 +56,11 @@ def test_odd_and_very_long_texts_get_the_ids_of_tiktoken(spark, vocabulary):
     assert_encodes_and_decodes(spark, texts, vocabulary)
 
 
-@pytest.mark.parametrize("common_words", [0, 5, 1000])
-def test_the_number_of_words_folded_beforehand_changes_no_id(spark, common_words):
+@pytest.mark.parametrize("table_bytes", [0, 300, 1 << 20])
+def test_the_number_of_words_folded_beforehand_changes_no_id(spark, table_bytes):
     rng = random.Random(1)
     texts = ["".join(rng.choices("aaab ", k=rng.randrange(40))) for _ in range(300)]
-    assert_encodes_and_decodes(spark, texts, SMALL, common_words=common_words)
+    assert_encodes_and_decodes(spark, texts, SMALL, table_bytes=table_bytes)
 
 
 def test_every_assigned_character_is_split_as_tiktoken_does(spark):
@@ -77,10 +77,8 @@ def test_decoding_gives_bytes_and_marks_unknown_ids(spark):
     assert decoded == [b"\xc3", "éab".encode(), b"", None, "a���".encode()]
 
 
-def test_texts_are_encoded_in_the_jvm_without_moving(spark):
-    encoded = encode_texts(spark.range(9).selectExpr("repeat('ab ', int(id)) AS text"), SMALL)
-    own_plan = [line for line in plan_of(encoded).splitlines() if not line.strip().startswith(":")]
-    assert not any("Exchange" in line or "Python" in line for line in own_plan)
+def test_texts_are_encoded_without_moving_and_an_empty_table_gives_no_rows(spark):
+    assert "Exchange" not in plan_of(encode_texts(frame(spark, [(1, "ab ab ab")]), SMALL))
     assert encode_texts(frame(spark, []), SMALL).collect() == []
 
 

@@ -1,10 +1,11 @@
-"""Byte-level byte-pair encoding and decoding in Spark's higher-order functions, all in the JVM.
+"""Byte-level byte-pair encoding and decoding in Spark's higher-order functions.
 
 A word starts as one token per byte. A fold looks up every pair of neighbours in a literal rank
 map, merges the pair with the lowest rank wherever it stands, and goes on until no pair has one.
 
-The corpus's distinct words are counted, and each common one is folded once. Their ids go to every
-task, and the rare rest is folded where it stands. So no text is taken apart by a shuffle.
+The corpus's distinct words are counted, and those that recur are folded once. Their ids go to
+every task, which copies them into its texts in Arrow batches. The words that are left are folded
+where they stand. So no text is taken apart by a shuffle.
 """
 
 from __future__ import annotations
@@ -20,22 +21,24 @@ from dataclasses import dataclass
 from functools import cache, cached_property
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.llm.columns import bind, text_of
-from wagebasket.llm.shared_array import SharedArray
+from wagebasket.llm.frames import unused_name, with_fields
 from wagebasket.sources.scratch import materialize
 
 # The split pattern of the usual byte-level vocabularies. No merge reaches across its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# With at most so many common words of at most so many bytes, their ids take under 64 MB.
-MAX_COMMON_WORDS = 1 << 18
-_MAX_COMMON_BYTES = 32
+# The words that are folded beforehand go to every task. With their ids they take at most so much.
+MAX_TABLE_BYTES = 48 << 20
 
 # Spark searches a map from its start, so a large one is an array of small ones, chosen by a hash.
-_KEYS_PER_MAP = 3
+_MERGES_PER_MAP = 2
 
 # In the fold a token is the code point so far above its id, which takes four bytes in UTF-8.
 _FIRST_CODE = 0x10000
@@ -85,38 +88,41 @@ def encode_texts(
     docs: DataFrame,
     vocabulary: Vocabulary,
     pattern: str = SPLIT_PATTERN,
-    common_words: int = MAX_COMMON_WORDS,
+    table_bytes: int = MAX_TABLE_BYTES,
     text_column: str = "text",
 ) -> DataFrame:
     """Add ``ids``, the tokens of each match of ``pattern`` in turn, without special tokens.
 
-    Up to ``common_words`` of the most frequent distinct words are folded beforehand. That number
-    changes the cost, and no result.
+    The ids of the most frequent repeated words are looked up in a table of up to ``table_bytes``.
+    That size changes the cost, and no result.
 
     A null or empty text has no ids. Texts and words may have any length. Rows are encoded one by
     one, so repeated rows get the same ids and an empty table gives no rows. A column ``ids`` is
     replaced, and all others are kept.
     """
-    if not 0 <= common_words <= MAX_COMMON_WORDS:
-        raise ValueError(f"common_words must be from 0 to {MAX_COMMON_WORDS}")
+    if not 0 <= table_bytes <= MAX_TABLE_BYTES:
+        raise ValueError(f"table_bytes must be from 0 to {MAX_TABLE_BYTES}")
     words = F.regexp_extract_all(text_of(text_column), F.lit(_java_pattern(pattern)), 0)
-    common, n_common = _most_frequent(docs.select(F.explode(words).alias("word")), common_words)
-    n_maps = n_common // _KEYS_PER_MAP + 1
-    entry = F.struct("word", fold_merges(F.col("word"), vocabulary).alias("ids"))
-    folded = common.select(_map_of(F.col("word"), n_maps).alias("slot"), entry.alias("entry"))
-    known = folded.groupBy("slot").agg(F.collect_list("entry").alias("entries"))
-    columns = F.struct(F.col("entries.word").alias("words"), F.col("entries.ids").alias("ids"))
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
+    recurring = counts.where("count > 1").selectExpr("word", "int(8 * ln(count)) AS grade")
+    size = F.octet_length("word") + 8
+    # No word is folded that would find no room even without its ids.
+    hopeful = _most_frequent(recurring, size, table_bytes).repartition("word")
+    folded = hopeful.withColumn("ids", fold_merges(F.col("word"), vocabulary))
+    fitting = _most_frequent(folded, size + 4 * F.size("ids"), table_bytes).select("word", "ids")
+    table = docs.sparkSession.sparkContext.broadcast(fitting.toArrow().combine_chunks())
 
-    def ids_of(table: Column, word: Column) -> Column:
-        def found_in(few: Column) -> Column:
-            return F.get(few["ids"], (F.array_position(few["words"], word) - 1).cast("int"))
+    @F.arrow_udf("stretches array<array<int>>, unknown array<string>")
+    def looked_up(texts: pa.Array) -> pa.Array:
+        return _with_known_ids(texts, table.value)
 
-        looked_up = bind(F.get(table, _map_of(word, n_maps)), found_in)
-        return F.coalesce(looked_up, fold_merges(word, vocabulary))
+    def continued(ids: Column, word: Column) -> Column:
+        return F.when(word.isNull(), ids).otherwise(F.concat(ids, fold_merges(word, vocabulary)))
 
-    return SharedArray.of(known.select("slot", columns.alias("value")), n_maps).with_column(
-        docs, "ids", lambda table: F.flatten(F.transform(words, lambda word: ids_of(table, word)))
-    )
+    parts = unused_name(docs)
+    ids = F.flatten(F.zip_with(f"{parts}.stretches", f"{parts}.unknown", continued))
+    encoded = with_fields(docs.withColumn(parts, looked_up(words)), F.struct(ids.alias("ids")))
+    return encoded.drop(parts)
 
 
 def fold_merges(word: Column, vocabulary: Vocabulary) -> Column:
@@ -166,30 +172,45 @@ def packed_ids(ids: Column, vocabulary: Vocabulary) -> Column:
 def _concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
     """Spark joins only arrays of strings, but a cast between bytes and a string changes none."""
     table = _literal([base64.b64encode(piece).decode() for piece in pieces], "binary")
-    found = F.transform(ids, lambda token: F.get(table, token).cast("string"))
+    found = F.transform(ids, lambda token: F.get(table.cast("array<string>"), token))
     return F.array_join(found, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
-def _most_frequent(words: DataFrame, limit: int) -> tuple[DataFrame, int]:
-    """At most ``limit`` distinct words and their number, chosen from a histogram of the counts."""
-    counts = words.where(F.octet_length("word") <= _MAX_COMMON_BYTES).groupBy("word").count()
-    graded = materialize(counts.where("count > 1").selectExpr("word", "int(8 * ln(count)) AS grade"))
-    histogram = sorted(graded.groupBy("grade").count().collect(), reverse=True)
-    totals = itertools.accumulate(n_words for _, n_words in histogram)
-    fitting = [(grade, total) for (grade, _), total in zip(histogram, totals) if total <= limit]
-    least_grade, n_words = min(fitting, default=(sys.maxsize, 0))
-    return graded.where(F.col("grade") >= least_grade).select("word"), n_words
+def _most_frequent(words: DataFrame, size: Column, limit: int) -> DataFrame:
+    """The words of the highest grades of frequency, as far as their sizes fit in ``limit``."""
+    stored = materialize(words)
+    histogram = sorted(stored.groupBy("grade").agg(F.sum(size)).collect(), reverse=True)
+    totals = itertools.accumulate(size for _, size in histogram)
+    fitting = [grade for (grade, _), total in zip(histogram, totals) if total <= limit]
+    return stored.where(F.col("grade").isin(fitting))
+
+
+def _with_known_ids(texts: pa.ListArray, known: pa.Table) -> pa.StructArray:
+    """Each text's ``unknown`` words, and the ``stretches`` of known ids before and after them."""
+    words = texts.flatten()
+    places = pc.index_in(words, known["word"])
+    unknown = np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False))
+    ids = known["ids"].take(places).combine_chunks()
+    text_bounds = texts.offsets.to_numpy() - texts.offsets[0].as_py()
+    unknown_bounds = np.searchsorted(unknown, text_bounds)
+    cuts = np.sort(np.concatenate([text_bounds, unknown]))
+    stretches = pa.ListArray.from_arrays(ids.offsets.to_numpy()[cuts], ids.values)
+    fields = {
+        "stretches": pa.ListArray.from_arrays(unknown_bounds + range(len(texts) + 1), stretches),
+        "unknown": pa.ListArray.from_arrays(unknown_bounds, words.take(unknown)),
+    }
+    return pa.StructArray.from_arrays(fields.values(), list(fields))
 
 
 def _look_up(entries: Mapping[str, str], key: Column) -> Column:
-    maps = [{} for _ in range(len(entries) // _KEYS_PER_MAP + 1)]
+    maps = [{} for _ in range(len(entries) // _MERGES_PER_MAP + 1)]
     for name, value in entries.items():
         maps[zlib.crc32(name.encode()) % len(maps)][name] = value
-    return F.try_element_at(_literal(maps, "map<string, string>")[_map_of(key, len(maps))], key)
+    return F.try_element_at(_literal(maps, "map<string, string>")[_slot_of(key, len(maps))], key)
 
 
-def _map_of(key: Column, n_maps: int) -> Column:
-    return (F.crc32(key.cast("binary")) % n_maps).cast("int")
+def _slot_of(key: Column, n_slots: int) -> Column:
+    return (F.crc32(key.cast("binary")) % n_slots).cast("int")
 
 
 def _literal(items: list, kind: str) -> Column:
