@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, words
 from wagebasket.llm import jobs, quality
-from wagebasket.llm.quality import fit_ngram_ratios, judge_quality, ngram_hashes
+from wagebasket.llm.columns import with_follower
+from wagebasket.llm.quality import fit_ngram_ratios, judge_quality
 from wagebasket.operators import joins
 
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
+def ngram_hashes(text):
+    """A hash of each token, and of each token with the next or with the end of the text."""
+    tokens = F.regexp_extract_all(text, F.lit(r"[^\s\p{Punct}]+|\p{Punct}+"), 0)
+    hashes = F.transform(tokens, lambda token: F.xxhash64(token))
+    return F.concat(hashes, with_follower(hashes, 1, F.xxhash64))
+
+
 def figures_of(text: str | None) -> tuple:
     found = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]

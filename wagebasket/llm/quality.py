@@ -9,6 +9,8 @@ shuffled. Everything here runs in the JVM.
 
 from __future__ import annotations
 
+import re
+import string
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -45,10 +47,12 @@ _STEPS_PER_NAT = 100
 _GOOD_SHARE_AT_RISK = 0.001
 
 # Runs of punctuation are tokens of their own and case is kept, since both tell junk from prose.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+# Java matches listed characters faster than named classes.
+_PUNCTUATION = re.escape(string.punctuation)
+_TOKEN = f"[^{string.whitespace}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
+_DOUBLED_WORD = r"\s(\S++)(?=\s++\1(?!\S))"
 _SYMBOL = r"[#*$%&|<>]"
 # Repetition is measured on windows of eight words, hashed by pairing 1 + 1, 2 + 2 and 4 + 4.
-_WINDOW_HALVES = (1, 2, 4)
 _WINDOW = 8
 
 
@@ -66,22 +70,22 @@ class NgramRatios:
         """Add ``log_ratio``, the mean over a text's n-grams, in nats; null if it has none."""
 
         def mean(table: Column) -> Column:
-            def log_ratio(ngram: Column) -> Column:
-                return F.coalesce(table[_bucket_of(ngram, self.buckets)], F.lit(0))
+            def log_ratios(own: Column, following: Column) -> Column:
+                token, pair = (table[_bucket_of(n, self.buckets)] for n in _ngrams(own, following))
+                return token + pair
 
-            logs = F.transform(ngram_hashes(text), log_ratio)
-            return bind(logs, lambda each: F.try_divide(array_sum(each), F.size(each)) / MICRO)
+            hashes = F.transform(tokens_of(text), lambda token: F.xxhash64(token))
+            logs = with_follower(hashes, 1, log_ratios)
+            return bind(logs, lambda each: F.try_divide(array_sum(each), 2 * F.size(each)) / MICRO)
 
         if self.log_ratios is None:
             return docs.withColumn("log_ratio", F.when(text.rlike(WORD), 0.0))
         return self.log_ratios.with_column(docs, "log_ratio", mean)
 
 
-def ngram_hashes(text: Column) -> Column:
-    """A hash of each token, and of each token with the next or with the end of the text."""
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    hashed = F.transform(tokens, lambda token: F.xxhash64(token))
-    return bind(hashed, lambda hashes: F.concat(hashes, with_follower(hashes, 1, F.xxhash64)))
+def tokens_of(text: Column) -> Column:
+    """The runs of ASCII punctuation, and of all else but white space."""
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
 def fit_ngram_ratios(
@@ -114,7 +118,7 @@ def fit_ngram_ratios(
 
     marked = texts.join(trusted, "id", "left").coalesce(task_count(docs, _STORED_BYTES_PER_TASK))
     counts, (n_trusted, n_raw) = measured(
-        marked.select("trusted", _each_ngram())
+        _each_ngram(marked)
         .groupBy(_bucket_of(F.col("ngram"), buckets).alias("slot"))
         .agg(F.count("trusted").alias("in_trusted"), F.count("*").alias("in_raw")),
         F.struct(F.sum("in_trusted"), F.sum("in_raw")),
@@ -183,7 +187,7 @@ def judge_quality(
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": bind(lines, _count_repeats),
-            "n_repeat_words": bind(_window_hashes(words), _words_in_repeated_windows),
+            "n_repeat_words": _count_repeat_words(words),
         }
         longs = (count.cast("long").alias(name) for name, count in counts.items())
         return F.struct(*longs)
@@ -202,14 +206,27 @@ def reject_stutter(judged: DataFrame, text_column: str = "text") -> DataFrame:
     that its score can be that of prose, however many buckets there are. ``judged`` comes from
     ``judge_quality``. Null and empty texts keep their verdict, and an empty table gives no rows.
     """
-    doubled = with_follower(words_of(text_of(text_column)), 1, lambda word, later: word == later)
-    n_doubled = F.size(F.filter(doubled, lambda is_doubled: is_doubled)).cast("long")
+    spaced = F.concat(F.lit(" "), text_of(text_column))
+    n_doubled = F.regexp_count(spaced, F.lit(_DOUBLED_WORD)).cast("long")
     is_fluent = 100 * n_doubled <= MAX_REPEAT_PERCENT * F.col("n_words")
     return judged.withColumn("kept", F.col("kept") & is_fluent)
 
 
-def _each_ngram() -> Column:
-    return F.explode(ngram_hashes(F.col("text"))).alias("ngram")
+def _ngrams(own: Column, following: Column) -> tuple[Column, Column]:
+    """From the hashes of a token and of the next, null at the end: its own and that of the pair."""
+    return own, F.xxhash64(own, following)
+
+
+def _each_ngram(texts: DataFrame) -> DataFrame:
+    """A row for each ``ngram``. Tokens are exploded first, so that compiled code hashes them."""
+    following = F.get("tokens", F.col("place") + 1)
+    hashes = F.xxhash64("token"), F.when(following.isNotNull(), F.xxhash64(following))
+    return (
+        texts.select("trusted", tokens_of(F.col("text")).alias("tokens"))
+        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
+        .where("token IS NOT NULL")
+        .select("trusted", F.explode(F.array(*_ngrams(*hashes))).alias("ngram"))
+    )
 
 
 def _bucket_of(ngram: Column, buckets: int) -> Column:
@@ -218,7 +235,7 @@ def _bucket_of(ngram: Column, buckets: int) -> Column:
 
 def _buckets_for(texts: DataFrame, trusted: DataFrame, sizing_documents: int) -> int:
     sample = trusted.where(uniform(F.col("id")) * trusted.count() < sizing_documents)
-    ngrams = texts.join(sample, "id").select(_each_ngram())
+    ngrams = _each_ngram(texts.join(sample, "id"))
     (n_distinct,) = ngrams.agg(F.approx_count_distinct("ngram")).first()
     return min(max(MIN_BUCKETS, 1 << (n_distinct // NGRAMS_PER_BUCKET).bit_length()), MAX_BUCKETS)
 
@@ -227,11 +244,16 @@ def _count_repeats(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _window_hashes(words: Column) -> Column:
-    hashes = words
-    for half in _WINDOW_HALVES:
-        hashes = with_follower(hashes, half, F.xxhash64)
-    return F.slice(hashes, 1, F.greatest(F.size(words) - _WINDOW + 1, F.lit(0)))
+def _count_repeat_words(words: Column) -> Column:
+    """A window that recurs holds five half windows that do. Most texts are done at that point."""
+
+    def from_halves(halves: Column) -> Column:
+        n_windows = F.greatest(F.size(halves) - _WINDOW + 1, F.lit(0))
+        windows = F.slice(with_follower(halves, _WINDOW // 2, F.xxhash64), 1, n_windows)
+        may_recur = _count_repeats(halves) > _WINDOW // 2
+        return F.when(may_recur, bind(windows, _words_in_repeated_windows)).otherwise(0)
+
+    return bind(with_follower(with_follower(words, 1, F.xxhash64), 2, F.xxhash64), from_halves)
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:

@@ -21,14 +21,14 @@ _SLOTS_PER_PAGE = 1024
 
 @dataclass(frozen=True)
 class SharedArray:
-    """An array, stored as ``pages`` of consecutive ``values``. The caller bounds its size."""
+    """Numbers, stored as ``pages`` of consecutive ``values``. The caller bounds how many."""
 
     pages: DataFrame
 
     @classmethod
     def of(cls, values: DataFrame, size: int) -> SharedArray:
-        """Each row's ``value`` at its ``slot`` from 0, and null in the slots without a row."""
-        slots = values.sparkSession.range(size).toDF("slot").join(values, "slot", "left")
+        """Each row's ``value`` at its ``slot`` from 0, and 0 in the slots without a row."""
+        slots = values.sparkSession.range(size).toDF("slot").join(values, "slot", "left").fillna(0)
         page = F.expr(f"slot DIV {_SLOTS_PER_PAGE} AS page")
         return cls(materialize(slots.groupBy(page).agg(_listed("value", "slot").alias("values"))))
 
@@ -36,8 +36,9 @@ class SharedArray:
         """Add ``body`` of the array as a column, computed once for each row."""
         array, spare = self.pages.agg(F.flatten(_listed("values", "page"))), unused_name(df)
         # A subquery may not stand in a higher-order function. As a column that is used only once,
-        # the optimizer moves it there, so the array is not copied into every row.
-        beside = df.withColumn(spare, array.scalar())
+        # the optimizer moves it there, so the array is not copied into every row. The explode keeps
+        # other computed columns out of that projection, where they would prevent the move.
+        beside = df.withColumn(spare, F.explode(F.lit([0]))).withColumn(spare, array.scalar())
         computed = beside.withColumn(spare, bind(F.col(spare), body))
         return with_fields(computed, F.struct(F.col(spare).alias(name))).drop(spare)
 
