@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,11 +42,15 @@ def test_the_tree_deals_every_block_once_and_as_a_shuffle_would(spark):
     assert statistics.variance(largest.values()) == pytest.approx(100 * 0.6 * 0.4, rel=0.4)
 
 
-def test_many_sources_get_several_trees(spark, monkeypatch):
-    monkeypatch.setattr(splitting_tree, "SOURCES_PER_TREE", 3)
-    dealt = deal_blocks(frame(spark, [(s, 10) for s in range(9)], QUOTAS), 3, seed=1).collect()
-    assert len({row[:2] for row in dealt}) == 90
-    assert Counter(row.shard for row in dealt) == {0: 30, 1: 30, 2: 30}
+def test_more_sources_than_a_group_holds_follow_one_hypergeometric_law(spark):
+    n_sources = 2 * splitting_tree.SOURCES_PER_GROUP
+    quotas = frame(spark, [(source, 4) for source in range(n_sources)], QUOTAS)
+    dealt = deal_blocks(quotas, 128, seed=1).collect()
+    assert sorted(row[:2] for row in dealt) == [(s, b) for s in range(n_sources) for b in range(4)]
+    assert Counter(row.shard for row in dealt) == dict.fromkeys(range(128), 64)
+    for is_marked in (lambda source: source < n_sources / 2, lambda source: source % 2):
+        marked = Counter(row.shard for row in dealt if is_marked(row.source_number))
+        assert statistics.variance(marked.values()) == pytest.approx(64 * 0.5 * 0.5, rel=0.35)
 
 
 def test_odd_sources_meet_their_targets_on_any_route(spark, monkeypatch):
@@ -101,3 +106,15 @@ def test_the_job_takes_each_source_near_its_target(spark, sample_dir):
     assert list(sources.target) == pytest.approx(expected)
     assert sum(expected) == pytest.approx(rows["size"].sum())
     assert list(sources.taken) == pytest.approx(expected, rel=0.1)
+
+
+def test_the_job_reports_what_the_written_shards_hold(spark, sample_dir, tmp_path):
+    report, places, taken = jobs.source_mix(spark, sample_dir, f"{tmp_path}/mix"), {}, Counter()
+    for shard in range(16):
+        stored = pq.read_table(f"{tmp_path}/mix/shard={shard}").to_pylist()
+        assert len({row["source"] for row in stored}) > 1
+        for place, row in enumerate(stored):
+            places.setdefault(row["doc_id"], []).append(f"{shard}:{place}")
+            taken[row["doc_id"]] += len(words(row["text"]))
+    for row in report.collect():
+        assert (row.places, row.taken) == (",".join(places.get(row.doc_id, [])), taken[row.doc_id])

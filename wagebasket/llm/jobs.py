@@ -9,7 +9,7 @@ import math
 import os
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagebasket.llm.byte_pairs import Vocabulary, decode_ids, encode_texts, packed_ids
@@ -119,12 +119,27 @@ def packed_documents(
     return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix of sources takes from each document, repeats counted."""
+def source_mix(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How many words the shards hold of each document, repeats counted, and where.
+
+    ``places`` lists each ``shard:place``, both from 0. Given a ``folder``, it writes the shards.
+    """
     mix = mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
-    drawn = mix.documents.groupBy("document_key").agg(F.count_distinct("epoch").alias("times"))
+    if folder:
+        mix.write_shards(folder)
+    place = F.row_number().over(Window.partitionBy("shard").orderBy("shard_order")) - 1
+    placed = mix.documents.select("document_key", "epoch", "shard", place.alias("place"))
+    drawn = placed.groupBy("document_key").agg(
+        F.expr("sort_array(collect_list(struct(shard, place, epoch))) AS draws")
+    )
     return mix.sizes.join(drawn, "document_key", "left").selectExpr(
-        "doc_id", "size", "source_size", "target", "size * nvl(times, 0) AS taken", "source"
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "size * nvl(array_size(array_distinct(draws.epoch)), 0) AS taken",
+        "source",
+        "concat_ws(',', transform(draws, draw -> concat(draw.shard, ':', draw.place))) AS places",
     )
 
 

@@ -41,6 +41,10 @@ class Mix(NamedTuple):
     documents: DataFrame
     sizes: DataFrame
 
+    def write_shards(self, folder: str) -> None:
+        """Write each shard, in its shuffled order, to ``shard=<number>`` in a new folder."""
+        self.documents.write.partitionBy("shard").parquet(folder)
+
 
 def mix_sources(
     docs: DataFrame,
@@ -65,6 +69,7 @@ def mix_sources(
     longest document. None is taken over ``max_epochs`` times, and none without words or with a
     null text. Null is a source and an id like any other. Rows equal in id, source and text are
     drawn together. The result depends on the rows and the seed alone, and is empty if they are.
+    Input columns named like those that ``Mix`` adds are replaced, and all others are kept.
     """
     text, source = text_of(text_column), F.col(source_column)
     keys = {"source_key": F.xxhash64(source), "unit": F.xxhash64(id_column, source, text)}
@@ -91,7 +96,7 @@ def mix_sources(
     )
     mixed = join_fields(docs, plan, keys, "inner").repartitionById(shards, F.col("shard"))
     return Mix(
-        mixed.sortWithinPartitions("shard_order"),
+        mixed.sortWithinPartitions("shard", "shard_order"),
         sizes.join(sources, "source_key").selectExpr(
             "doc_id", "source", "unit AS document_key", "size", "source_size", "target"
         ),

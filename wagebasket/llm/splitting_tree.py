@@ -4,6 +4,9 @@ A node of the tree holds a range of shards and a range of block numbers of each
 child gets its exact share of the node's blocks, and how many of those come from each source is a
 multivariate hypergeometric draw (Sanders et al. 2018). Every draw is a function of the seed and
 the node, so nodes are split in any task, and again after a loss with the same result.
+
+Sources are taken in groups. The groups' totals are dealt first, as if each group were one source,
+and each group then fills the room that it got in every shard. That is the same distribution.
 """
 
 from __future__ import annotations
@@ -12,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.llm.columns import array_sum, bind, uniform
+from wagebasket.sources.scratch import measured
 
-# Bounds the size of a node. Each run of so many sources has a tree of its own over all shards.
-SOURCES_PER_TREE = 1024
+# Bounds the size of a node, and changes no chance.
+SOURCES_PER_GROUP = 1024
 
 _LEVELS_PER_SHUFFLE = 6
 
@@ -22,22 +26,37 @@ _LEVELS_PER_SHUFFLE = 6
 def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """The ``shard`` of each ``source_number`` and ``block_number`` from 0 up to its ``quota``.
 
-    Sources are numbered from 0. The shards of one tree get equally many blocks, up to rounding.
+    Sources are numbered from 0. The shards get equally many blocks, up to rounding.
     """
+    quotas, last = measured(quotas, F.max("source_number"))
+    return _dealt_ranges(quotas, last or 0, shards, seed, 0).selectExpr(
+        "source_number", "explode(sequence(first, first + quota - 1)) AS block_number", "shard"
+    )
+
+
+def _dealt_ranges(quotas: DataFrame, last: int, shards: int, seed: int, tier: int) -> DataFrame:
+    """Each ``shard`` with its range of each source, where no source's number is above ``last``."""
     whole = F.struct("source_number", F.lit(0).cast("long").alias("first"), F.col("quota"))
-    nodes = (
-        quotas.groupBy(F.expr(f"source_number DIV {SOURCES_PER_TREE}"))
-        .agg(F.sort_array(F.collect_list(whole)).alias("ranges"))
-        .select(F.lit(0).alias("shard"), F.lit(shards).alias("n_shards"), "ranges")
+    groups = quotas.groupBy(F.expr(f"source_number DIV {SOURCES_PER_GROUP} AS group")).agg(
+        F.sort_array(F.collect_list(whole)).alias("ranges"), F.sum("quota").alias("total")
     )
-    children = F.inline(_children(F.col("shard"), F.col("n_shards"), F.col("ranges"), seed))
+    if last < SOURCES_PER_GROUP:
+        even = f"total * (s + 1) DIV {shards} - total * s DIV {shards}"
+        rooms = f"transform(sequence(0, {shards - 1}), s -> struct(s AS shard, {even} AS quota))"
+        roots = groups.withColumn("rooms", F.expr(rooms))
+    else:
+        totals = groups.selectExpr("group AS source_number", "total AS quota")
+        dealt = _dealt_ranges(totals, last // SOURCES_PER_GROUP, shards, seed, tier + 1)
+        rooms = F.collect_list(F.struct("shard", "quota")).alias("rooms")
+        roots = groups.join(dealt.groupBy(F.expr("source_number AS group")).agg(rooms), "group")
+
+    nodes = roots.selectExpr("0 AS shard", f"{shards} AS n_shards", "ranges", "rooms")
+    children = F.inline(_children(*map(F.col, nodes.columns), F.xxhash64(F.lit(seed), F.lit(tier))))
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = nodes.select(children).where(F.size("ranges") > 0)
         if level % _LEVELS_PER_SHUFFLE == 0:
             nodes = nodes.repartition(quotas.sparkSession.sparkContext.defaultParallelism, "shard")
-    return nodes.select("shard", F.inline("ranges")).selectExpr(
-        "source_number", "explode(sequence(first, first + quota - 1)) AS block_number", "shard"
-    )
+    return nodes.select("shard", F.inline("ranges"))
 
 
 def hypergeometric(total: Column, marked: Column, drawn: Column, key: Column) -> Column:
@@ -64,15 +83,19 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, key: Column) ->
     return F.aggregate(F.sequence(least, most), opening, consider)["choice"]
 
 
-def _children(shard: Column, n_shards: Column, ranges: Column, seed: int) -> Column:
+def _children(
+    shard: Column, n_shards: Column, ranges: Column, rooms: Column, seed: Column
+) -> Column:
     """The two halves of a node. The left half of a single shard is empty."""
     n_left = F.shiftright(n_shards, 1)
+    left_rooms = F.filter(rooms, lambda room: room["shard"] < shard + n_left)
+    right_rooms = F.filter(rooms, lambda room: room["shard"] >= shard + n_left)
 
     def state(total: Column, wanted: Column, counts: Column) -> Column:
         return F.struct(total.alias("total"), wanted.alias("wanted"), counts.alias("counts"))
 
     def draw(urn: Column, source: Column) -> Column:
-        key = F.xxhash64(F.lit(seed), shard, n_shards, source["source_number"])
+        key = F.xxhash64(seed, shard, n_shards, source["source_number"])
         return bind(
             hypergeometric(urn["total"], source["quota"], urn["wanted"], key),
             lambda n: state(
@@ -81,13 +104,13 @@ def _children(shard: Column, n_shards: Column, ranges: Column, seed: int) -> Col
         )
 
     def left_counts(total: Column) -> Column:
-        wanted = F.call_function("div", total * n_left, n_shards.cast("long"))
-        opening = state(total, wanted, F.array().cast("array<bigint>"))
+        opening = state(total, array_sum(left_rooms["quota"]), F.array().cast("array<bigint>"))
         return F.aggregate(ranges, opening, draw)["counts"]
 
-    def node(first_shard: Column, size: Column, parts: Column) -> Column:
+    def node(first_shard: Column, size: Column, parts: Column, own_rooms: Column) -> Column:
         held = F.filter(parts, lambda part: part["quota"] > 0)
-        return F.struct(first_shard.alias("shard"), size.alias("n_shards"), held.alias("ranges"))
+        fields = {"shard": first_shard, "n_shards": size, "ranges": held, "rooms": own_rooms}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     def after(part: Column, n: Column) -> Column:
         return part.withField("first", part["first"] + n).withField("quota", part["quota"] - n)
@@ -95,6 +118,9 @@ def _children(shard: Column, n_shards: Column, ranges: Column, seed: int) -> Col
     def halves(counts: Column) -> Column:
         left = F.zip_with(ranges, counts, lambda part, n: part.withField("quota", n))
         right = F.zip_with(ranges, counts, after)
-        return F.array(node(shard, n_left, left), node(shard + n_left, n_shards - n_left, right))
+        return F.array(
+            node(shard, n_left, left, left_rooms),
+            node(shard + n_left, n_shards - n_left, right, right_rooms),
+        )
 
     return bind(bind(array_sum(ranges["quota"]), left_counts), halves)
