@@ -36,7 +36,9 @@ def test_odd_urls(spark):
     assert judge_urls(pages.limit(0), []).isEmpty()
 
 
-def test_the_trie_finds_what_trying_every_rule_finds(spark):
+@pytest.mark.parametrize("chars_per_trie", [150, url_filter.MAX_RULE_CHARS])
+def test_the_tries_find_what_trying_every_rule_finds(spark, monkeypatch, chars_per_trie):
+    monkeypatch.setattr(url_filter, "MAX_RULE_CHARS", chars_per_trie)
     rng = random.Random(0)
 
     def place(depth: int) -> tuple[str, str]:
@@ -57,10 +59,7 @@ def test_the_trie_finds_what_trying_every_rule_finds(spark):
     assert_same_rows(judge_urls(pages, rules, default=BLOCK).collect(), expected)
 
 
-def test_unusable_rules_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(url_filter, "MAX_RULE_CHARS", 10)
+def test_unusable_rules_are_refused(spark):
     pages = frame(spark, [], "url string")
     with pytest.raises(ValueError, match="needs a host"):
         judge_urls(pages, [UrlRule("deny", "org")])
-    with pytest.raises(ValueError, match="Too many"):
-        judge_urls(pages, jobs.URL_RULES)

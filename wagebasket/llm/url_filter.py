@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import string
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagebasket.llm.columns import text_of
-from wagebasket.llm.frames import with_fields
+from wagebasket.llm.frames import join_fields, unused_name, with_fields
+from wagebasket.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 MAX_RULE_CHARS = 16 << 20
@@ -42,26 +46,43 @@ def judge_urls(
     ``rule`` is null and the verdict is ``default``.
 
     A null or empty URL, or one without ``://``, has an empty host and path. Rows are judged one by
-    one, whatever their length or number, and no other column matters. Rules of over
-    ``MAX_RULE_CHARS`` in all are refused, which bounds the broadcast.
-    """
-    trie = pages.sparkSession.sparkContext.broadcast(_build_trie(rules))
-
-    @F.pandas_udf("host string, path string, rule string, verdict string")
-    def judged(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
-        root, no_match = trie.value, (None, default)
-        rows = [
-            (host, path, *max(_matches(root, host, path), default=no_match)[-2:])
-            for host, path in zip(hosts, paths)
-        ]
-        return pd.DataFrame(rows, columns=["host", "path", "rule", "verdict"])
+    one, whatever their length or number, and no other column matters.
 
+    A trie holds rules of about ``MAX_RULE_CHARS``, which bounds the broadcast. A longer list makes
+    several. The URLs then meet them one after the other, and the best match is joined back.
+    """
+    tries = _build_tries(rules)
+    leading = list(itertools.islice(tries, 2))
     host, path = (F.regexp_extract(text_of(url_column), _HOST_AND_PATH, part) for part in (1, 2))
-    lower_host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    return with_fields(pages, judged(lower_host, path))
-
-
-def _build_trie(rules: Iterable[UrlRule]) -> dict:
+    keys = {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
+    spare, broadcast = unused_name(pages), pages.sparkSession.sparkContext.broadcast
+    if len(leading) == 1:
+        matched = pages.withColumn(spare, _best_match(broadcast(leading[0]), *keys.values()))
+    else:
+        places, found = materialize(pages.select(*keys.values()).toDF(*keys).distinct()), []
+        for trie in map(broadcast, itertools.chain(leading, tries)):
+            tried = with_fields(places, F.struct(_best_match(trie, *keys).alias("best")))
+            found.append(materialize(tried.where("best.rule IS NOT NULL")))
+            trie.unpersist()
+        best = reduce(DataFrame.union, found).groupBy(*keys).agg(F.max("best").alias(spare))
+        matched = join_fields(pages, best, keys, "left")
+    verdict = F.coalesce(f"{spare}.verdict", F.lit(default))
+    fields = keys | {"rule": F.col(f"{spare}.rule"), "verdict": verdict}
+    added = F.struct(*(field.alias(name) for name, field in fields.items()))
+    return with_fields(matched, added).drop(spare)
+
+
+def _best_match(trie: Broadcast, host: Column | str, path: Column | str) -> Column:
+    @F.pandas_udf("chars long, host_chars long, blocks boolean, rule string, verdict string")
+    def best(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
+        root, no_match = trie.value, (0, 0, False, None, None)
+        rows = [max(_matches(root, *url), default=no_match) for url in zip(hosts, paths)]
+        return pd.DataFrame(rows)
+
+    return best(host, path)
+
+
+def _build_tries(rules: Iterable[UrlRule]) -> Iterator[dict]:
     """Host labels from the right, then whole path segments, then the beginning of a last one.
 
     A rule is stored as a tuple that sorts by precedence and ends with its name and verdict.
@@ -70,8 +91,10 @@ def _build_trie(rules: Iterable[UrlRule]) -> dict:
     for verdict, host, path in rules:
         if verdict not in (ALLOW, BLOCK) or not host:
             raise ValueError(f"A rule needs a host and {ALLOW} or {BLOCK}: {verdict} {host}{path}")
-        if (size := size + len(host) + len(path)) > MAX_RULE_CHARS:
-            raise ValueError(f"Too many rules to broadcast: over {MAX_RULE_CHARS} characters")
+        if size >= MAX_RULE_CHARS:
+            yield root
+            root, size = {}, 0
+        size += len(host) + len(path)
         host = host.translate(_LOWER_CASE)
         *segments, ending = path.split("/")
         node = root
@@ -79,7 +102,7 @@ def _build_trie(rules: Iterable[UrlRule]) -> dict:
             node = node.setdefault(key, {})
         rule = (len(host + path), len(host), verdict == BLOCK, host + path, verdict)
         node[ending] = max(rule, node.get(ending, rule))
-    return root
+    yield root
 
 
 def _matches(node: dict, host: str, path: str) -> Iterator[tuple]:
