@@ -43,7 +43,7 @@ def assert_encodes_and_decodes(spark, texts: list, vocabulary: Vocabulary, **opt
 
 def test_odd_and_very_long_texts_get_the_ids_of_tiktoken(spark, vocabulary):
     rng = random.Random(0)
-    letters = [*"aeth 's\n\t.1½é世🙂\x00\x1c\x85\xa0 ᠎﻿", "'ll", "  "]
+    letters = [*"aeth 's\n\t.1½é世🙂\x00\x1c\x85\xa0\u2003\u180e\ufeff", "'ll", "  "]
     texts = [
         *ODD_TEXTS * 2,
         prose(0, 50_000),
@@ -74,7 +74,7 @@ def test_decoding_gives_bytes_and_marks_unknown_ids(spark):
     lists = [[0xC3], [0xC3, 0xA9, 257], [], None, [97, None, -1, 999]]
     rows = frame(spark, [*enumerate(lists)], "n long, ids array<int>").sort("n")
     decoded = [row[0] for row in rows.select(decode_ids(F.col("ids"), SMALL)).collect()]
-    assert decoded == [b"\xc3", "éab".encode(), b"", None, "a���".encode()]
+    assert decoded == [b"\xc3", "éab".encode(), b"", None, "a\ufffd\ufffd\ufffd".encode()]
 
 
 def test_texts_are_encoded_without_moving_and_an_empty_table_gives_no_rows(spark):

@@ -25,6 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     frame(spark, labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
 
     docs, results = frame(spark, [*rows, rows[5]], DOCUMENTS), []
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == list(corpus_pipeline.COLUMNS)
         widened = docs.selectExpr("*", "'mine' AS kept", "'mine' AS shard", "0 AS removed_runs")
@@ -46,6 +47,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert not any(expected.values())
 
 
+def test_a_near_copy_goes_although_only_its_edited_lines_are_left(spark, tmp_path):
+    lines = [prose(n, 30) for n in range(40)]
+    edited = [f"{line} changed" if n % 10 == 0 else line for n, line in enumerate(lines)]
+    texts = [lines, edited, [*lines[:20], prose(50, 600)]]
+    rows = [(i, "\n".join(text), None, "a", None) for i, text in enumerate(texts)]
+    frame(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def kept(docs) -> list[tuple]:
+        distinct = corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path))
+        return sorted(row[:2] for row in distinct.collect())
+
+    shortened = corpus_pipeline.delete_repeated_lines(spark, frame(spark, rows, DOCUMENTS), "")
+    assert kept(materialize(shortened)) == [rows[0][:2], (2, prose(50, 600))]
+    unrelated = (1, prose(60, 99), None, "a", None)
+    assert kept(frame(spark, [rows[0], unrelated], DOCUMENTS)) == [rows[0][:2], unrelated[:2]]
+
+
 def test_the_last_stage_stores_the_token_ids_and_the_listing_job_does_not(spark, tmp_path):
     texts = [prose(0, 3000), prose(1, 40), prose(2, 700), None]
     docs = frame(spark, [(i, text, None, "a", None) for i, text in enumerate(texts)], DOCUMENTS)
@@ -64,6 +82,8 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    for job in (jobs.source_mix, jobs.duplicate_groups, jobs.deduplicated_lines):
+        assert job(spark, str(tmp_path)).collect() == []
 
 
 def test_the_command_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch, capsys):

@@ -60,6 +60,9 @@ def top_inner_products(
     vectors count as padded with zeros. Of rows that share an id, the greatest vector counts. A
     score beyond 64 bits becomes the nearest that fits. Without queries or items the result is
     empty. Other columns are ignored.
+
+    The rotation is a square matrix as wide as the longest vector, which the driver and every task
+    hold. That takes 8 MB for 1,000 components and 800 MB for 10,000, so filter out wider strays.
     """
     shape = F.struct(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1)))
     items, (n_items, width) = measured(_usable(items, id_column, vector_column, scale), shape)

@@ -103,7 +103,8 @@ def rank_documents(
 def _item_terms(items: DataFrame) -> DataFrame:
     each_term = F.explode(F.regexp_extract_all("text", F.lit(TERM), 0)).alias("term")
     lower = F.translate("term", string.ascii_uppercase, string.ascii_lowercase)
-    return items.select(F.col("id").alias("item_id"), each_term).withColumn("term", lower).distinct()
+    terms = items.select(F.col("id").alias("item_id"), each_term)
+    return terms.withColumn("term", lower).distinct()
 
 
 def _texts(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -140,7 +141,8 @@ def _counted(texts: pa.Array, bitmap: np.ndarray) -> tuple[np.ndarray, pa.ListAr
     parts = pc.ascii_split_whitespace(cut_bytes(spaced, bounds).view(pa.large_string()))
     is_term = pc.not_equal(parts.flatten(), "")
     coded = parts.flatten().filter(is_term).dictionary_encode()
-    owners, terms = pc.list_parent_indices(parts).filter(is_term).to_numpy(), coded.indices.to_numpy()
+    owners = pc.list_parent_indices(parts).filter(is_term).to_numpy()
+    terms = coded.indices.to_numpy()
 
     distinct = coded.dictionary.view(pa.large_binary())
     bits = np.fromiter(map(zlib.crc32, distinct.to_pylist()), np.int64) % _BITMAP_BITS
@@ -156,7 +158,7 @@ def _counted(texts: pa.Array, bitmap: np.ndarray) -> tuple[np.ndarray, pa.ListAr
 def _weighed_entries(
     asked: DataFrame, postings: DataFrame, n_docs: int, block_terms: int
 ) -> DataFrame:
-    """Each item's terms that can score, with ``weight``, ``block`` and frequency-ordered ``slot``."""
+    """Each item's terms that can score, with ``weight``, ``block`` and ``slot`` by frequency."""
     weight = F.expr(f"floor(1000 * ln({2 * n_docs + 2}D / (2 * df + 1)))")
     weighed = postings.groupBy("term").agg(F.count("*").alias("df")).withColumn("weight", weight)
     entries = join_lookup(asked, materialize(weighed.where("weight > 0")), "term")

@@ -39,6 +39,7 @@ def remove_repeated_runs(
     A text that loses all lines becomes empty; null and empty texts stay as they are. Texts and
     runs may have any length. Null ids come last. Rows equal in id and text are one document, and
     other rows that share an id are ordered by a hash of their text. An empty table gives no rows.
+    Input columns with the two added names are replaced, and all others are kept.
     """
     if min_chars < 2:
         raise ValueError("A run must be longer than one line break")
@@ -59,6 +60,24 @@ def remove_repeated_runs(
     return with_fields(marked, F.struct(*(field.alias(name) for name, field in fields.items())))
 
 
+def unshortened_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` in ``originals`` of the documents that have lost lines since.
+
+    An original counts only if it holds the document's longest line, so an id that has come to stand
+    for another text finds none. Neither do null ids and texts.
+    """
+    lines = F.split("text", "\n")
+    digests = F.transform(lines, lambda line: F.struct(F.length(line), F.xxhash64(line)))
+    now = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.array_max(digests).alias("longest")
+    )
+    keys = {"doc_id": F.col("doc_id")}
+    paired = join_fields(originals.select("doc_id", "text"), now.distinct(), keys, "inner")
+    has_changed = F.xxhash64("text") != F.col("text_hash")
+    is_source = F.when(has_changed, F.array_contains(digests, F.col("longest")))
+    return paired.where(is_source).select("doc_id", "text")
+
+
 def _lines(docs: DataFrame, keys: dict[str, Column], text_column: str) -> DataFrame:
     """The place and ``symbol`` of every line that occurs more than once."""
 

@@ -87,10 +87,21 @@ def near_duplicate_components(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
+    docs: DataFrame,
+    other_texts: DataFrame | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    **options,
 ) -> DataFrame:
-    """The rows that ``near_duplicate_components`` keeps; of those equal in id and text, one."""
-    found = near_duplicate_components(docs, id_column=id_column, text_column=text_column, **options)
+    """The rows that ``near_duplicate_components`` keeps; of those equal in id and text, one.
+
+    ``other_texts`` holds further texts of the same documents, through which they are linked too.
+    Rows without an id or without words stay, an empty table gives no rows, and no column changes.
+    """
+    texts = docs.select(id_column, text_column)
+    if other_texts is not None:
+        texts = texts.union(other_texts.select(id_column, text_column))
+    found = near_duplicate_components(texts.toDF("doc_id", "text"), **options)
     dropped = found.where("NOT kept").select("doc_id")
     kept = join_fields(docs, dropped, {"doc_id": F.col(id_column)}, "left_anti")
     ids_are_unique = docs.groupBy(id_column).agg(F.count("*").alias("n")).where("n > 1").isEmpty()
