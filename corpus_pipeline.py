@@ -2,7 +2,8 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of ``documents`` and ignore any others. An empty table passes
-through all of them. This file belongs to ``wagebasket.llm``.
+through all of them, and every text is read whole, however long. This file belongs to
+``wagebasket.llm``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wagebasket.llm.columns import WORD
 from wagebasket.llm.jobs import SOURCE_WEIGHTS, TABLES, judged_by_labels, packed_pieces, read_table
-from wagebasket.llm.line_runs import remove_repeated_runs
+from wagebasket.llm.line_runs import remove_repeated_runs, unshortened_texts
 from wagebasket.llm.mixing import mix_sources
 from wagebasket.llm.near_duplicates import drop_near_duplicates
 from wagebasket.llm.stage_folder import StageFolder
@@ -26,7 +27,10 @@ COLUMNS = TABLES["documents"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is short, repetitive or unlike the trusted documents, and null texts with it."""
+    """Drop what is short, repetitive or unlike the trusted documents, and null texts with it.
+
+    Repeated rows get the same verdict, and stay repeated.
+    """
     judged = judged_by_labels(docs.select(*COLUMNS), read_table(spark, sf_dir, "labels"))
     return judged.where("kept").select(*COLUMNS)
 
@@ -35,6 +39,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Delete later copies of runs of lines, and the documents that this leaves without a word.
 
     A shortened document gets a new ``n_chars``. Others, null texts among them, stay as they are.
+    What is left of a document stays however short it is. Repeated rows are shortened alike.
     """
     is_shortened = F.col("n_removed_lines") > 0
     return (
@@ -46,20 +51,26 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group, once. Rows without an id or words are in no group."""
-    return drop_near_duplicates(docs.select(*COLUMNS))
+    """Keep the smallest id of each group, once. Rows without an id or words are in no group.
+
+    Of a near copy, line dedup leaves just the edited lines, which no longer resemble the whole. So
+    a shortened document is linked both by what is left and by its text in ``documents``.
+    """
+    before = unshortened_texts(docs, read_table(spark, sf_dir, "documents"))
+    return drop_near_duplicates(docs.select(*COLUMNS), before)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents, under their own ids, until the sources weigh right.
 
-    Documents without words go, and null is a source like any other.
+    Documents without words go, null is a source like any other, and repeated rows are drawn
+    together.
     """
     return mix_sources(docs.select(*COLUMNS), SOURCE_WEIGHTS).documents.select(*COLUMNS)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included and null texts as empty, and give each piece with its ids."""
+    """Pack every row, repeats too and null texts as empty, and give each piece with its ids."""
     return packed_pieces(docs)
 
 
