@@ -23,13 +23,16 @@ from wagebasket.plans.study import jobs
 from wagebasket.sources import SchemaError, Sources
 from wagebasket.sources.schemas import STUDY_COLUMNS
 
+ONE_PRICE = {"category_code": [1], "date_from": [date(2020, 1, 1)], "value": [1.0]}
+
 
 def mean_by_fractions(values: list, places: int) -> Fraction | None:
     known = [Fraction(str(value)) for value in values if value is not None]
     if not known:
         return None
     scaled = sum(known) / len(known) * 10**places
-    return Fraction(math.floor(abs(scaled) + Fraction(1, 2)) * (1 if scaled > 0 else -1), 10**places)
+    units = math.floor(abs(scaled) + Fraction(1, 2))
+    return Fraction(units if scaled > 0 else -units, 10**places)
 
 
 @pytest.fixture
@@ -55,10 +58,10 @@ def test_retyped_and_reordered_sources_give_the_same_answers(spark, sample_dir,
     for table in STUDY_COLUMNS:
         rows = Sources(spark, sample_dir).read(table)
         kinds = {name: retyped.get(kind, kind) for name, kind in rows.dtypes} | {"value": "double"}
-        columns = (f"CAST({name} AS {kinds[name]}) AS {name.upper()}" for name in rows.columns[::-1])
+        columns = (f"CAST({n} AS {kinds[n]}) AS {n.upper()}" for n in reversed(rows.columns))
         rows.selectExpr(*columns, "0 AS year_id").write.parquet(f"{tmp_path}/{table}.parquet")
-    for job in (jobs.primary_table_build, jobs.annual_prices, jobs.annual_wages, jobs.growth_vs_gdp):
-        assert_matches_sql(job(spark, str(tmp_path)), job.__name__, sample_dir)
+    for name in ("primary_table_build", "annual_prices", "annual_wages", "growth_vs_gdp"):
+        assert_matches_sql(getattr(jobs, name)(spark, str(tmp_path)), name, sample_dir)
 
 
 @pytest.mark.parametrize("zone", ["Pacific/Kiritimati", "America/Anchorage"])
@@ -101,28 +104,28 @@ def test_no_digit_of_any_export_is_lost_before_averaging(spark, with_prices, war
     ("changed", "message"),
     [
         ({"value": None}, "prices.value should be .* but is missing in export 1"),
-        ({"date_from": ["2020-01-01"]}, "prices.date_from should be date but is string in export 1"),
+        ({"date_from": ["2020-01-01"]}, "date_from should be date but is string in export 1"),
     ],
 )
 def test_an_unusable_export_is_named_before_a_row_is_read(spark, with_prices, changed, message):
-    good = {"category_code": [1], "date_from": [date(2020, 1, 1)], "value": [1.0]}
-    bad = {name: values for name, values in (good | changed).items() if values}
+    bad = {name: values for name, values in (ONE_PRICE | changed).items() if values}
     with pytest.raises(SchemaError, match=message):
-        Sources(spark, with_prices(good, bad)).read("prices")
+        Sources(spark, with_prices(ONE_PRICE, bad)).read("prices")
 
 
 @pytest.mark.parametrize(
-    "changed", [{"value": [math.nan]}, {"value": [1e-25]}, {"value": [1e30]}, {"category_code": [1.5]}]
+    "changed",
+    [{"value": [math.nan]}, {"value": [1e-25]}, {"value": [1e30]}, {"category_code": [1.5]}],
 )
 def test_a_value_that_cannot_be_kept_stops_the_job(spark, with_prices, changed):
-    data = with_prices({"category_code": [1], "date_from": [date(2020, 1, 1)], "value": [1]} | changed)
+    data = with_prices(ONE_PRICE | changed)
     with pytest.raises(Exception, match="which does not fit"):
         jobs.primary_table_build(spark, data)
 
 
 def test_a_missing_column_stops_only_the_jobs_that_read_it(spark, with_prices):
     value = pa.array([1.005], pa.float32())
-    data = with_prices({"category_code": [1], "date_from": [date(2020, 1, 1)], "value": value})
+    data = with_prices(ONE_PRICE | {"value": value})
     assert rows_of(jobs.annual_prices(spark, data), "avg_price") == [(1.01,)]
     with pytest.raises(Exception, match="prices.price_id should be bigint but is missing"):
         steps.price_years(spark, data).collect()
@@ -150,7 +153,7 @@ def test_means_of_doubles_equal_those_of_fractions(spark, places):
         *([rng.randrange(-2000, 2000) / 1000 for _ in range(2)] for _ in range(200)),
     ]
     exact = (mean_by_fractions(group, places) for group in groups)
-    assert means_of(spark, groups, "double", places) == [m if m is None else float(m) for m in exact]
+    assert means_of(spark, groups, "double", places) == [mean and float(mean) for mean in exact]
 
 
 @pytest.mark.parametrize(("scale", "places"), [(0, 0), (10, 2), (10, 10), (38, 5)])

@@ -81,9 +81,11 @@ def test_an_edition_equals_a_full_build_in_any_order_of_arrival(spark, land, edi
 def test_nulls_equal_each_other_in_keys_and_figures(spark):
     def answers(*figures):
         rows = [(analysis, None, None, figure) for analysis, figure in figures]
-        return spark.createDataFrame(rows, "analysis string, subject string, year_id int, figure int")
+        schema = "analysis string, subject string, year_id int, figure int"
+        return spark.createDataFrame(rows, schema)
 
-    old, new = answers(("a", None), ("b", None), ("c", 1)), answers(("a", None), ("b", 2), ("d", None))
+    old = answers(("a", None), ("b", None), ("c", 1))
+    new = answers(("a", None), ("b", 2), ("d", None))
     assert_same_rows(
         changed_answers(old, new).drop("subject", "year_id").collect(),
         [("b", "changed", None, 2), ("c", "removed", 1, None), ("d", "added", None, None)],

@@ -50,7 +50,8 @@ def assert_links_every_pair(sources: Sources) -> None:
     foods = least_reached(names, (pair for pair in pairs if are_linked(*pair)))
     sizes = Counter(foods.values())
     expected = [(code, name, foods[code], sizes[foods[code]]) for code, name in names.items()]
-    assert_same_rows(jobs.category_name_matching(sources.spark, sources.data_dir).collect(), expected)
+    found = jobs.category_name_matching(sources.spark, sources.data_dir)
+    assert_same_rows(found.collect(), expected)
 
 
 def test_the_tables_are_linked_as_by_comparing_every_pair(spark, data_dir):
@@ -60,7 +61,7 @@ def test_the_tables_are_linked_as_by_comparing_every_pair(spark, data_dir):
 def test_crowded_names_are_linked_as_by_comparing_every_pair(sources_of):
     rng = random.Random(0)
     names = ["".join(rng.choices("abcdÉ가🙂 ", k=rng.randint(3, 5))) for _ in range(400)]
-    names += [None, None, "", " ", "́", "a", "x" * 3000 + "ab", "x" * 3000 + "ba"]
+    names += [None, None, "", " ", "\u0301", "a", "x" * 3000 + "ab", "x" * 3000 + "ba"]
     days = [2001, 2002, 2003, 2004, None, "1970-01-01", "2099-12-31"]
     sales = [price(n, day, rng.randrange(4)) for n in range(400) for day in rng.choices(days, k=5)]
     assert_links_every_pair(
@@ -76,7 +77,8 @@ def test_crowded_names_are_linked_as_by_comparing_every_pair(sources_of):
 def test_components_are_found_in_tangled_links(spark):
     rng = random.Random(1)
     path = rng.sample(range(200), 200)
-    links = [*itertools.pairwise(path), (7, 7), *(rng.sample(range(200, 400), 2) for _ in range(99))]
+    links = [*itertools.pairwise(path), (7, 7)]
+    links += [rng.sample(range(200, 400), 2) for _ in range(99)]
     found = component_roots(spark.createDataFrame(links, "a long, b long"))
     expected = [pair for pair in least_reached(range(400), links).items() if pair[0] != pair[1]]
     assert_same_rows(found.collect(), expected)

@@ -60,7 +60,8 @@ def test_a_view_costs_nothing_to_define_and_one_scan_of_each_fact(spark, sample_
     for columns in ("* FROM primary_view", "max(avg_wages) FROM PRIMARY_VIEW WHERE year_id = 2010"):
         rows = session.sql(f"SELECT {columns}")
         for fact in YEAR_COLUMNS:
-            assert [n for _, n in scans_of(rows, f"/{fact}.parquet")] == [sources.read(fact).count()]
+            ((_, n_scanned),) = scans_of(rows, f"/{fact}.parquet")
+            assert n_scanned == sources.read(fact).count()
 
 
 def test_views_follow_their_sources_and_tables_stay_until_rebuilt(spark, study, sources_of):
@@ -195,8 +196,8 @@ def test_one_lookup_finds_sources_views_tables_and_analyses(spark, sources_of, w
     with pytest.raises(FileNotFoundError, match="no source, no view and no table"):
         named("primary_table_of_none")
     workflow.store_both(sources, warehouse)
-    spark.range(6).createOrReplaceTempView("someones_view")
-    sizes = {"PRICES": 4, "Secondary_View": 1, "secondary": 1, "price_changes": 1, "someones_view": 6}
+    spark.range(6).createOrReplaceTempView("theirs")
+    sizes = {"PRICES": 4, "Secondary_View": 1, "secondary": 1, "price_changes": 1, "theirs": 6}
     assert {name: named(name).count() for name in sizes} == sizes
     for name in ("primary_view", "Primary_Table"):
         assert_same_rows(means_of(named(name)), MEANS)

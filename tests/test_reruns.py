@@ -78,7 +78,8 @@ def test_tied_and_lagging_rows_are_taken_in_without_reading_old_files(spark, lan
 
 
 def test_a_catalog_table_is_followed_by_its_files(spark, sources_of, warehouse):
-    database, prices = Database(warehouse, "followed"), sources_of(prices=[price(1, 2020, 1)]).prices
+    database = Database(warehouse, "followed")
+    prices = sources_of(prices=[price(1, 2020, 1)]).prices
     for n, add in enumerate((database.store, database.append), 1):
         add("prices", prices)
         store = upkeep.price_store_by_year(spark, "catalog:followed", warehouse=warehouse.path)

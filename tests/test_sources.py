@@ -77,7 +77,8 @@ def test_a_batch_that_failed_or_was_stopped_shows_nothing_and_then_counts_once(s
     for value in (3, 4):
         table.add(frame(spark, (2001, value)), 1)
     assert_same_rows(rows_of(table.read(), "v"), [(1,), (3,)])
-    assert (rows_of(table.read(before=1)), rows_of(table.read_batch(1))) == ([(2000, 1)], [(2001, 3)])
+    assert rows_of(table.read(before=1)) == [(2000, 1)]
+    assert rows_of(table.read_batch(1)) == [(2001, 3)]
 
 
 def test_the_latest_of_many_batches_is_found(spark, warehouse):

@@ -43,7 +43,8 @@ def component_roots(links: DataFrame) -> DataFrame:
         open_links = materialize(ends.where("node > other").distinct())
         if open_links.isEmpty():
             return roots.select("node", "root")
-        joined = chain_roots(open_links.groupBy("node").agg(F.min("other").alias("to")), "node", "to")
+        parents = open_links.groupBy("node").agg(F.min("other").alias("parent"))
+        joined = chain_roots(parents, "node", "parent")
         roots = materialize(_moved(roots, "root", joined).unionByName(joined))
         open_links = _moved(_moved(open_links, "node", joined), "other", joined)
 

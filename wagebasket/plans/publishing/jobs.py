@@ -47,7 +47,7 @@ def series_changes(
 def primary_from_yearly_files(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Divide prices and payroll by year, and build the primary table from the common years' files."""
+    """Divide the facts by year, and build the primary table from the common years' files alone."""
     sources = Sources(spark, data_dir)
     study = NamedStudy(Database(Warehouse(spark, warehouse), database))
     study.load({table: sources.read(table) for table in panel.PANEL_SOURCES})

@@ -87,7 +87,7 @@ class NamedStudy:
         """A source, view or table by its name in any case, with all that any session has added."""
         for table in STUDY_COLUMNS:
             self.spark.catalog.refreshTable(f"{self.sources.database}.{table}")
-        return self.sources.read(name) if name.lower() in STUDY_COLUMNS else self.database.read(name)
+        return (self.sources if name.lower() in STUDY_COLUMNS else self.database).read(name)
 
     def yearly_summary(self) -> DataFrame:
         """Rows and amounts per view or table and year, which show where a table has gone stale."""

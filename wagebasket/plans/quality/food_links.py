@@ -83,7 +83,8 @@ def _slip_links(names: DataFrame) -> DataFrame:
     )
     whole = encoded.selectExpr("md5(text) AS digest", "struct(* EXCEPT (text)) AS other")
     head, tail = "substr(text, 1, at)", "substr(text, at + 5)"
-    swapped = f"{head} || substr(text, at + 5, 4) || substr(text, at + 1, 4) || substr(text, at + 9)"
+    turned = "substr(text, at + 5, 4) || substr(text, at + 1, 4)"
+    swapped = f"{head} || {turned} || substr(text, at + 9)"
     places = encoded.selectExpr("*", "explode(sequence(0, length(text) - 1, 4)) AS at")
     slips = places.withColumn("digest", F.expr(f"stack(2, md5({head} || {tail}), md5({swapped}))"))
 

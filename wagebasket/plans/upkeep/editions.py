@@ -48,8 +48,8 @@ class CorrectedPanel(LiveResult):
         return stack_labelled(dict(zip(self.feeds, feeds)), "feed")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        prices, payroll, corrections = (rows.where(F.col("feed") == feed) for feed in self.feeds)
-        incoming = revisions.original_versions(prices).union(revisions.revised_versions(corrections))
+        prices, payroll, revised = (rows.where(F.col("feed") == feed) for feed in self.feeds)
+        incoming = revisions.original_versions(prices).union(revisions.revised_versions(revised))
         effective = revisions.effective_changes(self.changes.read(batch).drop("replaces"), incoming)
         _, figures = run_together(
             self.spark,

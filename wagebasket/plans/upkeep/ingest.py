@@ -28,7 +28,7 @@ _ENTRY_SCHEMA = (
 class IngestedFeed(LiveResult):
     """One feed's records, each once, and the entries of its ledger.
 
-    A record is credited to its earliest delivery. If that lands after a later one, the credit moves.
+    A record is credited to its earliest delivery. If that lands late, the credit moves to it.
     """
 
     folder_columns = {"delivery_start": "date"}

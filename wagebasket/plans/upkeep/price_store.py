@@ -12,14 +12,15 @@ from wagebasket.streaming.live import LiveResult
 
 
 class PriceStore(LiveResult):
-    """All price rows, repeats included, divided by year. A load adds files to its own years only."""
+    """All price rows, repeats included, by year. A load adds files to its own years only."""
 
     name = "prices_by_year"
     feeds = ("prices",)
 
     def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
         super().__init__(sources, warehouse)
-        self.table = self._table("rows", f"{schema_of('prices')}, year_id int", divided_by="year_id")
+        schema = f"{schema_of('prices')}, year_id int"
+        self.table = self._table("rows", schema, divided_by="year_id")
 
     def stream(self, prices: DataFrame) -> DataFrame:
         return dated_prices(prices)

@@ -88,7 +88,8 @@ def signed_states(changes: DataFrame) -> DataFrame:
     """The prices that ``effective_changes`` add, with ``sign`` 1, and take back, with -1."""
     old = ", ".join(f"replaces.{column}" for column in ("deleted", *STATE))
     new = ", ".join(("deleted", *STATE))
-    return changes.selectExpr(f"stack(2, 1, {new}, -1, {old}) AS (sign, {new})").where("NOT deleted")
+    both = changes.selectExpr(f"stack(2, 1, {new}, -1, {old}) AS (sign, {new})")
+    return both.where("NOT deleted")
 
 
 def total_shifts(changes: DataFrame, categories: DataFrame) -> DataFrame:
@@ -147,11 +148,11 @@ class RevisedPrices(LiveResult):
         prices = original_versions(rows.where("NOT is_revision"))
         revisions = rows.where("is_revision").select(*SOURCE_COLUMNS["price_revisions"])
         new = _unknown(prices, self.originals.read(batch), "price_id")
-        rejected = _unknown(invalid_revisions(revisions), self.quarantine.read(batch), "revision_id")
+        invalid = _unknown(invalid_revisions(revisions), self.quarantine.read(batch), "revision_id")
         run_together(
             self.spark,
             partial(self.originals.add, new, batch),
-            partial(self.quarantine.add, rejected, batch),
+            partial(self.quarantine.add, invalid, batch),
         )
         # The corrections go last, since a batch shows once they are there.
         winners = effective_changes(self.corrections.read(batch), revised_versions(revisions))

@@ -29,7 +29,7 @@ def values_in(rows: DataFrame, column: str = "year_id") -> list[int]:
 
 
 class BatchTable:
-    """A folder of batches. Rows are cast to ``schema``, and ``divided_by`` or ``sorted_by`` a column."""
+    """Batches of rows cast to ``schema``, each ``divided_by`` or ``sorted_by`` a column."""
 
     def __init__(
         self,
@@ -85,7 +85,8 @@ class BatchTable:
         if "batch" in files.columns:
             if among is not None:
                 files = files.where(F.col(*self._division).isin(list(among)))
-            last = _before(files, before).groupBy(*self._division).agg(F.max("batch").alias("batch"))
+            divisions = _before(files, before).groupBy(*self._division)
+            last = divisions.agg(F.max("batch").alias("batch"))
             places = [found for (found,) in last.select(place).collect()]
         return rows.where(place.isin(places)).drop("batch")
 

@@ -72,7 +72,7 @@ class Sources:
         return rows.selectExpr(*conversions(schema, table, in_cents=True), *added)
 
     def files(self, table: str) -> DataFrame:
-        """The ``path``, ``length`` and ``changed_at`` of a table's files. None of them is opened."""
+        """The ``path``, ``length`` and ``changed_at`` of a table's files. None is opened."""
         reader = self.spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
         listed = reader.load(self.location(table), "binaryFile")
         return listed.selectExpr("path", "length", "modificationTime AS changed_at")
