@@ -101,6 +101,10 @@ TOWARDS_THE_TABLES = {
         for i in ids
     ],
     "code_prices": CODE_PRICES,
+    "unit_prices": [
+        *(("Mléko", "l", *mean) for mean in ((1999, 8), (2000, 15.01), (2001, 15), (2002, 15))),
+        ("Chléb", "kg", 2002, None),
+    ],
     "food_packs": [row[1:] for row in CATEGORIES[1:]],
     "mentioned_code_regions": [*((code, "R01") for code in (1, 2, 3, 4, 9)), (1, None), (5, None)],
     "stored_annual_wages": MILL + SHOP,
