@@ -4,9 +4,14 @@ import os
 import random
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, prose, words
 from wagebasket.llm import jobs, suffix_array
+from wagebasket.llm.frames import join_spread
+from wagebasket.llm.lcp_intervals import longest_earlier_matches
 from wagebasket.llm.line_runs import remove_repeated_runs
 from wagebasket.operators import joins
 
@@ -15,17 +20,23 @@ def brute_force(rows: list[tuple], min_chars: int) -> list[tuple]:
     """From every line on, the longest run that began earlier, if it has a word and is long enough."""
     earlier, results = defaultdict(list), {}
     for doc_id, text in sorted(set(rows), key=by_id):
-        lines, removed = (text or "").split("\n"), set()
+        lines, removed, maximal = (text or "").split("\n"), set(), []
         for i, line in enumerate(lines):
-            runs = [os.path.commonprefix([lines[i:], other[j:]]) for other, j in earlier[line]]
-            longest = max(runs, key=len, default=[])
+            runs = [
+                (os.path.commonprefix([lines[i:], other[j:]]), other_id, j)
+                for other_id, other, j in earlier[line]
+            ]
+            longest, *source = max(runs, key=lambda run: len(run[0]), default=([],))
             if any(map(words, longest)) and sum(len(each) + 1 for each in longest) >= min_chars:
+                if i + len(longest) - 1 not in removed:
+                    maximal.append((i, len(longest), *source))
                 removed |= set(range(i, i + len(longest)))
-            earlier[line].append((lines, i))
+            earlier[line].append((doc_id, lines, i))
         kept = "\n".join(line for i, line in enumerate(lines) if i not in removed)
         firsts = sorted(i for i in removed if i - 1 not in removed)
         ends = sorted(i + 1 for i in removed if i + 1 not in removed)
-        results[doc_id, text] = (doc_id, text and kept, len(removed), list(zip(firsts, ends)))
+        gaps = list(zip(firsts, ends))
+        results[doc_id, text] = (doc_id, text and kept, len(removed), gaps, maximal)
     return [results[row] for row in rows]
 
 
@@ -54,6 +65,52 @@ def test_ranks_and_common_prefixes_equal_a_plain_sort(spark, monkeypatch):
     assert_same_rows(suffix_array.suffix_array(symbols).collect(), expected)
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["abacb", "".join(random.Random(3).choices("aabc", k=300)) + "d" * 18],
+    ids=["single symbols", "nested and overlapping"],
+)
+def test_longest_earlier_matches_equal_a_plain_search(spark, text):
+    starts = sorted(range(len(text)), key=lambda i: text[i:])
+
+    def shared(i: int, j: int) -> int:
+        return len(os.path.commonprefix([text[i:], text[j:]]))
+
+    rows = [(i, rank, shared(i, starts[rank - 1]) * (rank > 0)) for rank, i in enumerate(starts)]
+    lengths = [max((shared(i, j) for j in range(i)), default=0) for i in range(len(text))]
+    expected = [(i, n, text.index(text[i : i + n])) for i, n in enumerate(lengths) if n]
+    found = longest_earlier_matches(frame(spark, rows, "position long, rank long, lcp long"))
+    assert sorted(found.collect()) == expected
+
+
+def test_a_run_names_the_earliest_copy_of_all_its_lines(spark):
+    texts = ["ab1", "2abcde3", "4bcd5", "6bcd7", "def8", "abcdef"]
+    docs = frame(spark, [(i, "\n".join(text)) for i, text in enumerate(texts)])
+    assert dict(remove_repeated_runs(docs).select("doc_id", "repeated_runs").collect()) == {
+        0: [],
+        1: [(1, 2, 0, 0)],
+        2: [(1, 3, 1, 2)],
+        3: [(1, 3, 1, 2)],
+        4: [(0, 2, 1, 4)],
+        5: [(0, 5, 1, 1), (3, 3, 4, 0)],
+    }
+
+
+def test_a_hot_key_is_spread_over_all_tasks_of_a_shuffled_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(20_000).selectExpr("id", "if(id < 100, id, 0) AS key")
+    joined = join_spread(rows, session.range(50).toDF("key"), ["key"], ["id"])
+    sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 19_950 and max(sizes) < 4000
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert remove_repeated_runs(frame(spark, [])).isEmpty()
+
+
 def test_deletions_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     rng = random.Random(1)
@@ -63,9 +120,9 @@ def test_deletions_equal_brute_force(spark, monkeypatch):
     rows = [*enumerate([*ODD_TEXTS, *ODD_TEXTS, *texts, *texts[:5], long], -20)]
     rows += [(None, texts[7]), *[(900, "the only line of a repeated row")] * 3]
 
-    docs = frame(spark, rows[::-1], clashing="order line removed_runs")
+    docs = frame(spark, rows[::-1], clashing="order line removed_runs repeated_runs")
     found = remove_repeated_runs(docs, min_chars=12)
-    columns = ["doc_id", "text", "n_removed_lines", "removed_runs", "order"]
+    columns = ["doc_id", "text", "n_removed_lines", "removed_runs", "repeated_runs", "order"]
     expected = [(*row, "mine") for row in brute_force(rows, 12)]
     assert sorted(found.select(*columns).collect(), key=by_id) == sorted(expected, key=by_id)
 

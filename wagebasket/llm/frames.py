@@ -13,6 +13,7 @@ from wagebasket.operators.ordered import running_total
 from wagebasket.sources.scratch import measured
 
 _UNKNOWN_BYTES = 1 << 62
+_SALTS = 4096
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
@@ -25,6 +26,23 @@ def lookup_table(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= joins.MAX_BROADCAST_BYTES else stored
 
 
+def join_spread(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """The inner join with a ``lookup`` of one row per key, where a key may hold most of ``df``.
+
+    A lookup of a small enough measured size is broadcast. Otherwise the rows are salted by the
+    columns ``spread_by``, each key is looked up once per salt, and ``df`` is read twice.
+    """
+    stored, size = measured(lookup, joins.table_bytes(lookup))
+    if size <= joins.MAX_BROADCAST_BYTES:
+        return df.join(F.broadcast(stored), list(keys))
+    salt = max(unused_name(df), unused_name(lookup))
+    salted = df.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
+    answers = salted.select(*keys, salt).distinct().join(stored, list(keys))
+    return salted.join(answers, [*keys, salt]).drop(salt)
+
+
 def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns. Filters on them will not compute it again."""
     spare = unused_name(df)

@@ -2,8 +2,8 @@
 
 Documents become sequences of line ids. A line that occurs once can be in no repeat, so only the
 stretches between such lines go on, and of equal stretches only the first. In their suffix array,
-an interval of suffixes with a long enough common prefix holds all places of one repeated run. The
-earliest place stays. The others are deleted, and merge into maximal runs.
+an LCP interval holds all places of one repeated run. The deepest interval in which a line is not
+the earliest gives the longest run from there on that began before. The maximal ones are deleted.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagebasket.llm.columns import WORD, array_sum, bind, text_of
-from wagebasket.llm.frames import join_fields, lookup_table, overall_total, with_fields
+from wagebasket.llm.frames import join_fields, join_spread, overall_total, with_fields
+from wagebasket.llm.lcp_intervals import longest_earlier_matches
 from wagebasket.llm.suffix_array import suffix_array
-from wagebasket.operators.ordered import running_total
 from wagebasket.sources.scratch import materialize
 
 # A document, in the order that decides which copy is the earlier, and a line in it.
 _DOCUMENT = ["order", "text_hash"]
 _PLACE = [*_DOCUMENT, "line"]
+_RUN = [*_PLACE, "n_lines", "source"]
 _LAST = (1 << 63) - 1
 
 
@@ -34,12 +35,19 @@ def remove_repeated_runs(
     id, or further up in the same. Lines end at line feeds, and are compared by a 96-bit hash and
     their length.
 
-    Every row is returned, with its text shortened and with ``n_removed_lines`` and
-    ``removed_runs``, an array of line numbers ``first`` and ``end``, from 0 with the end excluded.
+    Every row is returned, with its text shortened and with three more columns. Lines count from 0,
+    in the texts as they came.
+
+    ``n_removed_lines``  how many lines went
+    ``removed_runs``     each gap that this left, from line ``first`` up to but not with ``end``
+    ``repeated_runs``    each deleted run that no neighbouring line extends: its ``line`` and
+                         ``n_lines``, and the ``first_doc_id`` and ``first_line`` of its earliest
+                         copy. Runs may overlap each other and that copy.
+
     A text that loses all lines becomes empty; null and empty texts stay as they are. Texts and
     runs may have any length. Null ids come last. Rows equal in id and text are one document, and
     other rows that share an id are ordered by a hash of their text. An empty table gives no rows.
-    Input columns with the two added names are replaced, and all others are kept.
+    Input columns with the added names are replaced, and all others are kept.
     """
     if min_chars < 2:
         raise ValueError("A run must be longer than one line break")
@@ -49,14 +57,22 @@ def remove_repeated_runs(
     }
     stretches = materialize(_repeatable_stretches(_lines(docs, keys, text_column), min_chars))
     symbols = materialize(_symbols_of_first_stretches(stretches, min_chars))
-    later_stretches = stretches.join(symbols, _PLACE, "left_anti").select(*_PLACE, "n_lines")
-    copies = later_stretches.union(_later_places(symbols))
-
-    marked = join_fields(docs, _merged_runs(copies), keys, "left")
-    text, runs = F.col(text_column), F.coalesce("removed_runs", F.array())
+    matches = materialize(_with_earlier_matches(symbols))
+    copies = matches.where("n_lines >= shortest").select(*_RUN)
+    by_document = _maximal_runs(copies.union(_later_stretches(stretches, matches)))
+
+    repeated = F.coalesce("repeated_runs", F.array())
+    joined = join_fields(docs, by_document, keys, "left")
+    marked = joined.withColumn("removed_runs", _gaps(repeated))
+    text, runs = F.col(text_column), F.col("removed_runs")
     shortened = F.when(F.size(runs) > 0, _without_runs(text, runs)).otherwise(text)
     n_removed = array_sum(F.transform(runs, lambda run: run["end"] - run["first"]))
-    fields = {text_column: shortened, "n_removed_lines": n_removed, "removed_runs": runs}
+    fields = {
+        text_column: shortened,
+        "n_removed_lines": n_removed,
+        "removed_runs": runs,
+        "repeated_runs": repeated,
+    }
     return with_fields(marked, F.struct(*(field.alias(name) for name, field in fields.items())))
 
 
@@ -92,11 +108,12 @@ def _lines(docs: DataFrame, keys: dict[str, Column], text_column: str) -> DataFr
     each_line = F.posexplode(F.transform(F.split("text", "\n"), symbol)).alias("line", "symbol")
     lines = materialize(texts.select(*_DOCUMENT, each_line)).withColumn("id", F.col("symbol.id"))
     repeated = lines.groupBy("id").count().where("count > 1").select("id")
-    return lines.join(lookup_table(repeated), "id", "left_semi").drop("id").distinct()
+    return join_spread(lines, repeated, ["id"], _PLACE).drop("id").distinct()
 
 
 def _repeatable_stretches(lines: DataFrame, min_chars: int) -> DataFrame:
-    """Each stretch of consecutive lines that is a run: its place, ``n_lines`` and ``symbols``."""
+    """Each stretch of consecutive lines that is a run, with its ``symbols`` and their ``digest``."""
+    digest = F.struct(F.xxhash64("symbols").alias("id"), F.hash("symbols").alias("check"))
     skipped = F.col("line") - F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("line"))
     return (
         lines.withColumn("stretch", skipped)
@@ -108,18 +125,17 @@ def _repeatable_stretches(lines: DataFrame, min_chars: int) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("line", "symbol")))["symbol"].alias("symbols"),
         )
         .where((F.col("chars") >= min_chars) & F.array_contains("symbols.has_word", True))
-        .select(*_PLACE, "n_lines", "symbols")
+        .select(*_PLACE, "n_lines", "symbols", digest.alias("digest"))
     )
 
 
 def _symbols_of_first_stretches(stretches: DataFrame, min_chars: int) -> DataFrame:
     """The lines of the distinct stretches, at consecutive positions in the order of the corpus.
 
-    From each line on, ``shortest`` is the least number of lines that make a run. With more than
-    ``longest`` they make one without it too, so longer runs are covered by the next line's.
+    From each line on, ``shortest`` is the least number of lines that make a run, if any do.
     """
     firsts = (
-        stretches.groupBy(F.xxhash64("symbols"), F.hash("symbols"))
+        stretches.groupBy("digest")
         .agg(F.min(F.struct(*stretches.columns)).alias("first"))
         .select("first.*")
     )
@@ -132,60 +148,84 @@ def _symbols_of_first_stretches(stretches: DataFrame, min_chars: int) -> DataFra
             "running_total - n_lines + offset AS position",
             "running_total AS end",
             "symbol",
+            "if(offset = 0, digest, NULL) AS digest",
         )
     )
     stretch = Window.partitionBy("end")
     through = F.sum("symbol.chars").over(stretch.orderBy("position"))
     placed = lines.withColumns({"through": through, "before": through - F.col("symbol.chars")})
 
-    def lines_within_a_run_of(chars: str) -> Column:
-        return F.count("*").over(stretch.orderBy(chars).rangeBetween(0, min_chars - 1))
-
     # Taken from the end backwards, since a frame that only grows costs linear time.
     from_here_on = stretch.orderBy(F.desc("position"))
-    further_on = from_here_on.rowsBetween(Window.unboundedPreceding, -1)
     word = F.min(F.when(F.col("symbol.has_word"), F.col("position")))
     through_a_word = word.over(from_here_on) - F.col("position") + 1
-    before_the_next_word = F.coalesce(word.over(further_on), "end") - F.col("position")
+    through_the_chars = F.count("*").over(stretch.orderBy("before").rangeBetween(0, min_chars - 1))
 
     has_the_chars = F.max("through").over(stretch) - F.col("before") >= min_chars
-    shortest = F.greatest(lines_within_a_run_of("before"), through_a_word)
+    shortest = F.greatest(through_the_chars, through_a_word)
     return placed.select(
         *lines.columns,
         F.when(has_the_chars & through_a_word.isNotNull(), shortest).alias("shortest"),
-        F.greatest(lines_within_a_run_of("through"), before_the_next_word).alias("longest"),
     )
 
 
-def _later_places(symbols: DataFrame) -> DataFrame:
-    """The place and ``n_lines`` of every run that is not the first in its interval."""
-    runs = (
-        symbols.where("shortest IS NOT NULL")
-        .join(suffix_array(symbols), "position")
-        .withColumn("n_lines", F.expr("explode(sequence(shortest, greatest(shortest, longest)))"))
-        .selectExpr(*_PLACE, "position", "n_lines", "rank", "int(lcp < n_lines) AS opens")
-    )
-    numbered = running_total(runs, ["n_lines"], ["rank"], "opens")
-    intervals = materialize(numbered.withColumnRenamed("running_total", "interval"))
-    earliest = intervals.groupBy("n_lines", "interval").agg(F.min("position").alias("position"))
-    return intervals.join(earliest, ["n_lines", "position"], "left_anti").select(*_PLACE, "n_lines")
+def _with_earlier_matches(symbols: DataFrame) -> DataFrame:
+    """Add the most ``n_lines`` from each line on that began before, and their first ``source``."""
+    matches = materialize(longest_earlier_matches(suffix_array(symbols)))
+    places = symbols.select(F.col("position").alias("first"), F.struct(*_PLACE).alias("source"))
+    sources = places.join(matches.select("first").distinct(), "first")
+    located = join_spread(matches, sources, ["first"], ["position"])
+    found = located.selectExpr("position", "length AS n_lines", "source")
+    return symbols.drop("symbol").join(found, "position", "left")
 
 
-def _merged_runs(copies: DataFrame) -> DataFrame:
-    """Each document's ``removed_runs``, with those that touch or overlap made one."""
-    spans = copies.selectExpr(*_DOCUMENT, "line AS first", "int(line + n_lines) AS end")
-    in_document = Window.partitionBy(*_DOCUMENT).orderBy("first", "end")
-    reached = F.max("end").over(in_document.rowsBetween(Window.unboundedPreceding, -1))
+def _later_stretches(stretches: DataFrame, matches: DataFrame) -> DataFrame:
+    """The later copies of whole stretches. Their first place may lie within a longer stretch."""
+    place, began_before = F.struct(*_PLACE), F.expr("position + n_lines = end")
+    firsts = matches.where("digest IS NOT NULL").select(
+        "digest",
+        place.alias("first"),
+        F.when(began_before, F.col("source")).otherwise(place).alias("source"),
+    )
+    paired = join_spread(stretches.drop("symbols"), firsts, ["digest"], _PLACE)
+    return paired.where(place != F.col("first")).select(*_RUN)
+
+
+def _maximal_runs(copies: DataFrame) -> DataFrame:
+    """Each document's ``repeated_runs``. One that ends with the run before it is only its tail."""
+    end = F.col("line") + F.col("n_lines")
+    is_tail = end.eqNullSafe(F.lag(end).over(Window.partitionBy(*_DOCUMENT).orderBy("line")))
+    run = F.struct(
+        "line",
+        F.col("n_lines").cast("int").alias("n_lines"),
+        F.nullif(F.col("source.order"), F.lit(_LAST)).alias("first_doc_id"),
+        F.col("source.line").alias("first_line"),
+    )
     return (
-        spans.withColumn("opens", F.col("first") > reached)
-        .withColumn("run", F.count_if("opens").over(in_document))
-        .groupBy(*_DOCUMENT, "run")
-        .agg(F.struct(F.min("first").alias("first"), F.max("end").alias("end")).alias("span"))
+        copies.withColumn("is_tail", is_tail)
+        .where("NOT is_tail")
         .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list("span")).alias("removed_runs"))
+        .agg(F.sort_array(F.collect_list(run)).alias("repeated_runs"))
     )
 
 
+def _gaps(runs: Column) -> Column:
+    """The lines of maximal runs, with those that touch or overlap made one span."""
+
+    def end(run: Column) -> Column:
+        return run["line"] + run["n_lines"]
+
+    def are_apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(end(earlier) < later["line"], F.lit(True))
+
+    def span(opening: Column, closing: Column) -> Column:
+        return F.struct(opening["line"].alias("first"), end(closing).alias("end"))
+
+    openings = F.filter(runs, lambda run, i: are_apart(F.get(runs, i - 1), run))
+    closings = F.filter(runs, lambda run, i: are_apart(run, F.get(runs, i + 1)))
+    return F.zip_with(openings, closings, span)
+
+
 def _without_runs(text: Column, runs: Column) -> Column:
     def between_runs(lines: Column) -> Column:
         firsts = F.array_prepend(runs["end"], 0)
