@@ -3,10 +3,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import assert_job_matches_sql, frame
-from wagebasket.llm import jobs
+from wagebasket.llm import inner_products, jobs
 from wagebasket.llm.inner_products import top_inner_products
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -56,3 +57,37 @@ def test_few_candidates_are_all_returned_and_none_give_no_rows(spark):
     assert sorted(top_inner_products(items, items).collect()) == brute_force(rows, {1, 2, 3}, 10)
     assert top_inner_products(items, nothing).isEmpty()
     assert top_inner_products(nothing, items).isEmpty()
+
+
+def test_very_long_vectors_are_scored_whole_without_a_matrix_of_their_size(spark, monkeypatch):
+    monkeypatch.setattr(inner_products, "MAX_ROTATED", 64)
+    rng = np.random.default_rng(1)
+    tail = rng.normal(size=50_000)
+    long = [np.pad(ending, (20_000, 0)) for ending in (tail, -tail, tail[:900], 1e9 * tail)]
+    rows = [*enumerate(vector.tolist() for vector in [*long, *rng.normal(size=(200, 8))])]
+    items = frame(spark, rows, VECTORS)
+    found = top_inner_products(items.where("vec_id < 8"), items, k=3)
+    assert sorted(found.collect()) == brute_force(rows, set(range(8)), 3)
+
+
+@pytest.mark.parametrize("spread, decay", [(1.0, 1.0), (0.0, 0.5)], ids=["length", "direction"])
+def test_the_bounds_spare_most_exact_products(monkeypatch, spread, decay):
+    rng = np.random.default_rng(2)
+    mixed = rng.normal(size=(4000, 16)) * decay ** np.arange(16) @ rng.normal(size=(16, 16))
+    lengths = 1024 * rng.lognormal(0, spread, (4000, 1))
+    vectors = np.floor(lengths * mixed / np.linalg.norm(mixed, axis=1, keepdims=True))
+    norms = np.linalg.norm(vectors, axis=1)
+    table = pa.table({"id": np.arange(4000), "vector": vectors.tolist(), "norm": norms})
+    queries = table.slice(0, 20).append_column("floor", pa.array([-math.inf] * 20))
+    rotation = inner_products._Rotation(np.linalg.svd(vectors.T @ vectors)[0][:, :4], 16)
+    exact, scored = inner_products._exact_scores, []
+
+    def watched(query_vectors, query, *others):
+        scored.append(len(query))
+        return exact(query_vectors, query, *others)
+
+    monkeypatch.setattr(inner_products, "_exact_scores", watched)
+    found = inner_products._search_tile(queries, table.slice(20), rotation, 10)
+    best = -np.sort(-vectors[:20] @ vectors[20:].T)[:, :10]
+    assert found["score"].to_pylist() == best.ravel().tolist()
+    assert sum(scored) < 0.1 * 20 * 4000

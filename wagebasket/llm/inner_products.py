@@ -24,21 +24,28 @@ from wagebasket.sources.scratch import materialize, measured
 
 _TILE = ["query_block", "item_block"]
 
+# Components beyond these are not rotated, and count only with their length in the bounds.
+MAX_ROTATED = 1024
 # The share of the singular values' sum that the partial sums cover.
 _LEADING_SHARE = 0.8
 # Bounds are widened by this share of the lengths' product, far more than rounding can take away.
 _SLACK = 1e-9
 _NUMBERS_AT_ONCE = 1 << 20
+# Vectors are padded to the longest, but to no more than this many times their mean size.
+_MOST_PADDING = 4
 
 
 class _Rotation(NamedTuple):
+    """The leading singular directions, for matrices of ``width`` components a vector."""
+
     directions: np.ndarray
-    n_leading: int
+    width: int
 
     def bounding(self, vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        """Shorter vectors whose inner products are never below those of the originals."""
-        leading, rest = np.hsplit(vectors @ self.directions, [self.n_leading])
-        return np.column_stack([leading, np.linalg.norm(rest, axis=1), math.sqrt(_SLACK) * norms])
+        """Shorter vectors whose inner products are never below those of the whole originals."""
+        leading = vectors[:, : len(self.directions)] @ self.directions
+        rest = np.sqrt(np.maximum(norms**2 - (leading**2).sum(axis=1), 0))
+        return np.column_stack([leading, np.hypot(rest, math.sqrt(_SLACK) * norms)])
 
 
 def top_inner_products(
@@ -61,12 +68,14 @@ def top_inner_products(
     score beyond 64 bits becomes the nearest that fits. Without queries or items the result is
     empty. Other columns are ignored.
 
-    The rotation is a square matrix as wide as the longest vector, which the driver and every task
-    hold. That takes 8 MB for 1,000 components and 800 MB for 10,000, so filter out wider strays.
+    Vectors may have any size. Only the first ``MAX_ROTATED`` components are rotated, which takes a
+    matrix of 8 MB at most, and a few very long vectors do not widen the others.
     """
-    shape = F.struct(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1)))
-    items, (n_items, width) = measured(_usable(items, id_column, vector_column, scale), shape)
-    queries, (n_queries, _) = measured(_usable(queries, id_column, vector_column, scale), shape)
+    shape = F.expr("struct(count(*), nvl(max(size(vector)), 0), nvl(avg(size(vector)), 0))")
+    items, queries = (_usable(rows, id_column, vector_column, scale) for rows in (items, queries))
+    items, (n_items, longest, mean) = measured(items, shape)
+    queries, n_queries = measured(queries, F.count("*"))
+    width = max(1, min(longest, math.ceil(_MOST_PADDING * mean)))
     block_rows = max(1, block_components // width)
     n_query_blocks = max(1, math.ceil(n_queries / block_rows))
     rotation = _singular_directions(items, width)
@@ -120,22 +129,24 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str, scale: float) -
 
 def _singular_directions(items: DataFrame, width: int) -> _Rotation:
     """The right singular vectors of all items, from their Gram matrix."""
+    rotated = min(width, MAX_ROTATED)
 
     def partial_gram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
+        total = np.zeros((rotated, rotated))
         for batch in batches:
-            vectors = _matrix(batch["vector"], width)
+            vectors = _matrix(batch["vector"], rotated)
             total += vectors.T @ vectors
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
     one_wave = items.select("vector").coalesce(items.sparkSession.sparkContext.defaultParallelism)
     parts = one_wave.mapInArrow(partial_gram, "cell long, value double")
     cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros(width * width)
+    gram = np.zeros(rotated * rotated)
     gram[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    directions, squares, _ = np.linalg.svd(gram.reshape(width, width))
+    directions, squares, _ = np.linalg.svd(gram.reshape(rotated, rotated))
     covered = np.cumsum(np.sqrt(squares))
-    return _Rotation(directions, int(np.searchsorted(covered, _LEADING_SHARE * covered[-1])) + 1)
+    n_leading = int(np.searchsorted(covered, _LEADING_SHARE * covered[-1])) + 1
+    return _Rotation(directions[:, :n_leading], width)
 
 
 def _visits(
@@ -156,12 +167,13 @@ def _visits(
 def _search_tile(queries: pa.Table, items: pa.Table, rotation: _Rotation, k: int) -> pa.Table:
     """Each query's best ``k`` of these items, leaving out what cannot reach its floor."""
     items = items.sort_by([("norm", "descending"), ("id", "ascending")])
-    width = len(rotation.directions)
+    width = rotation.width
     query_ids, query_norms = queries["id"].to_numpy(), queries["norm"].to_numpy()
     item_ids, item_norms = items["id"].to_numpy(), items["norm"].to_numpy()
     query_vectors, item_vectors = _matrix(queries["vector"], width), _matrix(items["vector"], width)
     query_bounds = rotation.bounding(query_vectors, query_norms)
     item_bounds = rotation.bounding(item_vectors, item_norms)
+    query_sizes, item_sizes = _sizes(queries["vector"]), _sizes(items["vector"])
 
     floors = queries["floor"].to_numpy().copy()
     best = np.empty((3, 0), np.int64)
@@ -179,6 +191,11 @@ def _search_tile(queries: pa.Table, items: pa.Table, rotation: _Rotation, k: int
         query, item = query[others], item[others]
         is_small = query_norms[hopeful].max() * item_norms[first] < 2.0**52
         scores = _exact_scores(query_vectors, query, item_vectors, item, is_small)
+        shared = np.minimum(query_sizes[query], item_sizes[item])
+        for pair in np.flatnonzero(shared > width):
+            left = _matrix(queries["vector"].slice(query[pair], 1), shared[pair])
+            right = _matrix(items["vector"].slice(item[pair], 1), shared[pair])
+            (scores[pair],) = _exact_scores(left, np.arange(1), right, np.arange(1), is_small)
 
         best = np.hstack([best, [query, item_ids[item], scores]])
         best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
@@ -204,9 +221,13 @@ def _exact_scores(
     return scores
 
 
+def _sizes(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(vectors).to_numpy()
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows, padded with zeros. Components that no item has add nothing, and go."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=width)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix[:, :width]
+    """The first ``width`` components of each vector as a row, padded with zeros."""
+    heads = pc.list_slice(vectors, 0, width) if _sizes(vectors).max(initial=0) > width else vectors
+    matrix = np.zeros((len(heads), width))
+    matrix[np.arange(width) < _sizes(heads)[:, None]] = pc.list_flatten(heads).to_numpy()
+    return matrix
