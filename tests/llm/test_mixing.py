@@ -3,10 +3,12 @@ from __future__ import annotations
 import math
 import random
 import statistics
+import struct
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
@@ -108,6 +110,33 @@ def test_the_job_takes_each_source_near_its_target(spark, sample_dir):
     assert list(sources.taken) == pytest.approx(expected, rel=0.1)
 
 
+def place_in_line(key: int, epoch: int) -> int:
+    """Spark's xxhash64 of a document's key, an epoch and the seed 0."""
+    digest = 42
+    for field in (struct.pack("<q", key), struct.pack("<i", epoch), struct.pack("<i", 0)):
+        digest = xxhash.xxh64_intdigest(field, digest)
+    return digest - (digest >> 63 << 64)
+
+
+def test_taken_words_equal_drawing_one_document_after_another(spark, sample_dir):
+    mix = mix_sources(jobs.read_table(spark, sample_dir, "documents"), jobs.SOURCE_WEIGHTS)
+    rows, expected = mix.sizes.where("size > 0").collect(), []
+    for source, source_size, gap in {(row.source, row.source_size, row.target) for row in rows}:
+        line = sorted(
+            (epoch, place_in_line(row.document_key, epoch), row.document_key, row["size"])
+            for epoch in range(math.ceil(gap / source_size))
+            for row in rows
+            if row.source == source
+        )
+        while line and line[0][-1] <= gap:
+            epoch, _, key, size = line.pop(0)
+            expected.append((key, epoch))
+            gap -= size
+        nearer = [(abs(size - gap), key, epoch) for epoch, _, key, size in line if size < 2 * gap]
+        expected += [closing[1:] for closing in sorted(nearer)[:1]]
+    assert sorted(mix.documents.select("document_key", "epoch").collect()) == sorted(expected)
+
+
 def test_the_job_reports_what_the_written_shards_hold(spark, sample_dir, tmp_path):
     report, places, taken = jobs.source_mix(spark, sample_dir, f"{tmp_path}/mix"), {}, Counter()
     for shard in range(16):

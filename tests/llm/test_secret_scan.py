@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+import statistics
 import string
+from collections import Counter
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose
 from wagebasket.llm import jobs
@@ -78,6 +83,27 @@ def test_held_out_keys_are_found_and_identifiers_left_alone(spark, models):
     assert found[1] >= 0.99 * len(keys)
 
 
+def test_scores_equal_two_markov_chains_counted_by_hand(spark):
+    rng, alphabet = random.Random(2), string.ascii_letters + string.digits + "+/_-"
+    keys = ["".join(rng.choices(alphabet, k=30)) for _ in range(220)]
+    names = [prose(seed, 4).replace(" ", "_") for seed in range(220)]
+    samples = [(key, True) for key in keys[20:]] + [(name, False) for name in names[20:]]
+    pairs = Counter((label, *pair) for text, label in samples for pair in pairwise(text))
+    starts = Counter((label, char) for text, label in samples for char in text[:-1])
+
+    def log_chance(label: bool, char: str, following: str) -> float:
+        seen, offered = pairs[label, char, following], starts[label, char]
+        return math.log((seen + 0.5) / (offered + 0.5 * len(alphabet)))
+
+    expected = {
+        text: statistics.mean(log_chance(True, *p) - log_chance(False, *p) for p in pairwise(text))
+        for text in keys[:20] + names[:20]
+    }
+    fitted = fit_character_models(frame(spark, samples, "text string, is_random boolean"))
+    scored = frame(spark, [*enumerate(expected)]).select("text", fitted.score(F.col("text")))
+    assert dict(scored.collect()) == pytest.approx(expected, abs=1e-6)
+
+
 def test_without_both_kinds_of_sample_only_known_shapes_are_found(spark):
     rows = [("abc", False), (None, True), ("x9Q", None)]
     one_sided = fit_character_models(frame(spark, rows, "text string, is_random boolean"))

@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import struct
 
 import pytest
 import zstandard
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import assert_job_matches_sql, frame, prose
+from tests.llm.corpus import ODD_TEXTS, assert_job_matches_sql, frame, prose
 from wagebasket.llm import jobs
 from wagebasket.llm.warc import UNKNOWN_URL, read_warc, write_warc
 from wagebasket.operators import joins
@@ -49,6 +50,41 @@ def test_odd_pages_come_back_as_responses_and_revisits(
     assert_same_rows(read_warc(spark, str(tmp_path)).drop("file", "offset").collect(), expected)
 
 
+def plain_records(content: bytes):
+    """The headers and the block of each record of an archive, frame by frame."""
+    (size,) = struct.unpack_from("<I", content, 4)
+    reader = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content[8 : 8 + size]))
+    rest = content[8 + size :]
+    while rest:
+        one_frame = reader.decompressobj()
+        head, _, body = one_frame.decompress(rest).partition(b"\r\n\r\n")
+        headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        assert body[int(headers["Content-Length"]) :] == b"\r\n\r\n"
+        yield headers, body[:-4]
+        rest = one_frame.unused_data
+
+
+def test_a_plain_reader_finds_what_comparing_all_pages_gives(spark, tmp_path):
+    rng = random.Random(0)
+    payloads = [*ODD_TEXTS, *(prose(seed, 60) for seed in range(80))]
+    rows = [(i, f"http://a.example/{i}", rng.choice(payloads)) for i in rng.sample(range(999), 300)]
+    write_warc(frame(spark, rows, PAGES), str(tmp_path), file_bytes=8000, dictionary_bytes=4096)
+
+    expected = []
+    for page_id, url, html in rows:
+        payload = (html or "").encode()
+        is_last = all(page_id >= other for other, _, text in rows if (text or "") == (html or ""))
+        digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((url, "response" if is_last else "revisit", digest, payload * is_last))
+    names = ("WARC-Target-URI", "WARC-Type", "WARC-Payload-Digest")
+    found = [
+        (*(headers[name] for name in names), block.partition(b"\r\n\r\n")[2])
+        for file in tmp_path.glob("**/*.warc.zst")
+        for headers, block in plain_records(file.read_bytes())
+    ]
+    assert sorted(found) == sorted(expected)
+
+
 def test_a_record_needs_only_its_offset_and_the_leading_dictionary(spark, tmp_path):
     layout = "<html><head>" + prose(0, 300) + "</head><body>{}</body></html>"
     rows = [(i, f"http://a.example/{i}", layout.format(prose(i, 30))) for i in range(200)]
