@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagebasket.llm.byte_pairs import Vocabulary, decode_ids, encode_texts, packed_ids
+from wagebasket.llm.conversations import pack_conversations
 from wagebasket.llm.frames import join_fields
 from wagebasket.llm.inner_products import top_inner_products
 from wagebasket.llm.lexical_search import rank_documents
 from wagebasket.llm.line_runs import remove_repeated_runs
 from wagebasket.llm.mixing import mix_sources
 from wagebasket.llm.near_duplicates import near_duplicate_components
-from wagebasket.llm.packing import pack_examples
+from wagebasket.llm.packing import Limits, pack_examples
 from wagebasket.llm.periodic_runs import find_periodic_runs, strongest_run
 from wagebasket.llm.quality import fit_ngram_ratios, fit_threshold, judge_quality, reject_stutter
 from wagebasket.llm.secret_scan import (
@@ -39,8 +40,10 @@ TABLES = {
     "pages": ("page_id", "url", "html"),
     "embeddings": ("vec_id", "embedding"),
     "benchmark": ("item_id", "text"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 
+CHAT_LIMITS = Limits(tokens=4096, segments=8, loss_tokens=3072)
 SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -119,6 +122,21 @@ def packed_documents(
     return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
+def packed_conversations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all conversations with loss on the assistant's turns, and list where each piece lies."""
+    tokenizer = _tokenizer_path(tokenizer_dir, "byte_bpe_50k.json")
+    turns = read_table(spark, data_dir, "conversations")
+    sequences = pack_conversations(turns, tokenizer, end_id=1, limits=CHAT_LIMITS)
+    pieces = sequences.select(F.inline("pieces"), "sequence_id", "ids", "loss_mask")
+    digests = {
+        "ids_crc32": F.expr("crc32(substring(ids, int(4 * offset + 1), int(4 * length)))"),
+        "mask_crc32": F.expr("crc32(substring(loss_mask, int(offset + 1), int(length)))"),
+    }
+    return pieces.withColumns(digests).drop("ids", "loss_mask")
+
+
 def source_mix(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """How many words the shards hold of each document, repeats counted, and where.
 

@@ -96,7 +96,7 @@ def pack_examples(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, next_id = TextEncoder(tokenizer.value), TaskContext.get().partitionId() << 32
         for batch in small_slices(batches, ["prompt", "text"], _TEXT_BYTES_AT_ONCE):
-            ids, wholes = _encode_examples(batch, encoder, end_id)
+            ids, wholes = encode_examples(batch, encoder, end_id)
             sequences = [
                 sequence
                 for first in range(0, len(wholes), pool_examples)
@@ -148,7 +148,7 @@ def fill(
         yield sequence
 
 
-def _encode_examples(
+def encode_examples(
     batch: pa.RecordBatch, encoder: TextEncoder, end_id: int
 ) -> tuple[np.ndarray, list[Piece]]:
     """All examples' ids in a row, and each example as one piece."""
