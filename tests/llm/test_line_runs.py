@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, prose, words
-from wagebasket.llm import jobs, suffix_array
+from wagebasket.llm import jobs, lcp_intervals, suffix_array
 from wagebasket.llm.frames import join_spread
 from wagebasket.llm.lcp_intervals import longest_earlier_matches
 from wagebasket.llm.line_runs import remove_repeated_runs
@@ -70,7 +70,9 @@ def test_ranks_and_common_prefixes_equal_a_plain_sort(spark, monkeypatch):
     ["abacb", "".join(random.Random(3).choices("aabc", k=300)) + "d" * 18],
     ids=["single symbols", "nested and overlapping"],
 )
-def test_longest_earlier_matches_equal_a_plain_search(spark, text):
+@pytest.mark.parametrize("fan_out", [2, 3, lcp_intervals.FAN_OUT])
+def test_longest_earlier_matches_equal_a_plain_search(spark, monkeypatch, text, fan_out):
+    monkeypatch.setattr(lcp_intervals, "FAN_OUT", fan_out)
     starts = sorted(range(len(text)), key=lambda i: text[i:])
 
     def shared(i: int, j: int) -> int:

@@ -1,10 +1,12 @@
 """Longest earlier matches, from a suffix array's nested LCP intervals (Abouelhoda et al. 2004).
 
 The suffixes that share a prefix of some length lie side by side, as an interval of that length.
-A suffix's longest earlier match is the deepest interval in which it is not the earliest. All
-suffixes search for theirs together, by halving the range of lengths. An inner interval moves on to
-the upper half, and leaves only its earliest suffix behind in the lower. So there are never more
-than two rows per suffix, and a repeat of n symbols takes log n passes.
+A suffix's longest earlier match is the deepest interval in which it is not the earliest.
+
+Listing every suffix in all its intervals would take n² rows for a repeat of n symbols. So the tree
+is built from coarse to fine. Each pass finds the intervals at every ``step``-th length, and from
+then on one node stands for each of them at all lesser lengths. There are at most two nodes per
+suffix, and a pass lists a node at most ``FAN_OUT`` times.
 """
 
 from __future__ import annotations
@@ -16,7 +18,11 @@ from wagebasket.llm.frames import join_spread
 from wagebasket.operators.ordered import running_total
 from wagebasket.sources.scratch import materialize, measured
 
+FAN_OUT = 16
+
 _INTERVAL = ["length", "interval"]
+# A node's parent is as deep as what the node shares with the nearer of its two neighbours.
+_PARENT_LENGTH = "greatest(lcp, next_lcp)"
 
 
 def longest_earlier_matches(suffixes: DataFrame) -> DataFrame:
@@ -25,38 +31,48 @@ def longest_earlier_matches(suffixes: DataFrame) -> DataFrame:
     ``suffixes`` is what ``suffix_array`` gives. A match may overlap its source, and an interval
     may hold any share of all suffixes. A suffix that opens with a new symbol has no row.
     """
-    members, deepest = measured(suffixes.withColumn("length", F.expr("1L")), F.max("lcp"))
-    for bit in reversed(range(((deepest or 1) - 1).bit_length())):
-        members = _halved(members, 1 << bit)
-    numbered = _intervals(members, 0)
-    firsts = (
-        numbered.groupBy(*_INTERVAL)
-        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
-        .where("first < last")
-        .drop("last")
+    suffixes, deepest = measured(suffixes, F.expr("nvl(max(lcp), 0)"))
+    following = suffixes.selectExpr("rank - 1 AS rank", "lcp AS next_lcp")
+    nodes = materialize(suffixes.join(following, "rank", "left").fillna(0))
+    steps = [FAN_OUT**power for power in range(deepest.bit_length(), 0, -1)]
+    for step in (step for step in steps if step <= deepest):
+        nodes = nodes.unionByName(materialize(_inner_nodes(nodes, step)))
+
+    members = materialize(_members(nodes, 1, f"greatest({_known_length(1)}, 1)"))
+    forking = (
+        members.groupBy(*_INTERVAL)
+        .agg(F.expr("min(position) AS first"), F.expr("any(lcp = length) AS forks"))
+        .where("forks")
+        .drop("forks")
+    )
+    return (
+        join_spread(members, forking, _INTERVAL, ["position"])
+        .where("position > first")
+        .groupBy("position")
+        .agg(F.max("length").alias("length"), F.max_by("first", "length").alias("first"))
     )
-    shared = join_spread(numbered, firsts, _INTERVAL, ["position"])
-    return shared.where("position > first").select("position", "length", "first")
 
 
-def _intervals(members: DataFrame, step: int) -> DataFrame:
-    """Number the intervals that are ``step`` deeper than their members' ``length``."""
-    marked = members.withColumn("opens", F.expr(f"int(lcp < length + {step})"))
-    numbered = running_total(marked, ["length"], ["rank"], "opens")
-    return materialize(numbered.select(*marked.columns, F.col("running_total").alias("interval")))
+def _known_length(step: int) -> str:
+    """SQL for the deepest of the coarser passes' lengths that a node's parent reaches."""
+    return f"{_PARENT_LENGTH} - {_PARENT_LENGTH} % {step * FAN_OUT}"
 
 
-def _halved(members: DataFrame, step: int) -> DataFrame:
-    """From lengths that are known to within twice ``step`` to those known to within ``step``."""
-    numbered = _intervals(members, step)
-    intervals = numbered.groupBy(*_INTERVAL).agg(
-        F.expr("min(rank) AS rank"),
-        F.expr("min(lcp) AS lcp"),
-        F.expr("min(position) AS earliest"),
-        F.expr("if(count(*) > 1, min_by(position, rank), NULL) AS opener"),
+def _members(nodes: DataFrame, step: int, least: str) -> DataFrame:
+    """Each node in its ``interval`` of every ``step``-th ``length``, from the SQL ``least`` on."""
+    listed = (
+        nodes.where(f"{least} <= {_PARENT_LENGTH}")
+        .withColumn("length", F.expr(f"explode(sequence({least}, {_PARENT_LENGTH}, {step}L))"))
+        .withColumn("opens", F.expr("int(lcp < length)"))
     )
-    # Only the aggregate knows whether an opening suffix is alone, and so matches nothing deeper.
-    halves = f"stack(2, earliest, length, opener, length + {step}) AS (position, length)"
-    leaders = intervals.selectExpr("rank", "lcp", halves).where("position IS NOT NULL")
-    followers = numbered.where("opens = 0").withColumn("length", F.col("length") + step)
-    return leaders.union(followers.select(*leaders.columns))
+    numbered = running_total(listed, ["length"], ["rank"], "opens")
+    return numbered.select(*nodes.columns, "length", F.col("running_total").alias("interval"))
+
+
+def _inner_nodes(nodes: DataFrame, step: int) -> DataFrame:
+    """A node for each new interval, with its earliest position and what it shares at both ends."""
+    members = _members(nodes, step, f"{_known_length(step)} + {step}")
+    minima = (F.min(name).alias(name) for name in nodes.columns)
+    intervals = members.groupBy(*_INTERVAL).agg(*minima)
+    # The same suffixes can make an interval of several lengths, of which the least stands for all.
+    return intervals.where(f"length - {step} <= {_PARENT_LENGTH}").select(*nodes.columns)

@@ -112,7 +112,7 @@ def _lines(docs: DataFrame, keys: dict[str, Column], text_column: str) -> DataFr
 
 
 def _repeatable_stretches(lines: DataFrame, min_chars: int) -> DataFrame:
-    """Each stretch of consecutive lines that is a run, with its ``symbols`` and their ``digest``."""
+    """Each stretch of consecutive lines that is a run, with its ``symbols`` and ``digest``."""
     digest = F.struct(F.xxhash64("symbols").alias("id"), F.hash("symbols").alias("check"))
     skipped = F.col("line") - F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("line"))
     return (
