@@ -7,10 +7,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from wagebasket.functions.text import quoted
 from wagebasket.operators import skew
+from wagebasket.operators.key_ranges import covering_ranges, in_ranges
 from wagebasket.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -95,14 +96,19 @@ def restrict_to(df: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     """The rows of a very large table whose ``on`` occurs in ``wanted``.
 
     A few values go down to the scan, where Parquet skips all pages of a sorted table but theirs.
+    More whole numbers go down as the ranges in which they cluster.
     If the wanted values are too many to broadcast, a bitmap of their hashes is broadcast instead.
     It has a fixed size, and keeps most unwanted rows out of the shuffle for the exact join.
     """
+    if df.isEmpty():
+        return df
     values = wanted.select(on)
     size, n_values = values.select(table_bytes(values), F.count("*")).first()
+    if size <= MAX_BROADCAST_BYTES and n_values <= MAX_PUSHED_VALUES:
+        return df.where(_equals_any(on, [value for (value,) in values.collect()]))
+    if all(isinstance(side.schema[0].dataType, IntegralType) for side in (df.select(on), values)):
+        df = df.where(in_ranges(F.col(on), covering_ranges(values, on)))
     if size <= MAX_BROADCAST_BYTES:
-        if n_values <= MAX_PUSHED_VALUES:
-            return df.where(_equals_any(on, [value for (value,) in values.collect()]))
         return df.join(F.broadcast(values), on, "left_semi")
     word = F.expr(f"pmod(shiftright(xxhash64({on}), 6), {BITMAP_WORDS}) AS _word")
     bit = f"shiftleft(1L, int(xxhash64({on}) & 63))"
