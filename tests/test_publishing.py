@@ -10,7 +10,8 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import category, economy, industry, price, wage, write_rows
 from tests.watching import no_job_started, scans_of, spoil
-from wagebasket.plans.publishing.named import NamedStudy, store_bucketed_panel
+from wagebasket.plans.publishing.named import NamedStudy
+from wagebasket.plans.publishing.stale_years import store_bucketed_panel
 from wagebasket.plans.steps import jobs as steps
 from wagebasket.plans.study import jobs, pairs, panel, workflow
 from wagebasket.plans.study.observations import dated_prices

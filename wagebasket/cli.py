@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wagebasket.catalog import Job, all_jobs
+from wagebasket.plans.publishing.named import NamedStudy
 from wagebasket.plans.study.workflow import KEY_FIGURES, create_stored_views, headed_answer
 from wagebasket.session import build_session
-from wagebasket.sources import CsvExport, SchemaError, Sources, Warehouse
+from wagebasket.sources import CsvExport, Database, SchemaError, Sources, Warehouse
 from wagebasket.streaming.jobs import LIVE_RESULTS
 
 
@@ -49,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", help="query the study's stored tables and their analyses")
     sql.add_argument("query", help="such as 'SELECT * FROM wage_trends WHERE year_id = 2020'")
     sql.add_argument("--warehouse", required=True)
+    sql.add_argument("--database", help="name the published sources, views and tables in this one")
     _add_output_arguments(sql)
     sql.set_defaults(command=_run_sql)
 
@@ -115,7 +117,10 @@ def _ask(arguments: argparse.Namespace) -> None:
 
 def _run_sql(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    create_stored_views(Warehouse(spark, arguments.warehouse))
+    warehouse = Warehouse(spark, arguments.warehouse)
+    create_stored_views(warehouse)
+    if arguments.database:
+        NamedStudy(Database(warehouse, arguments.database)).attach()
     _hand_over(spark.sql(arguments.query), arguments)
 
 

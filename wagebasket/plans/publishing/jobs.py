@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wagebasket.catalog import job
 from wagebasket.functions.arithmetic import percent_change
-from wagebasket.plans.publishing.named import NamedStudy, store_bucketed_panel
+from wagebasket.plans.publishing.named import NamedStudy
+from wagebasket.plans.publishing.stale_years import refresh_panel, store_bucketed_panel
 from wagebasket.plans.study import panel
 from wagebasket.plans.study.pairs import series_pairs
 from wagebasket.sources import Database, Sources, Warehouse, materialize
@@ -54,6 +55,14 @@ def primary_from_yearly_files(
     return store_bucketed_panel(study.database, panel.read_panel(study.sources))
 
 
+@job
+def refreshed_primary_table(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Bring the named primary table up to date, computing only the years whose files changed."""
+    return refresh_panel(Database(Warehouse(spark, warehouse), database), Sources(spark, data_dir))
+
+
 @job
 def imported_means(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, exports: str | None = None

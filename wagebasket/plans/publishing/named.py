@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from wagebasket.operators.joins import IN_CALENDAR
 from wagebasket.operators.rows import stack_labelled
+from wagebasket.plans.publishing.stale_years import (
+    refresh_panel,
+    source_stamps,
+    store_bucketed_panel,
+)
 from wagebasket.plans.study import panel
 from wagebasket.plans.study.observations import dated_prices
-from wagebasket.plans.study.pairs import SERIES_KEYS
 from wagebasket.session import run_together
-from wagebasket.sources import Buckets, Database, Sources
+from wagebasket.sources import Database, Sources
 from wagebasket.sources.adapting import conversions
 from wagebasket.sources.schemas import STUDY_COLUMNS, YEAR_COLUMNS
 
@@ -46,6 +50,20 @@ class NamedStudy:
         self.define_views()
         self.rebuild()
 
+    def attach(self, sources: Sources | None = None) -> None:
+        """Give a study that an earlier application published its names again, reading no row.
+
+        Pass the ``sources`` if they were published in place, from a catalog.
+        """
+        for relation in RELATIONS:
+            self.database.attach(f"{relation}_table", relation)
+        if sources and sources.database:
+            self.sources = sources
+        else:
+            for table in STUDY_COLUMNS:
+                self.database.attach(table, f"sources/{table}.parquet")
+        self.define_views()
+
     def load(self, tables: Mapping[str, DataFrame]) -> None:
         """Create or replace source tables."""
 
@@ -76,13 +94,19 @@ class NamedStudy:
 
     def rebuild(self) -> None:
         """Replace both tables with the present rows of their views."""
+        stamps = source_stamps(self.sources)
         primary, secondary = (self.read(f"{relation}_view") for relation in RELATIONS)
         run_together(
             self.spark,
-            partial(store_bucketed_panel, self.database, primary),
+            partial(store_bucketed_panel, self.database, primary, stamps),
             partial(self.database.store, "secondary_table", secondary, folder="secondary"),
         )
 
+    def refresh(self) -> None:
+        """``rebuild``, but of prices and payroll read only the years whose files have changed."""
+        refresh_panel(self.database, self.sources)
+        self.database.store("secondary_table", self.read("secondary_view"), folder="secondary")
+
     def read(self, name: str) -> DataFrame:
         """A source, view or table by its name in any case, with all that any session has added."""
         for table in STUDY_COLUMNS:
@@ -123,11 +147,5 @@ class NamedStudy:
                     LEFT SEMI JOIN ({years}) AS years USING (year_id))"""
 
 
-def store_bucketed_panel(database: Database, rows: DataFrame) -> DataFrame:
-    """Replace ``primary_table``, with each series whole and in time order in one file per core."""
-    buckets = Buckets(database.spark.sparkContext.defaultParallelism, SERIES_KEYS, ["year_id"])
-    return database.store("primary_table", rows, buckets=buckets, folder="primary")
-
-
 def _as_stored(table: str, rows: DataFrame) -> DataFrame:
     return dated_prices(rows) if table == "prices" else rows

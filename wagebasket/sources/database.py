@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.types import StructType
 
 from wagebasket.functions.text import literal, quoted
 from wagebasket.sources.files import Folder
 from wagebasket.sources.warehouse import Warehouse
 
+# What the catalog needs to know of a table, in the table's folder. Parquet readers skip it.
+_DEFINITION = "_definition.json"
+
 
 class Buckets(NamedTuple):
     """Rows with equal ``keys`` share one of ``count`` files, sorted by the keys and ``order``."""
@@ -26,7 +31,8 @@ class Database:
     """A database whose tables are folders of a warehouse. By default it has the warehouse's name.
 
     The tables are external, so replacing one deletes no file. Names ignore letter case. They last
-    as long as the session's catalog: in a metastore for good, else until the application ends.
+    as long as the session's catalog: in a metastore for good, else until the application ends. A
+    later application gets a table's name back with ``attach``.
     """
 
     def __init__(self, warehouse: Warehouse, name: str | None = None) -> None:
@@ -57,28 +63,59 @@ class Database:
         divided_by: str | None = None,
         buckets: Buckets | None = None,
         folder: str | None = None,
+        properties: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Create or replace a table, in the warehouse's ``folder`` or in one of its own name.
 
         The new rows are complete before they take the table's place, so they may come from the
         table itself, and a failed write leaves it as it was.
         """
-        table, draft = self.qualified(name), self.qualified(f"draft_{uuid.uuid4().hex}")
-        catalog = self.spark.catalog
-        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name}.{name} is a view or a managed table; use another name")
-        writer, result = _laid_out(rows, divided_by, buckets), self.warehouse.result(folder or name)
-        try:
+        self._refuse_to_replace(name)
+        writer = _laid_out(rows, divided_by, buckets)
+        draft = self.qualified(f"draft_{uuid.uuid4().hex}")
+
+        def write(path: str) -> None:
             # Spark writes buckets only into a named table.
-            result.replace_by(lambda path: writer.saveAsTable(draft, "parquet", path=path))
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"CREATE TABLE {table} LIKE {draft} LOCATION {literal(result.path)}")
+            writer.saveAsTable(draft, "parquet", path=path)
+            definition = {
+                "schema": self.spark.table(draft).schema.jsonValue(),
+                "divided_by": divided_by,
+                "buckets": buckets and buckets._asdict(),
+                "properties": dict(properties or {}),
+            }
+            Folder(self.spark, path).write_text(_DEFINITION, json.dumps(definition))
+
+        try:
+            self.warehouse.result(folder or name).replace_by(write)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
-        if divided_by:
-            catalog.recoverPartitions(table)
+        return self.attach(name, folder)
+
+    def can_attach(self, folder: str) -> bool:
+        """Whether ``store`` has left a table in this folder of the warehouse."""
+        return Folder(self.spark, self.warehouse.path).has(f"{folder}/{_DEFINITION}")
+
+    def attach(self, name: str, folder: str | None = None) -> DataFrame:
+        """Name a table that any application has stored, with its partitions, buckets and order.
+
+        No row is read or copied, and the warehouse may have been moved since.
+        """
+        home = Folder(self.spark, self.warehouse.result(folder or name).path)
+        if not self.can_attach(folder or name):
+            raise FileNotFoundError(f"No table has been published in {home.path}; publish it first")
+        self._refuse_to_replace(name)
+        table, definition = self.qualified(name), json.loads(home.read_text(_DEFINITION))
+        clauses = _table_clauses(**definition)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} {clauses} LOCATION {literal(home.path)}")
+        if definition["divided_by"]:
+            self.spark.catalog.recoverPartitions(table)
         return self.read(name)
 
+    def properties(self, name: str) -> dict[str, str]:
+        """The properties of a table, as ``SHOW TBLPROPERTIES`` lists them."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
+
     def append(self, name: str, rows: DataFrame, divided_by: str | None = None) -> None:
         """Add rows to a table. They must have its columns and types, so that none is rounded."""
         table = self.read(name)
@@ -87,6 +124,28 @@ class Database:
         arranged = rows.hint("rebalance", divided_by) if divided_by else rows
         arranged.select(*table.columns).write.insertInto(self.qualified(name))
 
+    def _refuse_to_replace(self, name: str) -> None:
+        """Dropping a managed table would delete its files."""
+        catalog, table = self.spark.catalog, self.qualified(name)
+        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name}.{name} is a view or a managed table; use another name")
+
+
+def _table_clauses(
+    schema: dict, divided_by: str | None, buckets: dict | None, properties: dict[str, str]
+) -> str:
+    clauses = [f"({StructType.fromJson(schema).toDDL()}) USING parquet"]
+    if divided_by:
+        clauses.append(f"PARTITIONED BY ({quoted(divided_by)})")
+    if buckets:
+        count, keys, order = Buckets(**buckets)
+        clauses.append(f"CLUSTERED BY ({', '.join(map(quoted, keys))})")
+        clauses.append(f"SORTED BY ({', '.join(map(quoted, keys + order))}) INTO {count:d} BUCKETS")
+    if properties:
+        settings = (f"{literal(key)} = {literal(value)}" for key, value in properties.items())
+        clauses.append(f"TBLPROPERTIES ({', '.join(settings)})")
+    return " ".join(clauses)
+
 
 def _laid_out(rows: DataFrame, divided_by: str | None, buckets: Buckets | None) -> DataFrameWriter:
     if divided_by and buckets:
