@@ -117,13 +117,14 @@ def test_a_published_study_refreshes_the_years_of_added_rows(study, sources_of):
     assert pending(study.database, study.sources) == []
 
 
-def test_sources_that_are_views_are_always_stale(spark, study, warehouse):
-    views = Database(warehouse, f"{study.database.name}_views")
-    for table in panel.PANEL_SOURCES:
-        views.create_view(table, f"SELECT * FROM {study.database.qualified(table)}")
-    sources = Sources(spark, f"catalog:{views.name}")
-    assert refresh_panel(views, sources).count() == 2 * len(YEARS)
-    assert pending(views, sources) is None
+@pytest.mark.parametrize("kind", ["VIEW {}", "TABLE {} USING orc"])
+def test_a_source_that_is_not_plain_parquet_is_always_stale(spark, study, kind):
+    name = study.database.qualified("industries")
+    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE {kind.format(name)} AS SELECT 'A' AS code, 'Forge' AS name")
+    refreshed = refresh_panel(study.database, study.sources)
+    assert refreshed.where("industry = 'Forge'").count() == len(YEARS)
+    assert pending(study.database, study.sources) is None
 
 
 def test_a_copied_warehouse_is_named_without_a_read_and_keeps_its_layout(spark, study, tmp_path):

@@ -79,8 +79,9 @@ def stored_stamps(database: Database) -> dict[str, str]:
 def source_stamps(sources: Sources) -> dict[str, str]:
     """Each part's digest of its files' paths, sizes and times, under a name like ``prices.2020``.
 
-    No file is opened. A part whose files cannot be seen, such as a view, gets a new stamp each time
-    and so is always stale. Folders without a year add nothing to the table and are no part.
+    No file is opened. A view, or a table of another format, can change while its files do not. It
+    gets a new stamp each time, and so is always stale. Folders without a year add nothing to the
+    table and are no part.
     """
     unseen = uuid.uuid4().hex
     stamps = {"definition": str(zlib.crc32(panel.panel_query(*panel.PANEL_SOURCES).encode()))}
@@ -94,7 +95,7 @@ def source_stamps(sources: Sources) -> dict[str, str]:
             folder = F.regexp_extract("path", rf"(?i).*/{YEAR_COLUMNS[table]}=(-?\d+)/", 1)
             part = F.concat(F.lit(f"{table}."), folder.try_cast("int").cast("string"))
         stamps |= dict.fromkeys(parts, unseen)
-        if sources.has_files(table):
+        if sources.is_plain_parquet(table):
             listings.append(sources.files(table).withColumn("part", part))
     if listings:
         digest = F.expr("string(sum(CAST(xxhash64(path, length, changed_at) AS DECIMAL(38))))")

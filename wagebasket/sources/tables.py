@@ -111,9 +111,10 @@ class Sources:
         years = (name.partition("=")[2] for name in names)
         return {int(year) for year in years if year.lstrip("-").isdigit()}
 
-    def has_files(self, table: str) -> bool:
-        """Whether a table has a ``location``, which a view in a catalog has not."""
-        return not self.database or "Location" in dict(self._description(table))
+    def is_plain_parquet(self, table: str) -> bool:
+        """Whether a table's rows are just those of its ``files``, unlike those of a view."""
+        provider = dict(self._description(table)).get("Provider") if self.database else "parquet"
+        return (provider or "").lower() == "parquet"
 
     def location(self, table: str) -> str:
         """The file or folder that holds a table."""
