@@ -206,6 +206,15 @@ def test_each_row_takes_exactly_one_route(lopsided, lopsided_frame, monkeypatch,
     assert_same_rows(routed.collect(), [(*row, row[0] not in heavy) for row in lopsided])
 
 
+@pytest.mark.parametrize("n_rows", [10_000, 40_000])
+def test_a_task_gathers_no_more_rows_as_the_table_grows(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    rows = spark.range(n_rows).selectExpr("id div 5 AS g")
+    tasks = skew.by_weight(rows, ["g"], lambda df, _: df.select(F.spark_partition_id().alias("n")))
+    sizes = [size for _, size in tasks.groupBy("n").count().collect()]
+    assert sum(sizes) == n_rows and max(sizes) < 1500
+
+
 def test_one_row_per_key_takes_a_whole_row_whatever_the_order(spark):
     table = [("a", 2, "x"), ("a", 1, "z"), ("a", 1, "y"), (None, None, "w")]
     for arranged in (table, table[::-1]):

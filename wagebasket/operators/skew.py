@@ -7,6 +7,7 @@ first. Ordinary keys take the single shuffle, and heavy ones a route that splits
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 MAX_GATHERED_ROWS = 1_000_000
 MAX_HEAVY_KEYS = 100_000
+ROWS_PER_TASK = 400_000
 
 
 def heavy_keys(df: DataFrame, key: str) -> DataFrame | None:
@@ -22,10 +24,33 @@ def heavy_keys(df: DataFrame, key: str) -> DataFrame | None:
     A key is heavy if it has over ``MAX_GATHERED_ROWS`` rows and is among the ``MAX_HEAVY_KEYS``
     largest. That bounds the list, and leaves any other key a tiny share of the rows at most.
     """
-    sizes = df.groupBy(F.col(key).alias("_heavy")).agg(F.expr("count(*) AS _rows"))
-    large = sizes.where(F.col("_rows") > MAX_GATHERED_ROWS)
-    listed = large.orderBy(F.desc("_rows")).limit(MAX_HEAVY_KEYS).toArrow()
-    return F.broadcast(df.sparkSession.createDataFrame(listed)) if len(listed) else None
+    return _weigh(df, key)[0]
+
+
+def _weigh(df: DataFrame, key: str) -> tuple[DataFrame | None, int]:
+    """The ``heavy_keys``, and the number of rows that all other keys have together."""
+    sizes = df.groupBy(F.col(key).alias("_heavy")).agg(F.expr("count(*) AS _count"))
+    with_total = sizes.rollup("_heavy").agg(
+        F.expr("sum(_count) AS _rows"), F.expr("grouping(_heavy) = 1 AS _is_total")
+    )
+    large = with_total.where(f"_is_total OR _rows > {MAX_GATHERED_ROWS}")
+    ranked = large.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(MAX_HEAVY_KEYS + 1)
+    listed = ranked.toArrow().drop_columns("_is_total")
+    total, *heavy_rows = listed["_rows"].to_pylist() or [0]
+    heavy = F.broadcast(df.sparkSession.createDataFrame(listed[1:])) if heavy_rows else None
+    return heavy, total - sum(heavy_rows)
+
+
+def _gather(df: DataFrame, groups: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition by group, into more tasks as the rows grow.
+
+    Adaptive execution sizes a task by its compressed bytes, and never makes more tasks than there
+    are shuffle partitions. Narrow rows take many times those bytes once they are hashed and sorted.
+    """
+    if n_rows <= ROWS_PER_TASK:
+        return df.repartition(*groups)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores * math.ceil(n_rows / ROWS_PER_TASK / cores), *groups)
 
 
 def by_weight(
@@ -36,11 +61,11 @@ def by_weight(
     The first of the group columns is the key. The analysis gets the ordinary keys' rows with
     ``True``: they are gathered by group, so its grouping and windows need no further shuffle. It
     gets the heavy keys' rows with ``False``, and must then cope with groups of any size.
-    ``df`` is read up to three times.
+    A task gathers about ``ROWS_PER_TASK`` rows. ``df`` is read up to three times.
     """
-    heavy = heavy_keys(df, groups[0])
+    heavy, n_rows = _weigh(df, groups[0])
     if heavy is None:
-        return analysis(df.repartition(*groups), True)
+        return analysis(_gather(df, groups, n_rows), True)
     is_heavy = F.col(groups[0]).eqNullSafe(F.col("_heavy"))
-    ordinary = analysis(df.join(heavy, is_heavy, "left_anti").repartition(*groups), True)
+    ordinary = analysis(_gather(df.join(heavy, is_heavy, "left_anti"), groups, n_rows), True)
     return ordinary.unionByName(analysis(df.join(heavy, is_heavy, "left_semi"), False))
