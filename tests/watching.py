@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def spoil(file: Path) -> None:
@@ -44,6 +45,28 @@ def scans_of(df: DataFrame, folder: str) -> list[tuple[list[str], int]]:
     ]
 
 
+def shuffles_of(df: DataFrame) -> list[int]:
+    """Run a frame, and give the number of rows that go through each of its shuffles."""
+    fresh = df.select("*")
+    fresh.collect()
+    plan = fresh._jdf.queryExecution().executedPlan()
+    shuffles = {node.id(): node for node in _nodes(plan) if node.nodeName() == "Exchange"}
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles.values()]
+
+
+@contextmanager
+def watched_shuffles() -> Iterator[list[int]]:
+    """Gather the ``shuffles_of`` every frame that the enclosed code writes as Parquet."""
+    write, found = DataFrameWriter.parquet, []
+
+    def count_and_write(writer, *args, **options):
+        found.extend(shuffles_of(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", count_and_write):
+        yield found
+
+
 def _nodes(plan) -> Iterator:
     yield plan
     if plan.nodeName() == "AdaptiveSparkPlan":

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagebasket.operators.repeats import Repeats
 from wagebasket.operators.rows import stack, stack_labelled
 from wagebasket.session import run_together
 from wagebasket.sources import Sources, Warehouse, materialize, values_in
@@ -29,10 +30,12 @@ class IngestedFeed(LiveResult):
     """One feed's records, each once, and the entries of its ledger.
 
     A record is credited to its earliest delivery. If that lands late, the credit moves to it.
+    A new record that comes once goes from its file to the stored table without a shuffle.
     """
 
     folder_columns = {"delivery_start": "date"}
     always_has_inbox = True
+    open_files = 32
 
     def __init__(self, inbox: Sources, warehouse: Warehouse, feed: str) -> None:
         self.name, self.feeds, self._key = f"ingested_{feed}", (feed,), RECORD_IDS[feed]
@@ -47,11 +50,13 @@ class IngestedFeed(LiveResult):
         return feed.withColumns({"delivery_start": start, "year_id": F.year("received_at")})
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        copies = rows.groupBy(*SOURCE_COLUMNS[self.feeds[0]], "year_id", "delivery_start")
-        landed = materialize(copies.agg(F.count("*").alias("n_delivered")))
         # A copy repeats the arrival time of its record, so only those years are searched.
-        known = self.credits.read(batch).where(F.col("year_id").isin(values_in(landed)))
-        credited = known.groupBy(self._key).agg(F.min("delivery_start").alias("credited"))
+        known = self.credits.read(batch).where(F.col("year_id").isin(values_in(rows)))
+        repeats = Repeats(rows, self._key, known, reused=True)
+        lone, suspects, rivals = repeats.lone_rows(), *map(repeats.suspects, (rows, known))
+        copies = suspects.groupBy(*SOURCE_COLUMNS[self.feeds[0]], "year_id", "delivery_start")
+        landed = materialize(copies.agg(F.count("*").alias("n_delivered")))
+        credited = rivals.groupBy(self._key).agg(F.min("delivery_start").alias("credited"))
         first = F.min("delivery_start").over(Window.partitionBy(self._key))
         earliest = materialize(
             landed.join(credited, self._key, "left")
@@ -59,16 +64,24 @@ class IngestedFeed(LiveResult):
             .where("delivery_start = first AND (credited IS NULL OR first < credited)")
         )
         entries = stack(
+            lone.selectExpr(
+                "delivery_start",
+                "1L AS n_delivered",
+                "1L AS n_new",
+                "nvl2(value, 1L, 0L) AS n_values",
+                "value AS new_value_sum",
+            ),
             landed.selectExpr("delivery_start", "n_delivered", "0L AS n_new", "0L AS n_values"),
             earliest.selectExpr("value", "stack(2, delivery_start, 1L, credited, -1L)")
             .toDF("value", "delivery_start", "n_new")
             .where("delivery_start IS NOT NULL")
             .selectExpr("*", "n_new * value AS new_value_sum", "nvl2(value, n_new, 0) AS n_values"),
         )
+        new = stack(lone, earliest.where("credited IS NULL"))
         run_together(
             self.spark,
-            partial(self.records.add, earliest.where("credited IS NULL"), batch),
-            partial(self.credits.add, earliest, batch),
+            partial(self.records.add, new, batch, rebalance=False),
+            partial(self.credits.add, stack(lone, earliest), batch, rebalance=False),
         )
         self.entries.add(_summed(entries, "delivery_start"), batch)
 

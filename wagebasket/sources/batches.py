@@ -43,8 +43,11 @@ class BatchTable:
         self._schema, self._sorted_by = StructType.fromDDL(schema), sorted_by
         self._division = [divided_by] if divided_by else []
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch, which appears whole or not at all. One that is there already stays."""
+    def add(self, rows: DataFrame, batch: int, rebalance: bool = True) -> None:
+        """Store a batch, which appears whole or not at all. One that is there already stays.
+
+        Without ``rebalance`` no row is shuffled, and each task writes a file per division it holds.
+        """
         if self.holds(batch):
             return
         rows, draft = rows.to(self._schema), self._folder.draft_name()
@@ -53,7 +56,8 @@ class BatchTable:
             writer = in_order.write.option("parquet.page.row.count.limit", _ROWS_PER_SORTED_PAGE)
         else:
             # Rebalancing gathers a small year in one file and splits a large one over many tasks.
-            arranged = rows.hint("rebalance", *self._division) if self._division else rows
+            is_moved = rebalance and self._division
+            arranged = rows.hint("rebalance", *self._division) if is_moved else rows
             writer = arranged.write.partitionBy(self._division)
         writer.parquet(f"{self.path}/{draft}")
         self._folder.move(draft, f"batch={batch}")

@@ -34,6 +34,8 @@ class LiveResult(ABC):
     # Columns that the feeds' folders may be divided by, besides the tables' own.
     folder_columns: ClassVar[dict[str, str]] = {}
     always_has_inbox: ClassVar[bool] = False
+    # How many divisions a task may write side by side, before it sorts its rows by division.
+    open_files: ClassVar[int] = 0
 
     def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
         self.sources, self.spark, self.warehouse = sources, sources.spark, warehouse
@@ -65,6 +67,12 @@ class LiveResult(ABC):
     def _table(self, name: str, schema: str, **layout: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.home.path}/{name}", schema, **layout)
 
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        # A batch comes in the query's own copy of the session, so the caller's settings stay.
+        if self.open_files:
+            rows.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", self.open_files)
+        self.apply(rows, batch)
+
     def _catch_up(self, inbox: str | None, batches: int, goes_on: bool) -> DataStreamWriter:
         feeds = self._settled_feeds(inbox)
         present = stack_labelled({feed: feeds.files(feed) for feed in self.feeds}, "feed")
@@ -87,7 +95,7 @@ class LiveResult(ABC):
         writer = (
             self.stream(*map(opened, self.feeds))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.home.path}/checkpoint")
         )
         writer.trigger(availableNow=True).start().awaitTermination()
