@@ -18,8 +18,10 @@ SLICED_OR_SALTED_JOBS = (
     "excluded_observations",
     "foods_outpacing_industry",
     "median_annual_prices",
+    "monthly_food_inflation",
     "price_outliers",
     "price_revisions_merge",
+    "regional_price_changes",
     "series_gdp_sensitivity",
     "stream_price_jumps",
     "stream_purchasing_power",

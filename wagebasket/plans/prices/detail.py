@@ -1,7 +1,8 @@
 """Analyses of raw observations in finer groups than food and year.
 
 These groups are so fine that reducing them per code would barely shrink the rows, so the names
-are looked up first. All years count, with or without payroll.
+are looked up first, and the rows are gathered in tasks of bounded size before they are grouped.
+All years count, with or without payroll.
 """
 
 from __future__ import annotations
@@ -20,13 +21,20 @@ from wagebasket.plans.study.observations import named_observations
 
 QUARTILES = {"p25": 25, "median_price": 50, "p75": 75}
 
+_REGIONAL_COLUMNS = ("category_code", "region_code", "date_from", "value")
+
 
 def regional_changes(prices: DataFrame, categories: DataFrame) -> DataFrame:
     """Each food's mean price in each region against the year before."""
     series = ["food_category", "region_code"]
-    observations = named_observations(filter_not_null(prices, "region_code"), categories)
-    means = period_mean(observations, series, "year_id", "value", 2, "avg_price")
-    return prior_period(means, series, "year_id", ["avg_price"]).withColumns(
+
+    def paired(rows: DataFrame, _gathered: bool) -> DataFrame:
+        means = period_mean(rows, series, "year_id", "value", 2, "avg_price")
+        return prior_period(means, series, "year_id", ["avg_price"], stored_by=series)
+
+    regional = filter_not_null(prices, "region_code").select(*_REGIONAL_COLUMNS)
+    observations = named_observations(regional, categories, reused=True)
+    return by_weight(observations.select(*series, "year_id", "value"), series, paired).withColumns(
         {
             "y_y_koef_pct": percent_index("avg_price", "py_avg_price", 2),
             "price_trend": classify_trend("avg_price", "py_avg_price"),
@@ -39,20 +47,26 @@ def monthly_inflation(prices: DataFrame, categories: DataFrame) -> DataFrame:
 
     A null ``region_code`` stands for the whole country, which pools all observations.
     """
-    # The whole country is the empty area, and each region is its code behind a marker. A
-    # missing region gives a null area, which is no series and finds no year before.
-    in_each_area = named_observations(prices.where("value > 0"), categories).selectExpr(
+    # Each month of the year is a yearly series of its own.
+    series = ["food_category", "area", "month_of_year"]
+
+    def paired(rows: DataFrame, _gathered: bool) -> DataFrame:
+        # The whole country is the empty area, and each region is its code behind a marker. A
+        # missing region gives a null area, which is no series and finds no year before.
+        in_each_area = rows.selectExpr("*", "stack(2, '', concat('/', region_code)) AS area")
+        monthly = in_each_area.groupBy(*series, "year_id").agg(F.expr("avg(value) AS price"))
+        return prior_period(monthly, series, "year_id", ["price"], stored_by=series)
+
+    positive = prices.where("value > 0").select(*_REGIONAL_COLUMNS)
+    observations = named_observations(positive, categories, reused=True).selectExpr(
         "food_category",
-        "stack(2, '', concat('/', region_code)) AS area",
+        "region_code",
         "year_id",
         "month(date_from) AS month_of_year",
         "double(value) AS value",
     )
-    # Each month of the year is a yearly series of its own.
-    series = ["food_category", "area", "month_of_year"]
-    monthly = in_each_area.groupBy(*series, "year_id").agg(F.expr("avg(value) AS price"))
     return (
-        prior_period(monthly, series, "year_id", ["price"])
+        by_weight(observations, ["food_category", "month_of_year"], paired)
         .groupBy("area", "year_id", "month_of_year")
         .agg(F.expr("count(*) AS n_foods"), F.expr("avg(ln(price / py_price)) AS change"))
         .selectExpr(
