@@ -11,6 +11,7 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.stopping import stopped_after
 from tests.tables import awkward_tables, category, industry, price, revision, wage, write_rows
+from tests.watching import watched_shuffles
 from wagebasket.sources import Sources
 from wagebasket.streaming import jobs
 from wagebasket.streaming.monitors import LiveLatePrices, LivePriceJumps
@@ -76,6 +77,18 @@ def test_rolling_means_count_a_redelivery_once(deliver, stop):
     assert rows_of(means, "n_values", "avg_price") == [(1, 1)] * 3 + [(2, 1.5)] + [(1, 2)] * 3
 
 
+def test_a_quarter_is_not_shuffled_once_for_each_of_its_periods(spark, sources_of):
+    codes = range(2000)
+    sources = sources_of(
+        categories=[category(code, f"Food {code}") for code in codes],
+        prices=[price(code, 2020, 1, price_id=code) for code in codes],
+    )
+    with watched_shuffles() as shuffled:
+        means = jobs.stream_rolling_prices(spark, sources.data_dir)
+    assert sum(shuffled) < 4 * len(codes)
+    assert rows_of(means, "n_values", "avg_price") == [(1, 1)] * 4 * len(codes)
+
+
 @after_the_ids_or_after_the_result
 def test_late_prices_are_counted_in_their_week_of_arrival(deliver, stop):
     reopening = price(1, "2020-12-04", 1, received="2021-01-04")

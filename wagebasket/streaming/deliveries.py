@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagebasket.operators.repeats import Repeats
 from wagebasket.sources import materialize
 from wagebasket.sources.files import Folder
 
@@ -16,6 +17,7 @@ class FirstDeliveries:
     send all copies of one id to one task. Here the ids lie in Parquet and copies collapse on the
     map side. A copy repeats the ``received_at`` of its first delivery, so the ids are divided by
     quarter of arrival, and a batch lists and opens only the quarters of its own rows.
+    Only the rows whose id may be repeated are shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "price_id") -> None:
@@ -34,10 +36,12 @@ class FirstDeliveries:
         quarters = rows.select(_arrival_quarter()).distinct().collect()
         stored = filter(self._folder.has, (f"quarter={quarter}" for (quarter,) in quarters))
         paths = [f"{self._folder.path}/{name}" for name in stored]
-        if not paths:
-            return rows.distinct()
-        seen = rows.sparkSession.read.schema(f"{self._key} bigint, batch bigint").parquet(*paths)
-        return rows.distinct().join(seen.where(F.col("batch") < batch), self._key, "left_anti")
+        reader = rows.sparkSession.read.schema(f"{self._key} bigint, batch bigint")
+        seen = reader.parquet(*paths).where(F.col("batch") < batch) if paths else rows.limit(0)
+        repeats = Repeats(rows, self._key, seen)
+        known = repeats.suspects(seen.select(self._key))
+        once = repeats.suspects(rows).distinct().join(known, self._key, "left_anti")
+        return repeats.lone_rows().unionByName(once)
 
 
 def _arrival_quarter() -> Column:

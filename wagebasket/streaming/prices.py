@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import merge_totals, totals
@@ -24,11 +25,15 @@ def _updated_means(stored: DataFrame, added: DataFrame, keys: Sequence[str]) ->
     return merge_totals(stack(stored, added), keys).withColumn("avg_price", rounded_mean(2))
 
 
-def _in_each_period(quarters: DataFrame) -> DataFrame:
-    """Each row once for each of the four twelve-month periods that its quarter lies in."""
-    return quarters.selectExpr("*", "explode(array(0, -3, -6, -9)) AS months").selectExpr(
-        "*", "add_months(quarter_start, months) AS period_start", "year(period_start) AS year_id"
-    )
+def _in_each_period(rows: DataFrame) -> DataFrame:
+    """A quarter's row once for each of the four twelve-month periods that it lies in.
+
+    A row that has its ``period_start`` already stays as it is.
+    """
+    months = "explode(if(period_start IS NULL, array(0, -3, -6, -9), array(0))) AS months"
+    start = F.expr("nvl(period_start, add_months(quarter_start, months))")
+    placed = rows.selectExpr("*", months).withColumn("period_start", start)
+    return placed.withColumn("year_id", F.year("period_start"))
 
 
 class LiveRollingPrices(LiveResult):
@@ -36,6 +41,7 @@ class LiveRollingPrices(LiveResult):
 
     name = "live_rolling_prices"
     feeds = ("prices",)
+    open_files = 32
 
     def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
         super().__init__(sources, warehouse)
@@ -54,12 +60,16 @@ class LiveRollingPrices(LiveResult):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         fresh = self.seen.admit(rows, batch)
-        years = values_in(_in_each_period(fresh.select("quarter_start").distinct()))
+        touched = fresh.selectExpr("quarter_start", "date(NULL) AS period_start").distinct()
+        years = values_in(_in_each_period(touched))
         quarters = totals(fresh, ["category_code", "quarter_start"])
         named = quarters.join(named_foods(self.sources.categories), "category_code")
         keys = ["food_category", "period_start", "year_id"]
-        means = _updated_means(self.table.latest(years, batch), _in_each_period(named), keys)
-        self.table.add(means, batch)
+        # A food has one row per code and quarter at most. These are gathered before they are
+        # repeated for their periods, and are merged and stored where they then lie.
+        gathered = stack(named, self.table.latest(years, batch)).repartition("food_category")
+        means = merge_totals(_in_each_period(gathered), keys)
+        self.table.add(means.withColumn("avg_price", rounded_mean(2)), batch, rebalance=False)
 
     def read(self) -> DataFrame:
         return self.table.latest().selectExpr(
