@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import itertools
+import tracemalloc
 import zlib
 from functools import cache
 from pathlib import Path
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpus import ODD_TEXTS, frame, prose, token_ids, tokenizer_path, unpacked
-from wagebasket.llm import jobs, rans, tokenizing
+from wagebasket.llm import jobs, rans, token_files, tokenizing
 from wagebasket.llm.token_files import read_token_files, write_token_files
 from wagebasket.llm.tokenizing import TextEncoder
 
@@ -49,6 +50,54 @@ def test_a_tokenizer_that_minds_cuts_gets_whole_texts_and_memory_may_be_emptied(
         assert_encodes_like(tokenizer, encoder, [f"{prose(seed, 40)}, end.\nNext"])
 
 
+def test_a_batch_needs_less_memory_than_the_remembered_words_take():
+    tokenizer, _ = tokenizer_and_encoder(WORDS)
+    encoder = TextEncoder(tokenizer.to_str())
+    words = " ".join(f"incomprehensibilities{n}" for n in range(50_000))
+    encoder.encode(pa.array([words]))
+    usual = pa.default_memory_pool()
+    watched = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(watched)
+    try:
+        ids = encoder.encode(pa.array([f"{words[:200]} anew"]))[0].tolist()
+    finally:
+        # No buffer may outlive its pool.
+        del encoder
+        pa.set_memory_pool(usual)
+    assert ids == tokenizer.encode(f"{words[:200]} anew", add_special_tokens=False).ids
+    assert watched.max_memory() < len(words)
+
+
+def test_the_ids_of_a_written_file_are_let_go():
+    _, encoder = tokenizer_and_encoder(WORDS)
+    batch = pa.record_batch({"doc_id": [1], "text": ["to be or not " * 5000]})
+    tracemalloc.start()
+    try:
+        contents = token_files._file_contents([batch] * 101, encoder, 2, 1_000_000)
+        for _, n_tokens, sections in itertools.islice(contents, 2):
+            assert sum(map(len, sections)) > 0
+            assert tracemalloc.get_traced_memory()[0] < n_tokens
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_texts_reach_the_writer_in_small_batches(spark, tmp_path):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(0, 60, 1, 1).selectExpr("1 AS doc_id", "repeat('word ', 20000) AS text")
+    # With room for one token, every batch makes a file.
+    files = write_token_files(docs, str(tmp_path), tokenizer_path(WORDS), 2, file_tokens=1)
+    sizes = [file.n_documents for file in files.collect()]
+    assert sum(sizes) == 60 and max(sizes) < 40
+    assert spark.conf.get(setting) == before
+
+
+@pytest.mark.parametrize("end_id", [255, 65_535, 65_536])
+def test_ids_at_the_edge_of_a_narrow_type_come_back_whole(spark, tmp_path, end_id):
+    write_token_files(frame(spark, [(1, "")]), str(tmp_path), tokenizer_path(WORDS), end_id)
+    assert unpacked(read_token_files(spark, str(tmp_path)).first().ids) == [end_id]
+
+
 @pytest.mark.parametrize("n", [1, rans.BLOCK_TOKENS, 3 * rans.BLOCK_TOKENS + 7])
 @pytest.mark.parametrize("vocabulary", [1, 50_000])
 def test_blocks_decode_alone_and_cost_about_their_entropy(n, vocabulary):

@@ -37,6 +37,7 @@ from wagebasket.llm.task_files import (
     read_manifest,
 )
 from wagebasket.llm.tokenizing import STORED_BYTES_PER_TASK, TextEncoder, share_tokenizer
+from wagebasket.session import tuned
 
 _MANIFEST = "task int, part int, file string, n_documents long, n_tokens long, n_bytes long"
 
@@ -48,6 +49,9 @@ _CHECKPOINT = np.dtype([("n_words", "<u4"), ("crc", "<u4"), ("states", "<u8", LA
 
 _TOKENS_AT_ONCE = 128 * BLOCK_TOKENS
 
+# A batch of texts on its way to Python is held several times over, all outside the JVM's heap.
+_BATCH_BYTES = 3 << 20
+
 
 def write_token_files(
     docs: DataFrame,
@@ -71,12 +75,12 @@ def write_token_files(
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         contents = _file_contents(batches, TextEncoder(tokenizer.value), end_id, file_tokens)
-        for part, (documents, ids) in enumerate(contents):
+        for part, (n_documents, n_tokens, sections) in enumerate(contents):
             name = new_file_name(task, part, ".rans")
             with create_file(address, name) as file:
-                n_bytes = sum(map(file.write, _file_sections(documents, ids)))
+                n_bytes = sum(map(file.write, sections))
             place = {"task": np.int32([task]), "part": np.int32([part]), "file": [name]}
-            sizes = {"n_documents": [len(documents)], "n_tokens": [len(ids)], "n_bytes": [n_bytes]}
+            sizes = {"n_documents": [n_documents], "n_tokens": [n_tokens], "n_bytes": [n_bytes]}
             yield pa.record_batch(place | sizes)
 
     text = text_of(text_column)
@@ -90,7 +94,8 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
     ranged = rows.repartitionByRange(task_count(docs, STORED_BYTES_PER_TASK), *order)
     ordered = ranged.sortWithinPartitions(*order).select("doc_id", "text")
-    return commit_manifest(ordered.mapInArrow(write, _MANIFEST), folder)
+    with tuned(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        return commit_manifest(ordered.mapInArrow(write, _MANIFEST), folder)
 
 
 def read_token_files(
@@ -122,15 +127,20 @@ def read_token_files(
 
 def _file_contents(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, file_tokens: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The table of documents and the ids of each file that a task is to write."""
+) -> Iterator[tuple[int, int, Iterator[bytes]]]:
+    """The numbers of documents and of ids, and the sections, of each file that a task is to write.
+
+    Ids wait in the narrowest type that holds them, and are let go once their sections are read.
+    """
     documents, ids = [], []
 
-    def take_all() -> tuple[np.ndarray, np.ndarray]:
+    def take_all() -> tuple[int, int, Iterator[bytes]]:
+        # Arrow's allocator keeps what tokenizing has freed, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
         content = np.concatenate(documents), np.concatenate(ids)
         documents.clear()
         ids.clear()
-        return content
+        return *map(len, content), _file_sections(*content)
 
     for batch in small_slices(batches, ["text"]):
         encoded, lengths = encoder.encode(batch["text"])
@@ -138,17 +148,22 @@ def _file_contents(
         listed["id"], listed["has_id"] = batch["doc_id"].fill_null(0), batch["doc_id"].is_valid()
         listed["n_tokens"] = lengths + 1
         documents.append(listed)
-        ids.append(np.insert(encoded, np.cumsum(lengths), end_id))
+        ids.append(_narrowed(np.insert(encoded, np.cumsum(lengths), end_id)))
         if sum(map(len, ids)) >= file_tokens:
             yield take_all()
     if ids:
         yield take_all()
 
 
-def _file_sections(documents: np.ndarray, ids: np.ndarray) -> list[bytes]:
+def _narrowed(ids: np.ndarray) -> np.ndarray:
+    return ids.astype(np.min_scalar_type(ids.max()))
+
+
+def _file_sections(documents: np.ndarray, ids: np.ndarray) -> Iterator[bytes]:
     groups, n_ids = _cut(ids, _TOKENS_AT_ONCE), int(ids.max()) + 1
     slots = frequency_table(sum(np.bincount(group, minlength=n_ids) for group in groups))
-    words, word_counts, states = zip(*(encode_blocks(group, slots) for group in groups))
+    coded = (encode_blocks(group.astype("<u4"), slots) for group in groups)
+    words, word_counts, states = zip(*coded)
 
     frequencies = np.empty(np.count_nonzero(slots), _FREQUENCY)
     frequencies["id"], frequencies["slots"] = np.flatnonzero(slots), slots[slots > 0]
@@ -158,8 +173,9 @@ def _file_sections(documents: np.ndarray, ids: np.ndarray) -> list[bytes]:
 
     tables = (frequencies, documents, checkpoints)
     content = b"".join(table.tobytes() for table in tables)
-    header = struct.pack(_HEADER, _MAGIC, _VERSION, *map(len, tables), zlib.crc32(content))
-    return [header, content, *(group.tobytes() for group in words)]
+    yield struct.pack(_HEADER, _MAGIC, _VERSION, *map(len, tables), zlib.crc32(content))
+    yield content
+    yield from (group.tobytes() for group in words)
 
 
 def _read_tables(file: pa.NativeFile, name: str) -> list[np.ndarray]:
@@ -211,4 +227,4 @@ def _cut(ids: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def _block_crcs(ids: np.ndarray) -> list[int]:
-    return [zlib.crc32(block) for block in _cut(ids, BLOCK_TOKENS)]
+    return [zlib.crc32(block.astype("<u4")) for block in _cut(ids, BLOCK_TOKENS)]

@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -74,16 +75,25 @@ class TextEncoder:
         return ids.view("<u4"), np.diff(id_bounds[np.searchsorted(cuts, bounds)]) // 4
 
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = coded.dictionary
-        calls = range(known, len(self._pieces), _PIECES_PER_CALL)
-        learned = (self._tokenize(self._pieces.slice(first, _PIECES_PER_CALL)) for first in calls)
-        self._ids = pa.concat_arrays([self._ids, *learned])
-        found = self._ids.take(coded.indices[known:])
+        # The known pieces are looked up among those of the batch, not the other way round. So the
+        # hash table is as small as the batch, and what is remembered is never copied.
+        coded = pieces.dictionary_encode()
+        places = pc.index_in(self._pieces, value_set=coded.dictionary)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), known)
+        recalled = self._ids.filter(places.is_valid()).chunks
+        learned = [self._learn(coded.dictionary.take(new))] if len(new) else []
+        found = pa.chunked_array(recalled + learned, pa.large_binary()).combine_chunks()
+        return found.take(np.argsort(np.concatenate([known, new]))).take(coded.indices)
+
+    def _learn(self, pieces: pa.Array) -> pa.Array:
+        calls = range(0, len(pieces), _PIECES_PER_CALL)
+        ids = pa.concat_arrays([self._tokenize(pieces.slice(n, _PIECES_PER_CALL)) for n in calls])
+        self._pieces = pa.chunked_array([*self._pieces.chunks, pieces])
+        self._ids = pa.chunked_array([*self._ids.chunks, ids])
         if self._pieces.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        return found
+        return ids
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
         texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
@@ -92,4 +102,4 @@ class TextEncoder:
         return binary_rows(ids.values.to_numpy(), np.diff(ids.offsets)).cast(pa.large_binary())
 
     def _forget(self) -> None:
-        self._pieces = self._ids = pa.array([], pa.large_binary())
+        self._pieces = self._ids = pa.chunked_array([], pa.large_binary())

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,17 @@ def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wagebasket").config(map=settings).getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    """Change a setting for the enclosed actions. Other threads see it, so no result may need it."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones fill the idle cores."""
     with ThreadPoolExecutor(len(actions)) as pool:
