@@ -9,9 +9,10 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.stopping import stopped_after
 from tests.tables import awkward_tables, price, revision, wage
-from tests.watching import spoil
+from tests.watching import spoil, watched_shuffles
 from wagebasket.crosscheck import corrected_answers_sql
-from wagebasket.plans.upkeep.editions import Editions, changed_answers
+from wagebasket.plans.study.workflow import key_figures, store_both
+from wagebasket.plans.upkeep.editions import CorrectedPanel, Editions, changed_answers
 from wagebasket.sources import Sources
 
 FIRST = {
@@ -78,6 +79,25 @@ def test_an_edition_equals_a_full_build_in_any_order_of_arrival(spark, land, edi
     assert_same_rows(editions.read(2, "answers").collect(), expected)
 
 
+def test_a_price_without_a_rival_is_not_shuffled(spark, land, warehouse):
+    prices = [price(1, 2020, 10, price_id=n) for n in range(4000)]
+    corrected = [revision(1, 7, "upsert", "2022-01-01", 1, 2020, 4010)]
+    feeds = {"prices": prices + prices[:3], "payroll": FIRST["payroll"]}
+    data = land("a [1] {50%}+", **feeds, price_revisions=corrected)
+    panel = CorrectedPanel(Sources(spark, data), warehouse)
+    with watched_shuffles() as shuffled:
+        panel.catch_up()
+    assert sum(shuffled) < len(prices) / 4
+    assert rows_of(panel.read().where("food_category = 'Salt'"), "avg_price") == [(11,)]
+
+
+def test_the_answers_are_gathered_without_sorting_them(spark, land, warehouse):
+    sources = Sources(spark, land("a", **FIRST))
+    store_both(sources, warehouse)
+    plan = key_figures(warehouse)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
+
+
 def test_nulls_equal_each_other_in_keys_and_figures(spark):
     def answers(*figures):
         rows = [(analysis, None, None, figure) for analysis, figure in figures]

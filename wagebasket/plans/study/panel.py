@@ -47,8 +47,9 @@ _WAGE_TOTALS = f"""
         year_id, sum(value) AS total, count(value) AS n_values
     FROM {{payroll}} GROUP BY ALL"""
 
-# The years are found from all figures of a source, although its flag would do. With no column to
-# prune, both uses of the pooled totals have the same shuffles, and Spark runs each of them once.
+# The years are found from all figures of a source, although its flag would do, and a mean tests the
+# flags, although one is always set. With no column to prune, both uses of the pooled totals have
+# the same shuffles, and Spark runs each of them once.
 _MEANS = """
     WITH named AS (
         SELECT name, year_id, 1 AS in_prices, listed.code AS lowest_code,
@@ -72,7 +73,9 @@ _MEANS = """
             collect_set(year_id)
                 FILTER (WHERE coalesce(in_payroll, wage_total, n_wages) IS NOT NULL)) AS years
         FROM pooled)
-    SELECT name, year_id, array_contains((SELECT years FROM common), year_id) AS is_common,
+    SELECT name, year_id,
+        array_contains((SELECT years FROM common), year_id)
+            AND coalesce(in_prices, in_payroll) = 1 AS is_common,
         lowest_code, n_prices, {avg_price} AS avg_price, n_wages, {avg_wages} AS avg_wages
     FROM pooled"""
 

@@ -96,10 +96,13 @@ def headed_answer(warehouse: Warehouse, analysis: str, prefix: str = HOME_PREFIX
 
 
 def key_figures(warehouse: Warehouse, prefix: str = HOME_PREFIX) -> DataFrame:
-    """Every row of the nine analyses as its subject, its year and its main figure."""
+    """Every row of the nine analyses as its subject, its year and its main figure, in no order."""
+    # Spark keeps an analysis's final sort below a union, and runs the analysis a second time to
+    # sample for it. Below a join it drops the sort.
+    one_row = F.broadcast(warehouse.spark.range(0, 1, numPartitions=1).select())
 
     def figures(analysis: str) -> DataFrame:
-        answer = headed_answer(warehouse, analysis, prefix)
+        answer = headed_answer(warehouse, analysis, prefix).crossJoin(one_row)
         heading = HEADINGS.get(KEY_FIGURES[analysis], KEY_FIGURES[analysis])
 
         def first_of(*names: str | None) -> Column:

@@ -22,12 +22,12 @@ from wagebasket.settings import HOME_PREFIX
 from wagebasket.sources import Sources, Warehouse
 from wagebasket.sources.files import Folder
 from wagebasket.streaming.deliveries import FirstDeliveries
-from wagebasket.streaming.live import LiveResult
+from wagebasket.streaming.live import LiveFiles
 
 _ANSWER = ["analysis", "subject", "year_id"]
 
 
-class CorrectedPanel(LiveResult):
+class CorrectedPanel(LiveFiles):
     """The primary table over corrected prices, with every price and payroll record counted once.
 
     A price and its corrections may land in any order. Each version that beats the known ones is
@@ -44,18 +44,16 @@ class CorrectedPanel(LiveResult):
         self.seen = FirstDeliveries(self.spark, f"{self.home.path}/seen_payroll", "payroll_id")
         self.totals = CodeTotals(sources, f"{self.home.path}/totals")
 
-    def stream(self, *feeds: DataFrame) -> DataFrame:
-        return stack_labelled(dict(zip(self.feeds, feeds)), "feed")
-
     def apply(self, rows: DataFrame, batch: int) -> None:
-        prices, payroll, revised = (rows.where(F.col("feed") == feed) for feed in self.feeds)
+        prices, payroll, revised = self.tables_of(rows)
         incoming = revisions.original_versions(prices).union(revisions.revised_versions(revised))
-        effective = revisions.effective_changes(self.changes.read(batch).drop("replaces"), incoming)
-        _, figures = run_together(
-            self.spark,
-            partial(self.changes.add, effective, batch),
-            partial(self.seen.admit, payroll, batch),
-        )
+
+        def record_changes() -> None:
+            known = self.changes.read(batch).drop("replaces")
+            self.changes.add(revisions.delivered_changes(known, incoming), batch)
+
+        admit_payroll = partial(self.seen.admit, payroll, batch)
+        _, figures = run_together(self.spark, record_changes, admit_payroll)
         signed = revisions.signed_states(self.changes.read_batch(batch))
         self.totals.add(stack_feeds(signed, figures, price_sign="sign"), batch)
 

@@ -50,7 +50,10 @@ class CodeTotals:
     def add(self, rows: DataFrame, batch: int) -> None:
         """Count a batch of ``stack_feeds`` rows, and restate their years."""
         each = rows.selectExpr(
-            "*", "sign * value AS total", "nvl2(value, sign, 0) AS n_values", "sign AS n_rows"
+            "*",
+            "if(sign > 0, value, -value) AS total",
+            "nvl2(value, sign, 0) AS n_values",
+            "sign AS n_rows",
         )
         added = materialize(_merged(each))
         self.table.add(_merged(stack(self.table.latest(values_in(added), batch), added)), batch)

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from wagebasket.functions.arithmetic import rounded_mean
 from wagebasket.operators.aggregates import merge_totals, one_row_per_key, pooled_totals
 from wagebasket.operators.joins import broadcast_if_small, restrict_to
+from wagebasket.operators.key_ranges import covering_ranges, in_ranges
+from wagebasket.operators.repeats import Repeats
 from wagebasket.operators.rows import filter_not_null, stack, stack_labelled
 from wagebasket.plans.study.observations import dated_prices, named_foods
 from wagebasket.session import run_together
-from wagebasket.sources import Sources, Warehouse
+from wagebasket.sources import Sources, Warehouse, materialize
 from wagebasket.sources.schemas import SOURCE_COLUMNS, schema_of
 from wagebasket.streaming.live import LiveResult
 
@@ -76,6 +78,18 @@ def effective_changes(known: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def delivered_changes(known: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``effective_changes`` for a delivery in which most observations are new and come once.
+
+    Such a version has no rival, so only the others are sorted, shuffled and joined.
+    """
+    if not known.isEmpty():
+        known = known.where(in_ranges(F.col("price_id"), covering_ranges(incoming, "price_id")))
+    repeats = Repeats(incoming, "price_id", known, reused=True)
+    contested = effective_changes(known, materialize(repeats.suspects(incoming)))
+    return stack(repeats.lone_rows(), contested)
+
+
 def original_totals(prices: DataFrame, categories: DataFrame) -> DataFrame:
     """Totals per named food and year before any correction, with each observation once."""
     usable = filter_not_null(dated_prices(prices), "date_from", "value")

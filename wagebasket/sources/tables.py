@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +18,7 @@ from wagebasket.sources.files import Folder
 from wagebasket.sources.schemas import STUDY_COLUMNS, YEAR_COLUMNS, schema_of
 
 _VIEW_LOCK = threading.Lock()
+_GLOB_SIGNS = re.compile(r"[*?\[\]{}\\]")
 
 
 @dataclass(frozen=True)
@@ -54,23 +57,26 @@ class Sources:
         ``folder_columns`` names and types further columns that the table may be divided by.
         """
         place, added = self.location(table), folder_columns or {}
-        schema = declared = StructType.fromDDL(schema_of(table))
-        if sample:
-            parent, _, name = sample.rpartition("/")
-            dividing = [field for field in declared if f"/{field.name}=" in sample.lower()]
-            schema = StructType([*Folder(self.spark, parent).parquet_schema(name), *dividing])
-        self._refuse(problems(schema, table, STUDY_COLUMNS.get(table, ())))
+        schema = self._file_schema(table, sample)
         for column in added.keys() - schema.names:
             schema.add(column, added[column])
-        folder = Folder(self.spark, place)
-        is_divided = folder.has_folder("") and "=" in next(folder.each_name(), "=")
         # By default Spark would pass over a file dated more than a week before the newest.
-        options = {"recursiveFileLookup": not is_divided, "maxFileAge": "36500d"}
+        options = {"recursiveFileLookup": not self._is_divided(place), "maxFileAge": "36500d"}
         if files_per_batch:
             options["maxFilesPerTrigger"] = files_per_batch
         rows = self.spark.readStream.schema(schema).options(**options).parquet(place)
         return rows.selectExpr(*conversions(schema, table, in_cents=True), *added)
 
+    def read_files(self, table: str, uris: Sequence[str]) -> DataFrame:
+        """The rows that ``stream`` gives for some files of a table, which share one schema."""
+        paths, place = [unquote(uri) for uri in uris], self.location(table)
+        schema = self._file_schema(table, paths[0] if paths else None)
+        reader = self.spark.read.schema(schema)
+        if paths and self._is_divided(place):
+            reader = reader.option("basePath", place)
+        rows = reader.parquet(*(_GLOB_SIGNS.sub(r"\\\g<0>", path) for path in paths))
+        return rows.selectExpr(*conversions(schema, table, in_cents=True))
+
     def files(self, table: str) -> DataFrame:
         """The ``path``, ``length`` and ``changed_at`` of a table's files. None is opened."""
         reader = self.spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
@@ -135,6 +141,19 @@ class Sources:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.data_dir)
 
+    def _file_schema(self, table: str, sample: str | None) -> StructType:
+        schema = declared = StructType.fromDDL(schema_of(table))
+        if sample:
+            parent, _, name = sample.rpartition("/")
+            dividing = [field for field in declared if f"/{field.name}=" in sample.lower()]
+            schema = StructType([*Folder(self.spark, parent).parquet_schema(name), *dividing])
+        self._refuse(problems(schema, table, STUDY_COLUMNS.get(table, ())))
+        return schema
+
+    def _is_divided(self, place: str) -> bool:
+        folder = Folder(self.spark, place)
+        return folder.has_folder("") and "=" in next(folder.each_name(), "=")
+
     def _any_entry(self, table: str) -> str:
         return next(self._folder.each_name(f"{table}.parquet"), "")
 

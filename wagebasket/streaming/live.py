@@ -122,6 +122,27 @@ class LiveResult(ABC):
         return Sources(self.spark, settled) if settled else self.sources
 
 
+class LiveFiles(LiveResult):
+    """A live result that is handed the names of a batch's files, and reads them as tables.
+
+    Each query on a batch of rows decodes every column of every feed again. On a table, it reads
+    only the feed and the columns that it needs.
+    """
+
+    def stream(self, *feeds: DataFrame) -> DataFrame:
+        file = ("_metadata.file_modification_time", "_metadata.file_path")
+        files = (feed.where("_metadata.row_index = 0").select(*file) for feed in feeds)
+        return stack_labelled(dict(zip(self.feeds, files)), "feed")
+
+    def tables_of(self, files: DataFrame) -> list[DataFrame]:
+        """Each feed's rows in a batch of ``stream``, read with the schema of its latest file."""
+        landed, feeds = sorted(files.collect(), reverse=True), self._settled_feeds(None)
+        return [
+            feeds.read_files(feed, [file.file_path for file in landed if file.feed == feed])
+            for feed in self.feeds
+        ]
+
+
 class _FileState(NamedTuple):
     """A feed's files against those taken in. The ``sample`` is the latest, a new one if any is."""
 
