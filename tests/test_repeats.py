@@ -7,12 +7,13 @@ from collections import Counter
 import pytest
 
 from tests.comparing import rows_of
-from tests.tables import price
+from tests.tables import price, write_rows
 from tests.watching import watched_shuffles
 from wagebasket.operators import joins
 from wagebasket.operators.repeats import Repeats
 from wagebasket.plans.upkeep.ingest import DeliveryIngest
 from wagebasket.sources import Sources
+from wagebasket.sources.schemas import SOURCE_COLUMNS
 
 
 @pytest.mark.parametrize("bitmap_words", [1, 8, joins.BITMAP_WORDS])
@@ -35,6 +36,17 @@ def test_no_repeated_key_is_taken_for_a_lone_one(spark, monkeypatch, bitmap_word
         assert set(suspects) == {None, *ends, -1, -300, 333, *cells}
 
 
+def test_suspects_grow_with_the_rows_while_the_bitmap_fills(spark, monkeypatch):
+    def n_suspects(n_keys):
+        rows = spark.range(n_keys).union(spark.range(0, n_keys, 100))
+        return Repeats(rows, "id").suspects(rows).count()
+
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 512)
+    few, many = n_suspects(10_000), n_suspects(100_000)
+    assert 200 <= few < 220
+    assert 2000 <= many < 11 * few
+
+
 def test_the_ingest_does_not_shuffle_records_that_come_once(spark, land, warehouse):
     prices = [price(1, 2020, 1, price_id=n) for n in range(8000)]
     ingest = DeliveryIngest(Sources(spark, land("a", prices=prices[:4000] + prices[:9])), warehouse)
@@ -46,3 +58,20 @@ def test_the_ingest_does_not_shuffle_records_that_come_once(spark, land, warehou
     assert rows_of(ingest.ledger(), "n_new", "n_repeated") == [(8000, 19)]
     assert sorted(rows_of(ingest.feeds["prices"].read(), "price_id")) == [*zip(range(8000))]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_an_id_is_stored_again_only_when_its_credit_moves(spark, tmp_path, warehouse):
+    prices = [price(1, 2020, 1, price_id=n) for n in range(100)]
+    feed = DeliveryIngest(Sources(spark, str(tmp_path)), warehouse).feeds["prices"]
+    n_moves = []
+    for start, rows in (("10", prices), ("01", prices[:2]), ("04", prices[1:4])):
+        folder = tmp_path / "prices.parquet" / f"delivery_start=2021-{start}-01"
+        write_rows(folder / "a.parquet", "prices", rows)
+        feed.catch_up()
+        n_moves.append(feed.credits.read().count())
+    assert n_moves == [0, 2, 4]
+    ledger = DeliveryIngest(feed.sources, warehouse).ledger().orderBy("delivery_start")
+    entries = rows_of(ledger, "n_delivered", "n_new", "new_value_sum")
+    assert entries == [(2, 2, 2), (3, 2, 2), (100, 96, 96)]
+    assert feed.read().columns == list(SOURCE_COLUMNS["prices"])
+    assert sorted(rows_of(feed.read(), "price_id")) == [*zip(range(100))]

@@ -17,6 +17,10 @@ from wagebasket.sources.scratch import materialize
 _CELL_BITS = 4
 _LAST_PLACE = (1 << _CELL_BITS) - 1
 
+# A key sets so many bits of one word, and is suspected only if all are set. With a single bit, the
+# share of rows suspected by mistake would rise in step with the number of repeated keys.
+_BITS_PER_KEY = 4
+
 
 class Repeats:
     """The whole-number keys of ``rows`` that may come twice, or occur in one of the ``others``.
@@ -27,11 +31,12 @@ class Repeats:
 
     def __init__(self, rows: DataFrame, key: str, *others: DataFrame, reused: bool = False) -> None:
         hashed = f"xxhash64(bigint({key}))"
-        bit = f"shiftleft(1L, int({hashed} & 63))"
-        self._word = F.expr(f"pmod(shiftright({hashed}, 6), {joins.BITMAP_WORDS}) AS _word")
-        self._is_suspect = F.expr(f"{key} IS NULL OR nvl(_bits, 0) & {bit} != 0")
+        *places, rest = (f"shiftright({hashed}, {6 * n})" for n in range(_BITS_PER_KEY + 1))
+        bits = " | ".join(f"shiftleft(1L, int({place} & 63))" for place in places)
+        self._word = F.expr(f"pmod({rest}, {joins.BITMAP_WORDS}) AS _word")
+        self._is_suspect = F.expr(f"{key} IS NULL OR ({bits}) & ~nvl(_bits, 0) = 0")
         words = _suspect_keys(rows, key, others).groupBy(self._word)
-        bitmap = words.agg(F.expr(f"bit_or({bit}) AS _bits"))
+        bitmap = words.agg(F.expr(f"bit_or({bits}) AS _bits"))
         self._bitmap = F.broadcast(materialize(bitmap) if reused else bitmap)
         self._rows = rows
 

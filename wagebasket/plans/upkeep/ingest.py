@@ -29,7 +29,8 @@ _ENTRY_SCHEMA = (
 class IngestedFeed(LiveResult):
     """One feed's records, each once, and the entries of its ledger.
 
-    A record is credited to its earliest delivery. If that lands late, the credit moves to it.
+    A record is credited to its earliest delivery, and stored with the one that brought it. If an
+    earlier one lands late, the credit moves to it; ``credits`` needs to hold only those moves.
     A new record that comes once goes from its file to the stored table without a shuffle.
     """
 
@@ -41,7 +42,7 @@ class IngestedFeed(LiveResult):
         self.name, self.feeds, self._key = f"ingested_{feed}", (feed,), RECORD_IDS[feed]
         super().__init__(inbox, warehouse)
         by_year = partial(self._table, divided_by="year_id")
-        self.records = by_year("rows", f"{schema_of(feed)}, year_id int")
+        self.records = by_year("rows", f"{schema_of(feed)}, delivery_start date, year_id int")
         self.credits = by_year("credits", f"{self._key} bigint, delivery_start date, year_id int")
         self.entries = self._table("ledger", _ENTRY_SCHEMA)
 
@@ -51,7 +52,9 @@ class IngestedFeed(LiveResult):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         # A copy repeats the arrival time of its record, so only those years are searched.
-        known = self.credits.read(batch).where(F.col("year_id").isin(values_in(rows)))
+        in_years = F.col("year_id").isin(values_in(rows) if batch else [])
+        moves = self.credits.read(batch)
+        known = stack(self.records.read(batch).select(*moves.columns), moves).where(in_years)
         repeats = Repeats(rows, self._key, known, reused=True)
         lone, suspects, rivals = repeats.lone_rows(), *map(repeats.suspects, (rows, known))
         copies = suspects.groupBy(*SOURCE_COLUMNS[self.feeds[0]], "year_id", "delivery_start")
@@ -63,8 +66,14 @@ class IngestedFeed(LiveResult):
             .withColumn("first", first)
             .where("delivery_start = first AND (credited IS NULL OR first < credited)")
         )
+        new, moved = earliest.where("credited IS NULL"), earliest.where("credited IS NOT NULL")
+        run_together(
+            self.spark,
+            partial(self.records.add, stack(lone, new), batch, rebalance=False),
+            partial(self.credits.add, moved, batch, rebalance=False),
+        )
         entries = stack(
-            lone.selectExpr(
+            self.records.read_batch(batch).selectExpr(
                 "delivery_start",
                 "1L AS n_delivered",
                 "1L AS n_new",
@@ -72,21 +81,17 @@ class IngestedFeed(LiveResult):
                 "value AS new_value_sum",
             ),
             landed.selectExpr("delivery_start", "n_delivered", "0L AS n_new", "0L AS n_values"),
-            earliest.selectExpr("value", "stack(2, delivery_start, 1L, credited, -1L)")
+            # These rows are among both the stored and the landed ones.
+            new.selectExpr("delivery_start", "-1L AS n_delivered"),
+            moved.selectExpr("value", "stack(2, delivery_start, 1L, credited, -1L)")
             .toDF("value", "delivery_start", "n_new")
             .where("delivery_start IS NOT NULL")
             .selectExpr("*", "n_new * value AS new_value_sum", "nvl2(value, n_new, 0) AS n_values"),
         )
-        new = stack(lone, earliest.where("credited IS NULL"))
-        run_together(
-            self.spark,
-            partial(self.records.add, new, batch, rebalance=False),
-            partial(self.credits.add, stack(lone, earliest), batch, rebalance=False),
-        )
         self.entries.add(_summed(entries, "delivery_start"), batch)
 
     def read(self) -> DataFrame:
-        return self.records.read().drop("year_id")
+        return self.records.read().drop("delivery_start", "year_id")
 
 
 class DeliveryIngest:
